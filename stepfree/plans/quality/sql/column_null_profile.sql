@@ -1,7 +1,7 @@
 WITH missing AS (
     SELECT 'validations' AS table_name, * FROM (
         SELECT count(*) AS row_count, count(*) - count(COLUMNS(*))
-        FROM (SELECT * REPLACE (nullif(id_zdc, 'NaN'::DOUBLE) AS id_zdc) FROM validations)
+        FROM (SELECT * REPLACE (CASE WHEN NOT isnan(id_zdc) THEN id_zdc END AS id_zdc) FROM validations)
     ) UNPIVOT (missing_values FOR column_name IN (COLUMNS(* EXCLUDE (row_count))))
     UNION ALL
     SELECT 'stop_areas', * FROM (SELECT count(*) AS row_count, count(*) - count(COLUMNS(*)) FROM stop_areas)
