@@ -69,7 +69,7 @@ def with_zone(points: DataFrame, key: str, radius: int) -> DataFrame:
     Cells are so small that all points of one are neighbours. The graph therefore has a node per cell, not
     per point, and at most 24 edges at each, however crowded the cells are. ``key`` is a unique bigint.
     """
-    placed = points.withColumns(cell_of(math.isqrt(radius**2 // 2) + 1))
+    placed = materialize(points.withColumns(cell_of(math.isqrt(radius**2 // 2) + 1)))
     anchors = placed.groupBy(*CELL).agg(F.min(key).alias("_anchor"))
     anchored = materialize(placed.join(anchors, CELL))
     eastwards = _cell_links(anchored, radius, "x_m", "y_m", list(product((1, 2), range(-2, 3))))

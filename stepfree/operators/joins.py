@@ -14,6 +14,9 @@ ROWS_PER_SALT_SETTING = "spark.stepfree.rowsPerSalt"
 BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SALT = 2_000_000
 
+# The sizes of keys are estimated from about this many rows for each salt.
+PROBES_PER_SALT = 200
+
 # Only this many of the hottest keys are salted. The others join as usual, and each of them holds less
 # than one part in this many of the rows.
 SALTED_KEYS = 10_000
@@ -37,11 +40,19 @@ def lookup_join(
     The lookup table is computed once and measured. If it is small it is broadcast, and the facts aren't
     shuffled at all; otherwise the join is salted. ``how`` is inner, left, left_semi or left_anti.
     """
-    size = Observation()
-    lookup = materialize(lookup.observe(size, F.sum(_row_bytes(lookup)).alias("bytes")))
-    if (size.get["bytes"] or 0) > _setting(facts, BROADCAST_BYTES_SETTING, BROADCAST_BYTES):
-        return salted_join(facts, lookup, on, how, nulls_match=nulls_match)
-    return _join(facts, F.broadcast(lookup), on, how, nulls_match)
+    lookup, is_small = _measured(lookup)
+    if is_small:
+        return _join(facts, F.broadcast(lookup), on, how, nulls_match)
+    return salted_join(facts, lookup, on, how, nulls_match=nulls_match)
+
+
+def prefilter(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop, ahead of a shuffle, the facts that a later inner join with ``wanted`` would drop anyway.
+
+    This only pays if the keys can be broadcast. If they are too many, the facts are returned as they are.
+    """
+    keys, is_small = _measured(wanted.select(*on))
+    return facts.join(F.broadcast(keys), list(on), "left_semi") if is_small else facts
 
 
 def salted_join(
@@ -69,9 +80,19 @@ def salted_join(
     return _join(left, right, [*on, "_salt"], how, nulls_match).drop("_salt")
 
 
+def _measured(df: DataFrame) -> tuple[DataFrame, bool]:
+    """``df`` materialized, and whether it is small enough to broadcast."""
+    size = Observation()
+    stored = materialize(df.observe(size, F.sum(_row_bytes(df)).alias("bytes")))
+    return stored, (size.get["bytes"] or 0) <= _setting(df, BROADCAST_BYTES_SETTING, BROADCAST_BYTES)
+
+
 def _hot_keys(df: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
-    salts = df.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-    # Both sides must see the same keys, so the choice among equally hot ones is made only once.
+    """How many salts each hot key needs. An estimate will do, as it affects only the balance of the join."""
+    probes_per_salt = min(rows_per_salt, PROBES_PER_SALT)
+    probes = df.select(*on).sample(fraction=probes_per_salt / rows_per_salt, seed=0)
+    salts = probes.groupBy(*on).agg(F.ceil(F.count("*") / probes_per_salt).alias("_salts"))
+    # Both sides must see the same salts, even if a stage is run again.
     return materialize(salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(SALTED_KEYS))
 
 

@@ -15,6 +15,8 @@ from stepfree.sources.tables import Tables
 # The fields on which two versions of a record are compared. The hand-typed label is not among them.
 COMPARED_FIELDS = ["jour", *STOP, STATION, CATEGORY, COUNT]
 
+TYPES_BY_WIDTH = ["bigint", "double", "string"]
+
 # A whole number that is sure to fit a bigint.
 INTEGER = r"^ *+[+-]?[0-9]{1,18} *+\z"
 
@@ -77,20 +79,31 @@ def infer_column_types(downloads: DataFrame) -> DataFrame:
     Whole numbers with a gap become ``double``, which is how station ids came to be stored as doubles.
     """
     records = split_records(read_blocks(downloads, count_files.delivered_versions(inspect_archives(downloads))))
-    cells = records.select("*", F.posexplode("header").alias("place", "column_name"))
-    is_data, value = F.col("record_no") > 0, F.col("value")
-    is_integer = value.rlike(INTEGER)
-    width = F.when(is_integer, 1).when(parse_number(value).isNotNull() | value.isNull(), 2).otherwise(3)
-    narrowest_fit = F.elt(F.max(F.when(is_data, width)), F.lit("bigint"), F.lit("double"), F.lit("string"))
-    return (
-        cells.withColumn("value", without_null_token(F.get("fields", "place")))
-        .groupBy("download_id", "source_file", (F.col("place").cast("bigint") + 1).alias("column_no"), "column_name")
+    column = ["download_id", "member_no", "place"]
+    field, value, is_data = F.get("fields", "place"), F.col("value"), F.col("record_no") > 0
+    # Names are taken from the header alone, so that the other cells are grouped by three numbers.
+    names = F.when(~is_data, F.struct("source_file", field.alias("column_name")))
+    narrowest_fit = F.when(value.rlike(INTEGER), 0).when(value.isNull() | parse_number(value).isNotNull(), 1)
+    tallies = (
+        records.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
+        .withColumns({"value": without_null_token(field), "names": names})
+        .groupBy(*column, "names")
         .agg(
             F.count_if(is_data).alias("records"),
             F.count_if(is_data & value.isNull()).alias("null_values"),
-            F.coalesce(narrowest_fit, F.lit("string")).alias("inferred_type"),
+            F.max(F.when(is_data, narrowest_fit.otherwise(2))).alias("type_no"),
         )
     )
+    columns = tallies.groupBy(*column).agg(*(F.max(name).alias(name) for name in tallies.columns[len(column) :]))
+    return columns.select(
+        "download_id",
+        "names.source_file",
+        (F.col("place").cast("bigint") + 1).alias("column_no"),
+        "names.column_name",
+        "records",
+        "null_values",
+        F.coalesce(F.get(F.lit(TYPES_BY_WIDTH), "type_no"), F.lit("string")).alias("inferred_type"),
+    )
 
 
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:

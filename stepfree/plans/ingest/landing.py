@@ -1,56 +1,105 @@
-"""Fetching the listed archives into a landing folder, from which they can be ingested."""
+"""Fetching from the publisher into a landing folder, and logging what arrived for ingestion."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfree.sources.archives import HTTP_OK, listed_urls
+from stepfree.errors import reject_any
+from stepfree.functions.json_values import parse_records
+from stepfree.sources.archives import HTTP_OK, archive_url, listed_urls
+from stepfree.sources.exports import ACCESSIBILITY, STOP_AREAS
 from stepfree.sources.fetch import WEB_SCHEMES, land_files
-from stepfree.sources.tables import Tables
+from stepfree.sources.tables import SCHEMAS, Tables
 from stepfree.storage import files
 from stepfree.storage.lake import Lake, Slice
-from stepfree.storage.writers import replace_slice
+from stepfree.storage.writers import read_or_empty, replace_slice
 
+MANIFEST = "manifest"
 
-def fetch_archives(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
+
+def fetch_archives(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, schemes: Sequence[str] = WEB_SCHEMES
+) -> DataFrame:
     """Fetch every archive that the manifest links to, and return the size and checksum of each."""
-    return land_listed_archives(Tables(spark, data_dir).archive_manifest, Lake.at(spark, lake_dir).landing)
+    return land_archives(Tables(spark, data_dir).archive_manifest, Lake.at(spark, lake_dir), schemes)
 
 
-def land_listed_archives(
+def land_archives(
     manifest: DataFrame,
-    landing: str,
-    *,
-    mirror: Callable[[Column], Column] | None = None,
-    schemes: Collection[str] = WEB_SCHEMES,
+    lake: Lake,
+    schemes: Sequence[str] = WEB_SCHEMES,
+    mirror: Callable[[Column], Column] = lambda url: url,
 ) -> DataFrame:
     """Land each listed archive once and unchanged, and keep a receipt. A dead link fails the job.
 
-    ``mirror`` turns a listed URL into the address to fetch it from, where that is not the URL itself.
+    ``mirror`` turns a listed URL into the address to fetch it from.
     """
-    url = F.col("url")
-    links = listed_urls(manifest).withColumn("address", mirror(url) if mirror else url)
-    replace_slice(land_files(links, _archive_folder(landing), schemes), _receipts(landing))
-    return _receipts(landing).read(manifest.sparkSession).select("url", "size_bytes", "sha256")
+    links = listed_urls(manifest).withColumn("address", mirror(F.col("url")))
+    return _land(links, lake, "archives", schemes).select("url", "size_bytes", "sha256")
+
+
+def fetch_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    manifest_url: str,
+    stop_areas_urls: Sequence[str],
+    accessibility_urls: Sequence[str],
+    lake_dir: str | None = None,
+    schemes: Sequence[str] = WEB_SCHEMES,
+) -> DataFrame:
+    """Fetch the manifest, its archives and both exports, and log them in the tables of ``data_dir``.
+
+    This is the step before ``refresh_all_layers``. An export is given as the URLs of its pages, in order. The
+    manifest table is replaced and the two logs grow, but only once everything has landed. Downloads are
+    numbered in manifest order, so of two archives that hold the same file, the one listed last wins.
+    """
+    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    fetched_at = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    urls = [manifest_url, *stop_areas_urls, *accessibility_urls]
+    datasets = [MANIFEST, *[STOP_AREAS] * len(stop_areas_urls), *[ACCESSIBILITY] * len(accessibility_urls)]
+    links = spark.createDataFrame(pa.table({"place": range(len(urls)), "dataset": datasets, "url": urls}))
+
+    receipts = _land(links.select("url", F.col("url").alias("address")).distinct(), lake, "documents", schemes)
+    documents = _with_payloads(links, lake, "documents").withColumn("body", F.decode("payload", "UTF-8"))
+    manifest = _parse_manifest(documents.where(F.col("dataset") == MANIFEST))
+    archive_receipts = land_archives(manifest, lake, schemes)
+
+    archives = manifest.groupBy(archive_url()).agg(F.max("place").alias("place"), F.lit(HTTP_OK).alias("http_status"))
+    _log(_with_payloads(archives, lake, "archives"), tables, "archive_downloads", "download_id", fetched_at)
+    _log(documents.where(F.col("dataset") != MANIFEST), tables, "json_exports", "page_id", fetched_at)
+    replace_slice(manifest.drop("place"), Slice(tables.path("archive_manifest"), "version", "current"))
+    return receipts.drop("file_name").unionByName(archive_receipts)
+
+
+def _parse_manifest(document: DataFrame) -> DataFrame:
+    body = F.col("body")
+    reject_any(document.where(parse_records(body).isNull()), F.col("url"), "The manifest isn't a JSON array of objects")
+    entries = F.posexplode(F.from_json(body, f"array<struct<{SCHEMAS['archive_manifest']}>>"))
+    return document.select(entries.alias("place", "entry")).select("place", "entry.*")
+
+
+def _log(arrivals: DataFrame, tables: Tables, name: str, id_column: str, fetched_at: Column) -> None:
+    """Append to a log, numbering the arrivals by their ``place`` after its highest id."""
+    log = read_or_empty(tables.spark, tables.path(name), SCHEMAS[name])
+    last_id = log.agg(F.max(id_column)).first()[0] or 0
+    entries = arrivals.withColumns({id_column: F.col("place").cast("bigint") + last_id + 1, "fetched_at": fetched_at})
+    entries.select(*log.columns).write.parquet(tables.path(name), mode="append")
 
 
-def landed_downloads(spark: SparkSession, landing: str) -> DataFrame:
-    """The landed archives in the form of the download log, which is what ingestion reads."""
-    archives = spark.read.load(_archive_folder(landing), format="binaryFile")
-    named = archives.withColumn("file_name", F.col("_metadata.file_name"))
-    return named.join(_receipts(landing).read(spark), "file_name").select(
-        F.xxhash64("url", "sha256").alias("download_id"),
-        "url",
-        F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
-        F.lit(HTTP_OK).alias("http_status"),
-        F.col("content").alias("payload"),
-    )
+def _land(links: DataFrame, lake: Lake, content: str, schemes: Sequence[str]) -> DataFrame:
+    replace_slice(land_files(links, files.join(lake.landing, content), schemes), _receipts(lake, content))
+    return _receipts(lake, content).read(links.sparkSession)
 
 
-def _archive_folder(landing: str) -> str:
-    return files.join(landing, "archives")
+def _with_payloads(links: DataFrame, lake: Lake, content: str) -> DataFrame:
+    landed = links.sparkSession.read.load(files.join(lake.landing, content), format="binaryFile")
+    payloads = landed.select("_metadata.file_name", F.col("content").alias("payload"))
+    return links.join(_receipts(lake, content).read(links.sparkSession), "url").join(payloads, "file_name")
 
 
-def _receipts(landing: str) -> Slice:
-    return Slice(files.join(landing, "receipts"), "content", "archives")
+def _receipts(lake: Lake, content: str) -> Slice:
+    return Slice(files.join(lake.landing, "receipts"), "content", content)

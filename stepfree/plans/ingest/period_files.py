@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stepfree.defaults import YEAR
 from stepfree.plans.terms import DAY, typed_validations
 from stepfree.sources import count_files
-from stepfree.sources.period_files import read_as_text
+from stepfree.sources.period_files import list_objects, read_as_text
 from stepfree.sources.tables import Tables
 
 
@@ -15,6 +15,11 @@ def union_period_files(spark: SparkSession, data_dir: str, *, year: int = YEAR)
     return stack_period_files(Tables(spark, data_dir).bronze_objects, year)
 
 
+def scan_period_folder(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
+    """Stack a year's period files that lie as files below ``bronze/``, and not in a table of objects."""
+    return stack_period_files(list_objects(spark, data_dir), year)
+
+
 def stack_period_files(objects: DataFrame, year: int) -> DataFrame:
     """Every row of the bronze objects whose key names the year, with a typed station and count.
 

@@ -7,16 +7,34 @@ from pyspark.sql import functions as F
 
 from stepfree.operators.joins import lookup_join
 from stepfree.operators.ordering import number_rows
-from stepfree.plans.ingest.archives import is_data_record, read_count_files
+from stepfree.plans.ingest.archives import is_data_record, load_listed_archives, read_count_files
+from stepfree.plans.ingest.exports import load_snapshot
 from stepfree.plans.terms import STATION, is_malformed_station, station_in
 from stepfree.sources import count_files, exports
 from stepfree.sources.tables import Tables
 from stepfree.storage.lake import Lake
+from stepfree.storage.scratch import new_folder
 
 # A validation's row_ord is its file's number times this, plus its number within the file.
 RECORDS_PER_FILE = 2**36
 
 
+def build_bronze_tables(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, tables_dir: str | None = None
+) -> DataFrame:
+    """Ingest the deliveries, and write the three tables that the audits and reports read to a new folder.
+
+    Returns the validations. ``tables_dir`` can then be given to any other job as its ``data_dir``.
+    """
+    deliveries, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    load_listed_archives(deliveries.archive_manifest, deliveries.archive_downloads, lake.count_files)
+    for dataset in exports.FIELDS:
+        load_snapshot(deliveries.json_exports, dataset, lake.export(dataset))
+    target = Tables(spark, tables_dir or new_folder(spark, "tables"))
+    write_bronze_tables(lake, target)
+    return target.validations
+
+
 def bronze_validations(spark: SparkSession, lake: Lake, year: int | None = None) -> DataFrame:
     """The ingested validations of one year or of all, ordered by file key and then by record."""
     stored = read_count_files(spark, lake.count_files, year)
@@ -36,13 +54,11 @@ def bronze_export(spark: SparkSession, lake: Lake, dataset: str) -> DataFrame:
     return number_rows(records, exports.RECORD_ORDER, "row_ord").select("row_ord", *exports.FIELDS[dataset])
 
 
-def export_bronze_tables(spark: SparkSession, lake: Lake, folder: str) -> Tables:
-    """Write the ingested bronze into a new folder of input tables, on which every report can run."""
-    tables = Tables(spark, folder)
-    validations = bronze_validations(spark, lake)
+def write_bronze_tables(lake: Lake, target: Tables) -> None:
+    """Write the ingested bronze as input tables, which must not exist yet."""
+    validations = bronze_validations(target.spark, lake)
     # The table holds station ids as doubles, among which infinity is what stays malformed.
     station = F.when(is_malformed_station(validations, STATION), math.inf).otherwise(station_in(validations, STATION))
-    validations.withColumn(STATION, station).write.parquet(tables.path("validations"))
+    validations.withColumn(STATION, station).write.parquet(target.path("validations"))
     for dataset in exports.FIELDS:
-        bronze_export(spark, lake, dataset).write.parquet(tables.path(dataset))
-    return tables
+        bronze_export(target.spark, lake, dataset).write.parquet(target.path(dataset))

@@ -12,6 +12,7 @@ from stepfree.plans.terms import (
     AREA_LABELS,
     CATEGORY,
     COUNT,
+    DAY,
     LEVEL,
     LEVEL_NAME,
     STATION,
@@ -71,7 +72,7 @@ def enrich_validations(validations: DataFrame, rated: DataFrame) -> DataFrame:
     Nothing is deduplicated, so a count is repeated once per rated area. Further columns of the validations
     follow those of silver.
     """
-    facts = typed_validations(validations).select(*validations.columns).withColumnRenamed("row_ord", "validation_ord")
+    facts = typed_validations(validations).drop(DAY).withColumnRenamed("row_ord", "validation_ord")
     areas = rated.select(STATION, "area_ord", "rating_ord", "zdaid", *AREA_LABELS, LEVEL, LEVEL_NAME)
     keys = {"zdcid": F.col(STATION), "stop_point_id": F.col("zdaid")}
     further = [f"`{name}`" for name in facts.columns if name not in SILVER_COLUMNS]

@@ -98,4 +98,5 @@ def _measure_stretches(days: DataFrame) -> DataFrame:
         "shift": F.col("stretch_level") - F.lag("stretch_level").over(series),
         "days_before": F.lag("stretch_days").over(series),
     }
-    return days.withColumn("stretch_no", F.count_if("is_break").over(series)).withColumns(figures).withColumns(contrasts)
+    numbered = days.withColumn("stretch_no", F.count_if("is_break").over(series))
+    return numbered.withColumns(figures).withColumns(contrasts)

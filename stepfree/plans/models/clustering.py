@@ -35,8 +35,9 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int = 0) -> DataF
     """Add a k-means ``cluster_no``. Cluster 1 has the quietest weekends, and the last one the busiest."""
     # Seeding samples the rows in order, so they are put in one that doesn't depend on the input's.
     profiles = materialize(profiles.orderBy(STATION))
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster_no", F.lit(None).cast("bigint"))
+    clusters = profiles.select("profile").distinct().limit(clusters).count()
+    if clusters < 2:
+        return profiles.withColumn("cluster_no", F.lit(1).cast("bigint"))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
     model = KMeans(predictionCol="centre", k=clusters, seed=seed, maxIter=100, tol=1e-6).fit(vectors)
     weekend_shares = [centre[SATURDAY:].sum() for centre in model.clusterCenters()]

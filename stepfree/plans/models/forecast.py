@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stepfree.defaults import YEAR
-from stepfree.plans.models.seasonality import as_traffic, decompose, each_day, usable_days, usual_level, usual_week
+from stepfree.plans.models.seasonality import as_traffic, days_between, decompose, usable_days, usual_week
 from stepfree.plans.terms import DAY, STATION
 from stepfree.sources.tables import Tables
 
@@ -33,8 +33,8 @@ def forecast_month(days: DataFrame, year: int, month: int) -> DataFrame:
     drift = F.median(F.when(F.col("age") <= RECENT_DAYS, F.col("residual")))
     stations = training.withColumn("age", age).groupBy(STATION).agg(usual_week().alias("week"), drift.alias("drift"))
 
-    month_days = each_day(date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1]))
-    predicted = as_traffic(usual_level(F.col("week"), DAY) + F.col("drift"))
-    forecast = stations.select("*", month_days).select(STATION, DAY, predicted.alias("predicted"))
+    month_days = days_between(date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1]))
+    predicted = as_traffic(F.get("week", F.weekday(DAY)) + F.col("drift"))
+    forecast = stations.withColumn(DAY, F.explode(month_days)).select(STATION, DAY, predicted.alias("predicted"))
     actual = days.where(F.month(DAY) == month).withColumnRenamed("traffic", "actual")
     return forecast.join(actual, [STATION, DAY], "left")

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from stepfree.defaults import YEAR
 from stepfree.plans.models.seasonality import (
     as_traffic,
+    days_between,
     decompose,
-    each_day,
     usable_days,
-    usual_level,
     usual_week,
     with_day_effects,
 )
@@ -50,9 +49,9 @@ def estimate_other_days(known: DataFrame, year: int) -> DataFrame:
         F.array(*map(_drift_in, range(1, 13))).alias("drifts"),
         F.collect_list(DAY).alias("known_days"),
     )
-    year_days = stations.select("*", each_day(date(year, 1, 1), date(year, 12, 31)))
-    missing = with_day_effects(year_days.where(~F.array_contains("known_days", F.col(DAY))), model.day_effects)
-    level = usual_level(F.col("week"), DAY) + F.col("day_effect") + F.element_at("drifts", F.month(DAY))
+    other_days = F.array_except(days_between(date(year, 1, 1), date(year, 12, 31)), "known_days")
+    missing = with_day_effects(stations.withColumn(DAY, F.explode(other_days)), model.day_effects)
+    level = F.get("week", F.weekday(DAY)) + F.col("day_effect") + F.element_at("drifts", F.month(DAY))
     return missing.select(STATION, DAY, as_traffic(level).alias("estimated"))
 
 

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepfree.plans.terms import DAY, STATION, is_real_station, typed_validations
+from stepfree.plans.terms import DAY, STATION, dated_validations, is_real_station
 from stepfree.plans.traffic.series import daily_traffic
 from stepfree.storage.scratch import materialize
 
@@ -32,8 +32,8 @@ class Decomposition:
 
 def usable_days(validations: DataFrame, year: int) -> DataFrame:
     """The days of one year on which a real station has traffic above 0."""
-    typed = typed_validations(validations).where(is_real_station() & (F.year(DAY) == year))
-    return materialize(daily_traffic(typed).where(F.col("traffic") > 0))
+    dated = dated_validations(validations, [year]).where(is_real_station())
+    return materialize(daily_traffic(dated).where(F.col("traffic") > 0))
 
 
 def decompose(days: DataFrame, min_days: int) -> Decomposition:
@@ -64,21 +64,15 @@ def with_day_effects(days: DataFrame, day_effects: DataFrame) -> DataFrame:
     return days.join(F.broadcast(day_effects), DAY, "left").fillna({"day_effect": 0.0})
 
 
-def usual_level(week: Column, day: Column | str) -> Column:
-    """A day's entry in the result of :func:`usual_week`, or the week's mean if that weekday was never seen."""
-    seen = F.array_compact(week)
-    mean = F.aggregate(seen, F.lit(0.0), lambda so_far, level: so_far + level) / F.size(seen)
-    return F.coalesce(F.get(week, F.weekday(day)), mean)
-
-
 def usual_week() -> Column:
-    """Aggregate over a station's decomposed days: its seven usual levels, Monday first."""
-    return F.array(*(F.max(F.when(F.col("weekday") == weekday, F.col("usual"))) for weekday in range(7)))
+    """Aggregate over a station's decomposed days: its usual levels, Monday first; the mean for an unseen weekday."""
+    levels = (F.max(F.when(F.col("weekday") == weekday, F.col("usual"))) for weekday in range(7))
+    return F.array(*(F.coalesce(level, F.avg("usual")) for level in levels))
 
 
-def each_day(first: date, last: date) -> Column:
-    """Generates one row per day from ``first`` to ``last``."""
-    return F.explode(F.sequence(*(F.lit(end.isoformat()).cast("date") for end in (first, last)))).alias(DAY)
+def days_between(first: date, last: date) -> Column:
+    """An array of the days from ``first`` to ``last``."""
+    return F.sequence(*(F.lit(end.isoformat()).cast("date") for end in (first, last)))
 
 
 def as_traffic(level: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stepfree.defaults import KEPT_TYPES, YEAR
 from stepfree.functions.numbers import total
 from stepfree.operators.dedup import first_per_key
+from stepfree.operators.joins import prefilter
 from stepfree.operators.ordering import number_rows
 from stepfree.plans.terms import (
     AREA_LABELS,
@@ -21,6 +22,7 @@ from stepfree.plans.terms import (
     worst_areas,
 )
 from stepfree.sources.tables import Tables
+from stepfree.storage.scratch import materialize
 
 TOTAL = "total_validations"
 RANK = "rank_priorite"
@@ -76,6 +78,12 @@ def stations_to_rank(tables: Tables, year: int, kept_types: Sequence[str] = KEPT
     return totals.join(worst_areas(tables.stop_areas, tables.accessibility, kept_types), STATION)
 
 
+def with_totals(stations: DataFrame, validations: DataFrame) -> DataFrame:
+    """The totals of a minority of stations. Those without rows drop out, and no other station's rows are shuffled."""
+    stations = materialize(stations)
+    return stations.join(station_totals(prefilter(typed_validations(validations), stations, [STATION])), STATION)
+
+
 def priority_ranking(
     spark: SparkSession, data_dir: str, *, year: int = YEAR, kept_types: Sequence[str] = KEPT_TYPES
 ) -> DataFrame:

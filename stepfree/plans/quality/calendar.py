@@ -4,9 +4,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stepfree.defaults import FIRST_YEAR, LAST_YEAR, YEAR
-from stepfree.functions.dates import in_years, parse_day
+from stepfree.functions.dates import parse_day
 from stepfree.operators.profiling import key_frequencies
-from stepfree.plans.terms import COUNT, DAY, STATION, each_year, of_year, typed_validations, with_file_year
+from stepfree.plans.terms import (
+    COUNT,
+    DAY,
+    STATION,
+    dated_validations,
+    each_year,
+    of_year,
+    typed_validations,
+    with_file_year,
+)
 from stepfree.sources.tables import Tables
 
 
@@ -68,7 +77,7 @@ def station_date_gaps(
 def find_gaps(validations: DataFrame, years: range) -> DataFrame:
     """One row per run of absent days between two present ones. The network's series has a null station."""
     own_and_network = F.explode(F.array(STATION, F.lit(None))).alias(STATION)
-    days = typed_validations(validations).where(in_years(DAY, years)).select(own_and_network, DAY).distinct()
+    days = dated_validations(validations, years).select(own_and_network, DAY).distinct()
     # A series has at most one row per calendar day, so this window stays small for the busiest station.
     previous_day = F.lag(DAY).over(Window.partitionBy(STATION).orderBy(DAY))
     return days.select(

@@ -81,19 +81,19 @@ def boxplot(df: DataFrame, column: str) -> DataFrame:
 
 def count_log_histogram(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
     """Bin a year's counts on a logarithmic scale from 1 to 100,000."""
-    return log_histogram(_typed_year(spark, data_dir, year), COUNT)
+    return log_histogram(_typed_year(spark, data_dir, year), COUNT, HISTOGRAM_DECADES, HISTOGRAM_BINS)
 
 
-def log_histogram(df: DataFrame, column: str, decades: int = HISTOGRAM_DECADES, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def log_histogram(df: DataFrame, column: str, decades: int, bins: int) -> DataFrame:
     """Every bin, empty ones too. A bin includes its lower edge, and the last one its upper edge as well."""
     edges = F.lit([10 ** (decades * edge_no / bins) for edge_no in range(bins + 1)])
     value, bin_no = F.col(column), F.col("bin_no")
     # The logarithm only finds the nearest edge; comparing with that edge keeps rounding out of the result.
     nearest_edge = F.rint(F.log10(value) * bins / decades).cast("int")
     found_bin = F.least(nearest_edge + (value >= F.get(edges, nearest_edge)).cast("int"), F.lit(bins))
-    filled = key_frequencies(df.select(F.when(value.between(1, 10**decades), found_bin).alias("bin_no")), ["bin_no"])
+    binned = df.select(F.when(value.between(1, 10**decades), found_bin).otherwise(0).alias("bin_no"))
     all_bins = df.sparkSession.range(1, bins + 1, numPartitions=1).toDF("bin_no")
-    return all_bins.join(filled, "bin_no", "left").select(
+    return all_bins.join(key_frequencies(binned, ["bin_no"]), "bin_no", "left").select(
         bin_no,
         F.get(edges, bin_no.cast("int") - 1).alias("lower_edge"),
         F.get(edges, bin_no.cast("int")).alias("upper_edge"),

@@ -106,10 +106,10 @@ def find_orphans(validations: DataFrame, stop_areas: DataFrame) -> DataFrame:
 def station_key_overlap(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
     """Show for every station which of the three sources know it."""
     tables = Tables(spark, data_dir)
-    return compare_station_keys(of_year(tables.validations, year), station_links(tables.stop_areas, tables.accessibility))
+    return compare_keys(of_year(tables.validations, year), station_links(tables.stop_areas, tables.accessibility))
 
 
-def compare_station_keys(validations: DataFrame, links: DataFrame) -> DataFrame:
+def compare_keys(validations: DataFrame, links: DataFrame) -> DataFrame:
     """One row of flags per station in the validations or in :func:`station_links`."""
     return _reporting_stations(validations).join(links.drop("fan_out"), STATION, "full").fillna(False)
 
@@ -134,7 +134,9 @@ def trace_losses(validations: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.sum(COUNT).alias("entries"))
         .join(links, STATION, "left")
         .groupBy(first_label(losses, "in_silver").alias("outcome"))
-        .agg(F.sum("rows").alias("row_count"), F.count(STATION).alias("stations"), total("entries").alias("total_count"))
+        .agg(
+            F.sum("rows").alias("row_count"), F.count(STATION).alias("stations"), total("entries").alias("total_count")
+        )
     )
     shares = {
         "row_pct": percentage("row_count", reached.agg(F.sum("row_count")).scalar()),

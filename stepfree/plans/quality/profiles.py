@@ -84,7 +84,8 @@ def _audit_stop_areas(stop_areas: DataFrame) -> DataFrame:
         "repeated_ids": total(F.col("rows") - 1),
         "one_station_per_area": F.count_if(F.isnotnull("zdaid") & ~F.col("has_one_station")) == 0,
     }
-    names = key_frequencies(stop_areas.select("zdaname", "zdatown", "zdaid").dropna().distinct(), ["zdaname", "zdatown"])
+    place = ["zdaname", "zdatown"]
+    names = key_frequencies(stop_areas.select(*place, "zdaid").dropna().distinct(), place)
     return run_checks(ids, id_checks).union(run_checks(names, {"homonyms": F.count_if(F.col("row_count") > 1)}))
 
 

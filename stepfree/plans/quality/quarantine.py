@@ -9,7 +9,7 @@ from stepfree.functions.numbers import parse_number
 from stepfree.functions.text import labels_that_apply
 from stepfree.operators.joins import lookup_join
 from stepfree.plans.quality.duplicates import MEASUREMENT_KEY
-from stepfree.plans.terms import COUNT, DAY, STATION, STOP, station_in
+from stepfree.plans.terms import COUNT, DAY, STATION, STOP, dated_validations, station_in
 from stepfree.sources.tables import Tables
 from stepfree.storage.lake import Lake, Slice
 from stepfree.storage.writers import WriteReport, replace_slices
@@ -43,7 +43,7 @@ def screen(validations: DataFrame, years: range) -> DataFrame:
     )
     # Only the keys that do repeat are joined back, and they are usually few enough to spare the rows a shuffle.
     repeated = (
-        typed.dropna(subset=[*STOP, DAY])
+        dated_validations(validations.dropna(subset=STOP))
         .groupBy(*MEASUREMENT_KEY)
         .agg(F.min("row_ord").alias("_first_ord"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)

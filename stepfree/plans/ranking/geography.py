@@ -7,8 +7,8 @@ from stepfree.defaults import REACH_M, WORST_LEVEL, YEAR
 from stepfree.operators.coverage import greedy_cover
 from stepfree.operators.grid import with_zone
 from stepfree.operators.pyramid import nearest_higher
-from stepfree.plans.priority import TOTAL, stations_to_rank
-from stepfree.plans.terms import POSITION, SCORE, STATION, worst_areas
+from stepfree.plans.priority import TOTAL, with_totals
+from stepfree.plans.terms import POSITION, SCORE, STATION, of_year, worst_areas
 from stepfree.sources.tables import Tables
 
 
@@ -26,7 +26,7 @@ def find_alternatives(stations: DataFrame) -> DataFrame:
 
 def inaccessible_zones(spark: SparkSession, data_dir: str, *, year: int = YEAR, reach_m: int = REACH_M) -> DataFrame:
     """Group neighbouring least-accessible stations into zones that can be renovated as one programme."""
-    return form_zones(least_accessible(stations_to_rank(Tables(spark, data_dir), year)), reach_m)
+    return form_zones(_least_accessible(Tables(spark, data_dir), year), reach_m)
 
 
 def form_zones(stations: DataFrame, reach_m: int = REACH_M) -> DataFrame:
@@ -42,7 +42,7 @@ def greedy_renovation_plan(
     spark: SparkSession, data_dir: str, *, year: int = YEAR, reach_m: int = REACH_M, renovations: int = 20
 ) -> DataFrame:
     """Choose the renovations that bring an accessible station within reach of the most traffic."""
-    return plan_renovations(least_accessible(stations_to_rank(Tables(spark, data_dir), year)), reach_m, renovations)
+    return plan_renovations(_least_accessible(Tables(spark, data_dir), year), reach_m, renovations)
 
 
 def plan_renovations(stations: DataFrame, reach_m: int, renovations: int) -> DataFrame:
@@ -51,6 +51,7 @@ def plan_renovations(stations: DataFrame, reach_m: int, renovations: int) -> Dat
     return plan.withColumnsRenamed({"pick_no": "round_no", "newly_covered": "newly_served"})
 
 
-def least_accessible(stations: DataFrame) -> DataFrame:
-    """The stations at the worst level that have a position, with their totals."""
-    return stations.where(F.col(SCORE) == WORST_LEVEL).select(STATION, TOTAL, *POSITION).dropna(subset=POSITION)
+def _least_accessible(tables: Tables, year: int) -> DataFrame:
+    """The ranked stations at the worst level that have a position, with their totals."""
+    worst = worst_areas(tables.stop_areas, tables.accessibility).where(F.col(SCORE) == WORST_LEVEL)
+    return with_totals(worst.select(STATION, *POSITION).dropna(), of_year(tables.validations, year))

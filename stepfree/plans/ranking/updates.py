@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stepfree.defaults import FIRST_YEAR, LAST_YEAR, YEAR
 from stepfree.functions.numbers import total
 from stepfree.functions.text import first_label
+from stepfree.operators.joins import lookup_join
 from stepfree.operators.ordering import number_rows_within
 from stepfree.plans.layers.gold import GOLD_SCHEMA
 from stepfree.plans.priority import (
@@ -49,8 +50,10 @@ def ranking_by_year(
 
 
 def rank_each_year(validations: DataFrame, worst: DataFrame, years: range) -> DataFrame:
-    """The gold columns for each ``data_year``, from one pass over the validations."""
-    counts = first_counts(typed_validations(with_file_year(validations, years)), ["data_year", *STATION_GRAIN])
+    """The gold columns for each ``data_year``. All years share one shuffle of the validations."""
+    file_years = with_file_year(validations.select("source_file").distinct(), years)
+    rows = typed_validations(validations).select("row_ord", "source_file", STATION, *STATION_GRAIN, COUNT)
+    counts = first_counts(lookup_join(rows, file_years, ["source_file"]), ["data_year", *STATION_GRAIN])
     totals = counts.groupBy("data_year", STATION).agg(total(COUNT).alias(TOTAL))
     ranked = number_rows_within(totals.join(worst, STATION), ["data_year"], priority_order(), RANK)
     return ranked.select(*GOLD_COLUMNS, "data_year")
@@ -85,7 +88,8 @@ def compare_rankings(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per station in either ranking, with its score and rank in both and its ``movement``."""
 
     def side(ranking: DataFrame, name: str) -> DataFrame:
-        return ranking.select(STATION, TOTAL, SCORE, RANK).toDF(STATION, f"{name}_total", f"{name}_score", f"{name}_rank")
+        names = {TOTAL: f"{name}_total", SCORE: f"{name}_score", RANK: f"{name}_rank"}
+        return ranking.select(STATION, *names).withColumnsRenamed(names)
 
     movements = {
         "entered": F.isnull("old_rank"),

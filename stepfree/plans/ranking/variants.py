@@ -8,16 +8,18 @@ from stepfree.functions.dates import parse_day
 from stepfree.functions.numbers import total
 from stepfree.operators.fronts import pareto_fronts
 from stepfree.operators.joins import lookup_join
+from stepfree.operators.ordering import number_rows_within
 from stepfree.plans.priority import (
     RANK,
     STATION_GRAIN,
     TOTAL,
     first_counts,
+    priority_order,
     rank_stations,
     stations_to_rank,
     totals_at_each_grain,
 )
-from stepfree.plans.terms import COUNT, DAY, SCORE, STATION, STOP, of_year, station_scores, typed_validations
+from stepfree.plans.terms import CATEGORY, COUNT, DAY, SCORE, STATION, STOP, of_year, station_scores, typed_validations
 from stepfree.plans.traffic.identity import current_stations
 from stepfree.sources.tables import Tables
 
@@ -54,6 +56,19 @@ def rank_on_daily_mean(validations: DataFrame, scores: DataFrame, year: int) ->
     return ranked.select(STATION, SCORE, "counted_days", "daily_mean", RANK, "gold_rank")
 
 
+def ranking_by_ticket_category(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
+    """Rank stations on each ticket category alone, to see the priorities of seniors or disabled travellers."""
+    tables = Tables(spark, data_dir)
+    return rank_each_category(of_year(tables.validations, year), _scores(tables))
+
+
+def rank_each_category(validations: DataFrame, scores: DataFrame) -> DataFrame:
+    """One ranking per category, of the stations that have it. A station's totals add up to its gold total."""
+    totals = first_counts(typed_validations(validations)).groupBy(CATEGORY, STATION).agg(total(COUNT).alias(TOTAL))
+    stations = totals.join(scores, STATION).select(CATEGORY, STATION, SCORE, TOTAL)
+    return number_rows_within(stations, [CATEGORY], priority_order(), RANK)
+
+
 def ranking_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move old station ids to the current ones, and rank the stations on the traffic of all years."""
     tables = Tables(spark, data_dir)

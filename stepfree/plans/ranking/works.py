@@ -7,8 +7,8 @@ from stepfree.defaults import YEAR
 from stepfree.functions.numbers import percentage
 from stepfree.operators.dedup import first_per_key
 from stepfree.operators.ordering import number_rows, running_total
-from stepfree.plans.priority import RANK, TOTAL, priority_ranking, station_totals
-from stepfree.plans.terms import AREA_LABELS, SCORE, STATION, area_ratings, kept_areas, of_year, typed_validations
+from stepfree.plans.priority import RANK, TOTAL, priority_ranking, with_totals
+from stepfree.plans.terms import AREA_LABELS, SCORE, STATION, area_ratings, kept_areas, of_year
 from stepfree.sources.tables import Tables
 
 
@@ -68,5 +68,4 @@ def rating_backlog(validations: DataFrame, kept: DataFrame, accessibility: DataF
         .where(F.isnull(SCORE))
         .drop(SCORE)
     )
-    busy = unscored.join(station_totals(typed_validations(validations)), STATION)
-    return number_rows(busy, [F.desc(TOTAL), STATION], "survey_rank")
+    return number_rows(with_totals(unscored, validations), [F.desc(TOTAL), STATION], "survey_rank")

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from stepfree.defaults import KEPT_TYPES
-from stepfree.functions.dates import parse_day, years_named
-from stepfree.functions.numbers import parse_number, whole_number
+from stepfree.functions.dates import in_years, parse_day, years_named
+from stepfree.functions.numbers import parse_number, parse_whole_number, whole_number
 from stepfree.functions.text import last_token
 from stepfree.operators.dedup import first_per_key, nulls_last
 
@@ -37,7 +37,7 @@ ARRIVAL_ORDER = ["loaded_at", "row_ord"]
 def station_in(df: DataFrame, column: str) -> Column:
     """The station that a column of text or numbers names; null if it names none or is malformed."""
     raw = F.col(column)
-    return whole_number(parse_number(raw) if _is_text(df, column) else raw.cast("double"))
+    return parse_whole_number(raw) if _is_text(df, column) else whole_number(raw.cast("double"))
 
 
 def is_malformed_station(df: DataFrame, column: str) -> Column:
@@ -85,6 +85,13 @@ def typed_validations(validations: DataFrame) -> DataFrame:
     )
 
 
+def dated_validations(validations: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
+    """The typed validations that have a day, and with ``years``, one that lies in those years."""
+    # Spark would copy the parsing into every filter on the day, but it moves no filter past a generator.
+    typed = typed_validations(validations).withColumn(DAY, F.explode(F.array(DAY)))
+    return typed.where(F.isnotnull(DAY) if years is None else in_years(DAY, years))
+
+
 def typed_areas(stop_areas: DataFrame) -> DataFrame:
     """Stop areas of all types, with their station added."""
     return stop_areas.withColumn(STATION, station_in(stop_areas, "zdcid"))
@@ -120,7 +127,9 @@ def rated_areas(stop_areas: DataFrame, accessibility: DataFrame, kept_types: Seq
     return areas.join(ratings, "zdaid")
 
 
-def station_scores(stop_areas: DataFrame, accessibility: DataFrame, kept_types: Sequence[str] = KEPT_TYPES) -> DataFrame:
+def station_scores(
+    stop_areas: DataFrame, accessibility: DataFrame, kept_types: Sequence[str] = KEPT_TYPES
+) -> DataFrame:
     """The score, maybe null, of each station with a rated area."""
     areas = kept_areas(stop_areas, kept_types).join(area_ratings(accessibility), "zdaid")
     return areas.groupBy(STATION).agg(F.min("lowest_level").alias(SCORE))

@@ -15,6 +15,7 @@ from stepfree.plans.terms import (
     DAY,
     STATION,
     STOP,
+    dated_validations,
     is_real_station,
     kept_areas,
     known_stations,
@@ -66,10 +67,9 @@ def recover_missing_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borrow_stations(validations: DataFrame) -> DataFrame:
     """Each validation without a station, with its donor; ties go to the earlier day, then the first row."""
-    typed = typed_validations(validations)
     donor_ord = F.when(is_real_station(), F.col("row_ord"))
     stop_days = (
-        typed.dropna(subset=[*STOP, DAY])
+        dated_validations(validations.dropna(subset=STOP))
         .groupBy(*STOP, DAY)
         .agg(
             F.min_by(STATION, donor_ord).alias("recovered_id_zdc"),
@@ -79,16 +79,18 @@ def borrow_stations(validations: DataFrame) -> DataFrame:
     )
     # A stop now has one row per day, so the calendar bounds these windows however many rows it had.
     offer = F.when(F.isnotnull("donor_ord"), F.struct("recovered_id_zdc", "donor_ord", F.col(DAY).alias("donor_day")))
-    before = F.last(offer, ignorenulls=True).over(Window.partitionBy(*STOP).orderBy(DAY))
-    after = F.last(offer, ignorenulls=True).over(Window.partitionBy(*STOP).orderBy(F.desc(DAY)))
+    timeline = Window.partitionBy(*STOP).orderBy(DAY)
+    before = F.last("offer", ignorenulls=True).over(timeline)
+    after = F.expr("lead(offer) IGNORE NULLS").over(timeline)
     is_after_nearer = F.datediff("after.donor_day", DAY) < F.datediff(DAY, "before.donor_day")
     donors = (
-        stop_days.withColumns({"before": before, "after": after})
+        stop_days.withColumn("offer", offer)
+        .withColumns({"before": before, "after": after})
         .where("needs_donor")
         .withColumn("donor", F.when(is_after_nearer, F.col("after")).otherwise(F.coalesce("before", "after")))
         .select(*STOP, DAY, "donor.*")
     )
-    lacking = typed.where(F.isnull(STATION)).select("row_ord", *STOP, DAY)
+    lacking = typed_validations(validations).where(F.isnull(STATION)).select("row_ord", *STOP, DAY)
     days_apart = F.abs(F.datediff(DAY, "donor_day")).cast("bigint").alias("days_apart")
     recovered = lookup_join(lacking, donors, [*STOP, DAY], "left")
     return recovered.select("row_ord", "recovered_id_zdc", "donor_ord", days_apart)

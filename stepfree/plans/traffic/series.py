@@ -7,22 +7,33 @@ from stepfree.defaults import YEAR
 from stepfree.functions.dates import parse_day
 from stepfree.functions.numbers import percentage, total
 from stepfree.plans.priority import TOTAL, first_counts
-from stepfree.plans.terms import CATEGORY, COUNT, DAY, SCORE, STATION, STOP, of_year, station_scores, typed_validations
+from stepfree.plans.terms import (
+    CATEGORY,
+    COUNT,
+    DAY,
+    SCORE,
+    STATION,
+    STOP,
+    dated_validations,
+    of_year,
+    station_scores,
+    typed_validations,
+)
 from stepfree.sources.tables import Tables
 
 TREND_DAYS = 7
 
 
-def daily_traffic(typed: DataFrame) -> DataFrame:
+def daily_traffic(dated: DataFrame) -> DataFrame:
     """Each station's ``traffic`` per day: the sum of its first count per stop and category, over all files."""
-    counts = first_counts(typed.dropna(subset=DAY), [DAY, *STOP, CATEGORY])
+    counts = first_counts(dated, [DAY, *STOP, CATEGORY])
     return counts.groupBy(STATION, DAY).agg(total(COUNT).alias("traffic"))
 
 
 def station_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each station's daily traffic over all years, with its score and a seven-day trend."""
     tables = Tables(spark, data_dir)
-    series = with_trend(daily_traffic(typed_validations(tables.validations)))
+    series = with_trend(daily_traffic(dated_validations(tables.validations)))
     return series.join(station_scores(tables.stop_areas, tables.accessibility), STATION, "left")
 
 

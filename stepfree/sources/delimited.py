@@ -54,18 +54,19 @@ def read_blocks(downloads: DataFrame, members: DataFrame, block_chars: int = BLO
 
 
 def split_records(blocks: DataFrame) -> DataFrame:
-    """One row per record of each block, with its ``record_no`` and its unquoted ``fields``."""
-    records = blocks.select("*", F.posexplode("records").alias("_place", "_record"))
+    """One row per record of each block: its ``record_no``, its unquoted ``fields`` and its header's ``width``."""
+    each_record = F.posexplode("records").alias("_place", "_record")
+    records = blocks.withColumn("width", F.array_size("header")).select("*", each_record)
     columns = {"record_no": F.col("first_record_no") + F.col("_place"), "fields": split_fields(F.col("_record"))}
-    return records.withColumns(columns).drop("first_record_no", "records", "_place", "_record")
+    return records.withColumns(columns).drop("header", "first_record_no", "records", "_place", "_record")
 
 
 def bind_columns(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
     """Like :func:`split_records`, with a column for each of ``names``, found by its upper-case header.
 
-    A column is null where the file or the record lacks it, where it holds a null token, and in record 0.
-    The map ``other_fields`` holds the file's further columns. ``surplus_fields`` counts the fields of a
-    record that lie beyond the header.
+    A column is null where the file or the record lacks it, and where it holds a null token. The map
+    ``other_fields`` holds the file's further columns, and ``surplus_fields`` counts the fields that lie beyond
+    the header. Record 0 has no values, but the file's ``header``.
     """
     header = F.col("header")
 
@@ -80,15 +81,16 @@ def bind_columns(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
     places = F.array(*(F.array_position(header, name.upper()).cast("int") - 1 for name in names))
     further = F.array_compact(F.transform(header, further_column))
     records = split_records(blocks.withColumns({"_places": places, "_further": further}))
-    records = records.withColumn("fields", F.when(F.col("record_no") > 0, F.col("fields")))
+    is_header = F.col("record_no") == 0
 
     def value_at(place: Column) -> Column:
-        return without_null_token(F.get("fields", place))
+        return F.when(~is_header, without_null_token(F.get("fields", place)))
 
     entries = F.transform("_further", lambda column: F.struct(column["label"], value_at(column["place"])))
     columns = {name: value_at(F.col("_places")[index]) for index, name in enumerate(names)}
     columns["other_fields"] = F.map_from_entries(entries)
-    columns["surplus_fields"] = F.greatest(F.array_size("fields") - F.array_size(header), F.lit(0))
+    columns["surplus_fields"] = F.greatest(F.array_size("fields") - F.col("width"), F.lit(0))
+    columns["header"] = F.when(is_header, F.col("fields"))
     return records.withColumns(columns).drop("fields", "_places", "_further")
 
 

@@ -37,8 +37,9 @@ def land_files(links: DataFrame, folder: str, schemes: Collection[str] = WEB_SCH
         file_system.create_dir(root)
         for batch in batches:
             for link in batch.to_pylist():
+                chunks = read_chunks(link["address"], schemes)
                 try:
-                    size, digest = _store(_read(link["address"], schemes), file_system, root, link["file_name"])
+                    size, digest = _store(chunks, file_system, root, link["file_name"])
                 except (OSError, ValueError, http.client.HTTPException) as error:
                     raise OSError(f"Could not fetch {link['url']}: {error}") from error
                 receipt = {"url": link["url"], "file_name": link["file_name"], "size_bytes": size, "sha256": digest}
@@ -50,7 +51,8 @@ def land_files(links: DataFrame, folder: str, schemes: Collection[str] = WEB_SCH
     return named.mapInArrow(land, "url string, file_name string, size_bytes bigint, sha256 string")
 
 
-def _read(address: str, schemes: Collection[str]) -> Iterator[bytes]:
+def read_chunks(address: str, schemes: Collection[str]) -> Iterator[bytes]:
+    """The content at a web address, or on any file system that Arrow can read."""
     scheme = urlsplit(address).scheme
     if scheme not in schemes:
         raise ValueError(f"only {', '.join(schemes)} addresses are allowed")

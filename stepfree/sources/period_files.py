@@ -30,10 +30,12 @@ PARQUET_ERRORS = (pa.ArrowException, OSError)
 def list_objects(spark: SparkSession, root: str) -> DataFrame:
     """The Parquet files below ``root`` as objects, keyed by their path from there.
 
-    A filter on the key never sees the root's own name.
+    A filter on the key is applied to the listing, so other files aren't opened, and it never sees the root's
+    own name.
     """
     found = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    key = F.substr("path", F.lit(len(files.join(files.absolute(spark, root), "")) + 1))
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    key = F.substr(path, F.lit(len(files.join(files.absolute(spark, root), "")) + 1))
     return found.select(key.alias("object_key"), F.col("content").alias("payload"))
 
 

@@ -5,7 +5,8 @@ swaps the partitions in. A job that fails therefore changes nothing.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +19,7 @@ from stepfree.storage.lake import Slice
 log = logging.getLogger(__name__)
 
 COMPRESSION = "snappy"
+OPEN_WRITERS_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 def _overwrite_slices(df: DataFrame, table: str, column: str, values: Sequence[int | str]) -> int:
     tallies = [F.count_if(F.col(column) == value).alias(f"slice_{value}") for value in values]
-    seen = _overwrite(df, table, [column], *tallies)
+    with _open_writers(df.sparkSession, len(values) + 1):
+        seen = _overwrite(df, table, [column], *tallies)
     for value in values:
         if not seen[f"slice_{value}"]:
             no_rows = df.drop(column).limit(0)
@@ -72,6 +75,17 @@ def _overwrite_slices(df: DataFrame, table: str, column: str, values: Sequence[i
     return sum(seen.values())
 
 
+@contextmanager
+def _open_writers(spark: SparkSession, writers: int) -> Iterator[None]:
+    """Let tasks keep a file open per slice. Otherwise Spark sorts all rows, even to write a single slice."""
+    previous = spark.conf.get(OPEN_WRITERS_SETTING)
+    spark.conf.set(OPEN_WRITERS_SETTING, max(int(previous), writers))
+    try:
+        yield
+    finally:
+        spark.conf.set(OPEN_WRITERS_SETTING, previous)
+
+
 def _overwrite(df: DataFrame, table: str, by: Sequence[str], *metrics: Column) -> dict[str, int]:
     observation = Observation()
     observed = df.observe(observation, *metrics)

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree.functions.numbers import parse_number, total
-from stepfree.plans.ingest.archives import (
-    PARTITIONS,
-    STORED_SCHEMA,
-    file_partitions,
-    is_data_record,
-    store_count_files,
-)
+from stepfree.plans.ingest.archives import PARTITIONS, STORED_SCHEMA, file_partitions, is_data_record, store_count_files
 from stepfree.plans.terms import COUNT
 from stepfree.sources.archives import DOWNLOAD_ORDER, inspect_archives
 from stepfree.sources.count_files import latest_versions

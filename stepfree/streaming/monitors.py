@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree.defaults import FIRST_YEAR, LAST_YEAR
-from stepfree.functions.dates import in_years
 from stepfree.functions.numbers import percentage
 from stepfree.operators.joins import lookup_join
-from stepfree.plans.terms import COUNT, DAY, STATION, STOP, known_stations, typed_validations
+from stepfree.plans.terms import COUNT, DAY, STATION, STOP, dated_validations, known_stations, typed_validations
 from stepfree.sources.tables import Tables
 from stepfree.storage.lake import Lake, Slice
 from stepfree.storage.writers import read_or_empty, replace_slice
@@ -65,8 +64,7 @@ def last_reports(validations: DataFrame, years: range) -> DataFrame:
     # The complement reverses the order of row_ord, and unlike negation it can't overflow.
     latest_then_first = F.struct(DAY, F.bitwise_not("row_ord"))
     return (
-        typed_validations(validations.dropna(subset=STOP))
-        .where(in_years(DAY, years))
+        dated_validations(validations.dropna(subset=STOP), years)
         .groupBy(*STOP)
         .agg(F.max(DAY).alias("last_day"), F.max_by(STATION, latest_then_first).alias(STATION))
     )

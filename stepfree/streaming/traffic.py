@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stepfree.functions.dates import quarter_no, week_start
 from stepfree.functions.numbers import total
 from stepfree.operators.dedup import last_per_key
-from stepfree.plans.terms import ARRIVAL_ORDER, CATEGORY, COUNT, DAY, STATION, STOP, typed_validations
+from stepfree.plans.terms import ARRIVAL_ORDER, CATEGORY, COUNT, DAY, STATION, STOP, dated_validations
 from stepfree.sources.tables import Tables
 from stepfree.storage.lake import Lake
 from stepfree.storage.rewrites import KeyedTable
@@ -22,13 +22,13 @@ def stream_weekly_traffic(
 ) -> DataFrame:
     """Update each station's weekly entries with the validations that have arrived since the last run."""
     lake = Lake.at(spark, lake_dir)
-    arrivals = typed_validations(Tables(spark, data_dir).stream("validations", files_per_batch))
+    arrivals = dated_validations(Tables(spark, data_dir).stream("validations", files_per_batch))
     counts = arrivals.select(*COUNT_KEY, *ARRIVAL_ORDER, COUNT)
     catch_up_in_batches(counts, lambda batch: update_weeks(batch, lake), lake, "weekly_traffic")
     return read_or_empty(spark, _weekly_table(lake), WEEKLY_SCHEMA).drop("quarter")
 
 
-def update_weeks(typed: DataFrame, lake: Lake) -> None:
+def update_weeks(dated: DataFrame, lake: Lake) -> None:
     """Let the newest row stand for each count, and sum the weeks of the quarters that the batch touches again.
 
     A row is stored under the quarter in which its week starts, so no week is split between partitions.
@@ -38,7 +38,7 @@ def update_weeks(typed: DataFrame, lake: Lake) -> None:
         partition="quarter",
         resolve=lambda rows: last_per_key(rows, [*COUNT_KEY, "quarter"], ARRIVAL_ORDER, [*ARRIVAL_ORDER, COUNT]),
     )
-    touched = standing.upsert(typed.dropna(subset=[STATION, DAY]).withColumn("quarter", quarter_no(week_start(DAY))))
+    touched = standing.upsert(dated.dropna(subset=STATION).withColumn("quarter", quarter_no(week_start(DAY))))
 
     # One bit per weekday counts the distinct days without a second shuffle.
     weekday_bit = F.call_function("shiftleft", F.lit(1), F.weekday(DAY))

@@ -80,7 +80,8 @@ def count_files(*log: dict) -> dict[str, CountFile]:
         for name, content in members(download) or []:
             if source_file(name):
                 text = content.decode(encoding(content)).removeprefix("﻿")
-                header, *rows = [row for row in csv.reader(io.StringIO(text, newline=""), delimiter="\t") if row] or [[]]
+                lines = csv.reader(io.StringIO(text, newline=""), delimiter="\t")
+                header, *rows = [row for row in lines if row] or [[]]
                 values = [[None if field in NULL_TOKENS else field for field in row] for row in rows]
                 records = [dict(zip(header, row, strict=False)) for row in values]
                 found[source_file(name)] = CountFile(download["download_id"], header, records)

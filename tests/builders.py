@@ -111,6 +111,7 @@ def parquet_bytes(**columns: list | pa.Array) -> bytes:
 
 def small_network() -> dict[str, list[dict]]:
     """Nine stations, each of which shows one rule of the ranking."""
+    levels = {101: 3, 102: 1, 201: 1, 202: 1, 301: 2, 501: 1, 601: 1, 701: 4, 999: 2}
     return {
         "validations": [
             validation(1, 100),
@@ -139,8 +140,5 @@ def small_network() -> dict[str, list[dict]]:
             area("701", "7", "Eta", "Ville F"),
             area("801", "8", "Theta", "Ville G", None),
         ],
-        "accessibility": [
-            rating(zdaid, level)
-            for zdaid, level in [(101, 3), (102, 1), (201, 1), (202, 1), (301, 2), (501, 1), (601, 1), (701, 4), (999, 2)]
-        ],
+        "accessibility": [rating(zdaid, level) for zdaid, level in levels.items()],
     }

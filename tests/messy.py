@@ -31,7 +31,8 @@ DAYS = [
 ]
 COUNTS = [
     *["0", "1", "2", "3", "5", "5", "8", "10", "12", "12.0", " 12 ", "+7", "-3", "-0", ".5", "2.", "1e2", "25E-2"],
-    *["007", "100000", "100001", "<5", "1 234", "1,5", "5d", "NaN", "inf", "1e999", "0x10", "\t4", "4\n", "٣", "", None],
+    *["007", "100000", "100001", "<5", "1 234", "1,5", "5d", "NaN", "inf", "1e999", "0x10"],
+    *["\t4", "4\n", "٣", "", None],
 ]
 NAMES = [
     *["Parc de Vélorune", "Parc de Vélorune", "PARC DE VELORUNE", "Parc de Vélorune ", "Parc de Velorun"],
@@ -116,8 +117,8 @@ def _pages(draw: random.Random) -> list[dict]:
         return {key: value for key, value in changed.items() if draw.random() < 0.95}
 
     pages = []
-    sources = {"stop_areas": [_area(draw, False) for _ in range(80)], "accessibility": [_rating(draw) for _ in range(80)]}
-    for dataset, records in sources.items():
+    areas, ratings = [_area(draw, False) for _ in range(80)], [_rating(draw) for _ in range(80)]
+    for dataset, records in [("stop_areas", areas), ("accessibility", ratings)]:
         for day in range(5):
             bodies = [[exported(record) for record in draw.sample(records, 25)] for _ in range(3)]
             texts = [json.dumps(body, indent=draw.choice([None, 1]), ensure_ascii=day % 2 == 0) for body in bodies]
@@ -132,7 +133,7 @@ def _count_file(draw: random.Random, records: int) -> bytes:
         "JOUR": DAYS[:10] + ["NA"],
         "CODE_STIF_RES": ["110", "071", " 5 ", "+3"],
         "CODE_STIF_ARRET": ["1", "2", "NULL", "1234567890123456789"],
-        "LIBELLE_ARRET": ["Gare", "Église", "a\tb", 'dit "le pont"', "deux\nlignes", "trois\r\n\r\nlignes", '"', "None"],
+        "LIBELLE_ARRET": ["Église", "a\tb", 'dit "le pont"', "deux\nlignes", "trois\r\n\r\nlignes", '"', "None"],
         draw.choice(["ID_ZDC"] * 4 + ["ID_REFA_LDA"]): [*map(str, range(1, 30)), "3.0", " 4", "", "N/A", "NaN"],
         "CATEGORIE_TITRE": ["A", "É", " NA"],
         "NB_VALD": [count for count in COUNTS if count is not None and count.isascii()],

@@ -117,7 +117,8 @@ def test_inferred_column_types(spark, folder):
         for name, file in brute_force.count_files(row).items():
             for place, column in enumerate(file.header, start=1):
                 values = [record.get(column) for record in file.records]
-                expected.append((file.download_id, name, place, column, len(values), values.count(None), inferred(values)))
+                figures = len(values), values.count(None), inferred(values)
+                expected.append((file.download_id, name, place, column, *figures))
     assert_same_rows(count_file_column_types(spark, folder), expected)
 
 

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import defaultdict
-from itertools import accumulate, combinations, pairwise, product
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pytest
@@ -37,7 +37,7 @@ def points(draw):
     """A third of the points crowd one spot, some share a position, and a few lie far away."""
     spreads = [12] * 200 + [400] * 100 + [9000] * 300 + [3_000_000] * 4
     return [
-        (key, draw.randint(-spread, spread), draw.randint(-spread, spread), draw.randint(1, 4), draw.randint(-9, 20) / 2)
+        (key, *draw.choices(range(-spread, spread + 1), k=2), draw.randint(1, 4), draw.randint(-9, 20) / 2)
         for key, spread in zip(draw.sample(range(-50, 5000), len(spreads)), spreads, strict=True)
     ]
 
@@ -121,17 +121,20 @@ def test_components_of_a_long_chain_a_hub_and_small_groups(spark, draw):
 
 
 def test_similar_texts_finds_every_pair_within_two_edits(spark, draw):
-    def edited(text):
-        place = draw.randint(0, len(text))
-        return text[:place] + draw.choice(["", "A", "B"]) + text[place + draw.randint(0, 1) :]
+    def edited(text, edits):
+        for _ in range(edits):
+            place = draw.randint(0, len(text))
+            text = text[:place] + draw.choice(["", "A", "B"]) + text[place + draw.randint(0, 1) :]
+        return text
 
     known = {"".join(draw.choices("AB", k=length)) for length in [*range(1, 25), 60, 2000] for _ in range(5)}
-    probes = {variant for text in sorted(known) for variant in accumulate(range(3), lambda t, _: edited(t), initial=text)}
+    probes = {edited(text, edits) for text in sorted(known) for edits in range(4)}
     left = frame(spark, "probe string", [(text,) for text in probes])
     right = frame(spark, "known string", [(text,) for text in known])
     near_in_length = [pair for pair in product(probes, known) if abs(len(pair[0]) - len(pair[1])) <= 2]
-    measured = frame(spark, "probe string, known string", near_in_length).withColumn("d", F.levenshtein("probe", "known"))
-    assert_same_rows(similar_texts(left, "probe", right, "known"), measured.where("d <= 2"))
+    pairs = frame(spark, "probe string, known string", near_in_length)
+    expected = pairs.withColumn("edits", F.levenshtein("probe", "known")).where("edits <= 2")
+    assert_same_rows(similar_texts(left, "probe", right, "known"), expected)
 
 
 def test_fronts_equal_repeated_peeling(spark, draw):

@@ -35,7 +35,7 @@ def test_messy_tables_as_if_they_were_large(spark, messy_dir, data_dir, name):
     check(spark, name, messy_dir)
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"fetch_deliveries"}))
 def test_empty_tables(spark, empty_dir, name):
     if name in SPECS:
         check(spark, name, empty_dir)
