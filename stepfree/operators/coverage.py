@@ -6,13 +6,13 @@ Spark sums the points of each region. Choices are then read off those sums for a
 beat every site that is not on the list. When one doesn't, the next pass starts from the choices so far.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, islice
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.operators.grid import CELL, cell_of, squared_distance, visit_surrounding_cells
@@ -71,40 +71,42 @@ def _certain_choices(sites: DataFrame, radius: int, shortlist: int) -> Iterator[
         return
     promising = prospects.orderBy(F.desc("ceiling"), "key").take(shortlist + 1)
     rival = promising.pop() if len(promising) > shortlist else None
-    listed = {site.key: site for site in [leader, *promising]}
-    regions = _regions(sites, prospects.where(F.col("key").isin(list(listed))), radius)
-
-    is_first = True
-    while regions:
-        choice = _best_choice(listed, regions)
-        is_certain = is_first or rival is None or (choice.gain, -choice.key) > (rival.ceiling, -rival.key)
-        if choice.gain <= 0 or not is_certain:
+    listed = sorted({leader, *promising}, key=lambda site: site.key)
+    covers, points, gains = _regions(sites, prospects, [site.key for site in listed], radius)
+
+    for step in range(len(listed)):
+        totals = (covers * gains[:, None]).sum(axis=0)
+        best = totals.argmax()
+        site, gain, covered = listed[best], totals[best].item(), covers[:, best]
+        # The first choice is certain in any case, because the leader is on the list.
+        is_certain = step == 0 or rival is None or (gain, -site.key) > (rival.ceiling, -rival.key)
+        if gain <= 0 or not is_certain:
             return
-        yield choice
-        regions = [region for region in regions if choice.key not in region.circles]
-        is_first = False
+        yield Choice(site.key, site.x_m, site.y_m, points[covered].sum().item(), gain)
+        covers, points, gains = covers[~covered], points[~covered], gains[~covered]
 
 
-def _regions(sites: DataFrame, shortlisted: DataFrame, radius: int) -> list[Row]:
-    """The uncovered points and weight under each combination of shortlisted ``circles``."""
+def _regions(sites: DataFrame, prospects: DataFrame, keys: list[int], radius: int) -> tuple[np.ndarray, ...]:
+    """For each region: which of the circles around ``keys`` cover it, its uncovered points, and their weight."""
     cell = cell_of(max(radius, 1))
-    centres = shortlisted.withColumns(cell).select(*CELL, F.struct("key", *POSITION).alias("centre"))
-    met = sites.where(F.col("points") > 0).withColumns(cell).join(F.broadcast(visit_surrounding_cells(centres)), CELL)
-    covered = met.where(squared_distance(F.col("centre.x_m"), F.col("centre.y_m")) <= radius**2)
-    circles = F.sort_array(F.collect_list("centre.key")).alias("circles")
-    per_site = covered.groupBy(*POSITION, "points", "gain").agg(circles)
-    return per_site.groupBy("circles").agg(F.sum("points").alias("points"), F.sum("gain").alias("gain")).collect()
-
-
-def _best_choice(listed: dict[int, Row], regions: Sequence[Row]) -> Choice:
-    points = dict.fromkeys(listed, 0)
-    gains = {key: [] for key in listed}
-    for circles, region_points, region_gain in regions:
-        for key in circles:
-            points[key] += region_points
-            gains[key].append(region_gain)
-    choices = (Choice(key, site.x_m, site.y_m, points[key], math.fsum(gains[key])) for key, site in listed.items())
-    return max(choices, key=lambda choice: (choice.gain, -choice.key))
+    place = (F.array_position(F.lit(keys), F.col("key")) - 1).alias("place")
+    listed = prospects.where(F.col("key").isin(keys)).withColumns(cell)
+    centres = visit_surrounding_cells(listed.select(*CELL, F.struct(place, *POSITION).alias("centre")))
+    regions = (
+        sites.where(F.col("points") > 0)
+        .withColumns(cell)
+        .join(F.broadcast(centres), CELL)
+        .where(squared_distance(F.col("centre.x_m"), F.col("centre.y_m")) <= radius**2)
+        .groupBy(*POSITION, "points", "gain")
+        .agg(F.sort_array(F.collect_list("centre.place")).alias("circles"))
+        .groupBy("circles")
+        .agg(F.sum("points").alias("points"), F.sum("gain").alias("gain"))
+        .toArrow()
+    )
+    covers = np.zeros((regions.num_rows, len(keys)), dtype=bool)
+    for row, circles in zip(covers, regions["circles"].to_numpy(), strict=True):
+        row[circles] = True
+    return covers, regions["points"].to_numpy(), regions["gain"].to_numpy()
 
 
 def _without_covered(sites: DataFrame, choices: Sequence[Choice], radius: int) -> DataFrame:

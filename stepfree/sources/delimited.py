@@ -39,7 +39,7 @@ def read_blocks(downloads: DataFrame, members: DataFrame, block_chars: int = BLO
     is record 0, so every member has at least one block and one record.
     """
     wanted = members.groupBy("download_id").agg(F.collect_list(F.struct(*members.columns)).alias("members"))
-    archives = distinct_downloads(downloads.select("download_id", "payload")).join(wanted, "download_id")
+    archives = distinct_downloads(downloads.select("download_id", "payload").join(wanted, "download_id"))
     block = StructType.fromDDL("header string, first_record_no bigint, records array<string>")
     schema = block.add("member", wanted.schema["members"].dataType.elementType)
 

@@ -22,7 +22,13 @@ COLUMN_PROFILE = """
 """
 
 # Spark's names for the Arrow types that period files use.
-TYPE_NAMES = {"string": "string", "large_string": "string", "int64": "bigint", "double": "double"}
+TYPE_NAMES = {
+    "string": "string",
+    "large_string": "string",
+    "string_view": "string",
+    "int64": "bigint",
+    "double": "double",
+}
 
 PARQUET_ERRORS = (pa.ArrowException, OSError)
 

@@ -61,7 +61,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     """A table that grows from nothing: its rows, or none if it hasn't been written yet."""
     if files.exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema).limit(0)
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 
 
 def _overwrite_slices(df: DataFrame, table: str, column: str, values: Sequence[int | str]) -> int:

@@ -3,21 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from stepfree.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
 from stepfree.session import build_session
 from stepfree.sources.tables import SCHEMAS
 from stepfree.storage.lake import Lake
 from tests.builders import write_tables
 from tests.messy import messy_tables
-from tests.support import settings
+from tests.support import AS_IF_LARGE, settings
 
-# Makes a few rows take the paths of a large table: many partitions, no broadcasts, and salted hot keys.
-AS_IF_LARGE = {
-    "spark.sql.adaptive.coalescePartitions.enabled": False,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    BROADCAST_BYTES_SETTING: 0,
-    ROWS_PER_SALT_SETTING: 20,
-}
+# Test jobs end before the JVM's optimising compiler would pay off.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -27,7 +21,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -9,8 +9,17 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from stepfree.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTING
 from stepfree.sources.tables import SCHEMAS
 
+# Makes a few rows take the paths of a large table: several partitions, no broadcasts, and salted hot keys.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    BROADCAST_BYTES_SETTING: 0,
+    ROWS_PER_SALT_SETTING: 20,
+}
+
 
 def duckdb_rows(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of a statement over the tables that the folder holds."""

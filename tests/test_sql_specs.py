@@ -1,4 +1,6 @@
-"""Every job that has a SQL statement returns what the statement does."""
+"""Every job that has a SQL statement returns what the statement does, and every job copes with no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,38 +8,43 @@ from stepfree.catalog import JOBS
 from stepfree.specs import sql_specs
 from tests.builders import write_tables
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, duckdb_rows, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, duckdb_rows, settings
 
 SPECS = sql_specs()
 STOPPED_BY_MALFORMED_IDS = {"build_silver", "build_gold"}
-UNUSUAL_SESSION = {"spark.sql.ansi.enabled": False, "spark.sql.session.timeZone": "Pacific/Kiritimati"}
-
-
-def check(spark, name, data_dir):
-    assert_same_rows(JOBS[name](spark, data_dir), duckdb_rows(SPECS[name], data_dir))
-
-
-def test_every_statement_belongs_to_a_job():
-    assert set(SPECS) <= set(JOBS)
-
-
-@pytest.mark.parametrize("name", SPECS)
-def test_sample_tables_in_an_unusual_session(spark, sample_dir, name):
-    with settings(spark, UNUSUAL_SESSION):
-        check(spark, name, sample_dir)
-
-
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", SPECS)
-def test_messy_tables_as_if_they_were_large(spark, messy_dir, data_dir, name):
-    if name in STOPPED_BY_MALFORMED_IDS:
-        messy_dir = write_tables(data_dir, **messy_tables(seed=2, malformed_ids=False))
-    check(spark, name, messy_dir)
-
-
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - {"fetch_deliveries"}))
-def test_empty_tables(spark, empty_dir, name):
-    if name in SPECS:
-        check(spark, name, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).collect() == []
+NEEDS_ADDRESSES = {"fetch_deliveries"}
+
+SESSION_SETTINGS = {
+    "sample": {"spark.sql.ansi.enabled": False, "spark.sql.session.timeZone": "Pacific/Kiritimati"},
+    "messy": AS_IF_LARGE | {"spark.sql.session.timeZone": "Europe/Paris"},
+    "empty": {},
+}
+CASES = [
+    *((tables, name) for tables in ("sample", "messy") for name in SPECS),
+    *(("empty", name) for name in JOBS if name not in NEEDS_ADDRESSES),
+]
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, sample_dir, messy_dir, empty_dir, tmp_path_factory):
+    """Small jobs mostly wait for planning, so the selected cases run side by side, each in its own session."""
+    folders = {"sample": sample_dir, "messy": messy_dir, "empty": empty_dir}
+    well_formed_dir = write_tables(tmp_path_factory.mktemp("well_formed"), **messy_tables(seed=2, malformed_ids=False))
+
+    def check(tables, name):
+        folder = well_formed_dir if tables == "messy" and name in STOPPED_BY_MALFORMED_IDS else folders[tables]
+        options = {"table": f"ranking_of_{tables}"} if name == "serve_priority_ranking" else {}
+        expected = duckdb_rows(SPECS[name], folder) if name in SPECS else []
+        session = spark.newSession()
+        with settings(session, SESSION_SETTINGS[tables]):
+            assert_same_rows(JOBS[name](session, folder, **options), expected)
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {case: pool.submit(check, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_returns_the_expected_rows(outcomes, case):
+    outcomes[case].result()
