@@ -21,6 +21,11 @@ def options_of(job: Job) -> list[inspect.Parameter]:
     return [option for option in inspect.signature(job).parameters.values() if option.kind is option.KEYWORD_ONLY]
 
 
+def runs_on_defaults(job: Job) -> bool:
+    """Whether a job needs nothing but the session and the input tables."""
+    return all(option.default is not option.empty for option in options_of(job))
+
+
 def _find_jobs() -> Iterator[tuple[str, Job]]:
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfree.errors import reject_any
+from stepfree.errors import BadInputError, reject_any
 from stepfree.sources import exports
 from stepfree.sources.tables import Tables
 from stepfree.storage.lake import Lake, Slice
@@ -12,12 +12,21 @@ from stepfree.storage.writers import WriteReport, replace_slice
 
 def ingest_stop_areas(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Replace the bronze stop areas with the newest export, and return the stored records."""
-    return _ingest(spark, data_dir, exports.STOP_AREAS, lake_dir)
+    return ingest_export(spark, data_dir, dataset=exports.STOP_AREAS, lake_dir=lake_dir)
 
 
 def ingest_accessibility(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Replace the bronze accessibility ratings with the newest export, and return the stored records."""
-    return _ingest(spark, data_dir, exports.ACCESSIBILITY, lake_dir)
+    return ingest_export(spark, data_dir, dataset=exports.ACCESSIBILITY, lake_dir=lake_dir)
+
+
+def ingest_export(spark: SparkSession, data_dir: str, *, dataset: str, lake_dir: str | None = None) -> DataFrame:
+    """Replace the bronze table of the named dataset with its newest export, and return the stored records."""
+    if dataset not in exports.FIELDS:
+        raise BadInputError(f"Unknown dataset {dataset!r}; the datasets are {', '.join(exports.FIELDS)}")
+    target = Lake.at(spark, lake_dir).export(dataset)
+    load_snapshot(Tables(spark, data_dir).json_exports, dataset, target)
+    return target.read(spark).select(*exports.RECORD_ORDER, *exports.FIELDS[dataset])
 
 
 def load_snapshot(pages: DataFrame, dataset: str, target: Slice) -> WriteReport:
@@ -28,9 +37,3 @@ def load_snapshot(pages: DataFrame, dataset: str, target: Slice) -> WriteReport:
     snapshot = exports.newest_snapshot(pages, dataset)
     reject_any(exports.broken_pages(snapshot), F.col("page_id"), f"Pages of {dataset} aren't JSON arrays of objects")
     return replace_slice(exports.typed_records(snapshot, dataset), target)
-
-
-def _ingest(spark: SparkSession, data_dir: str, dataset: str, lake_dir: str | None) -> DataFrame:
-    target = Lake.at(spark, lake_dir).export(dataset)
-    load_snapshot(Tables(spark, data_dir).json_exports, dataset, target)
-    return target.read(spark).select(*exports.RECORD_ORDER, *exports.FIELDS[dataset])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree.defaults import KEPT_TYPES, YEAR
+from stepfree.errors import BadInputError
 from stepfree.plans.ingest.archives import load_listed_archives
 from stepfree.plans.ingest.exports import load_snapshot
 from stepfree.plans.layers.bronze import bronze_export, bronze_validations
@@ -40,14 +41,14 @@ def refresh_all_layers(
 ) -> DataFrame:
     """Ingest the archives and exports, build silver and gold from them, and return the stored gold.
 
-    Calling again with the same ``run_id`` resumes that run: a stage is skipped if it finished after the stages
-    it reads. ``only`` replays one stage alone, finished or not. A stage that fails stops the later ones.
+    Calling again with the same year and ``run_id`` resumes that run: a stage is skipped if it finished after
+    the stages it reads. ``only`` replays one stage alone. A stage that fails stops the later ones.
     """
     if only is not None and only not in STAGE_INPUTS:
-        raise ValueError(f"Unknown stage {only!r}; the stages are {', '.join(STAGE_INPUTS)}")
+        raise BadInputError(f"Unknown stage {only!r}; the stages are {', '.join(STAGE_INPUTS)}")
     lake, run_id = Lake.at(spark, lake_dir), run_id or uuid.uuid4().hex
     stages = _stages(Tables(spark, data_dir), lake, year, kept_types)
-    steps = dict(read_run_log(spark, lake, run_id).groupBy("stage").agg(F.max("step")).collect())
+    steps = dict(read_run_log(spark, lake, year, run_id).groupBy("stage").agg(F.max("step")).collect())
     for stage in [only] if only else STAGE_INPUTS:
         is_current = stage in steps and all(steps.get(earlier, 0) < steps[stage] for earlier in STAGE_INPUTS[stage])
         if is_current and not only:
@@ -56,13 +57,13 @@ def refresh_all_layers(
         log.info("Run %s starts %s", run_id, stage)
         report = stages[stage]()
         steps[stage] = max(steps.values(), default=0) + 1
-        _record(spark, _run_log(lake, run_id), steps[stage], stage, report)
+        _record(spark, _run_log(lake, year, run_id), steps[stage], stage, report)
     return read_or_empty(spark, lake.gold(year).path, GOLD_SCHEMA)
 
 
-def read_run_log(spark: SparkSession, lake: Lake, run_id: str) -> DataFrame:
+def read_run_log(spark: SparkSession, lake: Lake, year: int, run_id: str) -> DataFrame:
     """One row for each time a stage of the run finished, with what it wrote."""
-    return read_or_empty(spark, _run_log(lake, run_id), RUN_LOG_SCHEMA)
+    return read_or_empty(spark, _run_log(lake, year, run_id), RUN_LOG_SCHEMA)
 
 
 def _stages(tables: Tables, lake: Lake, year: int, kept_types: Sequence[str]) -> dict[str, Callable[[], WriteReport]]:
@@ -84,10 +85,10 @@ def _stages(tables: Tables, lake: Lake, year: int, kept_types: Sequence[str]) ->
     }
 
 
-def _run_log(lake: Lake, run_id: str) -> str:
+def _run_log(lake: Lake, year: int, run_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9._-]+", run_id):
-        raise ValueError(f"A run id may hold only letters, digits, dots, dashes and underscores, not {run_id!r}")
-    return lake.metadata("runs", f"run_id={run_id}")
+        raise BadInputError(f"A run id may hold only letters, digits, dots, dashes and underscores, not {run_id!r}")
+    return lake.metadata("runs", f"data_year={year}", f"run_id={run_id}")
 
 
 def _record(spark: SparkSession, run_log: str, step: int, stage: str, report: WriteReport) -> None:

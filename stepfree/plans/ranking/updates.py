@@ -16,8 +16,9 @@ from stepfree.plans.priority import (
     TOTAL,
     first_counts,
     priority_order,
+    priority_ranking,
     rank_stations,
-    station_totals,
+    with_totals,
 )
 from stepfree.plans.terms import COUNT, SCORE, STATION, of_year, typed_validations, with_file_year, worst_areas
 from stepfree.sources import exports
@@ -67,15 +68,21 @@ def ranking_after_new_ratings(
     A lake without gold starts from the ranking on the bronze ratings.
     """
     tables, gold = Tables(spark, data_dir), Lake.at(spark, lake_dir).gold(year)
-    totals = materialize(station_totals(typed_validations(of_year(tables.validations, year))))
-
-    def ranking_on(ratings: DataFrame) -> DataFrame:
-        return rank_stations(totals.join(worst_areas(tables.stop_areas, ratings), STATION)).select(*GOLD_COLUMNS)
-
+    if not gold.exists(spark):
+        replace_slice(priority_ranking(spark, data_dir, year=year), gold)
     # The stored ranking is copied, because the report must outlive its replacement.
-    old = materialize(gold.read(spark)) if gold.exists(spark) else ranking_on(tables.accessibility)
-    replace_slice(ranking_on(newest_ratings(tables.json_exports)), gold)
-    return compare_rankings(old, gold.read(spark))
+    old = materialize(gold.read(spark))
+    worst = worst_areas(tables.stop_areas, newest_ratings(tables.json_exports))
+    new = rerank(old, worst, of_year(tables.validations, year))
+    replace_slice(new, gold)
+    return compare_rankings(old, new)
+
+
+def rerank(ranking: DataFrame, worst: DataFrame, validations: DataFrame) -> DataFrame:
+    """The ranking on new worst areas. Ratings don't change totals, so only entering stations are summed."""
+    rated = materialize(worst.join(ranking.select(STATION, TOTAL), STATION, "left"))
+    entering = with_totals(rated.where(F.isnull(TOTAL)).drop(TOTAL), validations)
+    return rank_stations(rated.where(F.isnotnull(TOTAL)).unionByName(entering)).select(*GOLD_COLUMNS)
 
 
 def newest_ratings(pages: DataFrame) -> DataFrame:

@@ -43,9 +43,11 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def newest_snapshot(pages: DataFrame, dataset: str) -> DataFrame:
-    """The pages of a dataset's most recent snapshot."""
+    """The pages of a dataset's most recent snapshot. The scan skips the files of older ones."""
     pages = pages_of(pages, dataset)
-    return pages.where(F.col("fetched_at") == pages.agg(F.max("fetched_at")).scalar())
+    # The time travels as text, because a Python datetime would be read in a time zone.
+    newest = pages.agg(F.max("fetched_at").cast("string")).first()[0]
+    return pages.where(F.col("fetched_at") == F.lit(newest).cast("timestamp_ntz"))
 
 
 def snapshot_calendar(pages: DataFrame) -> DataFrame:

@@ -30,12 +30,17 @@ def apply_downloads(downloads: DataFrame, lake: Lake) -> None:
     inspected = materialize(inspect_archives(downloads))
     append_new(inspected.dropna(subset="problem").drop("members"), lake.quarantine("downloads"), "download_id")
 
-    stored = read_or_empty(downloads.sparkSession, lake.count_files, STORED_SCHEMA).where(~is_data_record())
-    stored_versions = stored.select(*PARTITIONS, F.struct(*DOWNLOAD_ORDER).alias("stored"))
-    offered = latest_versions(inspected)
-    compared = offered.withColumns(file_partitions()).join(stored_versions, PARTITIONS, "left")
-    newer = compared.where(F.isnull("stored") | (F.struct(*DOWNLOAD_ORDER) > F.col("stored")))
-    store_count_files(downloads, newer.select(*offered.columns), lake.count_files, allow_surplus=True)
+    stored = read_or_empty(downloads.sparkSession, lake.count_files, STORED_SCHEMA)
+    store_count_files(downloads, _newer(latest_versions(inspected), stored), lake.count_files, allow_surplus=True)
+
+
+def _newer(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The offered versions that bronze lacks or holds from an earlier download. Other years' files stay closed."""
+    placed = offered.withColumns(file_partitions())
+    same_years = F.col("years").isin(placed.agg(F.collect_set("years")).first()[0])
+    headers = stored.where(same_years & ~is_data_record()).select(*PARTITIONS, F.struct(*DOWNLOAD_ORDER).alias("held"))
+    compared = placed.join(headers, PARTITIONS, "left")
+    return compared.where(F.isnull("held") | (F.struct(*DOWNLOAD_ORDER) > F.col("held"))).select(*offered.columns)
 
 
 def summarize_files(stored: DataFrame) -> DataFrame:

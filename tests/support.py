@@ -14,6 +14,7 @@ from stepfree.sources.tables import SCHEMAS
 
 # Makes a few rows take the paths of a large table: several partitions, no broadcasts, and salted hot keys.
 AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": 4,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     BROADCAST_BYTES_SETTING: 0,

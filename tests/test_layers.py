@@ -124,7 +124,8 @@ def test_a_stopped_run_resumes_and_any_stage_can_be_replayed(spark, data_dir, la
         return rows_of(gold.select("score_pmr", "total_validations"))
 
     def finished():
-        return [(row.stage, row.row_count) for row in read_run_log(spark, lake, "night").orderBy("step").collect()]
+        steps = read_run_log(spark, lake, 2024, "night").orderBy("step").collect()
+        return [(row.stage, row.row_count) for row in steps]
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(refresh, "bronze_export", lambda *_: 1 / 0)

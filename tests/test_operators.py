@@ -20,7 +20,7 @@ from stepfree.operators.ordering import number_rows, number_rows_within, running
 from stepfree.operators.pyramid import nearest_higher, sums_within
 from stepfree.operators.quantiles import cumulative_frequencies, quartiles
 from tests.builders import frame
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -108,7 +108,8 @@ def test_salted_lookup_equals_a_plain_join(spark, draw, how):
 def test_salting_spreads_a_hot_key_over_tasks(spark):
     facts = spark.range(4000).withColumn("key", (F.col("id") < 10).cast("int"))
     joined = salted_join(facts, frame(spark, "key int", [(0,), (1,)]), ["key"])
-    rows_per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
+    with settings(spark, {"spark.sql.shuffle.partitions": 8}):
+        rows_per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows_per_task) == 4000
     assert max(rows_per_task) < 1000
 

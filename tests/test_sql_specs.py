@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from stepfree.catalog import JOBS
+from stepfree.catalog import JOBS, runs_on_defaults
 from stepfree.specs import sql_specs
 from tests.builders import write_tables
 from tests.messy import messy_tables
@@ -12,7 +12,6 @@ from tests.support import AS_IF_LARGE, assert_same_rows, duckdb_rows, settings
 
 SPECS = sql_specs()
 STOPPED_BY_MALFORMED_IDS = {"build_silver", "build_gold"}
-NEEDS_ADDRESSES = {"fetch_deliveries"}
 
 SESSION_SETTINGS = {
     "sample": {"spark.sql.ansi.enabled": False, "spark.sql.session.timeZone": "Pacific/Kiritimati"},
@@ -21,7 +20,7 @@ SESSION_SETTINGS = {
 }
 CASES = [
     *((tables, name) for tables in ("sample", "messy") for name in SPECS),
-    *(("empty", name) for name in JOBS if name not in NEEDS_ADDRESSES),
+    *(("empty", name) for name, job in JOBS.items() if runs_on_defaults(job)),
 ]
 
 
