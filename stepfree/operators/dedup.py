@@ -1,10 +1,12 @@
 """Choosing rows per key by an explicit order, so that physical row order never matters."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepfree.operators.joins import lookup_join
+
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns of each key's lowest row by ``order``. Null keys group together.
@@ -31,7 +33,16 @@ def top_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     return df.withColumn(name, place).where(F.col(name) <= limit).withColumn(name, F.col(name).cast("bigint"))
 
 
-def _extreme_per_key(df, keys, order, keep, pick) -> DataFrame:
+def possible_repeats(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key occurs more than once, and rarely a few more. Only hashes are shuffled to find them."""
+    hashed = df.withColumn("_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    return lookup_join(hashed, repeated, ["_hash"], "left_semi").drop("_hash")
+
+
+def _extreme_per_key(
+    df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], keep: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
     groups = df.groupBy(*keys)
     if len(order) == 1:
         # Without structs, numeric columns are aggregated by hashing instead of sorting.

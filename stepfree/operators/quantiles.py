@@ -6,16 +6,22 @@ across blocks, and only the two values around each quartile are picked out.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepfree.operators.joins import lookup_join
 from stepfree.operators.ordering import running_total
+from stepfree.operators.profiling import key_frequencies
+from stepfree.storage.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 
 # The box-plot rule: a value is an outlier beyond this many interquartile ranges from the box.
 FENCE_RANGES = 1.5
 
+# The largest group that is handed to one task.
+WINDOW_ROWS = 20_000
+
 
 def cumulative_frequencies(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and non-null ``value``, with its ``frequency``.
@@ -30,8 +36,28 @@ def cumulative_frequencies(df: DataFrame, column: str, by: Sequence[str] = ()) -
 def quartiles(frequencies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group of :func:`cumulative_frequencies`: ``q1`` to ``q3``, ``fence_low`` and ``fence_high``."""
     box = frequencies.groupBy(*by).agg(*(quantile(share).alias(name) for name, share in QUARTILES.items()))
-    margin = (F.col("q3") - F.col("q1")) * FENCE_RANGES
-    return box.withColumns({"fence_low": F.col("q1") - margin, "fence_high": F.col("q3") + margin})
+    return box.withColumns(_fences(F.col("q1"), F.col("q3")))
+
+
+def with_fences(df: DataFrame, column: str, by: Sequence[str], window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """Add the ``fence_low`` and ``fence_high`` of each row's group. Null keys group together.
+
+    The groups are counted first. Those of up to ``window_rows`` rows take one shuffle and a window, and only
+    larger ones take the longer way over the frequency table.
+    """
+    box = F.percentile(column, [QUARTILES["q1"], QUARTILES["q3"]]).over(Window.partitionBy(*by))
+
+    def in_windows(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_box", box).withColumns(_fences(F.col("_box")[0], F.col("_box")[1])).drop("_box")
+
+    sizes = key_frequencies(df, by).withColumnRenamed("row_count", "_size")
+    large_groups = materialize(sizes.where(F.col("_size") > window_rows))
+    if large_groups.isEmpty():
+        return in_windows(df)
+    sized = lookup_join(df, large_groups, by, "left", nulls_match=True)
+    small, large = sized.where(F.isnull("_size")), sized.where(F.isnotnull("_size"))
+    fences = quartiles(cumulative_frequencies(large, column, by), by).drop(*QUARTILES)
+    return in_windows(small).unionByName(lookup_join(large, fences, by, "left", nulls_match=True)).drop("_size")
 
 
 def quantile(share: float) -> Column:
@@ -40,3 +66,8 @@ def quantile(share: float) -> Column:
     below = F.min(F.when(F.col("at_or_below") > F.floor(place), F.col("value")))
     above = F.min(F.when(F.col("at_or_below") > F.ceil(place), F.col("value")))
     return below + (above - below) * F.max(place - F.floor(place))
+
+
+def _fences(q1: Column, q3: Column) -> dict[str, Column]:
+    margin = (q3 - q1) * FENCE_RANGES
+    return {"fence_low": q1 - margin, "fence_high": q3 + margin}

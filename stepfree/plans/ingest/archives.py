@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stepfree.errors import reject_any
 from stepfree.functions.text import safe_file_name
+from stepfree.operators.joins import lookup_join
 from stepfree.sources import count_files
 from stepfree.sources.archives import inspect_archives, latest_download_ids, listed_urls
 from stepfree.sources.delimited import bind_columns, read_blocks
@@ -47,7 +48,8 @@ def load_listed_archives(manifest: DataFrame, downloads: DataFrame, bronze: str)
     or a record with more fields than its header, fails the job before anything is replaced.
     """
     listed = listed_urls(manifest)
-    wanted = downloads.join(latest_download_ids(downloads).join(listed, "url"), "download_id", "left_semi")
+    wanted_ids = latest_download_ids(downloads).join(listed, "url").select("download_id")
+    wanted = lookup_join(downloads, wanted_ids, ["download_id"], "left_semi")
     inspected = materialize(inspect_archives(wanted))
     unusable = listed.join(inspected, "url", "left").where(F.isnull("members"))
     reason = F.coalesce("problem", F.lit("never fetched"))

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from stepfree.defaults import YEAR
 from stepfree.functions.numbers import format_whole, parse_number, percentage, total
-from stepfree.operators.joins import lookup_join
 from stepfree.operators.ordering import number_rows
 from stepfree.operators.profiling import key_frequencies
-from stepfree.operators.quantiles import QUARTILES, cumulative_frequencies, quantile, quartiles
+from stepfree.operators.quantiles import QUARTILES, cumulative_frequencies, quantile, quartiles, with_fences
 from stepfree.plans.terms import CATEGORY, COUNT, STOP, of_year, typed_validations
 from stepfree.sources.tables import Tables
 
@@ -110,9 +109,7 @@ def find_outliers(validations: DataFrame) -> DataFrame:
     """The validations whose count lies beyond the box-plot fences of their stop and category."""
     group = [*STOP, CATEGORY]
     counts = typed_validations(validations.dropna(subset=STOP)).select("row_ord", "jour", *group, COUNT)
-    fences = quartiles(cumulative_frequencies(counts, COUNT, group), group).select(*group, "fence_low", "fence_high")
-    fenced = lookup_join(counts, fences, group, nulls_match=True)
-    return fenced.where(~F.col(COUNT).between(F.col("fence_low"), F.col("fence_high")))
+    return with_fences(counts, COUNT, group).where(~F.col(COUNT).between(F.col("fence_low"), F.col("fence_high")))
 
 
 def _typed_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree.defaults import YEAR
-from stepfree.operators.joins import lookup_join
+from stepfree.operators.dedup import possible_repeats
 from stepfree.operators.ordering import number_rows
 from stepfree.operators.profiling import key_frequencies
 from stepfree.plans.terms import CATEGORY, COUNT, DAY, STATION, STOP, dated_validations, of_year, station_in
 from stepfree.sources.tables import Tables
-from stepfree.storage.scratch import materialize
 
 # The columns that should tell any two validations apart.
 UNIQUE_KEY = ["jour", STATION, "code_stif_arret", CATEGORY, COUNT]
@@ -37,12 +36,10 @@ def cross_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copies_across_files(validations: DataFrame) -> DataFrame:
     """One row per stop, day and category in several files. A missing count conflicts with any present one."""
-    # A number stands in for each file's long key while the rows are shuffled.
-    file_ids = materialize(validations.groupBy("source_file").agg(F.min("row_ord").alias("file_id")))
     counts = dated_validations(validations.dropna(subset=STOP))
     per_file = (
-        lookup_join(counts.select("row_ord", "source_file", *MEASUREMENT_KEY, COUNT), file_ids, ["source_file"])
-        .groupBy(*MEASUREMENT_KEY, "file_id")
+        possible_repeats(counts.select("row_ord", "source_file", *MEASUREMENT_KEY, COUNT), MEASUREMENT_KEY)
+        .groupBy(*MEASUREMENT_KEY, "source_file")
         .agg(
             F.count("*").alias("rows"),
             F.count(COUNT).alias("counted"),
@@ -57,12 +54,10 @@ def copies_across_files(validations: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("files"),
             rows.alias("row_count"),
-            F.min_by("file_id", "first_ord").alias("file_id"),
+            F.min_by("source_file", "first_ord").alias("first_file"),
             lowest.alias("min_count"),
             highest.alias("max_count"),
             ((counted > 0) & ((counted < rows) | (lowest < highest))).alias("conflicting"),
         )
         .where(F.col("files") > 1)
-        .join(file_ids.withColumnRenamed("source_file", "first_file"), "file_id")
-        .select(*MEASUREMENT_KEY, "files", "row_count", "first_file", "min_count", "max_count", "conflicting")
     )

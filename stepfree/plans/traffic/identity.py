@@ -1,6 +1,6 @@
 """Repairing station ids, which go missing, change over the years, or name no known station."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree.defaults import YEAR
@@ -8,7 +8,8 @@ from stepfree.functions.text import fold
 from stepfree.operators.components import with_component
 from stepfree.operators.dedup import first_per_key, last_per_key
 from stepfree.operators.fuzzy import similar_texts
-from stepfree.operators.joins import lookup_join
+from stepfree.operators.joins import prefilter
+from stepfree.operators.nearest_day import join_nearest_day
 from stepfree.operators.profiling import key_frequencies
 from stepfree.plans.terms import (
     ARRIVAL_ORDER,
@@ -67,33 +68,12 @@ def recover_missing_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def borrow_stations(validations: DataFrame) -> DataFrame:
     """Each validation without a station, with its donor; ties go to the earlier day, then the first row."""
-    donor_ord = F.when(is_real_station(), F.col("row_ord"))
-    stop_days = (
-        dated_validations(validations.dropna(subset=STOP))
-        .groupBy(*STOP, DAY)
-        .agg(
-            F.min_by(STATION, donor_ord).alias("recovered_id_zdc"),
-            F.min(donor_ord).alias("donor_ord"),
-            F.bool_or(F.isnull(STATION)).alias("needs_donor"),
-        )
-    )
-    # A stop now has one row per day, so the calendar bounds these windows however many rows it had.
-    offer = F.when(F.isnotnull("donor_ord"), F.struct("recovered_id_zdc", "donor_ord", F.col(DAY).alias("donor_day")))
-    timeline = Window.partitionBy(*STOP).orderBy(DAY)
-    before = F.last("offer", ignorenulls=True).over(timeline)
-    after = F.expr("lead(offer) IGNORE NULLS").over(timeline)
-    is_after_nearer = F.datediff("after.donor_day", DAY) < F.datediff(DAY, "before.donor_day")
-    donors = (
-        stop_days.withColumn("offer", offer)
-        .withColumns({"before": before, "after": after})
-        .where("needs_donor")
-        .withColumn("donor", F.when(is_after_nearer, F.col("after")).otherwise(F.coalesce("before", "after")))
-        .select(*STOP, DAY, "donor.*")
-    )
-    lacking = typed_validations(validations).where(F.isnull(STATION)).select("row_ord", *STOP, DAY)
-    days_apart = F.abs(F.datediff(DAY, "donor_day")).cast("bigint").alias("days_apart")
-    recovered = lookup_join(lacking, donors, [*STOP, DAY], "left")
-    return recovered.select("row_ord", "recovered_id_zdc", "donor_ord", days_apart)
+    lacking = materialize(typed_validations(validations).where(F.isnull(STATION)).select("row_ord", *STOP, DAY))
+    same_stops = prefilter(validations, lacking.select(*STOP).distinct(), STOP)
+    offers = dated_validations(same_stops).where(is_real_station())
+    donors = first_per_key(offers, [*STOP, DAY], ["row_ord"], [STATION, "row_ord"])
+    renamed = donors.withColumnsRenamed({STATION: "recovered_id_zdc", "row_ord": "donor_ord"})
+    return join_nearest_day(lacking, renamed, STOP, DAY).drop(*STOP, DAY)
 
 
 def match_orphans_by_name(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:

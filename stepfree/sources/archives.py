@@ -69,7 +69,7 @@ def inspect_archives(downloads: DataFrame) -> DataFrame:
     readable, in which case it has no members.
     """
     status = F.col("http_status")
-    offered = distinct_downloads(downloads).withColumn("payload", F.when(status == HTTP_OK, F.col("payload")))
+    offered = downloads.withColumn("payload", F.when(status == HTTP_OK, F.col("payload")))
     contents = StructField("contents", StructType.fromDDL(CONTENTS))
     arrow_type = to_arrow_type(contents.dataType)
 
@@ -78,7 +78,8 @@ def inspect_archives(downloads: DataFrame) -> DataFrame:
             found = pa.array([_contents(payload.as_py()) for payload in batch["payload"]], arrow_type)
             yield batch.drop_columns("payload").append_column("contents", found)
 
-    inspected = offered.mapInArrow(inspect, StructType([*offered.drop("payload").schema, contents]))
+    # Copies are dropped afterwards, so that no payload is shuffled.
+    inspected = distinct_downloads(offered.mapInArrow(inspect, StructType([*offered.drop("payload").schema, contents])))
     refusal = F.concat(F.lit("HTTP status "), F.coalesce(status.cast("string"), F.lit("missing")))
     problem = F.when(status == HTTP_OK, F.col("contents.damage")).otherwise(refusal)
     return inspected.withColumns({"problem": problem, "members": F.col("contents.members")}).drop("contents")

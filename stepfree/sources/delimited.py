@@ -39,7 +39,7 @@ def read_blocks(downloads: DataFrame, members: DataFrame, block_chars: int = BLO
     is record 0, so every member has at least one block and one record.
     """
     wanted = members.groupBy("download_id").agg(F.collect_list(F.struct(*members.columns)).alias("members"))
-    archives = distinct_downloads(downloads.select("download_id", "payload").join(wanted, "download_id"))
+    archives = distinct_downloads(downloads.select("download_id", "payload")).join(wanted, "download_id")
     block = StructType.fromDDL("header string, first_record_no bigint, records array<string>")
     schema = block.add("member", wanted.schema["members"].dataType.elementType)
 
@@ -49,7 +49,9 @@ def read_blocks(downloads: DataFrame, members: DataFrame, block_chars: int = BLO
                 yield from _unpack(payload.as_py(), listed.values, block_chars)
 
     blocks = archives.mapInArrow(unpack, schema).select("member.*", "header", "first_record_no", "records")
-    spread = blocks.repartition("download_id", "member_no", "first_record_no")
+    # Shuffled blocks look small next to the work they hold, so Spark is kept from merging their partitions.
+    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = blocks.repartition(partitions, "download_id", "member_no", "first_record_no")
     return spread.withColumn("header", split_fields(F.col("header")))
 
 

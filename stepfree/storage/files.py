@@ -24,6 +24,25 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _resolve(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    file_system, location = _resolve(spark, path)
+    file_system.createNewFile(location)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for one that the caller has just made under a name of its own."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.delete(location, True):
+        raise OSError(f"Could not remove {path}")
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its file system and from the root, as Spark itself spells it."""
     file_system, location = _resolve(spark, path)

@@ -1,10 +1,11 @@
 """Tables whose new content is computed from their old content.
 
 Swapping a partition in takes two file operations, and a job that dies between them could not be replayed,
-because the old rows it needs are gone. New content therefore goes to a journal beside the table first. Whoever
-reads the table for the next update finishes any swap that the journal still holds.
+because the old rows it needs are gone. New content therefore goes to a journal inside the table's folder
+first. Whoever reads the table for the next update finishes any swap that the journal still holds.
 """
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,6 +18,37 @@ from stepfree.storage.lake import Slice
 from stepfree.storage.scratch import materialize
 from stepfree.storage.writers import read_or_empty, replace_partitions, replace_slice
 
+# Readers of a table skip names that start with an underscore.
+JOURNAL = "_journal"
+COMPLETE = "_COMPLETE"
+PUBLISHED = "_PUBLISHED"
+
+
+@dataclass(frozen=True)
+class Journal:
+    """Holds rows in ``folder`` until ``publish``, which may be repeated, has put them in their table."""
+
+    folder: str
+    publish: Callable[[DataFrame], object]
+
+    def write_through(self, rows: DataFrame) -> None:
+        """Store the rows as a new entry, publish them from there, and remove that entry."""
+        spark, entry = rows.sparkSession, files.join(self.folder, uuid.uuid4().hex)
+        rows.write.parquet(entry)
+        files.touch(spark, files.join(entry, COMPLETE))
+        self.publish(spark.read.parquet(entry))
+        # The mark goes first, so that a half-removed entry is never taken for a complete one.
+        files.remove(spark, files.join(entry, COMPLETE))
+        files.remove(spark, entry)
+
+    def recover(self, spark: SparkSession) -> None:
+        """Publish the entry that a run left behind when it died. The entry is kept, marked as published."""
+        for mark in files.matching(spark, files.join(self.folder, "*", COMPLETE)):
+            entry = mark.removesuffix(COMPLETE)
+            if not files.exists(spark, files.join(entry, PUBLISHED)):
+                self.publish(spark.read.parquet(entry))
+                files.touch(spark, files.join(entry, PUBLISHED))
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -39,12 +71,11 @@ class KeyedTable:
         if not files.exists(spark, self.path):
             self._publish(changes)
             return reader.parquet(self.path)
-        journal = _journal(self.path, "upsert")
-        _recover(spark, journal, self._publish)
+        journal = Journal(files.join(self.path, JOURNAL), self._publish)
+        journal.recover(spark)
         changes = materialize(changes)
         is_touched = F.col(self.partition).isin(changes.agg(F.collect_set(self.partition)).first()[0])
-        merged = self.resolve(reader.parquet(self.path).where(is_touched).unionByName(changes))
-        _write_through(merged, journal, self._publish)
+        journal.write_through(self.resolve(reader.parquet(self.path).where(is_touched).unionByName(changes)))
         return reader.parquet(self.path).where(is_touched)
 
     def _publish(self, rows: DataFrame) -> None:
@@ -54,33 +85,17 @@ class KeyedTable:
 
 def settled_slice(spark: SparkSession, target: Slice, schema: StructType | str) -> DataFrame:
     """The rows of a slice that :func:`rewrite_slice` maintains; none if it was never written."""
-    _recover(spark, _journal(target.table, target.value), lambda rows: replace_slice(rows, target))
+    _journal_of(target).recover(spark)
     return read_or_empty(spark, target.path, schema)
 
 
 def rewrite_slice(df: DataFrame, target: Slice) -> None:
     """Replace a slice with rows that were computed from :func:`settled_slice`."""
     if target.exists(df.sparkSession):
-        _write_through(df, _journal(target.table, target.value), lambda rows: replace_slice(rows, target))
+        _journal_of(target).write_through(df)
     else:
         replace_slice(df, target)
 
 
-def _journal(table: str, name: int | str) -> Slice:
-    # Readers of the table skip folders whose name starts with an underscore.
-    return Slice(files.join(table, "_journal"), "pending", name)
-
-
-def _write_through(df: DataFrame, journal: Slice, publish: Callable[[DataFrame], object]) -> None:
-    replace_slice(df, journal)
-    _drain(journal.read(df.sparkSession), journal, publish)
-
-
-def _recover(spark: SparkSession, journal: Slice, publish: Callable[[DataFrame], object]) -> None:
-    if journal.exists(spark) and not (pending := journal.read(spark)).isEmpty():
-        _drain(pending, journal, publish)
-
-
-def _drain(pending: DataFrame, journal: Slice, publish: Callable[[DataFrame], object]) -> None:
-    publish(pending)
-    replace_slice(pending.limit(0), journal)
+def _journal_of(target: Slice) -> Journal:
+    return Journal(files.join(target.table, JOURNAL, str(target.value)), lambda rows: replace_slice(rows, target))

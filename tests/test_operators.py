@@ -18,7 +18,7 @@ from stepfree.operators.grid import close_pairs, floor_divide, with_zone
 from stepfree.operators.joins import lookup_join, salted_join
 from stepfree.operators.ordering import number_rows, number_rows_within, running_total
 from stepfree.operators.pyramid import nearest_higher, sums_within
-from stepfree.operators.quantiles import cumulative_frequencies, quartiles
+from stepfree.operators.quantiles import cumulative_frequencies, quartiles, with_fences
 from tests.builders import frame
 from tests.support import assert_same_rows, rows_of, settings
 
@@ -98,6 +98,13 @@ def test_quartiles_interpolate_like_numpy(spark, draw):
     assert_same_rows(found.select("name", "q1", "q2", "q3"), expected)
 
 
+def test_fences_are_the_same_for_groups_too_large_for_a_window(spark, draw):
+    names = ["hot"] * 200 + [None] * 60 + ["small"] * 9
+    rows = [(name, draw.choice([None, draw.random(), 3.0])) for name in names] + [("uncounted", None)] * 30
+    df = frame(spark, "name string, x double", rows)
+    assert_same_rows(with_fences(df, "x", ["name"], window_rows=20), with_fences(df, "x", ["name"]))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, draw, how):
     facts = frame(spark, "key int, id int", [(draw.choice([1, 1, 1, 2, 3, 4, None]), row) for row in range(400)])

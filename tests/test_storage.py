@@ -71,6 +71,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
     assert_same_rows(touched.select("key", "version"), [(1, 2), (2, 5), (4, 1)])
     assert_same_rows(stored(spark, table), [(1, 1, 2), (2, 1, 5), (3, 2, 1), (4, 3, 1)])
     assert set(Path(table.path, "part=2").iterdir()) == untouched
+    assert list(Path(table.path, rewrites.JOURNAL).iterdir()) == []
 
 
 def test_an_upsert_that_dies_while_swapping_loses_no_row(spark, table, monkeypatch):
@@ -82,8 +83,9 @@ def test_an_upsert_that_dies_while_swapping_loses_no_row(spark, table, monkeypat
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost power"):
         patch.setattr(rewrites, "replace_partitions", die_with_the_old_partition_gone)
         table.upsert(changes)
-    table.upsert(changes)
-    assert_same_rows(stored(spark, table), [(1, 1, 2), (2, 1, 5), (3, 2, 1)])
+    table.upsert(frame(spark, VERSIONS, [(1, 1, 3)]))
+    table.upsert(frame(spark, VERSIONS, [(3, 2, 4)]))
+    assert_same_rows(stored(spark, table), [(1, 1, 3), (2, 1, 5), (3, 2, 4)])
 
 
 def test_a_slice_can_be_rewritten_from_itself(spark, lake):
