@@ -1,8 +1,8 @@
 """Exact spatial searches over a pyramid of ever finer grids.
 
 A search starts with coarse cells and opens only those that their summary can't settle. Opening a cell
-shows at most 64 entries, either smaller cells or points, so a crowded place never meets itself pair by
-pair. Inputs have whole-number coordinates ``x_m`` and ``y_m``, neither of them null.
+shows at most 16 smaller cells or 64 points, so a crowded place never meets itself pair by pair.
+Inputs have whole-number coordinates ``x_m`` and ``y_m``, neither of them null.
 """
 
 from collections.abc import Sequence
@@ -18,11 +18,13 @@ from stepfree.storage.scratch import materialize
 
 POSITION = ["x_m", "y_m"]
 
-# A cell at zoom z is 2^z metres wide, and splits into 8 × 8 cells at the next zoom.
-ZOOM_STEP = 3
-FAN_OUT = 4**ZOOM_STEP
+# A cell at zoom z is 2^z metres wide, and splits into 4 × 4 cells at the next zoom.
+ZOOM_STEP = 2
 WIDEST_ZOOM = 63
 
+# Cells are split until none holds more sites than this.
+SITES_PER_CELL = 64
+
 
 def sums_within(sites: DataFrame, radius: int, weights: Sequence[str]) -> DataFrame:
     """For each site, the sums of ``weights`` over the sites within ``radius`` of it, itself included.
@@ -83,7 +85,7 @@ def _zooms(sites: DataFrame, widest: int) -> list[int]:
     """The zooms to visit: from ``widest`` down to the first without a crowded cell, then single positions."""
     ladder = list(range(widest, 0, -ZOOM_STEP))
     cells = sites.select(F.inline(F.array(*(F.struct(F.lit(zoom).alias("zoom"), *_cell_at(zoom)) for zoom in ladder))))
-    crowded = cells.groupBy("zoom", *CELL).count().where(F.col("count") > FAN_OUT)
+    crowded = cells.groupBy("zoom", *CELL).count().where(F.col("count") > SITES_PER_CELL)
     finest_crowded = crowded.agg(F.min("zoom")).first()[0]
     finest = widest if finest_crowded is None else finest_crowded - ZOOM_STEP
     return [*(zoom for zoom in ladder if zoom >= finest), 0]

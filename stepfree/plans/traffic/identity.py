@@ -96,6 +96,10 @@ def suggest_stations(validations: DataFrame, stop_areas: DataFrame) -> DataFrame
 
     probes = orphans.select("folded_label").where(F.col("folded_label") != "").distinct()
     known = names.select("folded_name").where(F.col("folded_name") != "")
-    close = similar_texts(probes, "folded_label", known, "folded_name").join(names, "folded_name")
+    # Nothing beats an equal name, so only the other labels are searched for.
+    is_equal = F.col("folded_label") == F.col("folded_name")
+    equal = probes.join(known, is_equal).withColumn("edit_distance", F.lit(0))
+    similar = similar_texts(probes.join(known, is_equal, "left_anti"), "folded_label", known, "folded_name")
+    close = similar.unionByName(equal).join(names, "folded_name")
     best = first_per_key(close, ["folded_label"], ["edit_distance", "row_ord"], [*suggestion, "edit_distance"])
     return orphans.join(best, "folded_label", "left").drop("folded_label")

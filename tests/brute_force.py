@@ -1,4 +1,4 @@
-"""The rules for archives and period files in plain Python, to check the Spark jobs against."""
+"""The rules that SQL can't state, in plain Python, to check the Spark jobs against."""
 
 import csv
 import io
@@ -86,3 +86,28 @@ def count_files(*log: dict) -> dict[str, CountFile]:
                 records = [dict(zip(header, row, strict=False)) for row in values]
                 found[source_file(name)] = CountFile(download["download_id"], header, records)
     return found
+
+
+def fronts(points: list[tuple]) -> list[tuple]:
+    """Each ``(key, grade, measure)`` with its Pareto front, by peeling off the undominated points."""
+    placed, remaining, front_no = [], {point[1:] for point in points}, 0
+    while remaining:
+        front = {p for p in remaining if not any(q != p and q[0] <= p[0] and q[1] >= p[1] for q in remaining)}
+        remaining, front_no = remaining - front, front_no + 1
+        placed += [(*point, front_no) for point in points if point[1:] in front]
+    return placed
+
+
+def greedy_plan(points: list[tuple], radius: int, picks: int) -> list[tuple]:
+    """The greedy choices among ``(key, x, y, weight)``, by trying every point each time."""
+    reach = {point: [other for other in points if math.dist(point[1:3], other[1:3]) <= radius] for point in points}
+    plan, cumulative = [], 0.0
+    for pick_no in range(1, picks + 1):
+        gains = {point: math.fsum(other[3] for other in reach[point]) for point in sorted(points)}
+        best = max(gains, key=gains.get)
+        if gains[best] <= 0:
+            break
+        covered, cumulative = set(reach[best]), cumulative + gains[best]
+        plan.append((pick_no, best[0], len(covered), gains[best], cumulative))
+        reach = {point: [other for other in others if other not in covered] for point, others in reach.items()}
+    return plan

@@ -19,6 +19,7 @@ from stepfree.operators.joins import lookup_join, salted_join
 from stepfree.operators.ordering import number_rows, number_rows_within, running_total
 from stepfree.operators.pyramid import nearest_higher, sums_within
 from stepfree.operators.quantiles import cumulative_frequencies, quartiles, with_fences
+from tests import brute_force
 from tests.builders import frame
 from tests.support import assert_same_rows, rows_of, settings
 
@@ -147,13 +148,8 @@ def test_similar_texts_finds_every_pair_within_two_edits(spark, draw):
 
 def test_fronts_equal_repeated_peeling(spark, draw):
     rows = [(key, draw.choice([-3, 1, 1, 1, 2, 50]), float(draw.randint(-5, 60))) for key in range(250)]
-    expected, remaining, front_no = [], {row[1:] for row in rows}, 0
-    while remaining:
-        front = {p for p in remaining if not any(q != p and q[0] <= p[0] and q[1] >= p[1] for q in remaining)}
-        remaining, front_no = remaining - front, front_no + 1
-        expected += [(*row, front_no) for row in rows if row[1:] in front]
     df = frame(spark, "id int, grade bigint, measure double", rows)
-    assert_same_rows(pareto_fronts(df, "grade", "measure", "front"), expected)
+    assert_same_rows(pareto_fronts(df, "grade", "measure", "front"), brute_force.fronts(rows))
 
 
 def test_floor_division_is_exact_for_any_bigint(spark):
@@ -198,14 +194,7 @@ def test_nearest_higher_point_however_far(spark, points):
 
 @pytest.mark.parametrize(("shortlist", "picks"), [(256, 20), (2, 3)])
 def test_greedy_cover_is_exact_whatever_the_shortlist(spark, points, shortlist, picks):
-    expected, uncovered, cumulative = [], points, 0.0
-    for pick_no in range(1, picks + 1):
-        reach = {point: [other for other in uncovered if apart(point, other) <= 1500**2] for point in points}
-        best = max(points, key=lambda point: (sum(other[4] for other in reach[point]), -point[0]))
-        gain = sum(other[4] for other in reach[best])
-        cumulative += gain
-        expected.append((pick_no, best[0], len(reach[best]), gain, cumulative))
-        uncovered = [point for point in uncovered if point not in reach[best]]
+    expected = brute_force.greedy_plan([(key, x, y, weight) for key, x, y, _, weight in points], 1500, picks)
     assert_same_rows(greedy_cover(frame(spark, POINTS, points), "id", "weight", 1500, picks, shortlist), expected)
 
 
