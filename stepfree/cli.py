@@ -11,6 +11,18 @@ from stepfree.catalog import JOBS, options_of
 from stepfree.errors import BadInputError
 from stepfree.session import build_session
 
+# Options that many jobs share. A job's own options are explained in its description.
+OPTION_HELP = {
+    "lake_dir": "root of the lake; without it, a new one is made in the checkpoint folder",
+    "year": "year to work on",
+    "first_year": "first year of the history",
+    "last_year": "last year of the history",
+    "kept_types": "types of stop area that belong to the rail network",
+    "files_per_batch": "most input files in one batch",
+    "schemes": "kinds of address that may be fetched",
+    "reach_m": "metres that a traveller can be expected to go to another station",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
@@ -19,6 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.add_argument("data_dir", help="folder that holds the input tables")
         command.add_argument("--output", help="write the result as Parquet to this new folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
@@ -52,10 +65,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _add_option(command: argparse.ArgumentParser, option: inspect.Parameter) -> None:
     flag = f"--{option.name.replace('_', '-')}"
     value_type = next(iter(typing.get_args(option.annotation)), option.annotation)
+    usage = {"help": OPTION_HELP.get(option.name, "")}
     if option.default is option.empty:
-        usage = {"required": True}
-    else:
-        usage = {"default": option.default, "help": "default: %(default)s"}
+        usage["required"] = True
+    elif option.default is not None:
+        usage = {"help": f"{usage['help']} (default: %(default)s)".strip(), "default": option.default}
     if value_type is bool:
         command.add_argument(flag, action=argparse.BooleanOptionalAction, **usage)
     else:

@@ -20,26 +20,26 @@ def rating_history(spark: SparkSession, data_dir: str, *, lake_dir: str | None =
 
 
 def update_rating_history(pages: DataFrame, lake: Lake) -> DataFrame:
-    """Merge the snapshots that the lake hasn't seen; pages of the others aren't parsed again.
+    """Merge the pages that the lake hasn't seen; snapshots before theirs aren't parsed again.
 
-    A snapshot that turns up late is merged by replaying from it, which needs the later ones too.
+    A page that turns up late is merged by replaying from its snapshot, which needs all pages since then.
     """
     spark = pages.sparkSession
     target = Slice(lake.path("silver", "history"), "dataset", exports.ACCESSIBILITY)
-    merge_log = lake.metadata("merged_rating_snapshots")
+    merge_log = lake.metadata("merged_rating_pages")
     pages = exports.pages_of(pages, exports.ACCESSIBILITY)
-    offered = pages.select("fetched_at").distinct()
-    merged = read_or_empty(spark, merge_log, "fetched_at timestamp_ntz")
+    offered = pages.select("page_id", "fetched_at").distinct()
+    merged = read_or_empty(spark, merge_log, offered.schema)
     history = settled_slice(spark, target, HISTORY_SCHEMA)
 
-    first_new = offered.join(merged, "fetched_at", "left_anti").agg(F.min("fetched_at").cast("string")).first()[0]
+    first_new = offered.join(merged, "page_id", "left_anti").agg(F.min("fetched_at").cast("string")).first()[0]
     if first_new is None:
         return history
     is_replayed = F.col("fetched_at") >= F.lit(first_new).cast("timestamp_ntz")
-    lacking = merged.where(is_replayed).join(offered, "fetched_at", "left_anti")
-    reject_any(lacking, F.col("fetched_at"), f"The late snapshot of {first_new} needs the pages of those after it")
+    lacking = merged.where(is_replayed).join(offered, "page_id", "left_anti")
+    reject_any(lacking, F.col("page_id"), f"Replaying from the late snapshot of {first_new} needs these pages again")
     rewrite_slice(merge_snapshots(history, pages.where(is_replayed)), target)
-    append_new(offered, merge_log, "fetched_at")
+    append_new(offered, merge_log, "page_id")
     return settled_slice(spark, target, HISTORY_SCHEMA)
 
 

@@ -1,15 +1,12 @@
-"""A Spark session for callers that don't bring their own. No result depends on these settings."""
+"""Spark sessions and their settings. No result depends on any of them."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    # Split an oversized join partition even when that costs the next step a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark clears a checkpoint once no DataFrame needs it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of plans.
@@ -19,12 +16,37 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
+# These give way to whatever the cluster or spark-submit sets.
+SQL_DEFAULTS = {
+    # Split an oversized join partition even when that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A validation takes under ten bytes in Parquet, so even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 
 def build_session(
     app_name: str = "stepfree", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    conf = SparkConf().setAppName(app_name).setAll(list({**SETTINGS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change settings of a session for a while, and then leave it as it was."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

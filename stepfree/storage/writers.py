@@ -1,18 +1,18 @@
 """Parquet writers that leave the previous data alone until the new data is complete.
 
-They all use Spark's dynamic partition overwrite: the job writes to a staging folder, and only its commit
-swaps the partitions in. A job that fails therefore changes nothing.
+Replacing uses Spark's dynamic partition overwrite: the job writes to a staging folder, and only its commit
+swaps the partitions in. A job that fails before then changes nothing.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stepfree.session import overridden
 from stepfree.storage import files
 from stepfree.storage.lake import Slice
 
@@ -67,7 +67,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 def _overwrite_slices(df: DataFrame, table: str, column: str, values: Sequence[int | str]) -> int:
     tallies = [F.count_if(F.col(column) == value).alias(f"slice_{value}") for value in values]
-    with _open_writers(df.sparkSession, len(values) + 1):
+    # Tasks keep a file open per slice. Otherwise Spark would sort all rows, even to write a single slice.
+    with overridden(df.sparkSession, {OPEN_WRITERS_SETTING: len(values) + 1}):
         seen = _overwrite(df, table, [column], *tallies)
     for value in values:
         if not seen[f"slice_{value}"]:
@@ -76,17 +77,6 @@ def _overwrite_slices(df: DataFrame, table: str, column: str, values: Sequence[i
     return sum(seen.values())
 
 
-@contextmanager
-def _open_writers(spark: SparkSession, writers: int) -> Iterator[None]:
-    """Let tasks keep a file open per slice. Otherwise Spark sorts all rows, even to write a single slice."""
-    previous = spark.conf.get(OPEN_WRITERS_SETTING)
-    spark.conf.set(OPEN_WRITERS_SETTING, max(int(previous), writers))
-    try:
-        yield
-    finally:
-        spark.conf.set(OPEN_WRITERS_SETTING, previous)
-
-
 def _overwrite(df: DataFrame, table: str, by: Sequence[str], *metrics: Column) -> dict[str, int]:
     observation = Observation()
     observed = df.observe(observation, *metrics)

@@ -3,12 +3,12 @@ from pathlib import Path
 
 import pytest
 
-from stepfree.session import build_session
+from stepfree.session import build_session, overridden
 from stepfree.sources.tables import SCHEMAS
 from stepfree.storage.lake import Lake
 from tests.builders import write_tables
 from tests.messy import messy_tables
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE
 
 # Test jobs end before the JVM's optimising compiler would pay off.
 JAVA_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -35,7 +35,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    with settings(spark, AS_IF_LARGE):
+    with overridden(spark, AS_IF_LARGE):
         yield
 
 
@@ -71,4 +71,4 @@ def data_dir(spark, tmp_path):
 
 @pytest.fixture
 def lake(tmp_path):
-    return Lake(str(tmp_path / "lake"))
+    return Lake(str(tmp_path / "the lake"))

@@ -135,6 +135,12 @@ def test_rating_history_merges_in_any_order_and_only_once(spark, data_dir, lake)
     assert merge(data_dir, 3) == history
 
 
+def test_rating_history_takes_in_the_rest_of_a_snapshot(spark, data_dir, lake):
+    for page_id, level in [(1, 3), (2, 1)]:
+        folder = write_tables(data_dir, json_exports=[page(page_id, "accessibility", [rating(1, level)])])
+        assert_same_rows(rating_history(spark, folder, lake_dir=lake.root), [("1", START, None, level)])
+
+
 def test_a_period_file_that_is_not_parquet_is_named(spark, data_dir):
     write_tables(data_dir, bronze_objects=[{"object_key": "bronze/2024.parquet", "payload": b"PAR1"}])
     with pytest.raises(PythonException, match="bronze/2024.parquet is not a valid Parquet file"):

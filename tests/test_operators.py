@@ -19,9 +19,10 @@ from stepfree.operators.joins import lookup_join, salted_join
 from stepfree.operators.ordering import number_rows, number_rows_within, running_total
 from stepfree.operators.pyramid import nearest_higher, sums_within
 from stepfree.operators.quantiles import cumulative_frequencies, quartiles, with_fences
+from stepfree.session import overridden
 from tests import brute_force
 from tests.builders import frame
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -116,7 +117,7 @@ def test_salted_lookup_equals_a_plain_join(spark, draw, how):
 def test_salting_spreads_a_hot_key_over_tasks(spark):
     facts = spark.range(4000).withColumn("key", (F.col("id") < 10).cast("int"))
     joined = salted_join(facts, frame(spark, "key int", [(0,), (1,)]), ["key"])
-    with settings(spark, {"spark.sql.shuffle.partitions": 8}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": 8}):
         rows_per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows_per_task) == 4000
     assert max(rows_per_task) < 1000

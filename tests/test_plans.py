@@ -10,9 +10,10 @@ from stepfree.operators.joins import BROADCAST_BYTES_SETTING, prefilter
 from stepfree.plans.layers.silver import enrich_validations
 from stepfree.plans.priority import priority_ranking, station_totals, stations_to_rank
 from stepfree.plans.terms import dated_validations, of_year, rated_areas, typed_validations
+from stepfree.session import overridden
 from stepfree.sources.exports import typed_records
 from stepfree.sources.tables import Tables
-from tests.support import physical_plan, settings
+from tests.support import physical_plan
 
 
 @pytest.fixture
@@ -41,7 +42,7 @@ def test_ranking_needs_no_window_and_no_single_partition(spark, tables):
 def test_silver_does_not_shuffle_validations_while_the_areas_are_small(spark, tables):
     rated = rated_areas(tables.stop_areas, tables.accessibility)
     assert "Exchange" not in operators(enrich_validations(tables.validations, rated))
-    with settings(spark, {BROADCAST_BYTES_SETTING: 100, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with overridden(spark, {BROADCAST_BYTES_SETTING: 100, "spark.sql.autoBroadcastJoinThreshold": -1}):
         salted = physical_plan(enrich_validations(tables.validations, rated))
     assert re.search(r"hashpartitioning\(id_zdc#\w+, _salt#", salted)
 
@@ -49,7 +50,7 @@ def test_silver_does_not_shuffle_validations_while_the_areas_are_small(spark, ta
 def test_a_prefilter_is_skipped_rather_than_shuffled(spark):
     facts, wanted = spark.range(100), spark.range(10)
     assert prefilter(facts, wanted, ["id"]).count() == 10
-    with settings(spark, {BROADCAST_BYTES_SETTING: 100}):
+    with overridden(spark, {BROADCAST_BYTES_SETTING: 100}):
         assert prefilter(facts, wanted, ["id"]) is facts
 
 

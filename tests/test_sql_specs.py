@@ -5,10 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from stepfree.catalog import JOBS, runs_on_defaults
+from stepfree.session import overridden
 from stepfree.specs import sql_specs
 from tests.builders import write_tables
 from tests.messy import messy_tables
-from tests.support import AS_IF_LARGE, assert_same_rows, duckdb_rows, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, duckdb_rows
 
 SPECS = sql_specs()
 STOPPED_BY_MALFORMED_IDS = {"build_silver", "build_gold"}
@@ -35,7 +36,7 @@ def outcomes(request, spark, sample_dir, messy_dir, empty_dir, tmp_path_factory)
         options = {"table": f"ranking_of_{tables}"} if name == "serve_priority_ranking" else {}
         expected = duckdb_rows(SPECS[name], folder) if name in SPECS else []
         session = spark.newSession()
-        with settings(session, SESSION_SETTINGS[tables]):
+        with overridden(session, SESSION_SETTINGS[tables]):
             assert_same_rows(JOBS[name](session, folder, **options), expected)
 
     selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]

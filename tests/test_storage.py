@@ -24,7 +24,7 @@ def test_a_slice_is_replaced_alone_and_reported(spark, lake):
     replace_slice(spark.range(1), second)
     assert replace_slice(spark.range(7, 9), first) == WriteReport(first.path, rows=2, columns=1)
     assert_same_rows(spark.read.parquet(lake.root), [(7, 1), (8, 1), (0, 2)])
-    assert spark.conf.get(OPEN_WRITERS_SETTING) == "0"
+    assert spark.conf.get(OPEN_WRITERS_SETTING, None) is None
 
 
 def test_no_rows_replace_a_slice_too(spark, lake):

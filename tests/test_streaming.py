@@ -7,12 +7,13 @@ from pyspark.errors import StreamingQueryException
 
 from stepfree.catalog import JOBS
 from stepfree.plans.layers.silver import SILVER_COLUMNS
+from stepfree.session import overridden
 from stepfree.specs import sql_specs
 from stepfree.streaming import monitors, ranking, ratings, runner, traffic
 from stepfree.streaming.archives import ingest_archives_incrementally
 from tests.builders import archive, count_file, download, page, rating, small_network, write_tables
 from tests.messy import messy_tables
-from tests.support import assert_same_rows, duckdb_rows, settings
+from tests.support import assert_same_rows, duckdb_rows
 
 STREAMS = {
     "stream_silver": ("validations", None),
@@ -26,7 +27,7 @@ STREAMS = {
 
 @pytest.fixture(autouse=True)
 def few_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+    with overridden(spark, {"spark.sql.shuffle.partitions": 2}):
         yield
 
 
