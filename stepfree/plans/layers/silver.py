@@ -22,7 +22,7 @@ from stepfree.plans.terms import (
     rated_areas,
     typed_validations,
 )
-from stepfree.sources.tables import Tables
+from stepfree.sources.tables import BRONZE_TABLES, Tables
 from stepfree.storage.lake import Lake
 from stepfree.storage.writers import WriteReport, replace_slice
 
@@ -44,8 +44,8 @@ def build_silver(
 ) -> DataFrame:
     """Clean a year's validations, link them to the accessibility ratings, and store them as silver."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
-    validations = tables.read_all_columns("validations")
-    write_silver(validations, tables.stop_areas, tables.accessibility, lake, year, kept_types)
+    validations, stop_areas, accessibility = map(tables.read_all_columns, BRONZE_TABLES)
+    write_silver(validations, stop_areas, accessibility, lake, year, kept_types)
     return lake.silver(year).read(spark).select(*SILVER_COLUMNS)
 
 

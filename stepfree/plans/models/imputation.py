@@ -14,7 +14,8 @@ from stepfree.plans.models.seasonality import (
     usual_week,
     with_day_effects,
 )
-from stepfree.plans.terms import DAY, STATION
+from stepfree.plans.priority import TOTAL, rank_stations
+from stepfree.plans.terms import DAY, STATION, station_scores
 from stepfree.sources.tables import Tables
 
 MIN_KNOWN_DAYS = 14
@@ -37,6 +38,22 @@ def impute_missing_days(spark: SparkSession, data_dir: str, *, year: int = YEAR,
     return estimate_other_days(days.where(~is_held_out), year).join(actual, [STATION, DAY], "left")
 
 
+def ranking_by_completed_year(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
+    """Rank stations on a whole year of traffic, counted or estimated, so that short series compare fairly."""
+    tables = Tables(spark, data_dir)
+    totals = complete_year(usable_days(tables.validations, year), year)
+    return rank_stations(station_scores(tables.stop_areas, tables.accessibility).join(totals, STATION))
+
+
+def complete_year(known: DataFrame, year: int) -> DataFrame:
+    """Each station's counted days and traffic, and its total for the year; null if too few days are known."""
+    counted = known.groupBy(STATION).agg(F.count("*").alias("counted_days"), F.sum("traffic").alias("counted_traffic"))
+    estimated = estimate_other_days(known, year).groupBy(STATION).agg(F.sum("estimated").alias("estimated"))
+    whole_year = F.col("counted_traffic") + F.coalesce("estimated", F.lit(0.0))
+    total = F.when(F.col("counted_days") >= MIN_KNOWN_DAYS, whole_year)
+    return counted.join(estimated, STATION, "left").withColumn(TOTAL, total).drop("estimated")
+
+
 def estimate_other_days(known: DataFrame, year: int) -> DataFrame:
     """``estimated`` for each day of the year that a station with enough known days lacks.
 

@@ -20,12 +20,10 @@ from stepfree.plans.terms import (
     typed_areas,
     typed_validations,
 )
-from stepfree.sources.tables import Tables
+from stepfree.sources.tables import BRONZE_TABLES, Tables
 from stepfree.storage.lake import Lake
 from stepfree.storage.writers import replace_slice
 
-BRONZE_TABLES = ("validations", "stop_areas", "accessibility")
-
 
 def profile_bronze(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, year: int = YEAR) -> DataFrame:
     """Audit the three bronze tables for volume, quality and joinability, and store the report."""

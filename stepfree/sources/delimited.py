@@ -38,6 +38,7 @@ def read_blocks(downloads: DataFrame, members: DataFrame, block_chars: int = BLO
     columns and adds the ``header`` names, its ``records`` as text and the ``first_record_no``. The header line
     is record 0, so every member has at least one block and one record.
     """
+    # Each list is no longer than the directory of its own archive.
     wanted = members.groupBy("download_id").agg(F.collect_list(F.struct(*members.columns)).alias("members"))
     archives = distinct_downloads(downloads.select("download_id", "payload")).join(wanted, "download_id")
     block = StructType.fromDDL("header string, first_record_no bigint, records array<string>")

@@ -30,7 +30,8 @@ TYPE_NAMES = {
     "double": "double",
 }
 
-PARQUET_ERRORS = (pa.ArrowException, OSError)
+# What the Parquet reader raises for a cut or corrupt file.
+PARQUET_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:

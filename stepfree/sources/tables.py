@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stepfree.errors import BadInputError
 from stepfree.storage import files
 
 SCHEMAS = {
@@ -27,6 +28,8 @@ SCHEMAS = {
     "bronze_objects": "object_key string, payload binary",
 }
 
+BRONZE_TABLES = ("validations", "stop_areas", "accessibility")
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -79,9 +82,14 @@ class Tables:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def read_all_columns(self, name: str) -> DataFrame:
-        """The declared columns of a table, followed by any others that one of its files has."""
+        """The declared columns of a table, followed by any others that one of its files has.
+
+        This looks at the files' own schemas, and so also notices a declared column that none of them has.
+        """
         declared = StructType.fromDDL(SCHEMAS[name])
         stored = self.spark.read.parquet(self.path(name), mergeSchema=True).schema
+        if absent := set(declared.names) - {column.lower() for column in stored.names}:
+            raise BadInputError(f"The table {name} lacks the columns {', '.join(sorted(absent))}")
         further = [field for field in stored if field.name.lower() not in declared.names]
         return self.spark.read.schema(StructType([*declared, *further])).parquet(self.path(name))
 

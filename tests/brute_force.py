@@ -79,7 +79,7 @@ def count_files(*log: dict) -> dict[str, CountFile]:
     for download in log:
         for name, content in members(download) or []:
             if source_file(name):
-                text = content.decode(encoding(content)).removeprefix("﻿")
+                text = content.decode(encoding(content)).removeprefix("\ufeff")
                 lines = csv.reader(io.StringIO(text, newline=""), delimiter="\t")
                 header, *rows = [row for row in lines if row] or [[]]
                 values = [[None if field in NULL_TOKENS else field for field in row] for row in rows]

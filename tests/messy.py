@@ -35,9 +35,9 @@ COUNTS = [
     *["\t4", "4\n", "٣", "", None],
 ]
 NAMES = [
-    *["Parc de Vélorune", "Parc de Vélorune", "PARC DE VELORUNE", "Parc de Vélorune ", "Parc de Velorun"],
+    *["Parc de Vélorune", "Parc de Ve\u0301lorune", "PARC DE VELORUNE", "Parc de Vélorune ", "Parc de Velorun"],
     *["Gare", "Garé", "Gares", "Mare", "A", "Cœur", "Cur", "---", "", None, "Longue " * 300, "Longue " * 299 + "Lnge"],
-    *["\U0001f686 Quai", "Ａ Quai"],
+    *["\U0001f686 Quai", "\uff21 Quai"],
 ]
 CATEGORIES = ["A", "A", "B", "a", "", None]
 AREA_IDS = [*map(str, range(1, 70)), "07", "7 ", "", None]

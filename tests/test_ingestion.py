@@ -99,6 +99,12 @@ def test_records_do_not_depend_on_where_blocks_are_cut(spark, data_dir, block_ch
     assert_same_rows(split_records(blocks).select("record_no", "fields"), enumerate(expected))
 
 
+def test_a_very_long_field_full_of_quotes_is_read_whole(ingest):
+    content = 'LIBELLE_ARRET\tNB_VALD\n"' + 'a""\t' * 200_000 + '"\t5'
+    stored = ingest(download(1, "a.zip", archive((FIRST, content.encode()))))
+    assert_same_rows(stored.select("libelle_arret", "nb_vald"), [('a"\t' * 200_000, "5")])
+
+
 def test_the_encoding_is_judged_on_the_whole_file(ingest):
     content = "LIBELLE_ARRET\né\n".encode() + b"x" * 3_000_000 + b"\n\xe9"
     stored = ingest(download(1, "a.zip", archive((FIRST, content))))

@@ -111,6 +111,13 @@ def test_an_absent_table_fails_the_job(spark, data_dir):
         build_silver(spark, write_tables(data_dir, validations=[], stop_areas=[]))
 
 
+def test_a_renamed_key_column_fails_the_job_instead_of_emptying_silver(spark, network, data_dir):
+    (file,) = (data_dir / "stop_areas.parquet").iterdir()
+    pq.write_table(pq.read_table(file).rename_columns({"zdcid": "station"}), file)
+    with pytest.raises(BadInputError, match="stop_areas lacks the columns zdcid"):
+        build_silver(spark, network)
+
+
 def test_a_stopped_run_resumes_and_any_stage_can_be_replayed(spark, data_dir, lake, monkeypatch):
     write_tables(
         data_dir,

@@ -13,7 +13,7 @@ from stepfree.catalog import JOBS
 from stepfree.plans.models.breaks import find_breaks
 from stepfree.plans.models.clustering import cluster_profiles, cluster_station_profiles
 from stepfree.plans.models.forecast import forecast_month, forecast_station_traffic
-from stepfree.plans.models.imputation import impute_missing_days
+from stepfree.plans.models.imputation import impute_missing_days, ranking_by_completed_year
 from stepfree.plans.models.scores import predict_unrated_levels
 from stepfree.specs import sql_specs
 from tests.builders import area, frame, rating, validation, write_tables
@@ -83,6 +83,29 @@ def test_held_out_counts_never_affect_an_estimate(spark, data_dir):
     assert_same_rows(first, estimates("high", 1_000_000))
 
 
+def test_a_station_counted_only_in_the_quiet_season_is_ranked_on_its_whole_year(spark, data_dir):
+    def traffic(level, day):
+        return level * (0.5 if day.month == 8 else 1) * (0.4 if day.weekday() > 4 else 1)
+
+    august = [day for day in YEAR if day.month == 8]
+    series = {1: (1000, YEAR), 2: (900, YEAR), 3: (800, YEAR), 4: (1200, august), 5: (9000, august[:5])}
+    folder = write_tables(
+        data_dir,
+        validations=[
+            validation(station, traffic(level, day), day=day.isoformat())
+            for station, (level, days) in series.items()
+            for day in days
+        ],
+        stop_areas=[area(str(station), str(station)) for station in series],
+        accessibility=[rating(station, 1) for station in series],
+    )
+    ranking = ranking_by_completed_year(spark, folder).orderBy("rank_priorite").collect()
+    true_totals = [sum(traffic(level, day) for day in YEAR) for level in (1200, 1000, 900, 800)]
+    assert [row.id_zdc for row in ranking] == [4, 1, 2, 3, 5]
+    assert [row.total_validations for row in ranking[:4]] == pytest.approx(true_totals, rel=0.01)
+    assert ranking[4].total_validations is None
+
+
 def test_clusters_are_tight_and_numbered_by_weekend_share(spark, medium_dir, usable):
     medians = usable.pivot_table("traffic", "id_zdc", usable.day.dt.weekday, aggfunc="median").dropna()
     result = cluster_station_profiles(spark, medium_dir).toPandas().sort_values("id_zdc")
