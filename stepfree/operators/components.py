@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stepfree.operators.joins import lookup_join
 from stepfree.storage.scratch import materialize
 
 # The most edges that a task holds in memory at a time.
@@ -50,7 +51,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     renamed = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return df.join(renamed, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return lookup_join(df, renamed, [column], "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:

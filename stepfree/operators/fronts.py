@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepfree.operators.joins import lookup_join
 from stepfree.operators.ordering import BLOCK, PLACE, sorted_blocks, summarize_blocks, value_of_block
 from stepfree.storage.scratch import materialize
 
@@ -23,7 +24,7 @@ def pareto_fronts(df: DataFrame, grade: str, measure: str, name: str) -> DataFra
     points = points.withColumn(name, F.lit(None).cast("bigint"))
     while current is not None:
         points, current = _place_grade(points, grade, current, name)
-    return df.join(points.drop(BLOCK, PLACE), [grade, measure]).select(*df.columns, name)
+    return lookup_join(df, points.drop(BLOCK, PLACE), [grade, measure]).select(*df.columns, name)
 
 
 def _place_grade(points: DataFrame, grade: str, current: int, name: str) -> tuple[DataFrame, int | None]:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.operators.components import with_component
-from stepfree.operators.joins import salted_join
+from stepfree.operators.joins import lookup_join, salted_join
 from stepfree.storage.scratch import materialize
 
 CELL = ["cell_x", "cell_y"]
@@ -71,7 +71,7 @@ def with_zone(points: DataFrame, key: str, radius: int) -> DataFrame:
     """
     placed = materialize(points.withColumns(cell_of(math.isqrt(radius**2 // 2) + 1)))
     anchors = placed.groupBy(*CELL).agg(F.min(key).alias("_anchor"))
-    anchored = materialize(placed.join(anchors, CELL))
+    anchored = materialize(lookup_join(placed, anchors, CELL))
     eastwards = _cell_links(anchored, radius, "x_m", "y_m", list(product((1, 2), range(-2, 3))))
     northwards = _cell_links(anchored, radius, "y_m", "x_m", [(0, 1), (0, 2)])
     return with_component(anchored, "_anchor", eastwards.union(northwards)).select(*points.columns, "component")

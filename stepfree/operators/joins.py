@@ -1,4 +1,8 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution doesn't split a skewed join whose other side has just been aggregated, and that is the
+usual shape here: rows that look up a summary of their key.
+"""
 
 from collections.abc import Sequence
 

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepfree.operators.joins import null_safe_join
+from stepfree.operators.joins import lookup_join, null_safe_join
 from stepfree.storage.scratch import materialize
 
 BLOCK = "_block"
@@ -52,7 +52,8 @@ def number_rows_within(df: DataFrame, within: Sequence[str], order: Sequence[Col
     """Number the rows of each group from 1, for groups too large for a window."""
     numbered = number_rows(df, [*within, *order], name)
     starts = numbered.groupBy(*within).agg(F.min(name).alias("_start"))
-    return null_safe_join(numbered, starts, within).withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
+    grouped = lookup_join(numbered, starts, within, nulls_match=True)
+    return grouped.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
 
 
 def running_total(

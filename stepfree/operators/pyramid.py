@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from stepfree.operators.dedup import first_per_key
 from stepfree.operators.grid import CELL, squared_distance, visit_surrounding_cells
+from stepfree.operators.joins import lookup_join
 from stepfree.storage.scratch import materialize
 
 POSITION = ["x_m", "y_m"]
@@ -37,7 +38,7 @@ def sums_within(sites: DataFrame, radius: int, weights: Sequence[str]) -> DataFr
     open_cells = _start(sites.select(*POSITION), zooms[0])
     settled = []
     for coarse, fine in pairwise(zooms):
-        met = open_cells.join(_cells(sites, coarse, fine, sums), CELL)
+        met = lookup_join(open_cells, _cells(sites, coarse, fine, sums), CELL)
         inside = _farthest_corner() <= radius**2
         settled.append(met.where(inside).select(*POSITION, *weights))
         open_cells = met.where(~inside & (_nearest_edge() <= radius**2)).select(*POSITION, "child.*")
@@ -55,7 +56,8 @@ def nearest_higher(points: DataFrame, key: str, grade: str) -> DataFrame:
     best = F.max(F.struct(grade, *POSITION)).alias("best")
     open_cells = _start(sites.select(*asker), zooms[0])
     for coarse, fine in pairwise(zooms[:-1]):
-        met = open_cells.join(_cells(sites, coarse, fine, [best]), CELL).where(F.col("best")[grade] > F.col(grade))
+        cells = _cells(sites, coarse, fine, [best])
+        met = lookup_join(open_cells, cells, CELL).where(F.col("best")[grade] > F.col(grade))
         # Each cell's best point is a valid answer, so cells that begin beyond the closest of them can go.
         bound = F.min(squared_distance(F.col("best.x_m"), F.col("best.y_m"))).over(Window.partitionBy(*asker))
         hopeful = met.withColumn("bound", bound).where(_nearest_edge() <= F.col("bound"))
@@ -67,10 +69,10 @@ def nearest_higher(points: DataFrame, key: str, grade: str) -> DataFrame:
         F.col(key).alias("nearest_key"),
         F.col(grade).alias("nearest_grade"),
     )
-    higher = open_cells.join(offers, CELL).where(F.col("nearest_grade") > F.col(grade))
+    higher = lookup_join(open_cells, offers, CELL).where(F.col("nearest_grade") > F.col(grade))
     measured = higher.withColumn("apart", squared_distance(F.col("offer.x_m"), F.col("offer.y_m")))
     nearest = first_per_key(measured, asker, ["apart", "nearest_key"], ["nearest_key", "nearest_grade", "apart"])
-    answered = points.join(nearest, asker, "left")
+    answered = lookup_join(points, nearest, asker, "left")
     return answered.select(*points.columns, "nearest_key", "nearest_grade", F.sqrt("apart").alias("distance_m"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stepfree.functions.json_values import json_kind
 from stepfree.functions.text import first_label, labels_that_apply
 from stepfree.operators.dedup import first_per_key
+from stepfree.operators.joins import lookup_join
 from stepfree.plans.terms import AREA_LABELS, station_in
 from stepfree.sources import exports
 from stepfree.sources.tables import Tables
@@ -62,7 +63,7 @@ def compare_area_snapshots(pages: DataFrame) -> DataFrame:
     roles = F.stack(F.lit(2), *as_new, *as_old).alias("fetched_at", "is_new")
     is_new, version = F.col("is_new"), F.struct(*WATCHED_FIELDS)
     pairs = (
-        versions.join(exports.snapshot_calendar(pages), "fetched_at")
+        lookup_join(versions, exports.snapshot_calendar(pages), ["fetched_at"])
         .select("zdaid", *WATCHED_FIELDS, roles)
         .dropna(subset=["fetched_at", "zdaid"])
         .groupBy("fetched_at", "zdaid")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepfree.operators.joins import lookup_join
 from stepfree.sources.count_files import KEY_PREFIX
 from stepfree.sources.period_files import describe_columns
 from stepfree.sources.tables import Tables
@@ -18,4 +19,4 @@ def find_type_drift(objects: DataFrame) -> DataFrame:
     """One row per bronze object and column. It ``drifts`` if another object gives that name another type."""
     columns = materialize(describe_columns(objects.where(F.col("object_key").startswith(KEY_PREFIX))))
     drift = columns.groupBy("column_name").agg((F.min("column_type") != F.max("column_type")).alias("drifts"))
-    return columns.join(drift, "column_name").select(*columns.columns, "drifts")
+    return lookup_join(columns, drift, ["column_name"]).select(*columns.columns, "drifts")

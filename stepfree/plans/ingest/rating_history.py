@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stepfree.errors import reject_any
+from stepfree.operators.joins import lookup_join
 from stepfree.plans.terms import LEVEL, area_id
 from stepfree.sources import exports
 from stepfree.sources.tables import Tables
@@ -52,13 +53,14 @@ def merge_snapshots(history: DataFrame, pages: DataFrame) -> DataFrame:
     calendar = exports.snapshot_calendar(pages)
     start = calendar.agg(F.min("fetched_at")).scalar()
     earlier = history.where(F.col("valid_from") < start).withColumn("valid_to", F.least("valid_to", start))
-    observed = (
+    levels = (
         exports.typed_records(pages, exports.ACCESSIBILITY)
         .groupBy("fetched_at", area_id().alias("area_id"))
         .agg(F.min(LEVEL).alias(LEVEL))
         .dropna(subset="area_id")
-        .join(calendar, "fetched_at")
-        .select("area_id", F.col("fetched_at").alias("valid_from"), F.col("next_at").alias("valid_to"), LEVEL)
+    )
+    observed = lookup_join(levels, calendar, ["fetched_at"]).select(
+        "area_id", F.col("fetched_at").alias("valid_from"), F.col("next_at").alias("valid_to"), LEVEL
     )
     return _join_adjacent(earlier.unionByName(observed))
 

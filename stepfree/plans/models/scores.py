@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree.defaults import KEPT_TYPES, YEAR
-from stepfree.plans.terms import COUNT, SCORE, STATION, area_ratings, kept_areas, of_year, typed_validations
+from stepfree.operators.joins import lookup_join
+from stepfree.plans.terms import COUNT, SCORE, STATION, kept_areas, of_year, typed_validations, with_ratings
 from stepfree.sources.tables import Tables
 from stepfree.storage.scratch import materialize
 
@@ -43,8 +44,7 @@ def station_evidence(validations: DataFrame, stop_areas: DataFrame, accessibilit
         .agg(F.avg(F.log("entries")).alias("log_traffic"))
     )
     stations = (
-        kept_areas(stop_areas)
-        .join(area_ratings(accessibility), "zdaid", "left")
+        with_ratings(kept_areas(stop_areas), accessibility)
         .groupBy(STATION)
         .agg(
             F.min("lowest_level").alias(SCORE),
@@ -74,10 +74,11 @@ def predict_scores(stations: DataFrame, is_held_out: Column) -> DataFrame:
 def _with_regression(stations: DataFrame) -> DataFrame:
     vectors = stations.withColumn("features", array_to_vector(F.col("features")))
     regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY)
-    return regression.fit(vectors.dropna(subset="label")).transform(vectors)
+    return regression.fit(vectors.dropna(subset="label")).transform(vectors).drop("features")
 
 
 def _with_town_effects(predicted: DataFrame) -> DataFrame:
     effect = F.sum(F.col("label") - F.col("prediction")) / (F.count("label") + TOWN_PRIOR_STATIONS)
-    in_towns = predicted.join(predicted.groupBy("zdatown").agg(effect.alias("town_effect")), "zdatown", "left")
+    towns = predicted.groupBy("zdatown").agg(effect.alias("town_effect"))
+    in_towns = lookup_join(predicted, towns, ["zdatown"], "left")
     return in_towns.withColumn("prediction", F.col("prediction") + F.coalesce("town_effect", F.lit(0.0)))

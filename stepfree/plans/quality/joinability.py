@@ -1,7 +1,6 @@
 """What the joins of silver lose or multiply.
 
-Each audit reduces both sides to one row per key before joining them, so it never builds the fan-out that
-it measures, and the busiest station is a single row.
+Each audit aggregates the validations before joining them, so it never builds the fan-out that it measures.
 """
 
 from collections.abc import Sequence
@@ -12,18 +11,19 @@ from pyspark.sql import functions as F
 from stepfree.defaults import KEPT_TYPES, YEAR
 from stepfree.functions.numbers import percentage, total
 from stepfree.functions.text import first_label
+from stepfree.operators.joins import lookup_join
 from stepfree.plans.priority import totals_at_each_grain
 from stepfree.plans.terms import (
     COUNT,
     STATION,
     STOP,
     area_id,
-    area_ratings,
     is_kept,
     known_stations,
     of_year,
     typed_areas,
     typed_validations,
+    with_ratings,
 )
 from stepfree.sources.tables import Tables
 from stepfree.storage.scratch import materialize
@@ -31,11 +31,11 @@ from stepfree.storage.scratch import materialize
 
 def station_links(stop_areas: DataFrame, accessibility: DataFrame, kept_types: Sequence[str] = KEPT_TYPES) -> DataFrame:
     """How far each station of the bridge gets towards a rating; ``fan_out`` counts its rated areas."""
-    areas = typed_areas(stop_areas).dropna(subset=STATION).join(area_ratings(accessibility), "zdaid", "left")
+    areas = with_ratings(typed_areas(stop_areas).dropna(subset=STATION), accessibility)
     return areas.groupBy(STATION).agg(
         F.lit(True).alias("in_stop_areas"),
         F.bool_or(is_kept(kept_types)).alias("has_kept_area"),
-        F.bool_or(F.isnotnull("ratings")).alias("in_accessibility"),
+        F.bool_or(F.col("ratings") > 0).alias("in_accessibility"),
         total(F.when(is_kept(kept_types), F.col("ratings"))).alias("fan_out"),
     )
 
@@ -55,8 +55,7 @@ def explain_lost_ratings(
 ) -> DataFrame:
     """Each rating that is not in silver, with the first step at which it drops out."""
     areas = (
-        typed_areas(stop_areas)
-        .join(_reporting_stations(validations), STATION, "left")
+        lookup_join(typed_areas(stop_areas), _reporting_stations(validations), [STATION], "left")
         .groupBy(F.col("zdaid").alias("area_id"))
         .agg(
             F.count_if(is_kept(kept_types)).alias("kept"),
@@ -70,8 +69,7 @@ def explain_lost_ratings(
         "no_traffic": F.col("reporting") == 0,
     }
     return (
-        accessibility.withColumn("area_id", area_id())
-        .join(areas, "area_id", "left")
+        lookup_join(accessibility.withColumn("area_id", area_id()), areas, ["area_id"], "left")
         .select("row_ord", "stop_point_id", "area_id", first_label(reasons).alias("reason"))
         .dropna(subset="reason")
     )
@@ -91,7 +89,7 @@ def find_orphans(validations: DataFrame, stop_areas: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.sum(COUNT).alias("entries"), F.min("row_ord").alias("first_ord"))
     )
     return (
-        labelled_stops.join(known_stations(stop_areas), STATION, "left_anti")
+        lookup_join(labelled_stops, known_stations(stop_areas), [STATION], "left_anti")
         .groupBy(STATION)
         .agg(
             F.min_by("libelle_arret", "first_ord").alias("libelle_arret"),

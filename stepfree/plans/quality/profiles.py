@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stepfree.defaults import YEAR
 from stepfree.functions.numbers import parse_number, percentage, total
+from stepfree.operators.joins import lookup_join
 from stepfree.operators.profiling import column_profile, key_frequencies, run_checks
 from stepfree.plans.quality.duplicates import UNIQUE_KEY
 from stepfree.plans.terms import (
@@ -88,9 +89,10 @@ def _audit_stop_areas(stop_areas: DataFrame) -> DataFrame:
 
 
 def _audit_ratings(accessibility: DataFrame, stop_areas: DataFrame) -> DataFrame:
-    ids = key_frequencies(accessibility, ["stop_point_id"])
-    matched = ids.join(stop_areas.select("zdaid").distinct(), area_id() == F.col("zdaid"), "left")
-    unmatched_rows = total(F.when(F.isnull("zdaid"), F.col("row_count")))
+    ids = key_frequencies(accessibility, ["stop_point_id"]).withColumn("zdaid", area_id())
+    known_areas = stop_areas.select("zdaid").distinct().withColumn("is_known", F.lit(True))
+    matched = lookup_join(ids, known_areas, ["zdaid"], "left")
+    unmatched_rows = total(F.when(F.isnull("is_known"), F.col("row_count")))
     checks = {
         "rows": total("row_count"),
         "repeated_ids": total(F.col("row_count") - 1),

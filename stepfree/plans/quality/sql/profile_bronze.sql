@@ -27,6 +27,7 @@ FROM (VALUES
     ('accessibility', 'repeated_ids', (SELECT count(*) - count(DISTINCT [stop_point_id]) FROM ratings)),
     ('accessibility', 'unmatched_rows', (SELECT count(*) FROM ratings ANTI JOIN areas ON area_id = zdaid)),
     ('accessibility', 'unmatched_pct', (
-        SELECT 100 * count(*) / nullif((SELECT count(*) FROM ratings), 0) FROM ratings ANTI JOIN areas ON area_id = zdaid
+        SELECT 100 * count(*) / nullif((SELECT count(*) FROM ratings), 0)
+        FROM ratings ANTI JOIN areas ON area_id = zdaid
     ))
 ) checks (table_name, check_name, check_value)

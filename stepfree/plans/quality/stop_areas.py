@@ -7,7 +7,7 @@ from stepfree.functions.text import first_label, fold
 from stepfree.operators.dedup import first_per_key
 from stepfree.operators.grid import close_pairs
 from stepfree.operators.ordering import number_rows
-from stepfree.plans.terms import AREA_LABELS, POSITION, STATION, area_ratings, typed_areas
+from stepfree.plans.terms import AREA_LABELS, POSITION, STATION, typed_areas, with_ratings
 from stepfree.sources.tables import Tables
 
 # A name that several towns give to a stop area.
@@ -44,9 +44,8 @@ def untyped_stop_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_untyped(stop_areas: DataFrame, accessibility: DataFrame) -> DataFrame:
     """Each row with a null type, with the number of ratings of its area and their lowest level."""
-    untyped = stop_areas.where(F.isnull("zdatype")).join(area_ratings(accessibility), "zdaid", "left")
-    shown = ["row_ord", "zdaid", "zdcid", "zdaname", "zdatown", "ratings", "lowest_level"]
-    return untyped.fillna({"ratings": 0}).select(*shown)
+    untyped = with_ratings(stop_areas.where(F.isnull("zdatype")), accessibility)
+    return untyped.select("row_ord", "zdaid", "zdcid", "zdaname", "zdatown", "ratings", "lowest_level")
 
 
 def duplicate_area_versions(spark: SparkSession, data_dir: str, *, within_m: int = SAME_PLACE_M) -> DataFrame:

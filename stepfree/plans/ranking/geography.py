@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stepfree.defaults import REACH_M, WORST_LEVEL, YEAR
 from stepfree.operators.coverage import greedy_cover
 from stepfree.operators.grid import with_zone
+from stepfree.operators.joins import lookup_join
 from stepfree.operators.pyramid import nearest_higher
 from stepfree.plans.priority import TOTAL, with_totals
 from stepfree.plans.terms import POSITION, SCORE, STATION, of_year, worst_areas
@@ -35,7 +36,7 @@ def form_zones(stations: DataFrame, reach_m: int = REACH_M) -> DataFrame:
     zones = members.groupBy("component").agg(
         F.min(STATION).alias("zone_id"), F.count("*").alias("zone_stations"), F.sum(TOTAL).alias("zone_validations")
     )
-    return members.select(STATION, "component").join(zones, "component").drop("component")
+    return lookup_join(members.select(STATION, "component"), zones, ["component"]).drop("component")
 
 
 def greedy_renovation_plan(

@@ -4,7 +4,9 @@ WITH first_rows AS (
 ),
 yearly AS (
     SELECT data_year, station AS id_zdc, score_pmr, coalesce(sum(entries), 0) AS total_validations,
-           row_number() OVER (PARTITION BY data_year ORDER BY score_pmr, total_validations DESC, station) AS rank_priorite
+           row_number() OVER (
+               PARTITION BY data_year ORDER BY score_pmr, total_validations DESC, station
+           ) AS rank_priorite
     FROM first_rows JOIN worst_areas USING (station)
     GROUP BY data_year, station, score_pmr
 )

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from stepfree.defaults import YEAR
 from stepfree.functions.numbers import percentage
 from stepfree.operators.dedup import first_per_key
+from stepfree.operators.joins import lookup_join
 from stepfree.operators.ordering import number_rows, running_total
 from stepfree.plans.priority import RANK, TOTAL, priority_ranking, with_totals
-from stepfree.plans.terms import AREA_LABELS, SCORE, STATION, area_ratings, kept_areas, of_year
+from stepfree.plans.terms import AREA_LABELS, SCORE, STATION, kept_areas, of_year, with_ratings
 from stepfree.sources.tables import Tables
+from stepfree.storage.scratch import materialize
 
 
 def renovation_coverage_curve(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
@@ -38,15 +40,15 @@ def blocking_areas(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> D
 
 def works_list(ranking: DataFrame, kept: DataFrame, accessibility: DataFrame) -> DataFrame:
     """One row per ranked station and area at its score. ``next_score`` is the lowest level of its better areas."""
-    named = first_per_key(kept, [STATION, "zdaid"], ["row_ord"], ["zdaname"])
-    areas = named.join(area_ratings(accessibility), "zdaid").join(ranking.select(STATION, SCORE, RANK), STATION)
+    named = materialize(first_per_key(kept, [STATION, "zdaid"], ["row_ord"], ["zdaname"]))
+    areas = lookup_join(with_ratings(named, accessibility), ranking.select(STATION, SCORE, RANK), [STATION])
     level = F.col("lowest_level")
     is_blocking = level == F.col(SCORE)
     outlook = areas.groupBy(STATION).agg(
         F.count_if(is_blocking).alias("areas_to_fix"), F.min(F.when(~is_blocking, level)).alias("next_score")
     )
     blocking = areas.where(is_blocking).select(STATION, "zdaid", "zdaname", SCORE, RANK)
-    return blocking.join(outlook, STATION)
+    return lookup_join(blocking, outlook, [STATION])
 
 
 def unrated_busy_stations(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
@@ -58,11 +60,11 @@ def unrated_busy_stations(spark: SparkSession, data_dir: str, *, year: int = YEA
 def rating_backlog(validations: DataFrame, kept: DataFrame, accessibility: DataFrame) -> DataFrame:
     """The stations without a score, named after their first kept area, with the ``reason`` they have none."""
     unscored = (
-        kept.join(area_ratings(accessibility), "zdaid", "left")
+        with_ratings(kept, accessibility)
         .groupBy(STATION)
         .agg(
             *(F.min_by(name, "row_ord").alias(name) for name in AREA_LABELS),
-            F.when(F.count("ratings") == 0, "no_rating").otherwise("null_level").alias("reason"),
+            F.when(F.sum("ratings") == 0, "no_rating").otherwise("null_level").alias("reason"),
             F.min("lowest_level").alias(SCORE),
         )
         .where(F.isnull(SCORE))

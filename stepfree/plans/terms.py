@@ -18,6 +18,7 @@ from stepfree.functions.dates import in_years, parse_day, years_named
 from stepfree.functions.numbers import parse_number, parse_whole_number, whole_number
 from stepfree.functions.text import last_token
 from stepfree.operators.dedup import first_per_key, nulls_last
+from stepfree.operators.joins import lookup_join
 
 STATION = "id_zdc"
 STOP = ["code_stif_res", "code_stif_arret"]
@@ -112,10 +113,11 @@ def kept_areas(stop_areas: DataFrame, kept_types: Sequence[str] = KEPT_TYPES) ->
     return typed_areas(stop_areas).where(is_kept(kept_types))
 
 
-def area_ratings(accessibility: DataFrame) -> DataFrame:
-    """One row per rated ``zdaid``, with its number of ``ratings`` and their ``lowest_level``."""
+def with_ratings(areas: DataFrame, accessibility: DataFrame) -> DataFrame:
+    """Add the number of ``ratings`` of each row's ``zdaid``, maybe 0, and their ``lowest_level``."""
     by_area = accessibility.groupBy(area_id().alias("zdaid"))
-    return by_area.agg(F.count("*").alias("ratings"), F.min(LEVEL).alias("lowest_level"))
+    ratings = by_area.agg(F.count("*").alias("ratings"), F.min(LEVEL).alias("lowest_level"))
+    return lookup_join(areas, ratings, ["zdaid"], "left").fillna({"ratings": 0})
 
 
 def rated_areas(stop_areas: DataFrame, accessibility: DataFrame, kept_types: Sequence[str] = KEPT_TYPES) -> DataFrame:
@@ -124,14 +126,14 @@ def rated_areas(stop_areas: DataFrame, accessibility: DataFrame, kept_types: Seq
         STATION, F.col("row_ord").alias("area_ord"), "zdaid", *AREA_LABELS, *POSITION
     )
     ratings = accessibility.select(area_id().alias("zdaid"), F.col("row_ord").alias("rating_ord"), LEVEL, LEVEL_NAME)
-    return areas.join(ratings, "zdaid")
+    return lookup_join(areas, ratings, ["zdaid"])
 
 
 def station_scores(
     stop_areas: DataFrame, accessibility: DataFrame, kept_types: Sequence[str] = KEPT_TYPES
 ) -> DataFrame:
     """The score, maybe null, of each station with a rated area."""
-    areas = kept_areas(stop_areas, kept_types).join(area_ratings(accessibility), "zdaid")
+    areas = with_ratings(kept_areas(stop_areas, kept_types), accessibility).where(F.col("ratings") > 0)
     return areas.groupBy(STATION).agg(F.min("lowest_level").alias(SCORE))
 
 

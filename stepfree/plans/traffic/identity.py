@@ -8,7 +8,7 @@ from stepfree.functions.text import fold
 from stepfree.operators.components import with_component
 from stepfree.operators.dedup import first_per_key, last_per_key
 from stepfree.operators.fuzzy import similar_texts
-from stepfree.operators.joins import prefilter
+from stepfree.operators.joins import lookup_join, prefilter
 from stepfree.operators.nearest_day import join_nearest_day
 from stepfree.operators.profiling import key_frequencies
 from stepfree.plans.terms import (
@@ -50,7 +50,7 @@ def group_station_ids(validations: DataFrame) -> DataFrame:
     sightings = materialize(_sightings(typed_validations(validations)))
     # Linking a stop's stations to its lowest one connects them without pairing them all.
     hubs = sightings.groupBy(*STOP).agg(F.min(STATION).alias("dst"))
-    links = sightings.join(hubs, STOP).select(F.col(STATION).alias("src"), "dst")
+    links = lookup_join(sightings, hubs, STOP).select(F.col(STATION).alias("src"), "dst")
     stations = sightings.groupBy(STATION).agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last_seen"))
     members = with_component(stations, STATION, links)
     groups = members.groupBy("component").agg(
@@ -58,7 +58,7 @@ def group_station_ids(validations: DataFrame) -> DataFrame:
         F.count("*").alias("group_size"),
         F.max_by(STATION, "last_seen").alias("current_id_zdc"),
     )
-    return members.select(STATION, "component").join(groups, "component").drop("component")
+    return lookup_join(members.select(STATION, "component"), groups, ["component"]).drop("component")
 
 
 def recover_missing_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +85,9 @@ def match_orphans_by_name(spark: SparkSession, data_dir: str, *, year: int = YEA
 def suggest_stations(validations: DataFrame, stop_areas: DataFrame) -> DataFrame:
     """Each unknown station's usual label, and the kept area whose folded name is closest, within two edits."""
     labels = key_frequencies(typed_validations(validations).where(is_real_station()), [STATION, LABEL])
-    unknown = labels.join(known_stations(stop_areas), STATION, "left_anti")
-    usual = first_per_key(unknown, [STATION], [F.isnull(LABEL), -F.col("row_count"), LABEL], [LABEL])
-    orphans = materialize(usual.withColumn("folded_label", fold(LABEL)))
+    usual = first_per_key(labels, [STATION], [F.isnull(LABEL), -F.col("row_count"), LABEL], [LABEL])
+    unknown = usual.join(known_stations(stop_areas), STATION, "left_anti")
+    orphans = materialize(unknown.withColumn("folded_label", fold(LABEL)))
 
     # Only the first area of each folded name can win, so homonyms are compared once.
     areas = kept_areas(stop_areas).withColumns({"folded_name": fold("zdaname"), "matched_id_zdc": F.col(STATION)})
@@ -102,4 +102,4 @@ def suggest_stations(validations: DataFrame, stop_areas: DataFrame) -> DataFrame
     similar = similar_texts(probes.join(known, is_equal, "left_anti"), "folded_label", known, "folded_name")
     close = similar.unionByName(equal).join(names, "folded_name")
     best = first_per_key(close, ["folded_label"], ["edit_distance", "row_ord"], [*suggestion, "edit_distance"])
-    return orphans.join(best, "folded_label", "left").drop("folded_label")
+    return lookup_join(orphans, best, ["folded_label"], "left").drop("folded_label")

@@ -1,5 +1,6 @@
 WITH orphans AS (
-    SELECT station, libelle_arret, upper(regexp_replace(strip_accents(libelle_arret), '[^A-Za-z0-9]', '', 'g')) AS folded
+    SELECT station, libelle_arret,
+           upper(regexp_replace(strip_accents(libelle_arret), '[^A-Za-z0-9]', '', 'g')) AS folded
     FROM typed_2024 ANTI JOIN areas USING (station)
     WHERE station > 0
     GROUP BY station, libelle_arret
