@@ -5,10 +5,11 @@ usual shape here: rows that look up a summary of their key.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from stepfree.storage.scratch import materialize
 
@@ -18,6 +19,8 @@ ROWS_PER_SALT_SETTING = "spark.stepfree.rowsPerSalt"
 BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SALT = 2_000_000
 
+BROADCAST_TASKS = 8
+
 # The sizes of keys are estimated from about this many rows for each salt.
 PROBES_PER_SALT = 200
 
@@ -29,6 +32,26 @@ SALTED_KEYS = 10_000
 STREAM_SALTS = 32
 
 
+@dataclass(frozen=True)
+class Measured:
+    """A table that has been computed once, with what was counted on the way."""
+
+    rows: DataFrame
+    count: int
+    is_small: bool
+    metrics: dict
+
+
+def measured(df: DataFrame, **metrics: Column) -> Measured:
+    """Materialize ``df``, and in the same pass take its size and any further aggregates."""
+    observation = Observation()
+    wanted = {**metrics, "rows": F.count("*"), "bytes": F.sum(_row_bytes(df))}
+    stored = materialize(df.observe(observation, *(value.alias(name) for name, value in wanted.items())))
+    seen = observation.get
+    is_small = (seen["bytes"] or 0) <= _setting(df, BROADCAST_BYTES_SETTING, BROADCAST_BYTES)
+    return Measured(stored, seen["rows"], is_small, seen)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join on columns of the same name, in which null matches null."""
     aliases = {name: f"_right_{name}" for name in on}
@@ -37,17 +60,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, nulls_match: bool = False
+    facts: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner", *, nulls_match: bool = False
 ) -> DataFrame:
     """Join a large table or a stream to a lookup table whose size isn't known in advance.
 
-    The lookup table is computed once and measured. If it is small it is broadcast, and the facts aren't
-    shuffled at all; otherwise the join is salted. ``how`` is inner, left, left_semi or left_anti.
+    The lookup table is computed once and measured, unless that has been done. If it is small it is broadcast,
+    and the facts aren't shuffled at all; otherwise the join is salted. ``how`` is inner, left, left_semi or
+    left_anti.
     """
-    lookup, is_small = _measured(lookup)
-    if is_small:
-        return _join(facts, F.broadcast(lookup), on, how, nulls_match)
-    return salted_join(facts, lookup, on, how, nulls_match=nulls_match)
+    lookup = lookup if isinstance(lookup, Measured) else measured(lookup)
+    if lookup.is_small:
+        return _join(facts, _broadcast(lookup), on, how, nulls_match)
+    return salted_join(facts, lookup.rows, on, how, nulls_match=nulls_match)
 
 
 def prefilter(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -55,8 +79,8 @@ def prefilter(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFra
 
     This only pays if the keys can be broadcast. If they are too many, the facts are returned as they are.
     """
-    keys, is_small = _measured(wanted.select(*on))
-    return facts.join(F.broadcast(keys), list(on), "left_semi") if is_small else facts
+    keys = measured(wanted.select(*on))
+    return facts.join(_broadcast(keys), list(on), "left_semi") if keys.is_small else facts
 
 
 def salted_join(
@@ -84,11 +108,9 @@ def salted_join(
     return _join(left, right, [*on, "_salt"], how, nulls_match).drop("_salt")
 
 
-def _measured(df: DataFrame) -> tuple[DataFrame, bool]:
-    """``df`` materialized, and whether it is small enough to broadcast."""
-    size = Observation()
-    stored = materialize(df.observe(size, F.sum(_row_bytes(df)).alias("bytes")))
-    return stored, (size.get["bytes"] or 0) <= _setting(df, BROADCAST_BYTES_SETTING, BROADCAST_BYTES)
+def _broadcast(small: Measured) -> DataFrame:
+    # It may lie in thousands of nearly empty partitions, which aren't worth a task each.
+    return F.broadcast(small.rows.coalesce(BROADCAST_TASKS))
 
 
 def _hot_keys(df: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
@@ -108,7 +130,9 @@ def _row_bytes(df: DataFrame) -> Column:
     """Roughly what a row takes in memory: eight bytes per column, plus its variable-length values."""
     size = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
     for field in df.schema:
-        if isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType):
+        if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            size += 8 * F.coalesce(F.array_size(df[field.name]), F.lit(0)).cast("bigint") + 16
+        elif isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType):
             size += F.coalesce(F.octet_length(df[field.name].cast("string")), F.lit(0))
     return size
 
