@@ -8,6 +8,9 @@ one deterministic table whose arcs carry the product of those weights. A clause
 import re
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 
+# At the end of a lexicon entry, this stands for one or more further letters.
+ANY_ENDING = "+"
+
 # The words of each class, in lower case. Any other word is of the class "other".
 ENGLISH = {
     "insult": """
@@ -115,14 +118,19 @@ class ClauseGrammar:
     """The composed grammar over a lexicon that has the classes of ``ENGLISH``."""
 
     def __init__(self, lexicon: Mapping[str, str] = ENGLISH) -> None:
-        self.classes = {word: name for name, words in lexicon.items() for word in words.split()}
+        self.classes = {entry: name for name, entries in lexicon.items() for entry in entries.split()}
+        stems = sorted((entry[:-1] for entry in self.classes if entry.endswith(ANY_ENDING)), key=len, reverse=True)
+        self.stem = re.compile(f"(?:{'|'.join(map(re.escape, stems)) or '(?!)'})(?=.)")
         self.table = compose([reported_speech, negation, insult, threat, target], [*lexicon, "other"])
-        self.trigger_pattern = "|".join(re.escape(word) for word, name in self.classes.items() if name in TRIGGERS)
+        triggers = (entry.removesuffix(ANY_ENDING) for entry, name in self.classes.items() if name in TRIGGERS)
+        self.trigger_pattern = f"(?:^|[^a-z])(?:{'|'.join(map(re.escape, triggers))})"
 
     def clause_scores(self, line: str) -> Iterator[float]:
         """The score of each clause of a line in which something matches."""
         state, score = 0, 0.0
         for token in TOKEN.findall(line.lower().replace("’", "'")):
+            if token not in self.classes and (stem := self.stem.match(token)):
+                token = stem[0] + ANY_ENDING
             symbol = self.classes.get(token, "other")
             state, weight = self.table[state][symbol]
             score += weight

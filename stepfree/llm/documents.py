@@ -1,6 +1,6 @@
 """What all operators do with a table of documents: read the text, tell rows apart, and add results to them."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -84,3 +84,38 @@ def with_computed(df: DataFrame, schema: str, compute: Callable[..., Mapping], *
     kept = [F.col(f"`{name.replace('`', '``')}`") for name in df.columns if name.lower() not in result.names]
     # Behind a generator, a later filter on the result can't make Spark run the function twice.
     return df.select(*kept, F.inline(F.array(computed(arguments))))
+
+
+def map_groups(df: DataFrame, key: str, order: Sequence[str], handle: Callable, schema: str) -> DataFrame:
+    """Run ``handle`` on Arrow batches of many whole groups, each sorted by ``order``, for groups of a bounded size.
+
+    ``key`` is a bigint column. ``handle`` gets a batch and the bounds of its groups, and yields result columns.
+    """
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_groups(batches, key):
+            keys = batch[key].to_numpy()
+            bounds = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1, [len(keys)]])
+            for columns in handle(batch, bounds):
+                yield pa.record_batch(columns, schema=arrow_schema)
+
+    return spread(df, key).sortWithinPartitions(key, *order).mapInArrow(run, schema)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to all shuffle partitions. Spark would merge them by size, however much work each row is."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Hold back each batch's last group, which may go on in the next."""
+    held = []
+    for batch in batches:
+        batch = pa.concat_batches([*held, batch])
+        keys = batch[key].to_numpy()
+        last_group = int(np.argmax(keys == keys[-1]))
+        if last_group:
+            yield batch[:last_group]
+        held = [batch[last_group:]]
+    yield from held

@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from stepfree.llm.bpe import decode_ids, encode_texts
 from stepfree.llm.chat import Template, fold_events, render_conversations
 from stepfree.llm.decontamination import find_contamination
+from stepfree.llm.line_dedup import remove_duplicate_lines
+from stepfree.llm.near_duplicates import near_duplicate_groups
 from stepfree.llm.personal_data import find_personal_data
 from stepfree.llm.quality import BASE_RULES, apply_quality_rules
+from stepfree.llm.repeated_passages import remove_repeated_passages
 from stepfree.llm.token_files import read_token_files, write_token_files
 from stepfree.llm.tokenizing import load_tokenizer
-from stepfree.llm.toxicity import calibrate, score_toxicity
+from stepfree.llm.toxicity import fit_toxicity, score_toxicity
 from stepfree.storage import files
 from stepfree.storage.scratch import new_folder
 
@@ -42,9 +45,9 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each document is toxic, calibrated on the labels that aren't held out."""
+    """How likely each document is toxic, by a model fitted to the labels that aren't held out."""
     docs = read_table(spark, data_dir, "documents")
-    scored = score_toxicity(docs, calibrate(docs, training_labels(spark, data_dir)))
+    scored = score_toxicity(docs, fit_toxicity(docs, training_labels(spark, data_dir)))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted", "n_clauses", "evidence")
 
 
@@ -82,6 +85,12 @@ def token_file_index(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the long passages that the corpus has had before, and what was cut."""
+    cut = remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_repeated_words", "n_removed_words", "removed_spans", "text")
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of personal data in each document, with counts and a digest of the four commonest kinds."""
 
@@ -120,6 +129,17 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str, *, threshold: float = 0.85) -> DataFrame:
+    """The group of near duplicates that each document belongs to, and whether it is the one to keep."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), threshold=threshold)
+
+
+def texts_without_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that equal or nearly equal an earlier line of the corpus."""
+    cut = remove_duplicate_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_removed_lines", "text")
+
+
 def bpe_digests(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode each document, and digest its ids and its decoded text."""
     tokenizer = load_tokenizer(tokenizer_file)

@@ -48,30 +48,40 @@ class TokenAutomaton:
         spelling = {t: t.removesuffix(word_suffix) + self.word_end if t.endswith(word_suffix) else t for t in base}
         for left, right in merges:
             spelling[left + right] = spelling[left] + spelling[right]
-        self.arcs = {spelling[token]: (label[token], state, vocabulary[token]) for token, state in target.items()}
-        self.longest = max(map(len, self.arcs))
+        self.longest = max(map(len, spelling.values()))
+
+        # The arcs by their spelling, as a trie. A node holds the arc that ends there under the key None.
+        self.arcs = {}
+        for token, state in target.items():
+            node = self.arcs
+            for symbol in spelling[token]:
+                node = node.setdefault(symbol, {})
+            node[None] = label[token], state, vocabulary[token]
 
     def encode(self, word: str) -> list[int]:
-        """The ids along the one path that spells the word.
+        """The ids along the one path that spells the word, which must not be empty.
 
         Longer arcs are tried first. Only one path leads to any place in the word, so no place is reached twice,
         and the time is linear in the word's length.
         """
         word += self.word_end
-        path, state, start, end = [], (), 0, min(len(word), self.longest)
-        while start < len(word):
-            arc = self.arcs.get(word[start:end])
-            if arc and _has_arc(state, arc[0]):
-                path.append((state, start, arc[2]))
-                state, start, end = arc[1], end, min(len(word), end + self.longest)
-            elif end > start + 1:
-                end -= 1
-            elif path:
-                end = start - 1
-                state, start, _ = path.pop()
+        ids, untried, place, state = [], [], 0, ()
+        while place < len(word):
+            node, depth = self.arcs, len(ids)
+            for symbol in word[place : place + self.longest]:
+                if not (node := node.get(symbol)):
+                    break
+                place += 1
+                if None in node:
+                    untried.append((state, node[None], place, depth))
+            while untried:
+                source, (label, state, token_id), place, depth = untried.pop()
+                if _has_arc(source, label):
+                    ids[depth:] = (token_id,)
+                    break
             else:
                 raise ValueError(f"The vocabulary lacks a symbol of {word!r}")
-        return [token_id for _, _, token_id in path]
+        return ids
 
 
 def _number_labels(base: Sequence[str], grown: Mapping[str, list[str]]) -> tuple[dict[str, int], dict[str, int]]:

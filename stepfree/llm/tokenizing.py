@@ -2,7 +2,8 @@
 
 import os
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,9 @@ DEFAULT_FILE = "word_bpe_49k.json"
 # A task remembers the ids of this many chunks of at most this many bytes, in about 60 MB.
 REMEMBERED_CHUNKS, LONGEST_REMEMBERED = 400_000, 48
 
+# The library is given this many chunks as one text, with a rare character between them.
+CHUNKS_PER_CALL, DIVIDER = 256, "\x01"
+
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
     """Read a file of the tokenizers library, by default ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
@@ -44,14 +48,25 @@ def ignores_white_space(tokenizer: Tokenizer) -> bool:
     return all(len(token.split()) == 1 for token in added) and all(ids(g.join(["", *chunks, ""])) == apart for g in gaps)
 
 
+def encode_with_library(tokenizer: Tokenizer, chunks: list[str], *, by_word: bool) -> list[list[int]]:
+    """The ids that the tokenizers library gives each chunk. Words are joined, as a call costs more than a word."""
+    if by_word:
+        divider, joined = tokenizer.encode_batch_fast([DIVIDER, f" {DIVIDER} ".join(chunks)], add_special_tokens=False)
+        divider, ids = divider.ids, joined.ids
+        cuts = [place for place, token_id in enumerate(ids) if token_id in divider]
+        if len(divider) == 1 and len(cuts) == len(chunks) - 1:
+            return [ids[start + 1 : end] for start, end in pairwise([-1, *cuts, len(ids)])]
+    return [tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
+
+
 class ChunkEncoder:
-    """Encodes texts through ``encode``, which gives the ids of one chunk.
+    """Encodes texts through ``encode``, which gives the ids of each chunk in a list.
 
     With ``by_word``, a chunk is what stands between white space. Most chunks then repeat and are looked up
     instead of encoded. Otherwise a chunk is a whole text.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], *, by_word: bool) -> None:
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], *, by_word: bool) -> None:
         self.encode, self.by_word = encode, by_word
         self.known: dict[bytes, bytes] = {}
 
@@ -62,19 +77,24 @@ class ChunkEncoder:
             chunks, chunk_bounds = words.strings().dictionary_encode(), words.bounds
         else:
             chunks, chunk_bounds = texts.cast(pa.large_binary()).dictionary_encode(), np.arange(len(texts) + 1)
-        encoded = [self.known.get(chunk) or self._learn(chunk) for chunk in chunks.dictionary.to_numpy(False)]
+        encoded = self._packed_ids(chunks.dictionary.to_numpy(False).tolist())
         bounds = offsets(np.fromiter(map(len, encoded), np.int64, len(encoded))) // 4
         used = chunks.indices.to_numpy()
         lengths = np.diff(bounds)[used]
         return np.frombuffer(b"".join(encoded), np.uint32)[ranges(bounds[used], lengths)], offsets(lengths)[chunk_bounds]
 
-    def _learn(self, chunk: bytes) -> bytes:
-        ids = array("I", self.encode(chunk.decode())).tobytes()
-        if len(self.known) >= REMEMBERED_CHUNKS:
-            self.known.clear()
-        if len(chunk) <= LONGEST_REMEMBERED:
-            self.known[chunk] = ids
-        return ids
+    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
+        encoded = list(map(self.known.get, chunks))
+        new = [place for place, ids in enumerate(encoded) if ids is None]
+        if len(self.known) + len(new) > REMEMBERED_CHUNKS:
+            self.known = {chunk: ids for chunk, ids in zip(chunks, encoded, strict=True) if ids is not None}
+        for start in range(0, len(new), CHUNKS_PER_CALL):
+            places = new[start : start + CHUNKS_PER_CALL]
+            for place, ids in zip(places, self.encode([chunks[place].decode() for place in places]), strict=True):
+                encoded[place] = array("I", ids).tobytes()
+                if len(chunks[place]) <= LONGEST_REMEMBERED:
+                    self.known[chunks[place]] = encoded[place]
+        return encoded
 
 
 def id_type(packed: bool) -> str:

@@ -1,33 +1,37 @@
 """Toxicity scores: a clause grammar gathers the evidence, and labelled documents say what it is worth."""
 
 from collections.abc import Mapping
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.llm.clause_grammar import ENGLISH, ClauseGrammar
-from stepfree.llm.documents import whole_text, with_computed
-from stepfree.operators.joins import prefilter
+from stepfree.llm.documents import document_key, spread, whole_text, with_computed
+from stepfree.llm.insult_stems import learn_insults
+from stepfree.operators.joins import lookup_join
+from stepfree.storage.scratch import materialize
 
 THRESHOLD = 0.7
+TRAINING_DOCUMENTS = 15_000
 
-# How firmly a fit is held to the default curve. It matters only if the labels are few or perfectly separable.
+# How firmly a fit is held to the weights that it starts from. It matters if the labels are few or separable.
 PRIOR_STRENGTH = 0.2
 
 
 @dataclass(frozen=True)
-class Calibration:
-    """The log-odds of toxicity are ``intercept + slope * ln(1 + evidence)``.
+class ToxicityModel:
+    """The grammar's lexicon, and how its evidence becomes the log-odds of toxicity.
 
-    By default, one aimed insult or two stray ones put a text over the threshold.
+    The ``weights`` are those of 1, of ``ln(1 + evidence)``, and of the same for the evidence per 1,000 bytes. By
+    default, one aimed insult or two stray ones put a text of any length over the threshold.
     """
 
-    intercept: float = -4.0
-    slope: float = 5.0
+    lexicon: Mapping[str, str] = field(default_factory=ENGLISH.copy)
+    weights: tuple[float, ...] = (-4.0, 5.0, 0.0)
 
 
 def with_evidence(docs: DataFrame, lexicon: Mapping[str, str] = ENGLISH) -> DataFrame:
@@ -49,53 +53,62 @@ def with_evidence(docs: DataFrame, lexicon: Mapping[str, str] = ENGLISH) -> Data
     return with_computed(docs, "n_clauses bigint, evidence double", weigh, whole_text())
 
 
-def calibrate(docs: DataFrame, labels: DataFrame, lexicon: Mapping[str, str] = ENGLISH) -> Calibration:
-    """Fit the curve to all documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    start: ToxicityModel = ToxicityModel(),
+    *,
+    training_documents: int = TRAINING_DOCUMENTS,
+) -> ToxicityModel:
+    """Extend a model's insults and refit its weights to ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    A label with a null in it is ignored, and repeated labels all count. Without labels the default curve stays.
-    Only a histogram leaves the cluster: a hundred bins per e-fold of evidence, so under 2,500 rows.
+    The fit sees the whole texts of at most ``training_documents`` labelled documents, drawn by a hash of their
+    ids. Labels with a null in them are ignored, as are ids with conflicting labels; of documents that share an id,
+    the first is used. Without labels the model stays as it is.
     """
-    votes = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
-    votes = votes.agg(F.count("*").alias("votes"), F.sum("toxic").alias("toxic"))
-    weighed = with_evidence(prefilter(docs.select("doc_id", "text"), votes, ["doc_id"]), lexicon)
-    levels = weighed.groupBy("doc_id", F.round(F.log1p("evidence"), 2).alias("level")).count()
-    sums = [F.sum(F.col("count") * F.col(name)) for name in ("votes", "toxic")]
-    histogram = sorted(levels.join(votes, "doc_id").groupBy("level").agg(*sums).collect())
-    return _fit_curve(*np.array(histogram, float).reshape(-1, 3).T)
+    known = labels.where(F.isnotnull("doc_id") & F.col("toxic").isin(0, 1)).groupBy("doc_id")
+    known = known.agg(F.avg("toxic").alias("toxic")).where(F.col("toxic").isin(0, 1))
+    drawn = known.orderBy(F.xxhash64("doc_id")).limit(training_documents)
+    labelled = lookup_join(docs.select("doc_id", "text"), drawn, ["doc_id"])
+    sample = spread(labelled, "doc_id").groupBy("doc_id", "toxic").agg(F.min_by("text", document_key()).alias("text"))
+    sample = materialize(with_evidence(sample.withColumnRenamed("doc_id", "row"), start.lexicon))
 
+    lexicon = {**start.lexicon, "insult": " ".join([*start.lexicon["insult"].split(), *learn_insults(sample)])}
+    examples = with_evidence(sample, lexicon).select("toxic", *_features())
+    examples = np.array(sorted(examples.collect()), float).reshape(-1, len(examples.columns))
+    return ToxicityModel(lexicon, _fit_weights(examples[:, 1:], examples[:, 0], np.array(start.weights)))
 
-def score_toxicity(
-    docs: DataFrame,
-    calibration: Calibration = Calibration(),
-    *,
-    lexicon: Mapping[str, str] = ENGLISH,
-    threshold: float = THRESHOLD,
-) -> DataFrame:
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), *, threshold: float = THRESHOLD) -> DataFrame:
     """Add the evidence, a ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Only the text is read, row by row and without a shuffle, so null and repeated ids don't matter. A null or
-    empty text has no evidence and scores like any clean text; length neither adds to nor dilutes evidence.
+    empty text has no evidence and scores like any clean text. A long text is read to its end.
     """
-    log_odds = calibration.intercept + calibration.slope * F.log1p("evidence")
-    scored = with_evidence(docs, lexicon).withColumn("score", 1 / (1 + F.exp(-log_odds)))
+    log_odds = sum(weight * feature for weight, feature in zip(model.weights, _features(), strict=True))
+    scored = with_evidence(docs, model.lexicon).withColumn("score", 1 / (1 + F.exp(-log_odds)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _fit_curve(levels: np.ndarray, votes: np.ndarray, toxic: np.ndarray) -> Calibration:
+def _features() -> list[Column]:
+    density = 1000 * F.col("evidence") / F.greatest(F.octet_length("text"), F.lit(1))
+    return [F.lit(1.0), F.log1p("evidence"), F.log1p(density)]
+
+
+def _fit_weights(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) -> tuple[float, ...]:
     """Penalised logistic regression by Newton's method, halving any step that overshoots."""
-    design, prior = np.column_stack([np.ones_like(levels), levels]), np.array(astuple(Calibration()))
 
-    def loss(curve: np.ndarray) -> float:
-        log_odds = design @ curve
-        return votes @ np.logaddexp(0, log_odds) - toxic @ log_odds + PRIOR_STRENGTH / 2 * np.sum((curve - prior) ** 2)
+    def loss(weights: np.ndarray) -> float:
+        log_odds = features @ weights
+        return np.sum(np.logaddexp(0, log_odds) - toxic * log_odds) + PRIOR_STRENGTH / 2 * np.sum((weights - prior) ** 2)
 
-    curve = prior
-    for _ in range(100):
-        chance = np.exp(-np.logaddexp(0, -design @ curve))
-        gradient = design.T @ (votes * chance - toxic) + PRIOR_STRENGTH * (curve - prior)
-        hessian = (design.T * votes * chance * (1 - chance)) @ design + PRIOR_STRENGTH * np.eye(2)
+    weights = prior
+    for _ in range(30):
+        chance = np.exp(-np.logaddexp(0, -features @ weights))
+        gradient = features.T @ (chance - toxic) + PRIOR_STRENGTH * (weights - prior)
+        hessian = (features.T * chance * (1 - chance)) @ features + PRIOR_STRENGTH * np.eye(len(prior))
         step = np.linalg.solve(hessian, gradient)
-        while loss(curve - step) > loss(curve):
+        while loss(weights - step) > loss(weights):
             step /= 2
-        curve = curve - step
-    return Calibration(*curve.tolist())
+        weights = weights - step
+    return tuple(weights.tolist())
