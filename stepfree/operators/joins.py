@@ -4,7 +4,7 @@ Adaptive execution doesn't split a skewed join whose other side has just been ag
 usual shape here: rows that look up a summary of their key.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -42,11 +42,11 @@ class Measured:
     metrics: dict
 
 
-def measured(df: DataFrame, **metrics: Column) -> Measured:
-    """Materialize ``df``, and in the same pass take its size and any further aggregates."""
+def measured(df: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize, **metrics: Column) -> Measured:
+    """Store ``df``, and in the same pass take its size and any further aggregates."""
     observation = Observation()
     wanted = {**metrics, "rows": F.count("*"), "bytes": F.sum(_row_bytes(df))}
-    stored = materialize(df.observe(observation, *(value.alias(name) for name, value in wanted.items())))
+    stored = store(df.observe(observation, *(value.alias(name) for name, value in wanted.items())))
     seen = observation.get
     is_small = (seen["bytes"] or 0) <= _setting(df, BROADCAST_BYTES_SETTING, BROADCAST_BYTES)
     return Measured(stored, seen["rows"], is_small, seen)

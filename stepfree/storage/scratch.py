@@ -34,3 +34,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage; a lost executor loses none of it."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def as_table(df: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, for loops.
+
+    A checkpoint keeps the size that the planner guessed for it. Joins multiply those guesses, so after some dozen
+    passes they have so many digits that planning takes minutes. A written table has its true size.
+    """
+    path = new_folder(df.sparkSession, "table")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
