@@ -12,10 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.operators.joins import Measured, lookup_join, measured
+from stepfree.storage.scratch import as_table
 
 # The tables shrink from round to round, and the number of tasks follows them.
 LINKS_PER_TASK = 200_000
 
+# A forest that is broadcast can be climbed several times without a shuffle.
+JUMPS_PER_STEP = 3
+
 
 class UnionFind:
     """Disjoint sets of bigint nodes. A set's root is its smallest node; a node that was never linked is its own."""
@@ -29,12 +33,12 @@ class UnionFind:
 
     def union(self, links: DataFrame) -> "UnionFind":
         """Merge the sets of the two nodes in each row. Repeats, loops and links with a null end change nothing."""
-        links = _between_roots(links.toDF("high", "low"), self.roots)
+        links = _between_roots(links.toDF("_node", "_parent"), self.roots)
         while links.count:
-            hooks = _compressed(_compact(links).groupBy(F.col("high").alias("_node")).agg(F.min("low").alias("_parent")))
+            hooks = _compressed(_compact(links).groupBy("_node").agg(F.min("_parent").alias("_parent")))
             links = _between_roots(_compact(links), hooks)
             if self.roots:
-                hooks = measured(_followed(_compact(self.roots), "_parent", hooks).unionByName(_compact(hooks)))
+                hooks = measured(_followed(_compact(self.roots), "_parent", hooks).unionByName(_compact(hooks)), as_table)
             self.roots = hooks
         return self
 
@@ -48,19 +52,21 @@ def _followed(df: DataFrame, column: str, parents: Measured | None) -> DataFrame
 
 
 def _between_roots(links: DataFrame, roots: Measured | None) -> Measured:
-    links = _followed(_followed(links, "high", roots), "low", roots).where(F.col("high") != F.col("low"))
-    return measured(links.select(F.greatest("high", "low").alias("high"), F.least("high", "low").alias("low")).distinct())
+    ends = "_node", "_parent"
+    links = _followed(_followed(links, "_node", roots), "_parent", roots).where(F.col("_node") != F.col("_parent"))
+    return measured(links.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct(), as_table)
 
 
 def _compressed(forest: DataFrame) -> Measured:
-    """Point every node straight at its root, halving the paths in each step."""
-    parents = measured(forest)
-    while True:
-        jumped = _followed(_compact(parents).withColumn("_before", F.col("_parent")), "_parent", parents)
-        parents = measured(jumped, moved=F.count_if(F.col("_parent") != F.col("_before")))
-        if not parents.metrics["moved"]:
-            return replace(parents, rows=parents.rows.select("_node", "_parent"))
+    """Point every node straight at its root."""
+    parents = measured(forest, as_table, moved=F.count("*"))
+    while parents.metrics["moved"]:
+        jumped = _compact(parents)
+        for _ in range(JUMPS_PER_STEP if parents.is_small else 1):
+            jumped = _followed(jumped.withColumn("_before", F.col("_parent")), "_parent", parents)
+        parents = measured(jumped, as_table, moved=F.count_if(F.col("_parent") != F.col("_before")))
+    return parents
 
 
 def _compact(table: Measured) -> DataFrame:
-    return table.rows.coalesce(max(math.ceil(table.count / LINKS_PER_TASK), 1))
+    return table.rows.select("_node", "_parent").coalesce(max(math.ceil(table.count / LINKS_PER_TASK), 1))
