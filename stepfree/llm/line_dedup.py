@@ -1,17 +1,16 @@
 """Removes lines that are equal or nearly equal to an earlier line of the corpus, in Spark's own functions only.
 
-1. Each distinct line gets a MinHash signature over all its character shingles. No text is shuffled for this.
+1. Each distinct line gets a MinHash signature of its character shingles. No text is shuffled for this.
 2. Lines that agree in a band of their signatures share a bucket.
-3. Each line of a bucket is compared with the bucket's most frequent line, by exact Jaccard similarity, and
-   union-find joins those that match. This settles a group of near copies in time linear in its size.
-4. A line that is still apart from that one is held against the bucket's other lines, in blocks. A bitmap that
-   bounds the difference of two lines from below lets only few of those pairs through to the exact comparison.
+3. Each line of a bucket is compared with the bucket's pivot, its most frequent line, by exact Jaccard similarity,
+   and union-find joins those that match. This settles a group of near copies in time linear in its size.
+4. A line that is then still apart from the pivot is held against the bucket's other lines, in blocks. That too is
+   exact, but cheaper: two lines differ from each other just as their differences from the pivot do.
 5. The first occurrence of a line of each component stays, and all others go.
 
 The components are thus the same as if all pairs in every bucket had been compared.
 """
 
-import random
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,20 +19,22 @@ from pyspark.sql import functions as F
 
 from stepfree.llm.documents import attach, bind, document_key, spread, unused_name, whole_text
 from stepfree.llm.union_find import UnionFind
-from stepfree.operators.joins import Measured, lookup_join, measured
+from stepfree.operators.joins import lookup_join
 from stepfree.storage.scratch import materialize
 
-HASH_BITS = 31
-BITMAP_WORDS = 32
+HASH_BITS = 32
 LINES_PER_BLOCK = 256
 
+# A bin's minimum is looked for in as much of its low end as is expected to hold this many of a line's shingles.
+SHINGLES_PER_BIN = 4
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """When two lines count as the same, and how hard such lines are looked for.
 
-    Lines of similarity ``s`` share a bucket with probability ``1 - (1 - s ** rows) ** bands``. By default that
-    is 0.995 at the threshold and 0.99998 at 0.9.
+    Lines of similarity ``s`` share a bucket with a probability of about ``1 - (1 - s ** rows) ** bands``. By
+    default that is 0.995 at the threshold and 0.99998 at 0.9.
     """
 
     threshold: float = 0.8
@@ -41,22 +42,14 @@ class LineSimilarity:
     bands: int = 10
     rows: int = 4
 
-    def starts(self, wide: Column) -> Column:
-        """The byte at which each shingle of a UTF-32 line starts. A line too short for one is its own shingle."""
-        return F.sequence(F.lit(1), F.greatest(F.octet_length(wide) - 4 * self.shingle_chars + 1, F.lit(1)), F.lit(4))
-
-    def shingle(self, wide: Column, start: Column) -> Column:
-        """The 64-bit hash of one shingle."""
-        return F.xxhash64(F.substring(wide, start, 4 * self.shingle_chars))
-
     def shingles(self, line: Column) -> Column:
-        """The hashes of all shingles of a line."""
-        return bind(_wide(line), lambda wide: F.transform(self.starts(wide), lambda start: self.shingle(wide, start)))
+        """The distinct shingles of a line. A line too short for one is its own shingle."""
+        return F.array_distinct(F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{self.shingle_chars}}}|\A.+)).")))
 
-    def is_reached(self, intersection: Column, union: Column) -> Column:
-        """Whether two sets are similar enough, without rounding."""
-        ratio = Fraction(str(self.threshold))
-        return intersection.cast("bigint") * ratio.denominator >= union.cast("bigint") * ratio.numerator
+    def is_reached(self, sizes: Column, difference: Column) -> Column:
+        """Whether two sets are similar enough, by the sum of their sizes and the size of their symmetric difference."""
+        most = 2 / (1 + Fraction(str(self.threshold))) - 1
+        return difference.cast("bigint") * most.denominator <= sizes.cast("bigint") * most.numerator
 
 
 def remove_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -71,7 +64,7 @@ def remove_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
     members = materialize(_bucket_members(signatures))
 
     # Only lines that repeat or share a bucket matter from here on, and only the latter need their text.
-    candidates = members.select("key", F.lit(True).alias("is_candidate"))
+    candidates = members.select(F.explode(F.array("key", "pivot")).alias("key"), F.lit(True).alias("is_candidate"))
     repeated = signatures.where(F.col("copies") > 1).select("key", F.lit(False))
     relevant = candidates.union(repeated).groupBy("key").agg(F.max("is_candidate").alias("is_candidate"))
     found = materialize(
@@ -83,10 +76,11 @@ def remove_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
             F.when(F.col("is_candidate"), 0).otherwise(F.hash("line")).alias("check"),
         )
     )
-    texts = measured(found.where(F.isnotnull("line")).groupBy("key").agg(F.min("line").alias("line")))
+    texts = materialize(found.where(F.isnotnull("line")).groupBy("key").agg(F.min("line").alias("line")))
 
-    groups = UnionFind().union(_confirmed(members.select("key", "pivot"), texts, similarity))
-    groups.union(_confirmed(_stray_pairs(members, groups, texts, similarity), texts, similarity))
+    compared = materialize(_against_pivots(members, texts, similarity))
+    groups = UnionFind().union(compared.where("is_similar").select("key", "pivot"))
+    groups.union(_links_of_strays(members, compared, groups, similarity))
 
     grouped = groups.find(found.drop("line"), "key")
     firsts = grouped.groupBy("component", "check").agg(F.min("place").alias("first"))
@@ -94,11 +88,6 @@ def remove_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
     return _without_lines(docs, later.groupBy("place.doc").agg(F.collect_set("place.line_no")))
 
 
-def _wide(line: Column) -> Column:
-    """At four bytes each, a character is found without counting those before it."""
-    return F.encode(line, "UTF-32")
-
-
 def _occurrences(docs: DataFrame) -> DataFrame:
     keyed = docs.select(document_key().alias("doc"), F.split(whole_text(), "\n").alias("lines"))
     lines = keyed.select("doc", F.posexplode("lines").alias("line_no", "line"))
@@ -107,27 +96,33 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 
 def _signatures(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per distinct line, its ``copies`` and one bucket per band.
+    """Per distinct line, its ``copies`` and one bucket per band, by one-permutation hashing.
 
-    The shingles stream into the aggregate as rows, since Spark compiles that but interprets array lambdas.
+    Every shingle is hashed once, onto a circle that is cut into bins. A bin's value is the first hash from its start
+    on, so an empty bin borrows from the next (Shrivastava and Li, 2014). The shingles stream into the aggregate as
+    rows, since Spark compiles that but interprets array lambdas.
     """
-    shingles = occurrences.select("key", _wide(F.col("line")).alias("wide"))
-    shingles = shingles.withColumn("start", F.explode(similarity.starts(F.col("wide"))))
-    short_hash = F.shiftrightunsigned(similarity.shingle(F.col("wide"), F.col("start")), 64 - HASH_BITS)
-    draws = random.Random(0)
+    bins, shingle_bytes = similarity.bands * similarity.rows, 4 * similarity.shingle_chars
+    width = 2**HASH_BITS // bins
 
-    def bucket(band: int) -> Column:
-        factors = (draws.getrandbits(HASH_BITS) | 1 for _ in range(similarity.rows))
-        return F.xxhash64(F.lit(band), *(F.min((F.col("hash") * odd).bitwiseAND(2**HASH_BITS - 1)) for odd in factors))
-
-    return (
-        shingles.select("key", "start", short_hash.alias("hash"))
-        .groupBy("key")
-        .agg(
-            F.count_if(F.col("start") == 1).alias("copies"),
-            F.array(*map(bucket, range(similarity.bands))).alias("buckets"),
-        )
+    # At four bytes each, a character is found without counting those before it.
+    lines = occurrences.select("key", F.encode("line", "UTF-32").alias("wide"))
+    last_start = F.greatest(F.octet_length("wide") - shingle_bytes + 1, F.lit(1))
+    shingles = lines.withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(4)))).select(
+        "key",
+        (F.col("start") == 1).alias("opens_line"),
+        (F.shiftright(last_start, 2) + 1).alias("shingles"),
+        F.xxhash64(F.substring("wide", F.col("start"), shingle_bytes)).bitwiseAND(2**HASH_BITS - 1).alias("hash"),
     )
+    is_low = F.col("hash") % width * F.col("shingles") < SHINGLES_PER_BIN * bins * width
+
+    def bucket(band: int) -> Column:
+        starts = (number * width for number in range(band, bins, similarity.bands))
+        return F.xxhash64(F.lit(band), *(F.min((F.col("hash") - at).bitwiseAND(2**HASH_BITS - 1)) for at in starts))
+
+    buckets = F.array(*map(bucket, range(similarity.bands)))
+    contenders = shingles.where(F.col("opens_line") | is_low)
+    return contenders.groupBy("key").agg(F.count_if("opens_line").alias("copies"), buckets.alias("buckets"))
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
@@ -139,55 +134,41 @@ def _bucket_members(signatures: DataFrame) -> DataFrame:
     return lookup_join(members, pivots, ["bucket"]).where(F.col("key") != F.col("pivot")).drop("copies")
 
 
-def _confirmed(pairs: DataFrame, texts: Measured, similarity: LineSimilarity) -> DataFrame:
-    """The pairs of line keys whose whole shingle sets are similar enough."""
-    pairs = spread(pairs.toDF("key", "other"), "key", "other").distinct()
-    halves = lookup_join(pairs, texts, ["key"]).select(F.struct("key", "line").alias("one"), F.col("other").alias("key"))
-    sets = lookup_join(halves, texts, ["key"]).select(
-        F.col("one.key").alias("other"),
+def _against_pivots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Per line and pivot: whether it ``is_similar``, and if a third line shares their bucket, their ``difference``."""
+    pairs = members.groupBy("key", "pivot").agg(F.max("size").alias("size"))
+    pivot_texts = texts.toDF("pivot", "pivots").join(members.select("pivot").distinct(), "pivot")
+    pairs = spread(lookup_join(pairs, pivot_texts, ["pivot"]), "key").join(texts.toDF("key", "own"), "key")
+    own, pivots = F.col("own"), F.col("pivots")
+    sets = pairs.withColumns({"own": similarity.shingles(own), "pivots": similarity.shingles(pivots)})
+    return sets.withColumn("difference", F.concat(F.array_except(own, pivots), F.array_except(pivots, own))).select(
         "key",
-        F.inline(F.array(F.struct(*(similarity.shingles(F.col(line)) for line in ("one.line", "line"))))).alias("a", "b"),
+        "pivot",
+        F.size(own).alias("n_shingles"),
+        similarity.is_reached(F.size(own) + F.size(pivots), F.size("difference")).alias("is_similar"),
+        F.when(F.col("size") > 2, F.transform("difference", lambda shingle: F.xxhash64(shingle))).alias("difference"),
     )
-    is_similar = similarity.is_reached(F.size(F.array_intersect("a", "b")), F.size(F.array_union("a", "b")))
-    return sets.where(is_similar).select("key", "other")
 
 
-def _stray_pairs(members: DataFrame, groups: UnionFind, texts: Measured, similarity: LineSimilarity) -> DataFrame:
-    """The pairs in a bucket that could still join two components. One of the two is apart from the pivot."""
-    labelled = groups.find(groups.find(members.where(F.col("size") > 2), "key"), "pivot", "pivot")
-    labelled = labelled.withColumn("is_stray", F.col("component") != F.col("pivot"))
+def _links_of_strays(members: DataFrame, compared: DataFrame, groups: UnionFind, similarity: LineSimilarity) -> DataFrame:
+    """The links inside a bucket that join two more components. One of their lines is apart from the pivot."""
+    labelled = groups.find(groups.find(members.where(F.col("size") > 2), "key"), "pivot", "crowd")
+    labelled = labelled.withColumn("is_stray", F.col("component") != F.col("crowd"))
     unsettled = labelled.where("is_stray").select("bucket").distinct()
-    lines = materialize(lookup_join(labelled, unsettled, ["bucket"], "left_semi"))
-    bitmaps = _bitmaps(lookup_join(spread(lines.select("key"), "key").distinct(), texts, ["key"]), similarity)
-    lines = lookup_join(lines, bitmaps, ["key"])
+    lines = lookup_join(labelled, unsettled, ["bucket"], "left_semi").join(compared, ["key", "pivot"])
 
     blocks = F.ceil(F.col("size") / LINES_PER_BLOCK)
-    strays = lines.where("is_stray").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).alias("stray")
-    others = lines.withColumn("block", F.pmod("key", blocks)).alias("other")
-    sizes = F.col("stray.n_shingles") + F.col("other.n_shingles")
-    words = (f"bits{word}" for word in range(BITMAP_WORDS))
-    least_difference = sum(F.bit_count(F.col(f"stray.{word}").bitwiseXOR(F.col(f"other.{word}"))) for word in words)
-    may_link = [
-        F.col("stray.bucket") == F.col("other.bucket"),
-        F.col("stray.block") == F.col("other.block"),
-        (F.col("stray.component") < F.col("other.component")) | ~F.col("other.is_stray"),
-        similarity.is_reached(sizes - least_difference, sizes + least_difference),
-    ]
-    return strays.join(others, may_link).select("stray.key", "other.key")
-
-
-def _bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each distinct shingle of a line flips one bit, so two bitmaps differ in no more bits than the lines in shingles."""
-    shingles = texts.select("key", F.explode(F.array_distinct(similarity.shingles(F.col("line")))).alias("hash"))
-    flips = shingles.select(
-        "key",
-        F.pmod(F.shiftright("hash", 6), F.lit(BITMAP_WORDS)).alias("word"),
-        F.expr("shiftleft(1L, int(hash & 63))").alias("bit"),
-    )
-    words = (F.bit_xor(F.when(F.col("word") == word, F.col("bit")).otherwise(0)) for word in range(BITMAP_WORDS))
-    return flips.groupBy("key").agg(
-        F.count("*").alias("n_shingles"), *(bits.alias(f"bits{word}") for word, bits in enumerate(words))
-    )
+    line = F.struct("component", "is_stray", "n_shingles", "difference")
+    strays = lines.where("is_stray").select("bucket", F.explode(F.sequence(F.lit(0), blocks - 1)), line)
+    others = lines.select("bucket", F.pmod("key", blocks), line)
+    one, other = F.col("one"), F.col("other")
+    sizes, apart = one.n_shingles + other.n_shingles, [F.size(side.difference) for side in (one, other)]
+    is_open = (one.component < other.component) | ~other.is_stray
+    # The triangle inequality spares many pairs the comparison.
+    may_link = is_open & similarity.is_reached(sizes, F.abs(apart[0] - apart[1]))
+    difference = sum(apart) - 2 * F.size(F.array_intersect(one.difference, other.difference))
+    pairs = strays.toDF("bucket", "block", "one").join(others.toDF("bucket", "block", "other"), ["bucket", "block"])
+    return pairs.where(F.when(may_link, similarity.is_reached(sizes, difference))).select(one.component, other.component)
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
