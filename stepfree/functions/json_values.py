@@ -1,23 +1,78 @@
-"""Strict reading of JSON. A record is a map from field name to variant, so values keep their kind."""
+"""Strict reading of JSON. A record maps each field name to a value that keeps its ``kind`` beside its ``text``.
 
-from pyspark.sql import Column
+The text of a string is what it says; that of any other value is its JSON. A number without a fraction or an
+exponent is of the kind ``integer``.
+"""
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
+from stepfree.functions.json_pages import read_page
 from stepfree.functions.text import first_label
 
+RECORDS_TYPE = "array<map<string, struct<kind: string, text: string>>>"
+
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARK = "end of page"
 
-# Variant types of a value that was written as text or as an integer; the longest integers are decimals.
-TEXT_TYPES = r"^(STRING|BIGINT|DECIMAL\((19|[23][0-9]),0\))$"
-NUMBER_TYPES = r"^(BIGINT|DOUBLE|DECIMAL)"
+# Spark would round a number with this many digits, or with so large an exponent.
+TOO_PRECISE = r"[0-9](?:[0-9.]{38}|[eE][+-]?[0-9]{3})"
+
+# The variant types of an integer; the longest ones are decimals.
+INTEGER_TYPES = ("BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
 
 
-def parse_records(body: Column) -> Column:
-    """The objects of a JSON array, or null if ``body`` is anything but exactly one array of objects.
+def with_records(pages: DataFrame) -> DataFrame:
+    """Add the ``records`` of each ``body``, or null if it is anything but exactly one JSON array of objects.
 
-    Spark's parser stops after the first value and ignores the rest. The body is therefore followed by a
-    mark, which comes out as the second and last element only if the body was one whole value.
+    Spark's parser reads nearly all pages. It refuses very long texts, deep nesting and repeated nested names, and
+    rounds very long numbers, so only such pages, and broken ones, are read again in Python, which has no limits.
+    """
+    records_type = DataType.fromDDL(RECORDS_TYPE)
+    arrow_type = to_arrow_type(records_type)
+
+    @F.arrow_udf(records_type)
+    def read_exactly(bodies: pa.Array) -> pa.Array:
+        return pa.array([read_page(body) if body else None for body in bodies.to_pylist()], arrow_type)
+
+    body, records = F.col("body"), F.col("records")
+    tried = pages.withColumn("records", F.when(~body.rlike(TOO_PRECISE), _read_in_spark(body)))
+    either = F.coalesce(records, read_exactly(F.when(records.isNull(), F.try_validate_utf8(body))))
+    # Spark would copy the parsing into every filter on the records, but it moves no filter past a generator.
+    return tried.withColumn("records", F.explode(F.array(either)))
+
+
+def json_kind(value: Column) -> Column:
+    """``array``, ``boolean``, ``null``, ``number``, ``object`` or ``string``."""
+    return F.when(value["kind"] == "integer", "number").otherwise(value["kind"])
+
+
+def json_text(value: Column) -> Column:
+    """A string's text or an integer's digits; null for any other kind."""
+    return F.when(value["kind"].isin("string", "integer"), value["text"])
+
+
+def json_whole_number(value: Column) -> Column:
+    """A whole number such as ``2`` or ``2.0`` as a bigint; null for fractions and for any other kind."""
+    text = value["text"]
+    whole = F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(38, 0)").try_cast("bigint"))
+    return F.when((json_kind(value) == "number") & (whole == text.try_cast("double")), whole)
+
+
+def as_json(value: Column) -> Column:
+    """The value as JSON text."""
+    listed = F.to_json(F.array(value["text"]))
+    return F.when(value["kind"] == "string", F.substring(listed, 2, F.length(listed) - 2)).otherwise(value["text"])
+
+
+def _read_in_spark(body: Column) -> Column:
+    """Spark's parser stops after the first value and ignores the rest.
+
+    The body is therefore followed by a mark, which comes out as the second and last element only if the body was
+    one whole value.
     """
     marked = F.concat(F.lit("["), body, F.lit(f',[{{"{END_MARK}":0}}]]'))
     parsed = F.from_json(marked, "array<array<map<string,variant>>>", STRICT)
@@ -25,7 +80,7 @@ def parse_records(body: Column) -> Column:
     def checked(parts: Column) -> Column:
         records, mark = F.get(parts, 0), F.get(F.get(parts, 1), 0)
         is_whole = (F.size(parts) == 2) & F.map_contains_key(mark, END_MARK) & ~F.exists(records, F.isnull)
-        return F.when(is_whole, F.transform(records, _last_value_wins))
+        return F.when(is_whole, F.transform(records, lambda r: F.transform_values(_last_value_wins(r), _described)))
 
     # Passing the result through a lambda parses the body once, however often it is looked at.
     return F.transform(F.array(parsed), checked)[0]
@@ -40,20 +95,10 @@ def _last_value_wins(record: Column) -> Column:
     return F.when(F.size(F.array_distinct(names)) == F.size(names), record).otherwise(F.map_from_entries(last_entries))
 
 
-def json_kind(value: Column) -> Column:
-    """``array``, ``boolean``, ``null``, ``number``, ``object`` or ``string``."""
-    variant_type = F.schema_of_variant(value)
-    prefixes = {"string": "STRING", "null": "VOID", "object": "OBJECT", "array": "ARRAY", "boolean": "BOOLEAN"}
-    return first_label({kind: variant_type.startswith(prefix) for kind, prefix in prefixes.items()}, "number")
-
-
-def json_text(value: Column) -> Column:
-    """A string's text or an integer's digits; null for any other kind."""
-    return F.when(F.schema_of_variant(value).rlike(TEXT_TYPES), value.try_cast("string"))
-
-
-def json_whole_number(value: Column) -> Column:
-    """A whole number such as ``2`` or ``2.0`` as a bigint; null for fractions and for any other kind."""
-    whole = value.try_cast("bigint")
-    is_number = F.schema_of_variant(value).rlike(NUMBER_TYPES)
-    return F.when(is_number & (whole == value.try_cast("double")), whole)
+def _described(_name: Column, variant: Column) -> Column:
+    variant_type = F.schema_of_variant(variant)
+    prefixes = {"null": "VOID", "object": "OBJECT", "array": "ARRAY", "boolean": "BOOLEAN"}
+    kinds = {"string": variant_type == "STRING", "integer": variant_type.isin(*INTEGER_TYPES)}
+    kinds |= {kind: variant_type.startswith(prefix) for kind, prefix in prefixes.items()}
+    text = F.coalesce(variant.cast("string"), F.lit("null"))
+    return F.struct(first_label(kinds, "number").alias("kind"), text.alias("text"))

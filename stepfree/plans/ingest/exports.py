@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stepfree.errors import BadInputError, reject_any
 from stepfree.sources import exports
+from stepfree.sources.landing import Landing
 from stepfree.sources.tables import Tables
 from stepfree.storage.lake import Lake, Slice
 from stepfree.storage.writers import WriteReport, replace_slice
@@ -20,20 +21,29 @@ def ingest_accessibility(spark: SparkSession, data_dir: str, *, lake_dir: str |
     return ingest_export(spark, data_dir, dataset=exports.ACCESSIBILITY, lake_dir=lake_dir)
 
 
-def ingest_export(spark: SparkSession, data_dir: str, *, dataset: str, lake_dir: str | None = None) -> DataFrame:
-    """Replace the bronze table of the named dataset with its newest export, and return the stored records."""
+def ingest_export(
+    spark: SparkSession, data_dir: str, *, dataset: str, lake_dir: str | None = None, landed: bool = False
+) -> DataFrame:
+    """Replace the bronze table of the named dataset with its newest export, and return the stored records.
+
+    With ``landed``, ``data_dir`` is the landing folder of ``fetch_exports`` and not a folder of tables.
+    """
     if dataset not in exports.FIELDS:
         raise BadInputError(f"Unknown dataset {dataset!r}; the datasets are {', '.join(exports.FIELDS)}")
     target = Lake.at(spark, lake_dir).export(dataset)
-    load_snapshot(Tables(spark, data_dir).json_exports, dataset, target)
+    pages = Landing(spark, data_dir).pages(dataset) if landed else Tables(spark, data_dir).json_exports
+    load_snapshot(pages, dataset, target)
     return target.read(spark).select(*exports.RECORD_ORDER, *exports.FIELDS[dataset])
 
 
 def load_snapshot(pages: DataFrame, dataset: str, target: Slice) -> WriteReport:
     """Store every record and field of a dataset's newest snapshot, uncleaned.
 
-    A broken page would make the table silently incomplete, so it fails the job and the previous table stays.
+    A broken page would make the table silently incomplete, so it fails the job and the previous table stays. It
+    also stays if there is no snapshot at all, whereas a snapshot of empty arrays does empty it.
     """
     snapshot = exports.newest_snapshot(pages, dataset)
+    if target.exists(pages.sparkSession) and snapshot.isEmpty():
+        return WriteReport(target.path, rows=0, columns=0)
     reject_any(exports.broken_pages(snapshot), F.col("page_id"), f"Pages of {dataset} aren't JSON arrays of objects")
     return replace_slice(exports.typed_records(snapshot, dataset), target)

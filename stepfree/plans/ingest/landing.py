@@ -1,44 +1,100 @@
-"""Fetching from the publisher into a landing folder, and logging what arrived for ingestion."""
+"""Fetching from the publisher into a landing folder, and logging what arrived for the audits of deliveries."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree.errors import reject_any
-from stepfree.functions.json_values import parse_records
-from stepfree.sources.archives import HTTP_OK, archive_url, listed_urls
-from stepfree.sources.exports import ACCESSIBILITY, STOP_AREAS
+from stepfree.functions.json_values import json_text, with_records
+from stepfree.operators.joins import measured
+from stepfree.operators.ordering import number_rows
+from stepfree.sources.archives import HTTP_OK, archive_url
+from stepfree.sources.exports import ACCESSIBILITY, STOP_AREAS, pages_of
 from stepfree.sources.fetch import WEB_SCHEMES, land_files
-from stepfree.sources.tables import SCHEMAS, Tables
-from stepfree.storage import files
+from stepfree.sources.landing import ARCHIVES, Landing
+from stepfree.sources.tables import SCHEMAS, VERSION, Tables
 from stepfree.storage.lake import Lake, Slice
+from stepfree.storage.scratch import materialize
 from stepfree.storage.writers import read_or_empty, replace_slice
 
 MANIFEST = "manifest"
+PAGE_RECEIPT = ["dataset", "fetched_at", "page_id", "size_bytes", "sha256", "records"]
 
 
 def fetch_archives(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, schemes: Sequence[str] = WEB_SCHEMES
 ) -> DataFrame:
-    """Fetch every archive that the manifest links to, and return the size and checksum of each."""
-    return land_archives(Tables(spark, data_dir).archive_manifest, Lake.at(spark, lake_dir), schemes)
+    """Fetch every archive that the manifest links to, and return the size and checksum of each.
+
+    They land in the lake's landing folder, from which ``ingest_landed_archives`` loads them. Of two that hold the
+    same file, that of the later year will win there.
+    """
+    manifest = Tables(spark, data_dir).archive_manifest.withColumn("place", F.col("annee"))
+    return land_archives(manifest, Landing(spark, Lake.at(spark, lake_dir).landing), schemes)
 
 
 def land_archives(
     manifest: DataFrame,
-    lake: Lake,
+    landing: Landing,
     schemes: Sequence[str] = WEB_SCHEMES,
     mirror: Callable[[Column], Column] = lambda url: url,
 ) -> DataFrame:
     """Land each listed archive once and unchanged, and keep a receipt. A dead link fails the job.
 
+    The downloads are numbered by the manifest's ``place``, then by URL, and a higher number counts as later.
     ``mirror`` turns a listed URL into the address to fetch it from.
     """
-    links = listed_urls(manifest).withColumn("address", mirror(F.col("url")))
-    return _land(links, lake, "archives", schemes).select("url", "size_bytes", "sha256")
+    listed = manifest.groupBy(archive_url()).agg(F.max("place").alias("place")).dropna(subset="url")
+    links = number_rows(listed, ["place", "url"], "download_id").drop("place")
+    links = links.withColumns({"fetched_at": _now(), "address": mirror(F.col("url"))})
+    replace_slice(land_files(links, landing.folder(ARCHIVES), schemes), landing.receipts(ARCHIVES))
+    return landing.receipts(ARCHIVES).read(landing.spark).select("url", "size_bytes", "sha256")
+
+
+def fetch_exports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stop_areas_urls: Sequence[str],
+    accessibility_urls: Sequence[str],
+    schemes: Sequence[str] = WEB_SCHEMES,
+) -> DataFrame:
+    """Fetch both JSON exports into the landing folder ``data_dir``, with each page's size, checksum and records.
+
+    An export is given as the URLs of its pages, in order. ``ingest_export --landed`` loads it from there.
+    """
+    links = _page_links(spark, {STOP_AREAS: stop_areas_urls, ACCESSIBILITY: accessibility_urls})
+    return land_exports(links, Landing(spark, data_dir), schemes)
+
+
+def land_exports(
+    links: DataFrame,
+    landing: Landing,
+    schemes: Sequence[str] = WEB_SCHEMES,
+    datasets: Sequence[str] = (STOP_AREAS, ACCESSIBILITY),
+) -> DataFrame:
+    """Land the pages (``dataset``, ``fetched_at``, ``page_id``, ``url``) unchanged, and keep a receipt of each.
+
+    A page is stored under its checksum, and the receipts are replaced only once all pages have proved sound. A dead
+    link or a broken page thus fails the job and leaves the exports that landed before intact, as does a dataset
+    without pages. Fetching the same page again adds no copy.
+    """
+    landed = {}
+    for dataset in datasets:
+        wanted = pages_of(links, dataset).distinct().withColumn("address", F.col("url"))
+        receipts = materialize(land_files(wanted, landing.folder(dataset), schemes, keep_older=True))
+        pages = with_records(landing.with_body(receipts, dataset))
+        landed[dataset] = measured(pages.select(*receipts.columns, F.array_size("records").cast("bigint").alias("records")))
+    everything = reduce(DataFrame.unionByName, (receipts.rows for receipts in landed.values()))
+    reject_any(everything.where(F.isnull("records")), F.col("url"), "Pages aren't JSON arrays of objects")
+    for dataset, receipts in landed.items():
+        if receipts.count:
+            replace_slice(receipts.rows, landing.receipts(dataset))
+    return everything.select(*PAGE_RECEIPT)
 
 
 def fetch_deliveries(
@@ -57,49 +113,43 @@ def fetch_deliveries(
     manifest table is replaced and the two logs grow, but only once everything has landed. Downloads are
     numbered in manifest order, so of two archives that hold the same file, the one listed last wins.
     """
-    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
-    fetched_at = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-    urls = [manifest_url, *stop_areas_urls, *accessibility_urls]
-    datasets = [MANIFEST, *[STOP_AREAS] * len(stop_areas_urls), *[ACCESSIBILITY] * len(accessibility_urls)]
-    links = spark.createDataFrame(pa.table({"place": range(len(urls)), "dataset": datasets, "url": urls}))
-
-    receipts = _land(links.select("url", F.col("url").alias("address")).distinct(), lake, "documents", schemes)
-    documents = _with_payloads(links, lake, "documents").withColumn("body", F.decode("payload", "UTF-8"))
-    manifest = _parse_manifest(documents.where(F.col("dataset") == MANIFEST))
-    archive_receipts = land_archives(manifest, lake, schemes)
-
-    archives = manifest.groupBy(archive_url()).agg(F.max("place").alias("place"), F.lit(HTTP_OK).alias("http_status"))
-    _log(_with_payloads(archives, lake, "archives"), tables, "archive_downloads", "download_id", fetched_at)
-    _log(documents.where(F.col("dataset") != MANIFEST), tables, "json_exports", "page_id", fetched_at)
-    replace_slice(manifest.drop("place"), Slice(tables.path("archive_manifest"), "version", "current"))
-    return receipts.drop("file_name").unionByName(archive_receipts)
+    tables, landing = Tables(spark, data_dir), Landing(spark, Lake.at(spark, lake_dir).landing)
+    urls = {MANIFEST: [manifest_url], STOP_AREAS: stop_areas_urls, ACCESSIBILITY: accessibility_urls}
+    fetched = [content for content, pages in urls.items() if pages]
+    land_exports(_page_links(spark, urls), landing, schemes, fetched)
+    manifest = _parse_manifest(landing.pages(MANIFEST))
+    land_archives(manifest, landing, schemes)
 
+    archives = landing.with_payload(landing.receipts(ARCHIVES).read(spark), ARCHIVES)
+    _log(archives.withColumn("http_status", F.lit(HTTP_OK)), tables, "archive_downloads", "download_id")
+    for dataset in fetched[1:]:
+        _log(landing.pages(dataset), tables, "json_exports", "page_id")
+    replace_slice(manifest.drop("place"), Slice(tables.path("archive_manifest"), VERSION, "current"))
+    receipts = (landing.receipts(content).read(spark) for content in [*fetched, ARCHIVES])
+    return reduce(DataFrame.union, (landed.select("url", "size_bytes", "sha256") for landed in receipts))
 
-def _parse_manifest(document: DataFrame) -> DataFrame:
-    body = F.col("body")
-    reject_any(document.where(parse_records(body).isNull()), F.col("url"), "The manifest isn't a JSON array of objects")
-    entries = F.posexplode(F.from_json(body, f"array<struct<{SCHEMAS['archive_manifest']}>>"))
-    return document.select(entries.alias("place", "entry")).select("place", "entry.*")
 
-
-def _log(arrivals: DataFrame, tables: Tables, name: str, id_column: str, fetched_at: Column) -> None:
-    """Append to a log, numbering the arrivals by their ``place`` after its highest id."""
-    log = read_or_empty(tables.spark, tables.path(name), SCHEMAS[name])
-    last_id = log.agg(F.max(id_column)).first()[0] or 0
-    entries = arrivals.withColumns({id_column: F.col("place").cast("bigint") + last_id + 1, "fetched_at": fetched_at})
-    entries.select(*log.columns).write.parquet(tables.path(name), mode="append")
+def _now() -> Column:
+    return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
-def _land(links: DataFrame, lake: Lake, content: str, schemes: Sequence[str]) -> DataFrame:
-    replace_slice(land_files(links, files.join(lake.landing, content), schemes), _receipts(lake, content))
-    return _receipts(lake, content).read(links.sparkSession)
+def _page_links(spark: SparkSession, urls: Mapping[str, Sequence[str]]) -> DataFrame:
+    pages = [{"dataset": dataset, "url": url} for dataset, listed in urls.items() for url in listed]
+    schema = pa.schema({"dataset": pa.string(), "page_id": pa.int64(), "url": pa.string()})
+    links = pa.Table.from_pylist([{"page_id": number, **page} for number, page in enumerate(pages, 1)], schema)
+    return spark.createDataFrame(links).withColumn("fetched_at", _now())
 
 
-def _with_payloads(links: DataFrame, lake: Lake, content: str) -> DataFrame:
-    landed = links.sparkSession.read.load(files.join(lake.landing, content), format="binaryFile")
-    payloads = landed.select("_metadata.file_name", F.col("content").alias("payload"))
-    return links.join(_receipts(lake, content).read(links.sparkSession), "url").join(payloads, "file_name")
+def _parse_manifest(page: DataFrame) -> DataFrame:
+    entry = F.col("entry")
+    link = F.from_json(entry["reseau_ferre"]["text"], "url string, filename string")
+    entries = with_records(page).select(F.posexplode("records").alias("place", "entry"))
+    return entries.select("place", json_text(entry["annee"]).alias("annee"), link.alias("reseau_ferre"))
 
 
-def _receipts(lake: Lake, content: str) -> Slice:
-    return Slice(files.join(lake.landing, "receipts"), "content", content)
+def _log(arrivals: DataFrame, tables: Tables, name: str, id_column: str) -> None:
+    """Append to a log, with the arrivals' ids continuing after its highest."""
+    log = read_or_empty(tables.spark, tables.path(name), SCHEMAS[name])
+    last_id = log.agg(F.max(id_column)).first()[0] or 0
+    entries = arrivals.withColumn(id_column, F.col(id_column) + last_id)
+    entries.select(*log.columns).write.parquet(tables.path(name), mode="append")

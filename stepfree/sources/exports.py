@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepfree.functions.json_values import json_text, json_whole_number, parse_records
+from stepfree.functions.json_values import as_json, json_kind, json_text, json_whole_number, with_records
 from stepfree.operators.ordering import number_rows
 
 STOP_AREAS = "stop_areas"
@@ -59,13 +59,13 @@ def snapshot_calendar(pages: DataFrame) -> DataFrame:
 
 def broken_pages(pages: DataFrame) -> DataFrame:
     """The pages whose body is not a JSON array of objects."""
-    return distinct_pages(pages.where(parse_records(F.col("body")).isNull()))
+    return distinct_pages(with_records(pages).where(F.isnull("records")).drop("records"))
 
 
 def raw_records(pages: DataFrame) -> DataFrame:
-    """One row per ``record``, a map of variants, with its ``record_no`` from 1. Broken pages have none."""
-    each_record = F.posexplode(parse_records(F.col("body"))).alias("record_no", "record")
-    records = distinct_pages(pages).select("dataset", "fetched_at", "page_id", each_record)
+    """One row per ``record``, a map of JSON values, with its ``record_no`` from 1. Broken pages have none."""
+    each_record = F.posexplode("records").alias("record_no", "record")
+    records = with_records(distinct_pages(pages)).select("dataset", "fetched_at", "page_id", each_record)
     return records.withColumn("record_no", F.col("record_no").cast("bigint") + 1)
 
 
@@ -80,7 +80,7 @@ def typed_records(pages: DataFrame, dataset: str) -> DataFrame:
     has_value = F.create_map(*(part for name in declared for part in (F.lit(name), F.isnotnull(name))))
 
     def is_other(name: Column, value: Column) -> Column:
-        return has_value[name].isNull() | ~(has_value[name] | F.is_variant_null(value))
+        return has_value[name].isNull() | ~(has_value[name] | (json_kind(value) == "null"))
 
-    other_fields = F.transform_values(F.map_filter(record, is_other), lambda _, value: F.to_json(value))
+    other_fields = F.transform_values(F.map_filter(record, is_other), lambda _, value: as_json(value))
     return typed.select("fetched_at", *RECORD_ORDER, *declared, other_fields.alias("other_fields"))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stepfree.functions.text import safe_file_name
 from stepfree.storage import files
@@ -22,33 +23,42 @@ TIMEOUT_SECONDS = 300
 COPY_BYTES = 1024 * 1024
 
 
-def land_files(links: DataFrame, folder: str, schemes: Collection[str] = WEB_SCHEMES) -> DataFrame:
+def land_files(
+    links: DataFrame, folder: str, schemes: Collection[str] = WEB_SCHEMES, *, keep_older: bool = False
+) -> DataFrame:
     """Copy each row's ``address`` into ``folder``, under a ``file_name`` made from its ``url``.
 
-    Returns ``url``, ``file_name``, ``size_bytes`` and ``sha256``; the copying happens whenever that result is
-    computed. A dead link fails the job. A file gets its name only once it is whole, so a task that is lost
-    or run twice leaves exactly one good copy.
+    Returns the links with ``file_name``, ``size_bytes`` and ``sha256`` in place of the address; the copying happens
+    whenever that result is computed. A dead link fails the job. A file gets its name only once it is whole, so a
+    task that is lost or run twice leaves exactly one good copy. With ``keep_older``, the name is the checksum, so
+    that new content never overwrites old.
     """
     spark = links.sparkSession
     target = files.as_uri(spark, folder)
+    receipt = StructType.fromDDL("file_name string, size_bytes bigint, sha256 string")
 
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(target)
         file_system.create_dir(root)
         for batch in batches:
-            for link in batch.to_pylist():
+            for row, link in enumerate(batch.select(["url", "address", "file_name"]).to_pylist()):
                 chunks = read_chunks(link["address"], schemes)
                 try:
-                    size, digest = _store(chunks, file_system, root, link["file_name"])
+                    stored = _store(chunks, file_system, root, None if keep_older else link["file_name"])
                 except (OSError, ValueError, http.client.HTTPException) as error:
                     raise OSError(f"Could not fetch {link['url']}: {error}") from error
-                receipt = {"url": link["url"], "file_name": link["file_name"], "size_bytes": size, "sha256": digest}
-                yield pa.RecordBatch.from_pylist([receipt])
+                landed = batch.slice(row, 1).drop_columns(["address", "file_name"])
+                for name, value in zip(receipt.names, stored, strict=True):
+                    landed = landed.append_column(name, pa.array([value]))
+                yield landed
 
-    # Links are tiny next to the work they stand for, so their size must not decide the number of tasks.
-    spread = links.repartition(spark.sparkContext.defaultParallelism, "url")
-    named = spread.select("url", "address", safe_file_name(F.col("url")).alias("file_name"))
-    return named.mapInArrow(land, "url string, file_name string, size_bytes bigint, sha256 string")
+    named = one_share_per_core(links).withColumn("file_name", safe_file_name(F.col("url")))
+    return named.mapInArrow(land, StructType([*links.drop("address").schema, *receipt]))
+
+
+def one_share_per_core(links: DataFrame) -> DataFrame:
+    """Links are tiny next to the work they stand for, so their size must not decide the number of tasks."""
+    return links.repartition(links.sparkSession.sparkContext.defaultParallelism, "url")
 
 
 def read_chunks(address: str, schemes: Collection[str]) -> Iterator[bytes]:
@@ -67,7 +77,7 @@ def read_chunks(address: str, schemes: Collection[str]) -> Iterator[bytes]:
             yield from iter(lambda: stream.read(COPY_BYTES), b"")
 
 
-def _store(chunks: Iterator[bytes], file_system: FileSystem, folder: str, name: str) -> tuple[int, str]:
+def _store(chunks: Iterator[bytes], file_system: FileSystem, folder: str, name: str | None) -> tuple[str, int, str]:
     unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
     size, digest = 0, hashlib.sha256()
     try:
@@ -75,8 +85,9 @@ def _store(chunks: Iterator[bytes], file_system: FileSystem, folder: str, name:
             for chunk in chunks:
                 size += copy.write(chunk)
                 digest.update(chunk)
+        name = name or digest.hexdigest()
         file_system.move(unfinished, f"{folder}/{name}")
     finally:
         if file_system.get_file_info(unfinished).type == FileType.File:
             file_system.delete_file(unfinished)
-    return size, digest.hexdigest()
+    return name, size, digest.hexdigest()

@@ -4,6 +4,7 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stepfree.errors import BadInputError
@@ -30,6 +31,12 @@ SCHEMAS = {
 
 BRONZE_TABLES = ("validations", "stop_areas", "accessibility")
 
+# Optional folder levels: the years that a validation's file is named for, and the one slice of a replaceable table.
+YEARS, VERSION = "years", "version"
+
+# Tells apart the copies of a download that was logged several times.
+LOCATION = "location"
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -60,8 +67,8 @@ class Tables:
 
     @property
     def archive_downloads(self) -> DataFrame:
-        """The log of fetched archives, with their bytes."""
-        return self.read("archive_downloads")
+        """The log of fetched archives, with their bytes and the ``location`` of each row."""
+        return with_location(self.read("archive_downloads"))
 
     @property
     def json_exports(self) -> DataFrame:
@@ -78,20 +85,22 @@ class Tables:
         return files.join(self.folder, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        """The declared columns of a table."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """The declared columns of a table, and its ``years`` if it has a folder for each."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).drop(VERSION)
 
-    def read_all_columns(self, name: str) -> DataFrame:
+    def read_all_columns(self, name: str, year: int | None = None) -> DataFrame:
         """The declared columns of a table, followed by any others that one of its files has.
 
-        This looks at the files' own schemas, and so also notices a declared column that none of them has.
+        This looks at the files' own schemas, and so also notices a declared column that none of them has. With
+        a ``year`` that has folders of its own, it looks only there.
         """
         declared = StructType.fromDDL(SCHEMAS[name])
-        stored = self.spark.read.parquet(self.path(name), mergeSchema=True).schema
+        folders = files.matching(self.spark, files.join(self.path(name), f"{YEARS}=*{year}*")) if year else []
+        stored = self.spark.read.parquet(*folders or [self.path(name)], mergeSchema=True).drop(YEARS, VERSION).schema
         if absent := set(declared.names) - {column.lower() for column in stored.names}:
             raise BadInputError(f"The table {name} lacks the columns {', '.join(sorted(absent))}")
         further = [field for field in stored if field.name.lower() not in declared.names]
-        return self.spark.read.schema(StructType([*declared, *further])).parquet(self.path(name))
+        return self.spark.read.schema(StructType([*declared, *further])).parquet(self.path(name)).drop(VERSION)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that arrive in its folder."""
@@ -103,3 +112,8 @@ class Tables:
             # The file source takes a folder or a pattern, so a single file is named by a pattern.
             path = re.sub(r"[^/]+$", r"{\g<0>}", path)
         return reader.parquet(path)
+
+
+def with_location(scan: DataFrame) -> DataFrame:
+    """Add each row's file and place in it. Another scan can then pick that very row without shuffling it."""
+    return scan.withColumn(LOCATION, F.concat_ws("#", "_metadata.file_path", "_metadata.row_index"))

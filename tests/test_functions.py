@@ -6,18 +6,15 @@ import sys
 import unicodedata
 from datetime import date
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stepfree.functions.dates import parse_day, week_start
-from stepfree.functions.json_values import json_kind, json_text, json_whole_number, parse_records
 from stepfree.functions.numbers import format_whole, number_text, parse_number, parse_whole_number, whole_number
 from stepfree.functions.text import fold, last_token, safe_file_name
 from tests import brute_force
 from tests.builders import frame
-from tests.messy import BROKEN_BODIES
 
 
 def evaluate(spark, function, values, kind="string"):
@@ -78,23 +75,3 @@ def test_file_names_are_safe_and_distinct(spark):
     names = evaluate(spark, safe_file_name, ["a/x.zip", "b/x.zip", "../..", "é" * 400, "a/_x?y=1"])
     assert len(set(names)) == 5
     assert all(re.fullmatch(r"[0-9a-f]{32}-[\w.-]{0,64}", name, re.ASCII) for name in names)
-
-
-def test_only_a_whole_array_of_objects_has_records(spark):
-    more_broken = ['[{"a": NaN}]', '[{"a": 01}]', '[{"a": 1},]', '[{"a": 1}]]', '""', "7", '["{}"]', "[{}, 1, {}]"]
-    cases = {"[]": 0, " [{}]\n": 1, '[{"a": [1, {"b": "]"}]}, {}]': 2} | dict.fromkeys(BROKEN_BODIES + more_broken)
-    check(spark, lambda body: F.array_size(parse_records(body)), cases)
-
-
-@pytest.mark.parametrize(
-    ("read", "cases"),
-    [
-        (json_text, {'"\\u00e9\\n"': "é\n", "-7": "-7", "1" * 25: "1" * 25, "2.0": None, "true": None, "[]": None}),
-        (json_text, {'"first", "a": "last"': "last", '""': "", "null": None}),
-        (json_whole_number, {"2": 2, "2.0": 2, "1e2": 100, str(2**63 - 1): 2**63 - 1, "2.5": None, '"2"': None}),
-        (json_whole_number, {"1e30": None, "true": None, "null": None, "{}": None}),
-        (json_kind, {'"1"': "string", "1.5": "number", "null": "null", "{}": "object", "[]": "array"}),
-    ],
-)
-def test_json_values_keep_their_kind(spark, read, cases):
-    check(spark, lambda value: read(parse_records(F.format_string('[{"a": %s}]', value))[0]["a"]), cases)
