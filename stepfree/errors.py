@@ -1,8 +1,16 @@
 """The error that jobs raise when their input must not be loaded."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 EXAMPLES = 5
+REJECTED = "Rejected input. "
 
 
 class BadInputError(ValueError):
@@ -15,3 +23,19 @@ def reject_any(offenders: DataFrame, description: Column, problem: str) -> None:
     examples = offenders.select(description.cast("string").alias("example")).orderBy("example").take(EXAMPLES)
     if examples:
         raise BadInputError(f"{problem}: {'; '.join(row.example for row in examples)}")
+
+
+def rejection(description: Column, problem: str) -> Column:
+    """An expression that fails the job at the first row that evaluates it, which saves a pass just for checking."""
+    return F.raise_error(F.concat(F.lit(f"{REJECTED}{problem}: "), description))
+
+
+@contextmanager
+def reporting_rejections() -> Iterator[None]:
+    """Turn the failure that a :func:`rejection` causes into a :class:`BadInputError`."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        if found := re.search(f"{re.escape(REJECTED)}(.*?)(?: SQLSTATE|$)", str(error), re.MULTILINE):
+            raise BadInputError(found[1]) from error
+        raise

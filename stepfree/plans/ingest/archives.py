@@ -8,18 +8,23 @@ tells which download a stored file came from.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfree.errors import reject_any
+from stepfree.errors import reject_any, rejection, reporting_rejections
+from stepfree.functions.dates import parse_day
+from stepfree.functions.numbers import parse_number, total
 from stepfree.functions.text import safe_file_name
 from stepfree.operators.joins import lookup_join
+from stepfree.plans.terms import COUNT
 from stepfree.sources import count_files
-from stepfree.sources.archives import inspect_archives, latest_download_ids, listed_urls
+from stepfree.sources.archives import DOWNLOAD_ORDER, inspect_archives, latest_download_ids, listed_urls
 from stepfree.sources.delimited import bind_columns, read_blocks
-from stepfree.sources.tables import Tables
+from stepfree.sources.landing import Landing
+from stepfree.sources.tables import YEARS, Tables
 from stepfree.storage.lake import Lake
 from stepfree.storage.scratch import materialize
 from stepfree.storage.writers import WriteReport, replace_partitions
 
-PARTITIONS = ["years", "file"]
+PARTITIONS = [YEARS, "file"]
+NO_YEARS = "none"
 STORED_COLUMNS = {
     "source_file": "string",
     "record_no": "bigint",
@@ -41,46 +46,83 @@ def ingest_archives(spark: SparkSession, data_dir: str, *, lake_dir: str | None
     return read_count_files(spark, bronze).where(is_data_record()).select("source_file", "record_no", *shown)
 
 
+def ingest_landed_archives(spark: SparkSession, data_dir: str, *, bronze_dir: str) -> DataFrame:
+    """Load the archives in the landing folder of ``fetch_archives`` into bronze, and account for every count file.
+
+    The archives are read where they lie, whatever their size, under the rules of :func:`load_listed_archives`.
+    The result has one row per archive and count file, and says whether that version ``is_stored``.
+    """
+    archives = Landing(spark, data_dir).archives()
+    versions = _versions_to_load(archives, archives.select("url"))
+    store_count_files(archives, versions, bronze_dir, allow_surplus=False)
+
+    version, needed = ["download_id", "source_file"], ["record_no", "jour", COUNT]
+    winners = versions.where("is_stored").select(*version)
+    stored = lookup_join(read_count_files(spark, bronze_dir).select(*version, *needed), winners, version, "left_semi")
+    superseded = bind_columns(read_blocks(archives, versions.where(~F.col("is_stored"))), ["jour", COUNT])
+    tallies = stored.unionByName(superseded.select(*version, *needed)).groupBy(*version)
+    tallies = tallies.agg(*record_tallies(), F.count_distinct(parse_day(F.col("jour"))).alias("distinct_days"))
+    named = versions.select(*version, "is_stored").join(archives.select("download_id", "url"), "download_id")
+    return named.join(tallies, version).select("url", "source_file", "is_stored", *tallies.columns[len(version) :])
+
+
 def load_listed_archives(manifest: DataFrame, downloads: DataFrame, bronze: str) -> WriteReport:
     """Store the count files in the latest download of each listed URL; other stored files stay.
 
-    Where archives share a file, the latest download's version wins whole. A missing or unreadable archive,
-    or a record with more fields than its header, fails the job before anything is replaced.
+    Where archives share a file, the latest download's version wins whole. A missing or unreadable archive, or a
+    record with more fields than its header, even in a version that loses, fails the job before anything is replaced.
     """
     listed = listed_urls(manifest)
     wanted_ids = latest_download_ids(downloads).join(listed, "url").select("download_id")
-    wanted = lookup_join(downloads, wanted_ids, ["download_id"], "left_semi")
-    inspected = materialize(inspect_archives(wanted))
-    unusable = listed.join(inspected, "url", "left").where(F.isnull("members"))
-    reason = F.coalesce("problem", F.lit("never fetched"))
-    reject_any(unusable, F.concat_ws(" - ", "url", reason), "Listed archives can't be read")
-    return store_count_files(downloads, count_files.latest_versions(inspected), bronze, allow_surplus=False)
+    versions = _versions_to_load(lookup_join(downloads, wanted_ids, ["download_id"], "left_semi"), listed)
+    return store_count_files(downloads, versions, bronze, allow_surplus=False)
 
 
 def store_count_files(downloads: DataFrame, versions: DataFrame, bronze: str, *, allow_surplus: bool) -> WriteReport:
-    """Unpack the given versions, one per ``source_file``, and replace those files in bronze."""
+    """Unpack the given versions, and replace in bronze those with ``is_stored``, one per ``source_file``."""
     records = bind_columns(read_blocks(downloads, versions.withColumns(file_partitions())), count_files.COLUMNS)
-    if not allow_surplus:
-        message = F.format_string("Record %d of %s has more fields than its header", "record_no", "source_file")
-        checked = F.when(F.col("surplus_fields") > 0, F.raise_error(message)).otherwise(F.col("record_no"))
-        records = records.withColumn("record_no", checked)
-    stored = records.withColumn("header", F.when(~is_data_record(), F.col("header"))).select(*STORED_COLUMNS)
-    in_file_order = stored.sortWithinPartitions(*PARTITIONS, "record_no")
-    return replace_partitions(in_file_order, bronze, PARTITIONS, counted=is_data_record())
+    is_refused = F.lit(not allow_surplus) & (F.col("surplus_fields") > 0)
+    finding = F.format_string("Record %d of %s has more fields than its header", "record_no", "source_file")
+    kept = records.where(F.when(is_refused, rejection(finding, "A count file is damaged")).otherwise(F.col("is_stored")))
+    in_file_order = kept.select(*STORED_COLUMNS).sortWithinPartitions(*PARTITIONS, "record_no")
+    with reporting_rejections():
+        return replace_partitions(in_file_order, bronze, PARTITIONS, counted=is_data_record())
+
+
+def record_tallies() -> list[Column]:
+    """Aggregates over the rows of a count file: its ``records``, ``missing_counts`` and ``total_count``."""
+    count = parse_number(F.col(COUNT))
+    return [
+        F.count_if(is_data_record()).alias("records"),
+        F.count_if(is_data_record() & count.isNull()).alias("missing_counts"),
+        total(count).alias("total_count"),
+    ]
+
+
+def _versions_to_load(downloads: DataFrame, urls: DataFrame) -> DataFrame:
+    """Every version in the downloads, and whether it ``is_stored``. Each of ``urls`` must have a readable one."""
+    inspected = materialize(inspect_archives(downloads))
+    unusable = urls.join(inspected, "url", "left").where(F.isnull("members"))
+    reason = F.coalesce("problem", F.lit("never fetched"))
+    reject_any(unusable, F.concat_ws(" - ", "url", reason), "Listed archives can't be read")
+    recency = F.struct(*DOWNLOAD_ORDER)
+    latest = count_files.latest_versions(inspected).select("source_file", recency.alias("latest"))
+    versions = lookup_join(count_files.delivered_versions(inspected), latest, ["source_file"])
+    return versions.withColumn("is_stored", recency == F.col("latest")).drop("latest")
 
 
 def file_partitions() -> dict[str, Column]:
     """Where a ``source_file`` is stored: every year that its key contains, and a name that is safe on disk."""
     key = F.col("source_file")
     years = F.array_distinct(F.regexp_extract_all(key, F.lit("(?=((?:19|20)[0-9]{2}))"), 1))
-    label = F.when(F.size(years) > 0, F.array_join(years, "_")).otherwise("none")
-    return {"years": label, "file": safe_file_name(key)}
+    label = F.when(F.size(years) > 0, F.array_join(years, "_")).otherwise(NO_YEARS)
+    return {YEARS: label, "file": safe_file_name(key)}
 
 
 def read_count_files(spark: SparkSession, bronze: str, year: int | None = None) -> DataFrame:
     """The stored files, header records included. With a ``year``, no other year's files are opened."""
     stored = spark.read.schema(STORED_SCHEMA).parquet(bronze)
-    return stored if year is None else stored.where(F.col("years").contains(str(year)))
+    return stored if year is None else stored.where(F.col(YEARS).contains(str(year)))
 
 
 def is_data_record() -> Column:

@@ -1,31 +1,33 @@
 """Period files that an older loader stored, as one typed table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree.defaults import YEAR
 from stepfree.plans.terms import DAY, typed_validations
 from stepfree.sources import count_files
-from stepfree.sources.period_files import list_objects, read_as_text
+from stepfree.sources.period_files import list_files, read_as_text, scan_as_text
 from stepfree.sources.tables import Tables
 
+CURRENT_COLUMNS = [name for name in count_files.COLUMNS if name != "id_refa_lda"]
+
 
 def union_period_files(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
-    """Stack a year's stored period files, although their columns and types differ."""
-    return stack_period_files(Tables(spark, data_dir).bronze_objects, year)
+    """Stack a year's stored period files, although their columns and types differ.
+
+    Stations and counts are typed. Codes stay text, even where a file stored them as numbers.
+    """
+    chosen = Tables(spark, data_dir).bronze_objects.where(_is_period_file(year))
+    return typed_validations(read_as_text(chosen, CURRENT_COLUMNS)).drop(DAY)
 
 
 def scan_period_folder(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
     """Stack a year's period files that lie as files below ``bronze/``, and not in a table of objects."""
-    return stack_period_files(list_objects(spark, data_dir), year)
+    chosen = list_files(spark, data_dir).where(_is_period_file(year))
+    return typed_validations(scan_as_text(chosen, data_dir, CURRENT_COLUMNS)).drop(DAY)
 
 
-def stack_period_files(objects: DataFrame, year: int) -> DataFrame:
-    """Every row of the bronze objects whose key names the year, with a typed station and count.
-
-    Objects are chosen by key before any is opened. Codes stay text, even where a file stored them as numbers.
-    """
+def _is_period_file(year: int) -> Column:
+    """Files are chosen by key before any is opened."""
     key = F.col("object_key")
-    chosen = objects.where(key.startswith(count_files.KEY_PREFIX) & key.contains(str(year)))
-    current_columns = [name for name in count_files.COLUMNS if name != "id_refa_lda"]
-    return typed_validations(read_as_text(chosen, current_columns)).drop(DAY)
+    return key.startswith(count_files.KEY_PREFIX) & key.contains(str(year))

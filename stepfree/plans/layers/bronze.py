@@ -5,15 +5,18 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepfree.errors import BadInputError
 from stepfree.operators.joins import lookup_join
 from stepfree.operators.ordering import number_rows
-from stepfree.plans.ingest.archives import is_data_record, load_listed_archives, read_count_files
+from stepfree.plans.ingest.archives import NO_YEARS, file_partitions, is_data_record, load_listed_archives, read_count_files
 from stepfree.plans.ingest.exports import load_snapshot
 from stepfree.plans.terms import STATION, is_malformed_station, station_in
 from stepfree.sources import count_files, exports
-from stepfree.sources.tables import Tables
-from stepfree.storage.lake import Lake
+from stepfree.sources.tables import BRONZE_TABLES, VERSION, YEARS, Tables
+from stepfree.storage import files
+from stepfree.storage.lake import Lake, Slice
 from stepfree.storage.scratch import new_folder
+from stepfree.storage.writers import replace_slice, replace_slices
 
 # A validation's row_ord is its file's number times this, plus its number within the file.
 RECORDS_PER_FILE = 2**36
@@ -22,9 +25,10 @@ RECORDS_PER_FILE = 2**36
 def build_bronze_tables(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, tables_dir: str | None = None
 ) -> DataFrame:
-    """Ingest the deliveries, and write the three tables that the audits and reports read to a new folder.
+    """Ingest the deliveries, and write the three tables that the audits and reports read.
 
-    Returns the validations. ``tables_dir`` can then be given to any other job as its ``data_dir``.
+    Returns the validations of all years, stored in a folder per year; older files give their stations under another
+    header. ``tables_dir`` can then be given to any other job as its ``data_dir``, and a rerun replaces its tables.
     """
     deliveries, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
     load_listed_archives(deliveries.archive_manifest, deliveries.archive_downloads, lake.count_files)
@@ -32,14 +36,19 @@ def build_bronze_tables(
         load_snapshot(deliveries.json_exports, dataset, lake.export(dataset))
     target = Tables(spark, tables_dir or new_folder(spark, "tables"))
     write_bronze_tables(lake, target)
-    return target.validations
+    return target.validations.drop(YEARS)
 
 
-def bronze_validations(spark: SparkSession, lake: Lake, year: int | None = None) -> DataFrame:
-    """The ingested validations of one year or of all, ordered by file key and then by record."""
+def bronze_validations(spark: SparkSession, lake: Lake, year: int | None = None, *, older_ids: bool = False) -> DataFrame:
+    """The ingested validations of one year or of all, ordered by file key and then by record.
+
+    With ``older_ids``, a file that has no ``ID_ZDC`` column takes its stations from ``ID_REFA_LDA``.
+    """
     stored = read_count_files(spark, lake.count_files, year)
-    file_numbers = number_rows(stored.where(~is_data_record()).select("source_file"), ["source_file"], "file_no")
-    return lookup_join(stored.where(is_data_record()), file_numbers, ["source_file"]).select(
+    is_older = F.lit(older_ids) & (F.array_position("header", STATION.upper()) == 0)
+    headers = stored.where(~is_data_record()).select("source_file", is_older.alias("is_older"))
+    records = lookup_join(stored.where(is_data_record()), number_rows(headers, ["source_file"], "file_no"), ["source_file"])
+    return records.withColumn(STATION, F.when(F.col("is_older"), F.col("id_refa_lda")).otherwise(F.col(STATION))).select(
         (F.col("file_no") * RECORDS_PER_FILE + F.col("record_no")).alias("row_ord"),
         "source_file",
         F.col("fetched_at").alias("loaded_at"),
@@ -55,10 +64,20 @@ def bronze_export(spark: SparkSession, lake: Lake, dataset: str) -> DataFrame:
 
 
 def write_bronze_tables(lake: Lake, target: Tables) -> None:
-    """Write the ingested bronze as input tables, which must not exist yet."""
-    validations = bronze_validations(target.spark, lake)
+    """Write the ingested bronze as input tables. Each replaces an earlier one only once it is complete."""
+    spark, path = target.spark, target.path("validations")
+    for name in BRONZE_TABLES:
+        _require_replaceable(spark, target.path(name))
+    validations = bronze_validations(spark, lake, older_ids=True)
     # The table holds station ids as doubles, among which infinity is what stays malformed.
     station = F.when(is_malformed_station(validations, STATION), math.inf).otherwise(station_in(validations, STATION))
-    validations.withColumn(STATION, station).write.parquet(target.path("validations"))
+    placed = validations.withColumns({STATION: station, YEARS: file_partitions()[YEARS]})
+    folders = (found for table in (lake.count_files, path) for found in files.matching(spark, f"{table}/{YEARS}=*"))
+    replace_slices(placed, path, YEARS, sorted({found.rpartition("=")[2] for found in folders} or [NO_YEARS]))
     for dataset in exports.FIELDS:
-        bronze_export(target.spark, lake, dataset).write.parquet(target.path(dataset))
+        replace_slice(bronze_export(spark, lake, dataset), Slice(target.path(dataset), VERSION, "current"))
+
+
+def _require_replaceable(spark: SparkSession, table: str) -> None:
+    if files.exists(spark, table) and (not files.is_folder(spark, table) or files.matching(spark, f"{table}/*.parquet")):
+        raise BadInputError(f"{table} was not written by this job, so it is not replaced")

@@ -3,11 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stepfree.defaults import KEPT_TYPES, YEAR
+from stepfree.functions.numbers import total
 from stepfree.plans.layers.silver import build_silver
-from stepfree.plans.priority import GOLD_COLUMNS, STATION_GRAIN, rank_stations, station_totals
-from stepfree.plans.terms import AREA_LABELS, LEVEL, LEVEL_NAME, STATION, pick_worst_area
+from stepfree.plans.priority import GOLD_COLUMNS, STATION_GRAIN, TOTAL, rank_stations
+from stepfree.plans.terms import AREA_LABELS, COUNT, LEVEL, LEVEL_NAME, SCORE_NAMES, STATION, worst_area_order
 from stepfree.storage.lake import Lake
 from stepfree.storage.writers import WriteReport, replace_slice
 
@@ -43,7 +45,15 @@ def write_gold(spark: SparkSession, lake: Lake, year: int = YEAR) -> WriteReport
 
 
 def rank_silver(silver: DataFrame, grain: Sequence[str] = STATION_GRAIN) -> DataFrame:
-    """One ranked row per station. Keeping one count per ``grain`` undoes the repeats per rated area."""
-    totals = station_totals(silver.withColumnRenamed("validation_ord", "row_ord"), grain)
-    rated = silver.select(STATION, "area_ord", "rating_ord", LEVEL, LEVEL_NAME, *AREA_LABELS).distinct()
-    return rank_stations(totals.join(pick_worst_area(rated, AREA_LABELS), STATION)).select(*GOLD_COLUMNS)
+    """One ranked row per station. Keeping one count per ``grain`` undoes the repeats per rated area.
+
+    Silver is read once: one grouping set finds the first counts, and another the distinct rated areas.
+    """
+    area = ["area_ord", "rating_ord", LEVEL, LEVEL_NAME, *AREA_LABELS]
+    sets = silver.groupingSets([[STATION, *grain], [STATION, *area]], STATION, *grain, *area)
+    reduced = sets.agg(F.min_by(COUNT, "validation_ord").alias(COUNT))
+    is_count = F.isnull("area_ord")
+    worst = F.min_by(F.struct(*area), F.when(~is_count, F.struct(*worst_area_order())))
+    stations = reduced.groupBy(STATION).agg(total(F.when(is_count, F.col(COUNT))).alias(TOTAL), worst.alias("worst"))
+    scored = stations.select(STATION, TOTAL, "worst.*").withColumnsRenamed(SCORE_NAMES)
+    return rank_stations(scored).select(*GOLD_COLUMNS)

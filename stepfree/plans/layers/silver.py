@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree.defaults import KEPT_TYPES, YEAR
-from stepfree.errors import reject_any
-from stepfree.operators.joins import lookup_join
+from stepfree.errors import reject_any, rejection, reporting_rejections
+from stepfree.operators.joins import Measured, lookup_join, measured
 from stepfree.plans.terms import (
     AREA_LABELS,
     CATEGORY,
@@ -18,14 +18,17 @@ from stepfree.plans.terms import (
     STATION,
     STOP,
     is_malformed_station,
+    is_of_year,
     of_year,
     rated_areas,
     typed_validations,
 )
-from stepfree.sources.tables import BRONZE_TABLES, Tables
+from stepfree.sources.tables import Tables
 from stepfree.storage.lake import Lake
 from stepfree.storage.writers import WriteReport, replace_slice
 
+MALFORMED = "Station ids are malformed"
+
 SILVER_COLUMNS = [
     *["validation_ord", "area_ord", "rating_ord"],
     *["jour", *STOP, "libelle_arret", STATION, CATEGORY, COUNT],
@@ -44,7 +47,8 @@ def build_silver(
 ) -> DataFrame:
     """Clean a year's validations, link them to the accessibility ratings, and store them as silver."""
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
-    validations, stop_areas, accessibility = map(tables.read_all_columns, BRONZE_TABLES)
+    validations = tables.read_all_columns("validations", year)
+    stop_areas, accessibility = map(tables.read_all_columns, ("stop_areas", "accessibility"))
     write_silver(validations, stop_areas, accessibility, lake, year, kept_types)
     return lake.silver(year).read(spark).select(*SILVER_COLUMNS)
 
@@ -58,27 +62,37 @@ def write_silver(
     kept_types: Sequence[str] = KEPT_TYPES,
 ) -> WriteReport:
     """Replace the year's silver. A malformed station id fails the job, and the previous silver stays."""
-    validations = of_year(validations, year)
     rail_areas = stop_areas.where(F.col("zdatype").isin(*kept_types))
-    malformed = _malformed_ids(validations, STATION).union(_malformed_ids(rail_areas, "zdcid"))
-    reject_any(malformed, F.col("finding"), "Station ids are malformed")
-    silver = enrich_validations(validations, rated_areas(stop_areas, accessibility, kept_types))
-    return replace_slice(silver, lake.silver(year))
+    reject_any(rail_areas.where(is_malformed_station(rail_areas, "zdcid")), _finding("zdcid"), MALFORMED)
+    areas = areas_to_join(rated_areas(stop_areas, accessibility, kept_types))
+    is_malformed = is_of_year(year) & is_malformed_station(validations, STATION)
+    validations = of_year(validations, year)
+    if not areas.count:
+        # With nothing to join them to, Spark might not read the validations at all.
+        reject_any(validations.where(is_malformed), _finding(STATION), MALFORMED)
+
+    # The check is part of the join key, so the validations are read once and no filter can drop a row before it.
+    station = F.when(is_malformed, rejection(_finding(STATION), MALFORMED)).otherwise(F.col(STATION))
+    with reporting_rejections():
+        return replace_slice(enrich_validations(validations.withColumn(STATION, station), areas), lake.silver(year))
+
+
+def areas_to_join(rated: DataFrame) -> Measured:
+    """What silver takes from the rated areas, stored once for any number of joins."""
+    return measured(rated.select(STATION, "area_ord", "rating_ord", "zdaid", *AREA_LABELS, LEVEL, LEVEL_NAME))
 
 
-def enrich_validations(validations: DataFrame, rated: DataFrame) -> DataFrame:
-    """Pair each validation, of a table or a stream, with every rated area of its station.
+def enrich_validations(validations: DataFrame, areas: Measured) -> DataFrame:
+    """Pair each validation with every rated area of its station.
 
     Nothing is deduplicated, so a count is repeated once per rated area. Further columns of the validations
     follow those of silver.
     """
     facts = typed_validations(validations).drop(DAY).withColumnRenamed("row_ord", "validation_ord")
-    areas = rated.select(STATION, "area_ord", "rating_ord", "zdaid", *AREA_LABELS, LEVEL, LEVEL_NAME)
     keys = {"zdcid": F.col(STATION), "stop_point_id": F.col("zdaid")}
     further = [f"`{name}`" for name in facts.columns if name not in SILVER_COLUMNS]
     return lookup_join(facts, areas, [STATION]).withColumns(keys).select(*SILVER_COLUMNS, *further)
 
 
-def _malformed_ids(df: DataFrame, column: str) -> DataFrame:
-    finding = F.format_string(f"{column} '%s' in row %d", F.col(column).cast("string"), "row_ord")
-    return df.where(is_malformed_station(df, column)).select(finding.alias("finding"))
+def _finding(column: str) -> Column:
+    return F.format_string(f"{column} '%s' in row %d", F.col(column).cast("string"), "row_ord")

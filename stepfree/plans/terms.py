@@ -19,6 +19,7 @@ from stepfree.functions.numbers import parse_number, parse_whole_number, whole_n
 from stepfree.functions.text import last_token
 from stepfree.operators.dedup import first_per_key, nulls_last
 from stepfree.operators.joins import lookup_join
+from stepfree.sources.tables import YEARS
 
 STATION = "id_zdc"
 STOP = ["code_stif_res", "code_stif_arret"]
@@ -28,6 +29,7 @@ COUNT = "nb_vald"
 LEVEL = "accessibility_level_id"
 LEVEL_NAME = "accessibility_level_name"
 SCORE = "score_pmr"
+SCORE_NAMES = {LEVEL: SCORE, LEVEL_NAME: "score_pmr_label"}
 AREA_LABELS = ["zdaname", "zdatown", "zdatype"]
 POSITION = ["x_m", "y_m"]
 
@@ -61,9 +63,16 @@ def area_id() -> Column:
     return last_token("stop_point_id")
 
 
+def is_of_year(year: int) -> Column:
+    """Whether a validation's file has the year in its key, whatever day the row carries."""
+    return F.col("source_file").contains(str(year))
+
+
 def of_year(validations: DataFrame, year: int) -> DataFrame:
-    """The rows of the files that have the year in their key, whatever day the rows carry."""
-    return validations.where(F.col("source_file").contains(str(year)))
+    """The rows of a year's files. If the table has a folder per year, the other folders aren't opened."""
+    if YEARS in validations.columns:
+        validations = validations.where(F.col(YEARS).cast("string").contains(str(year))).drop(YEARS)
+    return validations.where(is_of_year(year))
 
 
 def with_file_year(df: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -137,15 +146,20 @@ def station_scores(
     return areas.groupBy(STATION).agg(F.min("lowest_level").alias(SCORE))
 
 
-def worst_areas(stop_areas: DataFrame, accessibility: DataFrame, kept_types: Sequence[str] = KEPT_TYPES) -> DataFrame:
-    """One row per station with a rated area: its score, and the labels and position of its worst area."""
+def worst_areas(
+    stop_areas: DataFrame,
+    accessibility: DataFrame,
+    kept_types: Sequence[str] = KEPT_TYPES,
+    keep: Sequence[str] = (*AREA_LABELS, *POSITION),
+) -> DataFrame:
+    """One row per station with a rated area: its score, and the ``keep`` columns of its worst area."""
     # Only an area's lowest rating can be the worst, so repeats on both sides never multiply.
     by_area = accessibility.withColumn("stop_point_id", area_id())
     lowest = first_per_key(by_area, ["stop_point_id"], [*nulls_last(LEVEL), "row_ord"], ["row_ord", LEVEL, LEVEL_NAME])
-    return pick_worst_area(rated_areas(stop_areas, lowest, kept_types), [*AREA_LABELS, *POSITION])
+    rated = rated_areas(stop_areas, lowest, kept_types)
+    return first_per_key(rated, [STATION], worst_area_order(), [*SCORE_NAMES, *keep]).withColumnsRenamed(SCORE_NAMES)
 
 
-def pick_worst_area(rated: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Per station, the rated area with the lowest level; ties go to the first area, then the first rating."""
-    worst = first_per_key(rated, [STATION], [*nulls_last(LEVEL), "area_ord", "rating_ord"], [LEVEL, LEVEL_NAME, *keep])
-    return worst.withColumnsRenamed({LEVEL: SCORE, LEVEL_NAME: "score_pmr_label"})
+def worst_area_order() -> list[Column | str]:
+    """The lowest level comes first; ties go to the first area, then the first rating."""
+    return [*nulls_last(LEVEL), "area_ord", "rating_ord"]

@@ -11,20 +11,26 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import IO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from stepfree.operators.dedup import last_per_key
+from stepfree.sources.tables import LOCATION
 
 # Downloads are ordered by time, then by id.
 DOWNLOAD_ORDER = ["fetched_at", "download_id"]
 HTTP_OK = 200
 
+# What it takes to find a member again and to unpack it.
+MEMBER_COLUMNS = [LOCATION, "task", "member_no", "size_bytes", "encoding"]
+
 READ_BYTES = 1024 * 1024
 CONTENTS = "damage string, members array<struct<member_no int, member_name string, size_bytes bigint, encoding string>>"
 
@@ -62,24 +68,41 @@ def distinct_downloads(downloads: DataFrame) -> DataFrame:
     return downloads.dropDuplicates(["download_id"])
 
 
+def content_column(downloads: DataFrame) -> str:
+    """Where a table has its archives: as bytes in ``payload``, or as files of any size at ``address``."""
+    return "payload" if "payload" in downloads.columns else "address"
+
+
+@contextmanager
+def open_archive(content: bytes | str) -> Iterator[zipfile.ZipFile]:
+    """An archive given as bytes, or as the URI of a file, of which only the parts in use are read."""
+    if isinstance(content, bytes):
+        stream = io.BytesIO(content)
+    else:
+        file_system, path = FileSystem.from_uri(content)
+        stream = file_system.open_input_file(path)
+    with stream, zipfile.ZipFile(stream) as archive:
+        yield archive
+
+
 def inspect_archives(downloads: DataFrame) -> DataFrame:
-    """One row per download, with its ``members`` in place of the payload.
+    """One row per download, with its ``members`` in place of the content, and the ``task`` that read it.
 
     Every member is unpacked and checked against its checksum. ``problem`` says why a download is not
     readable, in which case it has no members.
     """
-    status = F.col("http_status")
-    offered = downloads.withColumn("payload", F.when(status == HTTP_OK, F.col("payload")))
+    status, content = F.col("http_status"), content_column(downloads)
+    offered = downloads.withColumns({content: F.when(status == HTTP_OK, F.col(content)), "task": F.spark_partition_id()})
     contents = StructField("contents", StructType.fromDDL(CONTENTS))
     arrow_type = to_arrow_type(contents.dataType)
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.array([_contents(payload.as_py()) for payload in batch["payload"]], arrow_type)
-            yield batch.drop_columns("payload").append_column("contents", found)
+            found = pa.array([_contents(archive.as_py()) for archive in batch[content]], arrow_type)
+            yield batch.drop_columns(content).append_column("contents", found)
 
     # Copies are dropped afterwards, so that no payload is shuffled.
-    inspected = distinct_downloads(offered.mapInArrow(inspect, StructType([*offered.drop("payload").schema, contents])))
+    inspected = distinct_downloads(offered.mapInArrow(inspect, StructType([*offered.drop(content).schema, contents])))
     refusal = F.concat(F.lit("HTTP status "), F.coalesce(status.cast("string"), F.lit("missing")))
     problem = F.when(status == HTTP_OK, F.col("contents.damage")).otherwise(refusal)
     return inspected.withColumns({"problem": problem, "members": F.col("contents.members")}).drop("contents")
@@ -87,18 +110,20 @@ def inspect_archives(downloads: DataFrame) -> DataFrame:
 
 def archive_members(inspected: DataFrame) -> DataFrame:
     """One row per member of each readable download."""
-    return inspected.select(*DOWNLOAD_ORDER, F.inline("members"))
+    return inspected.select(*DOWNLOAD_ORDER, LOCATION, "task", F.inline("members"))
 
 
-def _contents(payload: bytes | None) -> dict:
-    if payload is None:
+def _contents(content: bytes | str | None) -> dict:
+    if content is None:
         return {"damage": "no payload"}
     try:
-        with zipfile.ZipFile(io.BytesIO(payload)) as archive:
+        with open_archive(content) as archive:
             members = []
             for member_no, member in enumerate(archive.infolist()):
                 with archive.open(member) as stream:
                     members.append((member_no, member.filename, member.file_size, _encoding(stream)))
+    except FileNotFoundError:
+        return {"damage": "the file is missing"}
     except ZIP_ERRORS as error:
         return {"damage": f"not an intact ZIP archive ({error})"}
     return {"members": members}

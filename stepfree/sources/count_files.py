@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.operators.dedup import last_per_key
-from stepfree.sources.archives import DOWNLOAD_ORDER, archive_members
+from stepfree.sources.archives import DOWNLOAD_ORDER, MEMBER_COLUMNS, archive_members
 
 # What the name of a count file contains, and how that name becomes its key in the bronze layer.
 NAME_TOKEN = "NB_FER.txt"
@@ -35,13 +35,13 @@ def source_file(member_name: Column) -> Column:
 def delivered_versions(inspected: DataFrame) -> DataFrame:
     """One row per readable download and ``source_file``; of two members with one key, the last counts."""
     keys = [*DOWNLOAD_ORDER, "source_file"]
-    return last_per_key(_count_members(inspected), keys, ["member_no"], ["member_no", "encoding"])
+    return last_per_key(_count_members(inspected), keys, ["member_no"], MEMBER_COLUMNS)
 
 
 def latest_versions(inspected: DataFrame) -> DataFrame:
     """Like :func:`delivered_versions`, but only from the latest download that holds each file."""
     order = [*DOWNLOAD_ORDER, "member_no"]
-    return last_per_key(_count_members(inspected), ["source_file"], order, [*order, "encoding"])
+    return last_per_key(_count_members(inspected), ["source_file"], order, [*DOWNLOAD_ORDER, *MEMBER_COLUMNS])
 
 
 def _count_members(inspected: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Tab-separated members of ZIP archives, each with its own header and encoding.
 
-Python only unpacks a member and cuts it into blocks of whole records. Spark spreads the blocks over the
-cluster and splits the fields, so one large file isn't parsed by one task.
+Python only unpacks a member and cuts it into blocks of whole records, and Spark splits the fields. If a few tasks
+hold most of the text, the blocks are first spread over the cluster, so one large file isn't parsed by one task.
 """
 
+import codecs
 import io
 import re
-import zipfile
 from collections.abc import Iterator, Sequence
 from typing import IO
 
@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stepfree.sources.archives import distinct_downloads
+from stepfree.operators.joins import lookup_join, measured
+from stepfree.sources.archives import content_column, open_archive
+from stepfree.sources.tables import LOCATION
 
 # Field values that stand for a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "None")
@@ -25,35 +27,37 @@ QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 FIELD = rf'(?:"{QUOTED_TEXT}"?)?[^\t\n]*+'
 RECORDS = re.compile(rf"(?:\A|\n)({FIELD}(?:\t{FIELD})*)")
 
-# Python's codec for each encoding; the first two drop a byte order mark.
-CODECS = {"UTF-16": "utf-16", "UTF-8": "utf-8-sig", "Latin-1": "latin-1"}
-
 BLOCK_CHARS = 16 * 1024 * 1024
 
 
 def read_blocks(downloads: DataFrame, members: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Unpack the given members of the downloads; other members stay packed.
 
-    ``members`` needs ``download_id``, ``member_no`` and ``encoding``. Each block keeps all of its member's
-    columns and adds the ``header`` names, its ``records`` as text and the ``first_record_no``. The header line
+    ``members`` has the ``MEMBER_COLUMNS`` of an inspection. Each block keeps its member's other columns and
+    ``member_no``, and adds the ``header`` names, its ``records`` as text and the ``first_record_no``. The header line
     is record 0, so every member has at least one block and one record.
+
+    The list of members travels to the archives, which are unpacked where they are scanned.
     """
+    carried = [name for name in members.columns if name not in (LOCATION, "task", "size_bytes")]
     # Each list is no longer than the directory of its own archive.
-    wanted = members.groupBy("download_id").agg(F.collect_list(F.struct(*members.columns)).alias("members"))
-    archives = distinct_downloads(downloads.select("download_id", "payload")).join(wanted, "download_id")
+    lists = F.collect_list(F.struct(*carried)).alias("members"), F.sum("size_bytes").alias("size_bytes")
+    wanted, content = measured(members.groupBy(LOCATION, "task").agg(*lists)), content_column(downloads)
+    archives = lookup_join(downloads.select(LOCATION, content), wanted, [LOCATION]).select(content, "members")
     block = StructType.fromDDL("header string, first_record_no bigint, records array<string>")
-    schema = block.add("member", wanted.schema["members"].dataType.elementType)
+    schema = block.add("member", archives.schema["members"].dataType.elementType)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for payload, listed in zip(batch["payload"], batch["members"], strict=True):
-                yield from _unpack(payload.as_py(), listed.values, block_chars)
+            for archive, listed in zip(batch[content], batch["members"], strict=True):
+                yield from _unpack(archive.as_py(), listed.values, block_chars)
 
     blocks = archives.mapInArrow(unpack, schema).select("member.*", "header", "first_record_no", "records")
-    # Shuffled blocks look small next to the work they hold, so Spark is kept from merging their partitions.
-    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = blocks.repartition(partitions, "download_id", "member_no", "first_record_no")
-    return spread.withColumn("header", split_fields(F.col("header")))
+    if _is_uneven(wanted.rows):
+        # Shuffled blocks look small next to the work they hold, so Spark is kept from merging their partitions.
+        partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = blocks.repartition(partitions, "download_id", "member_no", "first_record_no")
+    return blocks.withColumn("header", split_fields(F.col("header")))
 
 
 def split_records(blocks: DataFrame) -> DataFrame:
@@ -113,11 +117,20 @@ def without_null_token(field: Column) -> Column:
     return F.when(~field.isin(*NULL_TOKENS), field)
 
 
-def _unpack(payload: bytes, members: pa.StructArray, block_chars: int) -> Iterator[pa.RecordBatch]:
-    with zipfile.ZipFile(io.BytesIO(payload)) as archive:
+def _is_uneven(archives: DataFrame) -> bool:
+    """Whether one task of the scan holds over twice a core's fair share of the text."""
+    tasks = archives.groupBy("task").agg(F.sum("size_bytes").alias("size_bytes"))
+    cores = archives.sparkSession.sparkContext.defaultParallelism
+    return bool(tasks.agg(F.max("size_bytes") > 2 * F.sum("size_bytes") / cores).first()[0])
+
+
+def _unpack(content: bytes | str, members: pa.StructArray, block_chars: int) -> Iterator[pa.RecordBatch]:
+    with open_archive(content) as archive:
         for index, member in enumerate(members.to_pylist()):
             stream = archive.open(archive.infolist()[member["member_no"]])
-            with io.TextIOWrapper(stream, CODECS[member["encoding"]], errors="replace", newline="") as text:
+            if stream.peek(len(codecs.BOM_UTF8)).startswith(codecs.BOM_UTF8):
+                stream.read(len(codecs.BOM_UTF8))
+            with io.TextIOWrapper(stream, member["encoding"], errors="replace", newline="") as text:
                 header, record_no = None, 0
                 for records in _record_blocks(text, block_chars):
                     header = header or records[0]
@@ -136,7 +149,8 @@ def _record_blocks(text: IO[str], block_chars: int) -> Iterator[list[str | None]
     unfinished, is_empty = "", True
     chunk = text.read(block_chars)
     while chunk:
-        buffer, chunk = unfinished + chunk, text.read(block_chars)
+        # Reads grow with an unfinished record, so that even a very long one is scanned only a few times over.
+        buffer, chunk = unfinished + chunk, text.read(max(block_chars, len(unfinished)))
         lines = RECORDS.findall(buffer) if '"' in buffer else buffer.split("\n")
         unfinished = lines.pop() if chunk else ""
         if records := [record for line in lines if (record := line.removesuffix("\r"))]:

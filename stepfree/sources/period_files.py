@@ -1,21 +1,27 @@
 """Parquet period files whose columns and types differ from file to file.
 
-Spark's reader can't merge a column that is text in one file and a number in the next. Here each file is a
-row of ``object_key`` and ``payload``, and is opened with its own schema by the task that holds it.
+Spark's reader can't merge a column that is text in one file and a number in the next. Files in a folder
+are therefore scanned in groups of one schema. A file that is a row of ``object_key`` and ``payload`` is out of that
+reader's reach, and is opened by the task that holds it.
 """
 
+import json
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import starmap
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from stepfree.functions.numbers import number_text
 from stepfree.storage import files
+from stepfree.storage.writers import no_rows
 
 COLUMN_PROFILE = """
     object_key string, column_no bigint, column_name string, column_type string, row_count bigint, missing_values bigint
@@ -34,16 +40,38 @@ TYPE_NAMES = {
 PARQUET_ERRORS = (pa.ArrowException, OSError, UnicodeDecodeError)
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """The Parquet files below ``root`` as objects, keyed by their path from there.
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """The Parquet files below ``root``: their ``path``, their ``uri``, and as ``object_key`` their path from there."""
+    found = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return found.select("path", F.col("_metadata.file_path").alias("uri"), _key_below(spark, root))
+
+
+def scan_as_text(listing: DataFrame, root: str, names: Sequence[str]) -> DataFrame:
+    """Like :func:`read_as_text` for files of :func:`list_files`, but through Spark's own Parquet reader.
 
-    A filter on the key is applied to the listing, so other files aren't opened, and it never sees the root's
-    own name.
+    Tasks look only at the footers. Files that store these columns alike are then scanned together, so they are
+    split and pruned like any table. As with any scan, the driver holds the list of files.
     """
-    found = spark.read.load(root, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    key = F.substr(path, F.lit(len(files.join(files.absolute(spark, root), "")) + 1))
-    return found.select(key.alias("object_key"), F.col("content").alias("payload"))
+    spark = listing.sparkSession
+
+    @F.arrow_udf("string")
+    def layout_of(uris: pa.Array) -> pa.Array:
+        return pa.array([_layout(uri, names) for uri in uris.to_pylist()], pa.string())
+
+    def scan(layout: str, paths: list[str]) -> DataFrame:
+        schema = StructType.fromJson(json.loads(layout))
+        texts = dict.fromkeys(names, F.lit(None))
+        for field in schema:
+            column = F.col(field.name)
+            is_float = isinstance(field.dataType, DoubleType | FloatType)
+            texts[field.name] = number_text(column.cast("double")) if is_float else column
+        rows = spark.read.schema(schema).parquet(*map(files.literally, paths), recursiveFileLookup=True)
+        place = _key_below(spark, root), (F.col("_metadata.row_index") + 1).alias("record_no")
+        return rows.select(*place, *(text.cast("string").alias(name) for name, text in texts.items()))
+
+    layouts = listing.groupBy(layout_of("uri")).agg(F.collect_list("path")).collect()
+    nothing = no_rows(spark, ", ".join(["object_key string", "record_no bigint", *(f"{name} string" for name in names)]))
+    return reduce(DataFrame.unionByName, starmap(scan, layouts), nothing)
 
 
 def read_as_text(objects: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -81,6 +109,22 @@ def describe_columns(objects: DataFrame) -> DataFrame:
     return objects.select("object_key", "payload").mapInArrow(describe, COLUMN_PROFILE)
 
 
+def _key_below(spark: SparkSession, root: str) -> Column:
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(files.join(files.absolute(spark, root), "")) + 1)).alias("object_key")
+
+
+def _layout(uri: str, names: Sequence[str]) -> str:
+    """The types of those of ``names`` that a file has, as the JSON of a Spark schema."""
+    file_system, path = FileSystem.from_uri(uri)
+    try:
+        stored = {field.name.lower(): field.type for field in pq.read_schema(path, filesystem=file_system)}
+    except PARQUET_ERRORS as error:
+        raise ValueError(f"{uri} is not a valid Parquet file: {error}") from error
+    typed = {name: stored[name] for name in names if stored.get(name, pa.null()) != pa.null()}
+    return from_arrow_schema(pa.schema(typed)).json()
+
+
 def _each_object(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.BufferReader]]:
     for batch in batches:
         for key, payload in zip(batch["object_key"], batch["payload"], strict=True):

@@ -1,6 +1,8 @@
 """The few file-system calls that the DataFrame API lacks, on any URI that Spark itself can read."""
 
+import re
 import string
+import uuid
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -36,6 +38,34 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all."""
+    file_system, location = _resolve(spark, path)
+    _, unfinished = _resolve(spark, f"{path}.{uuid.uuid4().hex}.part")
+    stream = file_system.create(unfinished)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if file_system.exists(location) or not file_system.rename(unfinished, location):
+        raise FileExistsError(f"Could not create {path}; is another job writing there?")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _resolve(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def literally(path: str) -> str:
+    """``path`` for one of Spark's readers, which would take some of its characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a file or folder. Only for one that the caller has just made under a name of its own."""
     file_system, location = _resolve(spark, path)

@@ -49,7 +49,7 @@ class Lake:
 
     @property
     def landing(self) -> str:
-        """Archives as they were fetched."""
+        """Archives and exports as they were fetched."""
         return self.path("landing")
 
     @property
@@ -74,6 +74,10 @@ class Lake:
         """A year's priority ranking."""
         return Slice(self.rankings, "data_year", year)
 
+    def lineage(self, year: int) -> Slice:
+        """The bronze rows that a year's ranking counts."""
+        return Slice(self.path("gold", "lineage"), "data_year", year)
+
     def profile(self, year: int) -> Slice:
         """The audit of bronze for a year."""
         return Slice(self.path("profiling", "bronze"), "data_year", year)

@@ -59,8 +59,11 @@ def append_new(df: DataFrame, table: str, key: str) -> None:
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that grows from nothing: its rows, or none if it hasn't been written yet."""
-    if files.exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else no_rows(spark, schema)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that takes no Python worker to make."""
     row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.range(0).select(F.lit(None).cast(row_type).alias("row")).select("row.*").limit(0)
 

@@ -1,3 +1,4 @@
+import json
 import os
 from pathlib import Path
 
@@ -41,6 +42,8 @@ def as_if_large(spark):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,3 +75,12 @@ def data_dir(spark, tmp_path):
 @pytest.fixture
 def lake(tmp_path):
     return Lake(str(tmp_path / "the lake"))
+
+
+@pytest.fixture
+def publish(tmp_path):
+    def offer(name, content):
+        (tmp_path / name).write_bytes(content if isinstance(content, bytes) else json.dumps(content).encode())
+        return (tmp_path / name).as_uri()
+
+    return offer

@@ -2,7 +2,6 @@
 
 import hashlib
 import io
-import json
 import urllib.request
 from datetime import timedelta
 from pathlib import Path
@@ -18,7 +17,9 @@ from stepfree.plans.ingest.landing import fetch_archives, fetch_deliveries
 from stepfree.plans.ingest.period_files import scan_period_folder, union_period_files
 from stepfree.plans.ingest.rating_history import rating_history
 from stepfree.plans.layers.bronze import build_bronze_tables
+from stepfree.plans.layers.gold import build_gold
 from stepfree.plans.priority import priority_ranking
+from stepfree.plans.ranking.updates import ranking_by_year
 from stepfree.sources.archives import inspect_archives
 from stepfree.sources.count_files import delivered_versions
 from stepfree.sources.delimited import read_blocks, split_records
@@ -111,6 +112,40 @@ def test_the_encoding_is_judged_on_the_whole_file(ingest):
     assert_same_rows(stored.where("record_no <> 2").select("libelle_arret"), [("Ã©",), ("é",)])
 
 
+def test_a_byte_order_mark_is_not_text_even_in_a_file_that_is_not_unicode(ingest):
+    stored = ingest(download(1, "a.zip", archive((FIRST, b"\xef\xbb\xbfJOUR\tLIBELLE_ARRET\n2024-01-01\t\xe9"))))
+    assert_same_rows(stored.select("jour", "libelle_arret"), [("2024-01-01", "é")])
+
+
+def test_surplus_fields_fail_the_load_even_in_a_superseded_version(spark, data_dir):
+    counts = {"a.zip": "5\t", "b.zip": 6}
+    log = [download(no, name, archive((FIRST, count_file((1, counts[name]))))) for no, name in enumerate(counts)]
+    with pytest.raises(BadInputError, match="more fields"):
+        ingest_archives(spark, write_tables(data_dir, archive_manifest=map(listing, counts), archive_downloads=log))
+
+
+def test_bronze_tables_keep_the_history_by_year_and_can_be_built_again(spark, data_dir, tmp_path):
+    tables = str(tmp_path / "built")
+
+    def build(name, *members):
+        deliveries = write_tables(
+            data_dir / name,
+            archive_manifest=[listing("a.zip")],
+            archive_downloads=[download(1, "a.zip", archive(*members))],
+            json_exports=[page(1, "stop_areas", [area("a", "1")]), page(2, "accessibility", [rating("a", 1)])],
+        )
+        build_bronze_tables(spark, deliveries, tables_dir=tables)
+
+    older = "2016_NB_FER.txt", count_file((1, 3)).replace(b"ID_ZDC", b"ID_REFA_LDA")
+    build("first", older, (SECOND, count_file((1, 4))))
+    build("second", older, (FIRST, b"JOUR\tID_ZDC\tID_REFA_LDA\tNB_VALD\nx\t1\t2\t5\ny\t\t1\t99"))
+    assert_same_rows(ranking_by_year(spark, tables).select("data_year", "total_validations"), [(2016, 3.0), (2024, 5.0)])
+
+    for file in Path(tables, "validations.parquet", "years=2016").glob("*.parquet"):
+        file.write_bytes(b"never opened")
+    assert_same_rows(build_gold(spark, tables).select("id_zdc", "total_validations"), [(1, 5.0)])
+
+
 def test_an_export_keeps_every_field_and_survives_a_broken_successor(spark, data_dir, lake):
     record = {"zdaid": 7, "x_m": "far", "zdaname": None, "equipement": {"lift": True}}
     write_tables(data_dir, json_exports=[page(1, "stop_areas", "<html>"), page(2, "stop_areas", [record], day=1)])
@@ -157,23 +192,15 @@ def test_period_files_on_disk_are_chosen_by_their_path_below_the_root(spark, tmp
     root = tmp_path / "store 2024"
     contents = {
         "bronze/a+b 2024%/S1.parquet": parquet_bytes(NB_VALD=[5]),
-        "bronze/2024_T3.parquet": parquet_bytes(NB_VALD=["<5"]),
+        "bronze/2024_[T3].parquet": parquet_bytes(NB_VALD=["<5"]),
         "bronze/2023.parquet": b"never opened",
     }
     for key, content in contents.items():
         (root / key).parent.mkdir(parents=True, exist_ok=True)
         (root / key).write_bytes(content)
     stacked = scan_period_folder(spark, str(root)).select("object_key", "nb_vald")
-    assert_same_rows(stacked, [("bronze/a+b 2024%/S1.parquet", 5.0), ("bronze/2024_T3.parquet", None)])
-
-
-@pytest.fixture
-def publish(tmp_path):
-    def offer(name, content):
-        (tmp_path / name).write_bytes(content if isinstance(content, bytes) else json.dumps(content).encode())
-        return (tmp_path / name).as_uri()
-
-    return offer
+    assert_same_rows(stacked, [("bronze/a+b 2024%/S1.parquet", 5.0), ("bronze/2024_[T3].parquet", None)])
+    assert not any(step in physical_plan(stacked) for step in ("Python", "Arrow", "binaryFile"))
 
 
 def test_fetching_again_leaves_one_whole_copy(spark, data_dir, lake, publish):

@@ -5,15 +5,21 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stepfree.functions import json_values
+from stepfree.operators import ordering
 from stepfree.operators.dedup import top_per_key
 from stepfree.operators.joins import BROADCAST_BYTES_SETTING, prefilter
-from stepfree.plans.layers.silver import enrich_validations
-from stepfree.plans.priority import priority_ranking, station_totals, stations_to_rank
+from stepfree.plans.layers.gold import rank_silver
+from stepfree.plans.layers.silver import areas_to_join, build_silver, enrich_validations
+from stepfree.plans.priority import priority_ranking, station_totals
 from stepfree.plans.terms import dated_validations, of_year, rated_areas, typed_validations
 from stepfree.session import overridden
-from stepfree.sources.exports import typed_records
+from stepfree.sources.archives import inspect_archives
+from stepfree.sources.count_files import delivered_versions
+from stepfree.sources.delimited import read_blocks
 from stepfree.sources.tables import Tables
-from tests.support import physical_plan
+from tests.builders import frame
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -33,17 +39,33 @@ def test_totals_push_the_year_down_prune_columns_and_aggregate_before_each_shuff
     assert steps == ["HashAggregate", "Exchange", "HashAggregate"] * 2
 
 
-def test_ranking_needs_no_window_and_no_single_partition(spark, tables):
-    for df in (stations_to_rank(tables, 2024), priority_ranking(spark, tables.folder)):
-        assert "Window" not in operators(df)
-        assert "SinglePartition" not in physical_plan(df)
+def test_ranking_needs_no_window_and_no_single_partition(spark, tables, monkeypatch):
+    # Without its checkpoint, the plan shows the steps before it.
+    monkeypatch.setattr(ordering, "materialize", lambda df: df)
+    ranking = priority_ranking(spark, tables.folder)
+    assert "rangepartitioning" in physical_plan(ranking)
+    assert "Window" not in operators(ranking)
+    assert "SinglePartition" not in physical_plan(ranking)
+
+
+def test_gold_scans_silver_once(spark, tables, monkeypatch):
+    monkeypatch.setattr(ordering, "materialize", lambda df: df)
+    assert operators(rank_silver(build_silver(spark, tables.folder))).count("Scan") == 1
+
+
+def test_archives_are_unpacked_where_they_are_scanned(tables):
+    downloads = tables.archive_downloads
+    plan = physical_plan(read_blocks(downloads, delivered_versions(inspect_archives(downloads))))
+    moves = [step for step in plan.split("\n\n") if re.match(r"\s*\(\d+\) \w*(Sort|Exchange)", step)]
+    assert "payload" in plan and moves
+    assert not any("payload" in step for step in moves)
 
 
 def test_silver_does_not_shuffle_validations_while_the_areas_are_small(spark, tables):
     rated = rated_areas(tables.stop_areas, tables.accessibility)
-    assert "Exchange" not in operators(enrich_validations(tables.validations, rated))
+    assert "Exchange" not in operators(enrich_validations(tables.validations, areas_to_join(rated)))
     with overridden(spark, {BROADCAST_BYTES_SETTING: 100, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        salted = physical_plan(enrich_validations(tables.validations, rated))
+        salted = physical_plan(enrich_validations(tables.validations, areas_to_join(rated)))
     assert re.search(r"hashpartitioning\(id_zdc#\w+, _salt#", salted)
 
 
@@ -64,5 +86,7 @@ def test_the_top_of_a_group_is_cut_before_the_shuffle(tables):
     assert steps.index("WindowGroupLimit") < steps.index("Exchange")
 
 
-def test_json_is_parsed_without_python(tables):
-    assert not re.search("Python|Arrow|Pandas", physical_plan(typed_records(tables.json_exports, "stop_areas")))
+def test_only_the_pages_that_spark_refuses_reach_python(spark, monkeypatch):
+    monkeypatch.setattr(json_values, "read_page", lambda body: [{"seen": ("string", body)}])
+    pages = json_values.with_records(frame(spark, "body string", [('[{"a": 1}]',), ("[{",), (None,)]))
+    assert_same_rows(pages.select(F.col("records")[0]["seen"].text), [(None,), ("[{",), (None,)])
