@@ -26,11 +26,6 @@ def week_start(day: Column | str) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def quarter_no(day: Column | str) -> Column:
-    """The day's quarter as a number such as 20243, and 0 without a day."""
-    return F.coalesce(F.year(day) * 10 + F.quarter(day), F.lit(0))
-
-
 def years_named(name: Column, years: Iterable[int]) -> Column:
     """An array with a slot for each of ``years``: the year if ``name`` contains its digits, else null."""
     return F.array(*(F.when(name.contains(str(year)), year) for year in years)).cast("array<bigint>")

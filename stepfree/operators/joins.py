@@ -28,9 +28,6 @@ PROBES_PER_SALT = 200
 # than one part in this many of the rows.
 SALTED_KEYS = 10_000
 
-# A stream can't be counted ahead, so each of its keys is spread over this many salts.
-STREAM_SALTS = 32
-
 
 @dataclass(frozen=True)
 class Measured:
@@ -62,7 +59,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 def lookup_join(
     facts: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "inner", *, nulls_match: bool = False
 ) -> DataFrame:
-    """Join a large table or a stream to a lookup table whose size isn't known in advance.
+    """Join a large table to a lookup table whose size isn't known in advance.
 
     The lookup table is computed once and measured, unless that has been done. If it is small it is broadcast,
     and the facts aren't shuffled at all; otherwise the join is salted. ``how`` is inner, left, left_semi or
@@ -96,11 +93,8 @@ def salted_join(
 
     A row's salt comes from its content, so a task that is run again sends it to the same place.
     """
-    if left.isStreaming:
-        left, right = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (left, right))
-    else:
-        hot = _hot_keys(left, on, rows_per_salt or _setting(left, ROWS_PER_SALT_SETTING, ROWS_PER_SALT))
-        left, right = (null_safe_join(side, F.broadcast(hot), on, "left") for side in (left, right))
+    hot = _hot_keys(left, on, rows_per_salt or _setting(left, ROWS_PER_SALT_SETTING, ROWS_PER_SALT))
+    left, right = (null_safe_join(side, F.broadcast(hot), on, "left") for side in (left, right))
     salts = F.coalesce("_salts", F.lit(1)).cast("bigint")
     content = [left[f"`{name}`"] for name, kind in left.dtypes if "map<" not in kind and "variant" not in kind]
     left = left.withColumn("_salt", F.pmod(F.xxhash64(*content), salts)).drop("_salts")

@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfree.functions.numbers import parse_number, total
-from stepfree.plans.ingest.archives import PARTITIONS, STORED_SCHEMA, file_partitions, is_data_record, store_count_files
-from stepfree.plans.terms import COUNT
+from stepfree.plans.ingest.archives import (
+    PARTITIONS,
+    STORED_SCHEMA,
+    file_partitions,
+    is_data_record,
+    record_tallies,
+    store_count_files,
+)
 from stepfree.sources.archives import DOWNLOAD_ORDER, inspect_archives
 from stepfree.sources.count_files import latest_versions
-from stepfree.sources.tables import Tables
+from stepfree.sources.tables import YEARS, Tables, with_location
 from stepfree.storage.lake import Lake
 from stepfree.storage.scratch import materialize
 from stepfree.storage.writers import append_new, read_or_empty
@@ -20,8 +25,8 @@ def ingest_archives_incrementally(
 ) -> DataFrame:
     """Ingest the downloads that have arrived since the last run, and return a summary of each stored file."""
     lake = Lake.at(spark, lake_dir)
-    downloads = Tables(spark, data_dir).stream("archive_downloads", files_per_batch)
-    catch_up_in_batches(downloads, lambda batch: apply_downloads(batch, lake), lake, "archives")
+    downloads = with_location(Tables(spark, data_dir).stream("archive_downloads", files_per_batch))
+    catch_up_in_batches(downloads, lambda batch, _: apply_downloads(batch, lake), lake, "archives")
     return summarize_files(read_or_empty(spark, lake.count_files, STORED_SCHEMA))
 
 
@@ -31,13 +36,14 @@ def apply_downloads(downloads: DataFrame, lake: Lake) -> None:
     append_new(inspected.dropna(subset="problem").drop("members"), lake.quarantine("downloads"), "download_id")
 
     stored = read_or_empty(downloads.sparkSession, lake.count_files, STORED_SCHEMA)
-    store_count_files(downloads, _newer(latest_versions(inspected), stored), lake.count_files, allow_surplus=True)
+    newer = _newer(latest_versions(inspected), stored).withColumn("is_stored", F.lit(True))
+    store_count_files(downloads, newer, lake.count_files, allow_surplus=True)
 
 
 def _newer(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The offered versions that bronze lacks or holds from an earlier download. Other years' files stay closed."""
     placed = offered.withColumns(file_partitions())
-    same_years = F.col("years").isin(placed.agg(F.collect_set("years")).first()[0])
+    same_years = F.col(YEARS).isin(placed.agg(F.collect_set(YEARS)).first()[0])
     headers = stored.where(same_years & ~is_data_record()).select(*PARTITIONS, F.struct(*DOWNLOAD_ORDER).alias("held"))
     compared = placed.join(headers, PARTITIONS, "left")
     return compared.where(F.isnull("held") | (F.struct(*DOWNLOAD_ORDER) > F.col("held"))).select(*offered.columns)
@@ -45,9 +51,4 @@ def _newer(offered: DataFrame, stored: DataFrame) -> DataFrame:
 
 def summarize_files(stored: DataFrame) -> DataFrame:
     """One row per stored count file, with the download it came from; files without records too."""
-    count = parse_number(F.col(COUNT))
-    return stored.groupBy("source_file", "download_id").agg(
-        F.count_if(is_data_record()).alias("records"),
-        F.count_if(is_data_record() & count.isNull()).alias("missing_counts"),
-        total(count).alias("total_count"),
-    )
+    return stored.groupBy("source_file", "download_id").agg(*record_tallies())

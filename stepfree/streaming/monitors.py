@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from stepfree.defaults import FIRST_YEAR, LAST_YEAR
 from stepfree.functions.numbers import percentage
-from stepfree.operators.joins import lookup_join
+from stepfree.operators.joins import Measured, lookup_join, measured
 from stepfree.plans.terms import COUNT, DAY, STATION, STOP, dated_validations, known_stations, typed_validations
 from stepfree.sources.tables import Tables
+from stepfree.storage.keyed import KeyedTable
 from stepfree.storage.lake import Lake, Slice
 from stepfree.storage.writers import read_or_empty, replace_slice
 from stepfree.streaming.runner import catch_up_in_batches
@@ -17,29 +18,43 @@ LATE_AFTER_DAYS = 210
 
 SILENT_AFTER_DAYS = 14
 
+TALLIES = ("row_count", "orphan_rows", "missing_counts", "late_rows")
+TALLY_SCHEMA = ", ".join(["load_date date", *(f"{name} bigint" for name in TALLIES)])
+REPORT_SCHEMA = f"code_stif_res string, code_stif_arret string, last_day date, {STATION} bigint"
+
 
 def stream_quality_monitor(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Watch join coverage, unusable counts and late rows for each day on which files land."""
-    tables = Tables(spark, data_dir)
-    figures = load_quality(tables.stream("validations", files_per_batch), tables.stop_areas)
-    return _keep_current(figures, Lake.at(spark, lake_dir), "loads")
+    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    known = measured(known_stations(tables.stop_areas))
+    # Each batch's tallies are kept under its number, so a batch that comes again replaces them.
+    tallies = KeyedTable(lake.metadata("state", "load_tallies"), f"{TALLY_SCHEMA}, batch bigint", ["load_date", "batch"])
+    report = Slice(lake.quality_report("loads"), "version", "current")
+
+    def update(batch: DataFrame, number: int) -> None:
+        tallies.upsert(tally_loads(batch, known).withColumn("batch", F.lit(number).cast("bigint")))
+        sums = tallies.read(batch.sparkSession).groupBy("load_date").agg(*(F.sum(name).alias(name) for name in TALLIES))
+        coverage = percentage(F.col("row_count") - F.col("orphan_rows"), "row_count")
+        replace_slice(sums.withColumn("coverage_pct", coverage), report)
+
+    arrivals = typed_validations(tables.stream("validations", files_per_batch))
+    catch_up_in_batches(arrivals.select("row_ord", "loaded_at", STATION, DAY, COUNT), update, lake, "loads")
+    return read_or_empty(spark, report.path, f"{TALLY_SCHEMA}, coverage_pct double")
 
 
-def load_quality(validations: DataFrame, stop_areas: DataFrame) -> DataFrame:
-    """One row of figures per ``load_date``, for a table or a stream."""
-    typed = typed_validations(validations).select("row_ord", "loaded_at", STATION, DAY, COUNT)
+def tally_loads(typed: DataFrame, known: DataFrame | Measured) -> DataFrame:
+    """One row of counts per ``load_date`` of the typed validations, given the known stations."""
     load_date = F.col("loaded_at").cast("date")
     return (
-        lookup_join(typed, known_stations(stop_areas), [STATION], "left")
+        lookup_join(typed, known, [STATION], "left")
         .groupBy(load_date.alias("load_date"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("is_known")).alias("orphan_rows"),
             F.count_if(F.isnull(COUNT)).alias("missing_counts"),
             F.count_if(F.datediff(load_date, DAY) > LATE_AFTER_DAYS).alias("late_rows"),
-            percentage(F.count("is_known"), F.count("*")).alias("coverage_pct"),
         )
     )
 
@@ -56,7 +71,10 @@ def stream_silent_stops(
     """Track when each stop last reported, and flag those whose daily series has broken off."""
     arrivals = Tables(spark, data_dir).stream("validations", files_per_batch)
     reports = last_reports(arrivals, range(first_year, last_year + 1))
-    return flag_silence(_keep_current(reports, Lake.at(spark, lake_dir), "last_reports"))
+    lake = Lake.at(spark, lake_dir)
+    stored = KeyedTable(lake.quality_report("last_reports"), REPORT_SCHEMA, STOP)
+    catch_up_in_batches(reports, lambda changed, _: stored.upsert(changed), lake, "last_reports", output_mode="update")
+    return flag_silence(stored.read(spark))
 
 
 def last_reports(validations: DataFrame, years: range) -> DataFrame:
@@ -74,10 +92,3 @@ def flag_silence(reports: DataFrame) -> DataFrame:
     """Add how long each stop has been silent, measured against the newest day that any stop reported."""
     silent_days = F.datediff(reports.agg(F.max("last_day")).scalar(), "last_day").cast("bigint")
     return reports.withColumns({"silent_days": silent_days, "is_silent": silent_days > SILENT_AFTER_DAYS})
-
-
-def _keep_current(figures: DataFrame, lake: Lake, name: str) -> DataFrame:
-    """Store the whole state of a streaming aggregate after each batch, and return the stored table."""
-    report = Slice(lake.quality_report(name), "version", "current")
-    catch_up_in_batches(figures, lambda state: replace_slice(state, report), lake, name, output_mode="complete")
-    return read_or_empty(figures.sparkSession, report.path, figures.schema)

@@ -1,20 +1,22 @@
 """The gold ranking, kept current as validations arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stepfree.defaults import YEAR
-from stepfree.functions.dates import quarter_no
 from stepfree.functions.numbers import total
 from stepfree.plans.layers.gold import GOLD_SCHEMA
 from stepfree.plans.priority import GOLD_COLUMNS, STATION_GRAIN, TOTAL, first_counts, rank_stations
-from stepfree.plans.terms import COUNT, DAY, STATION, of_year, typed_validations, worst_areas
+from stepfree.plans.terms import CATEGORY, COUNT, STATION, of_year, typed_validations, worst_areas
 from stepfree.sources.tables import Tables
+from stepfree.storage.keyed import KeyedTable
 from stepfree.storage.lake import Lake
-from stepfree.storage.rewrites import KeyedTable
-from stepfree.storage.writers import read_or_empty, replace_partitions, replace_slice
+from stepfree.storage.writers import read_or_empty, replace_slice
 from stepfree.streaming.runner import catch_up_in_batches
 
+COUNT_KEY = [STATION, *STATION_GRAIN]
+COUNT_SCHEMA = f"{STATION} bigint, jour string, {CATEGORY} string, row_ord bigint, {COUNT} double"
+TOTAL_SCHEMA = f"{STATION} bigint, {TOTAL} double"
+
 
 def stream_priority_ranking(
     spark: SparkSession,
@@ -28,28 +30,21 @@ def stream_priority_ranking(
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
     worst = worst_areas(tables.stop_areas, tables.accessibility)
     arrivals = of_year(tables.stream("validations", files_per_batch), year)
-    counts = typed_validations(arrivals).select("row_ord", STATION, *STATION_GRAIN, COUNT, DAY)
-    catch_up_in_batches(counts, lambda batch: update_ranking(batch, worst, lake, year), lake, f"ranking_{year}")
+    counts = typed_validations(arrivals).select("row_ord", STATION, *STATION_GRAIN, COUNT).dropna(subset=STATION)
+    catch_up_in_batches(counts, lambda batch, _: update_ranking(batch, worst, lake, year), lake, f"ranking_{year}")
     return read_or_empty(spark, lake.gold(year).path, GOLD_SCHEMA)
 
 
 def update_ranking(typed: DataFrame, worst: DataFrame, lake: Lake, year: int) -> None:
-    """Merge a batch into the stored first counts, sum the quarters that it touches again, and rank.
+    """Merge a batch into the stored first counts, sum the stations that it touches again, and rank.
 
     A row with a lower ``row_ord`` replaces the count chosen so far, whenever it arrives. Totals are summed
-    anew and never incremented, so a batch that is applied twice changes nothing.
+    anew and never incremented, so a batch that is applied twice changes nothing. The ranking itself is written
+    whole, one row per station, because one total can move every rank.
     """
-    chosen = KeyedTable(
-        lake.metadata("state", f"first_counts_{year}"),
-        partition="quarter",
-        resolve=lambda rows: first_counts(rows, [*STATION_GRAIN, "quarter"]),
-    )
-    touched = chosen.upsert(typed.withColumn("quarter", quarter_no(DAY)))
-
-    subtotals = touched.groupBy(STATION, "quarter").agg(total(COUNT).alias(TOTAL))
-    subtotal_table = lake.metadata("state", f"quarter_totals_{year}")
-    replace_partitions(subtotals, subtotal_table, ["quarter"])
-
-    quarters = read_or_empty(typed.sparkSession, subtotal_table, subtotals.schema)
-    totals = quarters.groupBy(STATION).agg(F.sum(TOTAL).alias(TOTAL))
-    replace_slice(rank_stations(totals.join(worst, STATION)).select(*GOLD_COLUMNS), lake.gold(year))
+    chosen = KeyedTable(lake.metadata("state", f"first_counts_{year}"), COUNT_SCHEMA, COUNT_KEY, first_counts)
+    totals = KeyedTable(lake.metadata("state", f"totals_{year}"), TOTAL_SCHEMA, [STATION])
+    chosen.upsert(typed)
+    totals.upsert(chosen.read_groups(typed.select(STATION)).groupBy(STATION).agg(total(COUNT).alias(TOTAL)))
+    ranking = rank_stations(totals.read(typed.sparkSession).join(worst, STATION))
+    replace_slice(ranking.select(*GOLD_COLUMNS), lake.gold(year))

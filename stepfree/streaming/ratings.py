@@ -7,15 +7,14 @@ from stepfree.operators.dedup import first_per_key, nulls_last
 from stepfree.plans.terms import LEVEL, LEVEL_NAME, area_id
 from stepfree.sources import exports
 from stepfree.sources.tables import Tables
+from stepfree.storage.keyed import KeyedTable
 from stepfree.storage.lake import Lake
-from stepfree.storage.rewrites import KeyedTable
-from stepfree.storage.writers import append_new, read_or_empty
+from stepfree.storage.writers import append_new
 from stepfree.streaming.runner import catch_up_in_batches
 
-RATING_SCHEMA = f"area_id string, fetched_at timestamp_ntz, {LEVEL} bigint, {LEVEL_NAME} string, bucket int"
-
-# The table is split by a hash of the area id, so this can't change once the table exists.
-BUCKETS = 16
+RATING_SCHEMA = f"""
+    area_id string, fetched_at timestamp_ntz, {LEVEL} bigint, {LEVEL_NAME} string, page_id bigint, record_no bigint
+"""
 
 
 def stream_current_ratings(
@@ -24,24 +23,24 @@ def stream_current_ratings(
     """Update each stop area's last known rating with the pages that have arrived since the last run."""
     lake = Lake.at(spark, lake_dir)
     pages = exports.pages_of(Tables(spark, data_dir).stream("json_exports", files_per_batch), exports.ACCESSIBILITY)
-    catch_up_in_batches(pages, lambda batch: apply_pages(batch, lake), lake, "current_ratings")
-    return read_or_empty(spark, _ratings(lake).path, RATING_SCHEMA).drop("bucket")
+    catch_up_in_batches(pages, lambda batch, _: apply_pages(batch, lake), lake, "current_ratings")
+    return current_ratings(lake).read(spark).drop(*exports.RECORD_ORDER)
 
 
 def apply_pages(pages: DataFrame, lake: Lake) -> None:
     """Upsert the pages' ratings and set broken pages aside. Absence from a snapshot deletes nothing."""
     append_new(exports.broken_pages(pages), lake.quarantine("pages"), "page_id")
     records = exports.typed_records(pages, exports.ACCESSIBILITY).withColumn("area_id", area_id())
-    bucket = F.pmod(F.hash("area_id"), F.lit(BUCKETS))
-    _ratings(lake).upsert(records.dropna(subset="area_id").withColumn("bucket", bucket))
+    current_ratings(lake).upsert(records.dropna(subset="area_id"))
 
 
-def _ratings(lake: Lake) -> KeyedTable:
-    return KeyedTable(lake.path("silver", "current_ratings"), partition="bucket", resolve=_current_per_area)
+def current_ratings(lake: Lake) -> KeyedTable:
+    """The stored ratings."""
+    return KeyedTable(lake.path("silver", "current_ratings"), RATING_SCHEMA, ["area_id"], _current_per_area)
 
 
 def _current_per_area(records: DataFrame) -> DataFrame:
     """The newest snapshot wins, then the lowest level, then the first record."""
     age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("fetched_at")
     kept = ["fetched_at", LEVEL, LEVEL_NAME, *exports.RECORD_ORDER]
-    return first_per_key(records, ["area_id", "bucket"], [age, *nulls_last(LEVEL), *exports.RECORD_ORDER], kept)
+    return first_per_key(records, ["area_id"], [age, *nulls_last(LEVEL), *exports.RECORD_ORDER], kept)

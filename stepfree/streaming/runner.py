@@ -3,23 +3,20 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from stepfree.storage.lake import Lake
 
 
-def catch_up(writer: DataStreamWriter, lake: Lake, name: str) -> None:
-    """Process everything that has arrived since the checkpoint called ``name``, then stop."""
+def catch_up_in_batches(
+    stream: DataFrame, apply: Callable[[DataFrame, int], object], lake: Lake, name: str, output_mode: str = "append"
+) -> None:
+    """Hand everything that has arrived since the checkpoint called ``name`` to ``apply``, then stop.
+
+    ``apply`` gets each batch with its number. After a crash it may get the same batch again.
+    """
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply)
     query = writer.option("checkpointLocation", lake.metadata("checkpoints", name)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-def catch_up_in_batches(
-    stream: DataFrame, apply: Callable[[DataFrame], object], lake: Lake, name: str, output_mode: str = "append"
-) -> None:
-    """Like :func:`catch_up`, handing each batch to ``apply``. After a crash it may see a batch again."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _batch_id: apply(batch))
-    catch_up(writer, lake, name)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stepfree.defaults import YEAR
-from stepfree.plans.layers.silver import enrich_validations
+from stepfree.plans.layers.silver import areas_to_join, enrich_validations
 from stepfree.plans.terms import CATEGORY, COUNT, LEVEL, STATION, of_year, rated_areas
 from stepfree.sources.tables import Tables
-from stepfree.storage.lake import Lake
-from stepfree.storage.writers import read_or_empty
-from stepfree.streaming.runner import catch_up
+from stepfree.storage.lake import Lake, Slice
+from stepfree.storage.writers import no_rows, read_or_empty, replace_slice
+from stepfree.streaming.runner import catch_up_in_batches
 
 
 def stream_silver(
@@ -29,10 +29,14 @@ def stream_silver(
 def append_silver(validations: DataFrame, rated: DataFrame, lake: Lake, year: int) -> DataFrame:
     """Append a stream's rows of one year exactly once, and return the stored table with all its columns.
 
-    Unlike the batch job, this skips a malformed station id, so that one bad row doesn't block the stream. The
-    table is not the batch job's, because Spark's file sink keeps a log of the files that belong to it.
+    Unlike the batch job, this skips a malformed station id, so that one bad row doesn't block the stream. Each
+    batch replaces a slice of its own, and is joined as a table, so only the keys that are hot in it are salted.
     """
-    silver = enrich_validations(of_year(validations, year), rated)
-    table = lake.path("silver", f"streamed_validations_{year}")
-    catch_up(silver.writeStream.format("parquet").option("path", table), lake, f"silver_{year}")
-    return read_or_empty(validations.sparkSession, table, silver.schema)
+    spark, areas = validations.sparkSession, areas_to_join(rated)
+    arrivals, table = of_year(validations, year), lake.path("silver", f"streamed_validations_{year}")
+
+    def append(batch: DataFrame, number: int) -> None:
+        replace_slice(enrich_validations(batch, areas), Slice(table, "batch", number))
+
+    catch_up_in_batches(arrivals, append, lake, f"silver_{year}")
+    return read_or_empty(spark, table, enrich_validations(no_rows(spark, arrivals.schema), areas).schema)

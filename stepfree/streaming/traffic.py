@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfree.functions.dates import quarter_no, week_start
+from stepfree.functions.dates import week_start
 from stepfree.functions.numbers import total
 from stepfree.operators.dedup import last_per_key
 from stepfree.plans.terms import ARRIVAL_ORDER, CATEGORY, COUNT, DAY, STATION, STOP, dated_validations
 from stepfree.sources.tables import Tables
+from stepfree.storage.keyed import KeyedTable
 from stepfree.storage.lake import Lake
-from stepfree.storage.rewrites import KeyedTable
-from stepfree.storage.writers import read_or_empty, replace_partitions
 from stepfree.streaming.runner import catch_up_in_batches
 
-COUNT_KEY = [STATION, DAY, *STOP, CATEGORY]
-WEEKLY_SCHEMA = f"{STATION} bigint, week_start date, traffic double, days_reported bigint, quarter int"
+WEEK_KEY = [STATION, "week_start"]
+COUNT_KEY = [*WEEK_KEY, DAY, *STOP, CATEGORY]
+WEEKLY_SCHEMA = f"{STATION} bigint, week_start date, traffic double, days_reported bigint"
+COUNT_SCHEMA = f"""
+    {STATION} bigint, week_start date, {DAY} date, code_stif_res string, code_stif_arret string, {CATEGORY} string,
+    loaded_at timestamp_ntz, row_ord bigint, {COUNT} double
+"""
 
 
 def stream_weekly_traffic(
@@ -23,30 +27,27 @@ def stream_weekly_traffic(
     """Update each station's weekly entries with the validations that have arrived since the last run."""
     lake = Lake.at(spark, lake_dir)
     arrivals = dated_validations(Tables(spark, data_dir).stream("validations", files_per_batch))
-    counts = arrivals.select(*COUNT_KEY, *ARRIVAL_ORDER, COUNT)
-    catch_up_in_batches(counts, lambda batch: update_weeks(batch, lake), lake, "weekly_traffic")
-    return read_or_empty(spark, _weekly_table(lake), WEEKLY_SCHEMA).drop("quarter")
+    counts = arrivals.withColumn("week_start", week_start(DAY)).select(*COUNT_KEY, *ARRIVAL_ORDER, COUNT)
+    catch_up_in_batches(counts.dropna(subset=STATION), lambda batch, _: update_weeks(batch, lake), lake, "weekly_traffic")
+    return weekly_traffic(lake).read(spark)
 
 
-def update_weeks(dated: DataFrame, lake: Lake) -> None:
-    """Let the newest row stand for each count, and sum the weeks of the quarters that the batch touches again.
-
-    A row is stored under the quarter in which its week starts, so no week is split between partitions.
-    """
-    standing = KeyedTable(
-        lake.metadata("state", "standing_counts"),
-        partition="quarter",
-        resolve=lambda rows: last_per_key(rows, [*COUNT_KEY, "quarter"], ARRIVAL_ORDER, [*ARRIVAL_ORDER, COUNT]),
-    )
-    touched = standing.upsert(dated.dropna(subset=STATION).withColumn("quarter", quarter_no(week_start(DAY))))
+def update_weeks(counts: DataFrame, lake: Lake) -> None:
+    """Let the newest row stand for each count, and sum again just the stations' weeks that the batch touches."""
+    standing = KeyedTable(lake.metadata("state", "standing_counts"), COUNT_SCHEMA, COUNT_KEY, _newest_per_count)
+    standing.upsert(counts)
 
     # One bit per weekday counts the distinct days without a second shuffle.
     weekday_bit = F.call_function("shiftleft", F.lit(1), F.weekday(DAY))
-    weeks = touched.groupBy(STATION, week_start(DAY).alias("week_start"), "quarter").agg(
-        total(COUNT).alias("traffic"), F.bit_count(F.bit_or(weekday_bit)).cast("bigint").alias("days_reported")
-    )
-    replace_partitions(weeks.hint("rebalance", "quarter"), _weekly_table(lake), ["quarter"])
+    days_reported = F.bit_count(F.bit_or(weekday_bit)).cast("bigint").alias("days_reported")
+    touched = standing.read_groups(counts.select(*WEEK_KEY))
+    weekly_traffic(lake).upsert(touched.groupBy(*WEEK_KEY).agg(total(COUNT).alias("traffic"), days_reported))
+
+
+def weekly_traffic(lake: Lake) -> KeyedTable:
+    """The stored weeks."""
+    return KeyedTable(lake.path("gold", "weekly_traffic"), WEEKLY_SCHEMA, WEEK_KEY)
 
 
-def _weekly_table(lake: Lake) -> str:
-    return lake.path("gold", "weekly_traffic")
+def _newest_per_count(counts: DataFrame) -> DataFrame:
+    return last_per_key(counts, COUNT_KEY, ARRIVAL_ORDER, [*ARRIVAL_ORDER, COUNT])

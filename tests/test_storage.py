@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepfree.operators.dedup import last_per_key
-from stepfree.storage import rewrites
+from stepfree.storage import files, rewrites
+from stepfree.storage.keyed import KeyedTable
 from stepfree.storage.lake import Slice
-from stepfree.storage.rewrites import KeyedTable, rewrite_slice, settled_slice
+from stepfree.storage.rewrites import rewrite_slice, settled_slice
 from stepfree.storage.scratch import materialize, shared_folder
 from stepfree.storage.writers import OPEN_WRITERS_SETTING, WriteReport, append_new, replace_slice
 from tests.builders import frame
 from tests.support import assert_same_rows
 
-VERSIONS = "key int, part int, version int"
+VERSIONS = "key int, version int"
 
 
 def test_a_slice_is_replaced_alone_and_reported(spark, lake):
@@ -56,42 +57,43 @@ def test_appending_twice_adds_once(spark, lake):
 
 @pytest.fixture
 def table(spark, lake):
-    keyed = KeyedTable(lake.root, "part", lambda rows: last_per_key(rows, ["key", "part"], ["version"], ["version"]))
-    keyed.upsert(frame(spark, VERSIONS, [(1, 1, 1), (2, 1, 5), (3, 2, 1)]))
+    keyed = KeyedTable(lake.root, VERSIONS, ["key"], lambda rows: last_per_key(rows, ["key"], ["version"], ["version"]))
+    keyed.upsert(frame(spark, VERSIONS, [(key, 5) for key in range(100)]))
     return keyed
 
 
-def stored(spark, table):
-    return spark.read.parquet(table.path).select("key", "part", "version")
+def test_an_upsert_writes_about_as_much_as_it_changes(spark, table):
+    assert [table.upsert(frame(spark, VERSIONS, [(key, 3 + key)])) for key in range(6)] == [1, 2, 3, 4, 5, 1]
+    assert_same_rows(table.read_groups(frame(spark, "key int", [(1,), (5,), (5,), (200,)])), [(1, 5), (5, 8)])
+    assert table.upsert(frame(spark, VERSIONS, [(key, 9) for key in range(80, 120)])) == 120
+    assert_same_rows(table.read(spark), enumerate([5, 5, 5, 6, 7, 8, *[5] * 74, *[9] * 40]))
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
-    untouched = set(Path(table.path, "part=2").iterdir())
-    touched = table.upsert(frame(spark, VERSIONS, [(1, 1, 2), (2, 1, 4), (4, 3, 1)]))
-    assert_same_rows(touched.select("key", "version"), [(1, 2), (2, 5), (4, 1)])
-    assert_same_rows(stored(spark, table), [(1, 1, 2), (2, 1, 5), (3, 2, 1), (4, 3, 1)])
-    assert set(Path(table.path, "part=2").iterdir()) == untouched
-    assert list(Path(table.path, rewrites.JOURNAL).iterdir()) == []
-
-
-def test_an_upsert_that_dies_while_swapping_loses_no_row(spark, table, monkeypatch):
-    def die_with_the_old_partition_gone(rows, path, _by):
-        replace_slice(rows.drop("part").limit(0), Slice(path, "part", 1))
-        raise OSError("lost power")
-
-    changes = frame(spark, VERSIONS, [(1, 1, 2)])
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost power"):
-        patch.setattr(rewrites, "replace_partitions", die_with_the_old_partition_gone)
+def test_an_upsert_that_dies_before_its_commit_changes_nothing(spark, table, monkeypatch):
+    changes = frame(spark, VERSIONS, [(key, 6) for key in range(50)])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(files, "write_text", lambda *_: 1 / 0)
         table.upsert(changes)
-    table.upsert(frame(spark, VERSIONS, [(1, 1, 3)]))
-    table.upsert(frame(spark, VERSIONS, [(3, 2, 4)]))
-    assert_same_rows(stored(spark, table), [(1, 1, 3), (2, 1, 5), (3, 2, 4)])
+    assert_same_rows(table.read(spark), enumerate([5] * 100))
+    table.upsert(changes.where("key = 0"))
+    assert_same_rows(table.read(spark), enumerate([6, *[5] * 99]))
 
 
-def test_a_slice_can_be_rewritten_from_itself(spark, lake):
+def test_a_slice_can_be_rewritten_from_itself_even_if_a_swap_dies_halfway(spark, lake, monkeypatch):
     target = Slice(lake.root, "name", "numbers")
-    for number in range(3):
+
+    def add(number):
         rewrite_slice(settled_slice(spark, target, "id bigint").union(spark.range(number, number + 1)), target)
+
+    def die_with_the_old_rows_gone(rows, _target):
+        replace_slice(rows.limit(0), target)
+        raise OSError("lost power")
+
+    add(0)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost power"):
+        patch.setattr(rewrites, "replace_slice", die_with_the_old_rows_gone)
+        add(1)
+    add(2)
     assert_same_rows(spark.read.parquet(lake.root).select("id"), [(0,), (1,), (2,)])
 
 

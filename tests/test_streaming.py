@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,14 +10,14 @@ from stepfree.catalog import JOBS
 from stepfree.plans.layers.silver import SILVER_COLUMNS
 from stepfree.session import overridden
 from stepfree.specs import sql_specs
-from stepfree.streaming import monitors, ranking, ratings, runner, traffic
+from stepfree.streaming import monitors, ranking, ratings, runner, silver, traffic
 from stepfree.streaming.archives import ingest_archives_incrementally
-from tests.builders import archive, count_file, download, page, rating, small_network, write_tables
+from tests.builders import archive, count_file, download, page, rating, small_network, validation, write_tables
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, duckdb_rows
 
 STREAMS = {
-    "stream_silver": ("validations", None),
+    "stream_silver": ("validations", silver),
     "stream_priority_ranking": ("validations", ranking),
     "stream_weekly_traffic": ("validations", traffic),
     "stream_quality_monitor": ("validations", monitors),
@@ -34,8 +35,8 @@ def few_partitions(spark):
 def die_before_committing(stream, apply, *arguments, **options):
     """Lets a batch take effect without Spark noting that it did, so that the next run replays it."""
 
-    def apply_and_die(batch):
-        apply(batch)
+    def apply_and_die(batch, number):
+        apply(batch, number)
         raise OSError("lost power")
 
     runner.catch_up_in_batches(stream, apply_and_die, *arguments, **options)
@@ -52,15 +53,30 @@ def test_late_rows_restarts_and_replays_do_not_change_the_result(spark, data_dir
 
     write_tables(data_dir, **tables)
     deliver(rows[2::3])
-    if module:
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost power"):
-            patch.setattr(module, "catch_up_in_batches", die_before_committing)
-            deliver(rows[0::3])
-    else:
-        write_tables(data_dir, **{streamed: rows[0::3]})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost power"):
+        patch.setattr(module, "catch_up_in_batches", die_before_committing)
+        deliver(rows[0::3])
     assert_same_rows(deliver(rows[1::3], files_per_batch=1), duckdb_rows(sql_specs()[name], data_dir))
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_one_more_row_after_a_large_load_writes_only_a_few(spark, data_dir, lake, name):
+    def deliver(stations, first_ord):
+        days = [f"2024-01-{day:02}" for day in range(1, 21 if len(stations) > 1 else 2)]
+        rows = [validation(station, 5, day=day, stop=str(station)) for station in stations for day in days]
+        write_tables(
+            data_dir,
+            validations=[{**row, "row_ord": place} for place, row in enumerate(rows, first_ord)],
+            json_exports=[page(first_ord, "accessibility", [rating(station, 1) for station in stations])],
+        )
+        JOBS[name](spark, str(data_dir), lake_dir=lake.root)
+        return {file: pq.read_metadata(file).num_rows for file in Path(lake.root).rglob("*.parquet")}
+
+    write_tables(data_dir, **{**small_network(), "validations": []})
+    before, after = deliver(range(1, 300), first_ord=1), deliver([1], first_ord=0)
+    assert 0 < sum(rows for file, rows in after.items() if file not in before) <= 7
+
+
 def test_streamed_silver_has_all_columns_and_an_idle_run_adds_nothing(spark, data_dir, lake):
     folder = write_tables(data_dir, **small_network())
     assert [JOBS["stream_silver"](spark, folder, lake_dir=lake.root).count() for _ in range(2)] == [14, 14]
