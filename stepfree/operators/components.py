@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.operators.joins import lookup_join
-from stepfree.storage.scratch import materialize
+from stepfree.storage.scratch import as_table, materialize
 
 # The most edges that a task holds in memory at a time.
 EDGES_PER_CHUNK = 1_000_000
@@ -46,7 +46,7 @@ def with_component(df: DataFrame, node: str, edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     undirected = edges.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-    return materialize(undirected.where(F.col("src") != F.col("dst")).distinct())
+    return as_table(undirected.where(F.col("src") != F.col("dst")).distinct())
 
 
 def _relabel(df: DataFrame, column: str, labels: DataFrame) -> DataFrame:

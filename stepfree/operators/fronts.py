@@ -1,45 +1,79 @@
-"""Pareto fronts over a grade and a measure, in one pass per grade instead of one per front.
+"""Pareto fronts over a grade and a measure, in two passes for many grades instead of one pass per front.
 
-Sort the distinct points by falling measure, then rising grade. A point is dominated by exactly the earlier
-points whose grade is no higher, and its front is one more than the highest of theirs. Among the points of
-one grade, that recurrence unrolls into a running count plus a running maximum, and both can be carried
-from block to block of the sorted table.
+Sort the distinct points by falling measure, then rising grade. A point is dominated by exactly the earlier points
+whose grade is no higher, and its front is one more than the highest of theirs. Among the points of one grade, that
+recurrence unrolls into a running count plus a running maximum.
+
+All that a block of the sorted table needs from earlier ones is the highest front reached up to each grade. Its own
+effect on those numbers is a small max-plus matrix. One pass computes every block's matrix, the matrices are
+chained, and a second pass numbers the points.
 """
 
+from collections.abc import Iterator
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.operators.joins import lookup_join
-from stepfree.operators.ordering import BLOCK, PLACE, sorted_blocks, summarize_blocks, value_of_block
+from stepfree.operators.ordering import BLOCK, PLACE, sorted_blocks
 from stepfree.storage.scratch import materialize
 
+GRADES_PER_PASS = 32
+
+# Below any front, however many points are added to it.
+UNREACHED = -(2**62)
+
 
 def pareto_fronts(df: DataFrame, grade: str, measure: str, name: str) -> DataFrame:
     """Number the fronts from 1, where a low ``grade`` and a high ``measure`` dominate. Neither may be null."""
     df = materialize(df)
     points = sorted_blocks(df.select(grade, measure).distinct(), [F.desc(measure), grade])
-    current = points.agg(F.min(grade)).first()[0]
-    points = points.withColumn(name, F.lit(None).cast("bigint"))
-    while current is not None:
-        points, current = _place_grade(points, grade, current, name)
+    points = points.withColumn(name, F.lit(0).cast("bigint"))
+    while lowest := points.where(F.col(name) == 0).select(grade).distinct().orderBy(grade).take(GRADES_PER_PASS):
+        points = materialize(_place_grades(points, grade, [row[0] for row in lowest], name))
     return lookup_join(df, points.drop(BLOCK, PLACE), [grade, measure]).select(*df.columns, name)
 
 
-def _place_grade(points: DataFrame, grade: str, current: int, name: str) -> tuple[DataFrame, int | None]:
-    """Give the points of one grade their fronts, and find the next grade."""
-    is_current = F.col(grade) == current
-    so_far = Window.partitionBy(BLOCK).orderBy(PLACE).rowsBetween(Window.unboundedPreceding, 0)
-    counted = points.withColumn("_count", F.count_if(is_current).over(so_far))
-    # The lead is how far the fronts of lower grades have run ahead of this grade's own count.
-    scanned = materialize(counted.withColumn("_lead", F.max(F.col(name) - F.col("_count")).over(so_far)))
+def _place_grades(points: DataFrame, grade: str, grades: list[int], name: str) -> DataFrame:
+    """Give the points of these grades their fronts. Those of lower grades have theirs, and the others have 0."""
+
+    def effect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Row i follows a front that enters the block at grade i. The last row follows those that start inside it.
+        rows, block = np.vstack([np.tril(np.full((len(grades),) * 2, UNREACHED), -1), [0] * len(grades)]), None
+        for batch in batches:
+            block, found = batch[BLOCK][0].as_py(), batch[grade].to_numpy()
+            _scan(found, batch[name].to_numpy(), grades, rows[-1])
+            for first, row in enumerate(rows[:-1]):
+                _scan(found, np.full(len(found), UNREACHED), grades[first:], row[first:])
+        if block is not None:
+            yield pa.record_batch({"block": [block], "effect": [rows.ravel()]})
+
+    effects = dict(sorted(points.mapInArrow(effect, "block bigint, effect array<bigint>").collect()))
+    chained = accumulate(
+        (np.reshape(matrix, (-1, len(grades))) for matrix in effects.values()),
+        lambda reached, matrix: (np.append(reached, 0)[:, None] + matrix).max(axis=0),
+        initial=np.zeros(len(grades), np.int64),
+    )
+    reached_before = dict(zip(effects, chained, strict=False))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reached = None
+        for batch in batches:
+            reached = reached_before[batch[BLOCK][0].as_py()].copy() if reached is None else reached
+            fronts = _scan(batch[grade].to_numpy(), batch[name].to_numpy(), grades, reached)
+            yield batch.set_column(batch.schema.get_field_index(name), name, pa.array(fronts))
+
+    return points.mapInArrow(place, points.schema)
 
-    next_grade = F.min(F.when(F.col(grade) > current, F.col(grade)))
-    summary = F.struct(F.max("_count"), F.coalesce(F.max("_lead"), F.lit(0)), next_grade)
-    blocks = summarize_blocks(scanned, summary, (0, 0, None))
-    reached = list(accumulate(blocks, lambda front, block: max(front, block[1]) + block[0], initial=0))
 
-    front = F.col("_count") + F.greatest("_lead", value_of_block(reached))
-    placed = scanned.withColumn(name, F.when(is_current, front).otherwise(F.col(name))).drop("_count", "_lead")
-    return placed, min((later for _, _, later in blocks if later is not None), default=None)
+def _scan(found: np.ndarray, fronts: np.ndarray, grades: list[int], reached: np.ndarray) -> np.ndarray:
+    """``fronts`` with the points of ``grades`` placed. ``reached``, the highest front up to each grade, moves along."""
+    highest = np.maximum.accumulate(fronts)
+    for number, grade in enumerate(grades):
+        count = np.cumsum(found == grade)
+        highest = count + np.maximum(np.maximum.accumulate(highest - count), reached[number])
+        fronts, reached[number] = np.where(found == grade, highest, fronts), highest[-1]
+    return fronts

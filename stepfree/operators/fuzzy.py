@@ -1,60 +1,112 @@
-"""An exact join of texts that are at most two edits apart, without comparing every pair.
+"""The closest known text within two edits, found exactly and without comparing every pair.
 
-A known text is cut into segments. Two edits spoil at most two of them, so some choice of two segments
-leaves a remainder that the other text contains too, in nearly the same places. Those remainders are the
-join keys. Each holds most of its text, which keeps the buckets small, and their number doesn't grow with
-the length of the text.
+A known text is cut into segments. Two edits spoil at most two of them, so some choice of two segments leaves a
+remainder that the other text contains too, in nearly the same places. Those remainders name the buckets in which
+texts meet.
+
+Texts with a common stem crowd one bucket and differ only in the two segments, their core. A long core is cut
+again in the same way. A short one is spelled out with wildcards for its edits. All texts that share such a pattern
+are within as many edits as it has wildcards, so only the first of them can win. Each probe thus gets a bounded
+number of candidates, however many texts resemble it.
 """
 
-from itertools import combinations, product
+from functools import reduce
+from itertools import combinations, count, pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepfree.operators.joins import lookup_join
+from stepfree.operators.dedup import first_per_key
+from stepfree.operators.joins import lookup_join, measured
+from stepfree.storage.scratch import materialize
 
 MAX_EDITS = 2
 SEGMENTS = 10
 
+# The most known texts in a bucket whose pairs are compared, and the longest core that is spelled out.
+SMALL_BUCKET, SHORT_CORE = 8, 11
+
 SEGMENT_PAIRS = list(combinations(range(SEGMENTS), MAX_EDITS))
 # An edit makes its segment one character shorter, leaves its length, or makes it one longer.
 GROWTH_PAIRS = list(product((-1, 0, 1), repeat=MAX_EDITS))
 
+# The control characters after this one divide the two segments of a core, another at each depth.
+WILDCARD = "\x01"
+
 
-def similar_texts(probes: DataFrame, probe_text: str, known: DataFrame, known_text: str) -> DataFrame:
-    """Every pair of rows whose texts have a Levenshtein distance of at most 2, with that ``edit_distance``.
+def closest_texts(probes: DataFrame, probe_text: str, known: DataFrame, known_text: str, order: str) -> DataFrame:
+    """Each probe text that has a known row within a Levenshtein distance of 2, with that row and ``edit_distance``.
 
-    Each side should hold a text only once, and the two must have no column name in common.
+    The closest row wins, then the lowest ``order``, a bigint that identifies it. ``known`` is read several times.
+    No text may hold a control character.
     """
-    unchanged = known.withColumns({"_first_growth": F.lit(0), "_second_growth": F.lit(0)})
-    edited = probes.select("*", _each_of(GROWTH_PAIRS).alias("_first_growth", "_second_growth"))
-    candidates = lookup_join(_with_keys(unchanged, known_text), _with_keys(edited, probe_text), ["_key"])
-    distance = F.levenshtein(probe_text, known_text, MAX_EDITS)
-    measured = candidates.select(*probes.columns, *known.columns, distance.cast("bigint").alias("edit_distance"))
-    return measured.where(F.col("edit_distance") >= 0).distinct()
+    probes = materialize(probes.select(probe_text).distinct().withColumn("probe", F.monotonically_increasing_id()))
+    pairs = candidate_pairs(probes.select("probe", probe_text), known.select(order, known_text)).distinct()
+    texts = lookup_join(materialize(pairs.toDF("probe", order)).join(probes, "probe"), known, [order])
+    compared = texts.withColumn("edit_distance", F.levenshtein(probe_text, known_text, MAX_EDITS).cast("bigint"))
+    close = compared.where(F.col("edit_distance") >= 0)
+    return first_per_key(close, [probe_text], ["edit_distance", order], [*known.columns, "edit_distance"])
+
+
+def candidate_pairs(probes: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs of ids, among which is each probe's best match. Both tables have an id and a text."""
+    probes, known = (side.toDF("id", "core").withColumn("bucket", F.lit(0)) for side in (probes, known))
+    found = []
+    for depth in count(1):
+        divider = chr(ord(WILDCARD) + depth)
+        probes, known = _cut(probes, GROWTH_PAIRS, divider), _cut(known, [(0, 0)], divider)
+        sizes = known.groupBy("bucket").agg(F.count("*").alias("texts"), F.max(F.length("core")).alias("longest"))
+        crowded = measured(sizes.where(F.col("texts") > SMALL_BUCKET), longest=F.max("longest"))
+        found.append(_meet(probes, lookup_join(known, crowded, ["bucket"], "left_anti")))
+        if crowded.count:
+            probes, known = (materialize(lookup_join(side, crowded, ["bucket"]).distinct()) for side in (probes, known))
+            is_short = F.col("longest") <= SHORT_CORE
+            firsts = _patterns(known.where(is_short)).groupBy("bucket").agg(F.min("id").alias("id"))
+            found.append(_meet(_patterns(probes.where(is_short)), firsts))
+            probes, known = probes.where(~is_short), known.where(~is_short)
+        if (crowded.metrics["longest"] or 0) <= SHORT_CORE:
+            return reduce(DataFrame.union, found)
+
+
+def _meet(probes: DataFrame, known: DataFrame) -> DataFrame:
+    offers = known.select("bucket", F.col("id").alias("known"))
+    return lookup_join(probes.select("bucket", F.col("id").alias("probe")), offers, ["bucket"]).select("probe", "known")
 
 
 def _each_of(pairs: list[tuple[int, ...]]) -> Column:
     return F.inline(F.expr(f"array({', '.join(f'struct{pair}' for pair in pairs)})"))
 
 
-def _with_keys(df: DataFrame, name: str) -> DataFrame:
-    """One row per pair of segments, keyed by what the text would hold outside them had they not grown."""
-    text, first, second = F.col(name), F.col("_first"), F.col("_second")
-    first_growth = F.col("_first_growth")
-    growth = first_growth + F.col("_second_growth")
+def _cut(df: DataFrame, growths: list[tuple[int, ...]], divider: str) -> DataFrame:
+    """One row per pair of segments, in the bucket of what the text would hold outside them had they not grown."""
+    text, first, second = F.col("core"), F.col("first"), F.col("second")
+    first_growth = F.col("first_growth")
+    growth = first_growth + F.col("second_growth")
     length = F.length(text) - growth
-
-    def segments(start: Column, stop: Column, shift: Column | int) -> Column:
-        begin, end = (F.floor(boundary * length / SEGMENTS).cast("int") for boundary in (start, stop))
-        return F.substring(text, begin + shift + 1, end - begin)
-
-    before = segments(F.lit(0), first, 0)
-    between = segments(first + 1, second, first_growth)
-    after = segments(second + 1, F.lit(SEGMENTS), growth)
+    shifts = [(F.lit(0), 0), (first, 0), (first + 1, first_growth), (second, first_growth), (second + 1, growth)]
+    cuts = [F.floor(boundary * length / SEGMENTS).cast("int") + shift for boundary, shift in shifts]
+    before, one, between, other, after = (
+        F.substring(text, start + 1, end - start) for start, end in pairwise([*cuts, F.length(text)])
+    )
     return (
-        df.where(length >= 0)
-        .select("*", _each_of(SEGMENT_PAIRS).alias("_first", "_second"))
-        .withColumn("_key", F.xxhash64(length, first, second, before, between, after))
-        .drop("_first", "_second", "_first_growth", "_second_growth")
+        df.select("*", _each_of(growths).alias("first_growth", "second_growth"))
+        .select("*", _each_of(SEGMENT_PAIRS).alias("first", "second"))
+        .where((length >= 0) & (cuts[1] <= cuts[2]) & (cuts[3] <= cuts[4]))
+        .select(
+            "id",
+            F.concat(one, F.lit(divider), other).alias("core"),
+            F.xxhash64("bucket", length, first, second, before, between, after).alias("bucket"),
+        )
     )
+
+
+def _patterns(df: DataFrame) -> DataFrame:
+    """One row per way to put up to two wildcards before or in place of characters. Dividers are never replaced."""
+    core, edit = F.col("core"), F.col("edit")
+    place, replaces = F.shiftright(edit, 1), edit.bitwiseAND(1)
+    edited = F.concat(F.left(core, place), F.lit(WILDCARD), F.substr(core, place + 1 + replaces))
+    for _ in range(MAX_EDITS):
+        df = df.withColumn("edit", F.explode(F.sequence(F.lit(-1), 2 * F.length(core))))
+        df = df.where((edit < 0) | (replaces == 0) | (F.substring(core, place + 1, 1) >= " "))
+        df = df.withColumn("core", F.when(edit < 0, core).otherwise(edited))
+    return df.select("id", F.xxhash64("bucket", core).alias("bucket"))

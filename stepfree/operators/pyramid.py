@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stepfree.operators.dedup import first_per_key
 from stepfree.operators.grid import CELL, squared_distance, visit_surrounding_cells
-from stepfree.operators.joins import lookup_join
+from stepfree.operators.joins import lookup_join, measured
 from stepfree.storage.scratch import materialize
 
 POSITION = ["x_m", "y_m"]
@@ -38,7 +38,7 @@ def sums_within(sites: DataFrame, radius: int, weights: Sequence[str]) -> DataFr
     open_cells = _start(sites.select(*POSITION), zooms[0])
     settled = []
     for coarse, fine in pairwise(zooms):
-        met = lookup_join(open_cells, _cells(sites, coarse, fine, sums), CELL)
+        met = _meet(open_cells, _cells(sites, coarse, fine, sums))
         inside = _farthest_corner() <= radius**2
         settled.append(met.where(inside).select(*POSITION, *weights))
         open_cells = met.where(~inside & (_nearest_edge() <= radius**2)).select(*POSITION, "child.*")
@@ -57,7 +57,7 @@ def nearest_higher(points: DataFrame, key: str, grade: str) -> DataFrame:
     open_cells = _start(sites.select(*asker), zooms[0])
     for coarse, fine in pairwise(zooms[:-1]):
         cells = _cells(sites, coarse, fine, [best])
-        met = lookup_join(open_cells, cells, CELL).where(F.col("best")[grade] > F.col(grade))
+        met = _meet(open_cells, cells).where(F.col("best")[grade] > F.col(grade))
         # Each cell's best point is a valid answer, so cells that begin beyond the closest of them can go.
         bound = F.min(squared_distance(F.col("best.x_m"), F.col("best.y_m"))).over(Window.partitionBy(*asker))
         hopeful = met.withColumn("bound", bound).where(_nearest_edge() <= F.col("bound"))
@@ -97,6 +97,12 @@ def _cell_at(zoom: int) -> list[Column]:
     return [F.shiftright(axis, zoom).alias(name) for axis, name in zip(POSITION, CELL, strict=True)]
 
 
+def _meet(open_cells: DataFrame, cells: DataFrame) -> DataFrame:
+    # A salted join reads its left side twice, which would replay all earlier levels.
+    summaries = measured(cells)
+    return lookup_join(open_cells if summaries.is_small else materialize(open_cells), summaries, CELL)
+
+
 def _start(askers: DataFrame, zoom: int) -> DataFrame:
     return visit_surrounding_cells(askers.select("*", *_cell_at(zoom)))
 

@@ -7,7 +7,7 @@ from stepfree.defaults import YEAR
 from stepfree.functions.text import fold
 from stepfree.operators.components import with_component
 from stepfree.operators.dedup import first_per_key, last_per_key
-from stepfree.operators.fuzzy import similar_texts
+from stepfree.operators.fuzzy import closest_texts
 from stepfree.operators.joins import lookup_join, prefilter
 from stepfree.operators.nearest_day import join_nearest_day
 from stepfree.operators.profiling import key_frequencies
@@ -92,14 +92,13 @@ def suggest_stations(validations: DataFrame, stop_areas: DataFrame) -> DataFrame
     # Only the first area of each folded name can win, so homonyms are compared once.
     areas = kept_areas(stop_areas).withColumns({"folded_name": fold("zdaname"), "matched_id_zdc": F.col(STATION)})
     suggestion = ["matched_id_zdc", "zdaname"]
-    names = materialize(first_per_key(areas, ["folded_name"], ["row_ord"], ["row_ord", *suggestion]))
+    named = areas.where(F.col("folded_name") != "")
+    names = materialize(first_per_key(named, ["folded_name"], ["row_ord"], ["row_ord", *suggestion]))
 
     probes = orphans.select("folded_label").where(F.col("folded_label") != "").distinct()
-    known = names.select("folded_name").where(F.col("folded_name") != "")
     # Nothing beats an equal name, so only the other labels are searched for.
     is_equal = F.col("folded_label") == F.col("folded_name")
-    equal = probes.join(known, is_equal).withColumn("edit_distance", F.lit(0))
-    similar = similar_texts(probes.join(known, is_equal, "left_anti"), "folded_label", known, "folded_name")
-    close = similar.unionByName(equal).join(names, "folded_name")
-    best = first_per_key(close, ["folded_label"], ["edit_distance", "row_ord"], [*suggestion, "edit_distance"])
+    equal = probes.join(names, is_equal).withColumn("edit_distance", F.lit(0))
+    closest = closest_texts(probes.join(names, is_equal, "left_anti"), "folded_label", names, "folded_name", "row_ord")
+    best = closest.unionByName(equal).select("folded_label", *suggestion, "edit_distance")
     return lookup_join(orphans, best, ["folded_label"], "left").drop("folded_label")

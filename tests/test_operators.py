@@ -13,7 +13,7 @@ from stepfree.operators.components import connected_components
 from stepfree.operators.coverage import greedy_cover
 from stepfree.operators.dedup import first_per_key, last_per_key, nulls_last
 from stepfree.operators.fronts import pareto_fronts
-from stepfree.operators.fuzzy import similar_texts
+from stepfree.operators.fuzzy import candidate_pairs, closest_texts
 from stepfree.operators.grid import close_pairs, floor_divide, with_zone
 from stepfree.operators.joins import lookup_join, salted_join
 from stepfree.operators.ordering import number_rows, number_rows_within, running_total
@@ -130,7 +130,7 @@ def test_components_of_a_long_chain_a_hub_and_small_groups(spark, draw):
     assert groups_of(rows_of(found)) == chains({node for edge in edges for node in edge}, edges)
 
 
-def test_similar_texts_finds_every_pair_within_two_edits(spark, draw):
+def test_the_closest_text_is_that_of_comparing_every_pair(spark, draw):
     def edited(text, edits):
         for _ in range(edits):
             place = draw.randint(0, len(text))
@@ -138,19 +138,33 @@ def test_similar_texts_finds_every_pair_within_two_edits(spark, draw):
         return text
 
     known = {"".join(draw.choices("AB", k=length)) for length in [*range(1, 25), 60, 2000] for _ in range(5)}
+    known |= {edited(stem, 2) for stem in ("ABBAB" * 3, "AABAB" * 14) for _ in range(60)}
+    known |= {"BAA" * 22 + "".join(draw.choices("AB", k=6)) for _ in range(30)}
     probes = {edited(text, edits) for text in sorted(known) for edits in range(4)}
-    left = frame(spark, "probe string", [(text,) for text in probes])
-    right = frame(spark, "known string", [(text,) for text in known])
+    left = frame(spark, "label string", [(text,) for text in probes])
+    right = frame(spark, "place bigint, known string", list(enumerate(draw.sample(sorted(known), len(known)))))
     near_in_length = [pair for pair in product(probes, known) if abs(len(pair[0]) - len(pair[1])) <= 2]
-    pairs = frame(spark, "probe string, known string", near_in_length)
-    expected = pairs.withColumn("edits", F.levenshtein("probe", "known")).where("edits <= 2")
-    assert_same_rows(similar_texts(left, "probe", right, "known"), expected)
+    pairs = frame(spark, "label string, known string", near_in_length).join(right, "known")
+    close = pairs.withColumn("edits", F.levenshtein("label", "known", 2)).where("edits >= 0")
+    expected = first_per_key(close, ["label"], ["edits", "place"], ["place", "known", "edits"])
+    assert_same_rows(closest_texts(left, "label", right, "known", "place"), expected)
 
 
-def test_fronts_equal_repeated_peeling(spark, draw):
-    rows = [(key, draw.choice([-3, 1, 1, 1, 2, 50]), float(draw.randint(-5, 60))) for key in range(250)]
+def test_names_with_a_common_stem_give_a_linear_number_of_candidates(spark, draw):
+    def names(number):
+        texts = {"GAREDESAINTMARTIN" + "".join(draw.choices("ABCDEFGH", k=4)) for _ in range(number)}
+        return frame(spark, "id bigint, text string", list(enumerate(sorted(texts))))
+
+    few, many = (candidate_pairs(names(number // 10), names(number)).count() for number in (500, 2000))
+    assert many < 6 * few
+
+
+@pytest.mark.parametrize("grades", [[-3, 1, 1, 1, 2, 50], range(70)], ids=["few grades", "many grades"])
+def test_fronts_equal_repeated_peeling(spark, draw, grades):
+    rows = [(key, draw.choice(grades), float(draw.randint(-5, 60))) for key in range(250)]
     df = frame(spark, "id int, grade bigint, measure double", rows)
-    assert_same_rows(pareto_fronts(df, "grade", "measure", "front"), brute_force.fronts(rows))
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 20}):
+        assert_same_rows(pareto_fronts(df, "grade", "measure", "front"), brute_force.fronts(rows))
 
 
 def test_floor_division_is_exact_for_any_bigint(spark):
