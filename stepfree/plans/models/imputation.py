@@ -17,14 +17,18 @@ from stepfree.plans.models.seasonality import (
 from stepfree.plans.priority import TOTAL, rank_stations
 from stepfree.plans.terms import DAY, STATION, station_scores
 from stepfree.sources.tables import Tables
+from stepfree.storage.scratch import materialize
 
+WEEKDAYS = range(7)
+
+# Single days are estimated only for stations with this many known days. A year's total needs just one.
 MIN_KNOWN_DAYS = 14
 
 # One counted day in this many is estimated as if it were missing, which shows how good the estimates are.
 HOLD_OUT_ONE_IN = 10
 
-# A month's own level counts half once it rests on this many days.
-MONTH_PRIOR_DAYS = 3
+# A month's or a weekday's own level counts half once it rests on this many days.
+MONTH_PRIOR_DAYS, WEEKDAY_PRIOR_DAYS = 3, 0.5
 
 
 def impute_missing_days(spark: SparkSession, data_dir: str, *, year: int = YEAR, hold_out: bool = True) -> DataFrame:
@@ -35,7 +39,7 @@ def impute_missing_days(spark: SparkSession, data_dir: str, *, year: int = YEAR,
     days = usable_days(Tables(spark, data_dir).validations, year)
     is_held_out = F.lit(hold_out) & ((F.col(STATION) + F.dayofyear(DAY)) % HOLD_OUT_ONE_IN == 0)
     actual = days.where(is_held_out).withColumnRenamed("traffic", "actual")
-    return estimate_other_days(days.where(~is_held_out), year).join(actual, [STATION, DAY], "left")
+    return estimate_other_days(days.where(~is_held_out), year, MIN_KNOWN_DAYS).join(actual, [STATION, DAY], "left")
 
 
 def ranking_by_completed_year(spark: SparkSession, data_dir: str, *, year: int = YEAR) -> DataFrame:
@@ -46,32 +50,49 @@ def ranking_by_completed_year(spark: SparkSession, data_dir: str, *, year: int =
 
 
 def complete_year(known: DataFrame, year: int) -> DataFrame:
-    """Each station's counted days and traffic, and its total for the year; null if too few days are known."""
+    """Each station's counted days and traffic, and its total for the year, which is never below what was counted."""
     counted = known.groupBy(STATION).agg(F.count("*").alias("counted_days"), F.sum("traffic").alias("counted_traffic"))
     estimated = estimate_other_days(known, year).groupBy(STATION).agg(F.sum("estimated").alias("estimated"))
     whole_year = F.col("counted_traffic") + F.coalesce("estimated", F.lit(0.0))
-    total = F.when(F.col("counted_days") >= MIN_KNOWN_DAYS, whole_year)
-    return counted.join(estimated, STATION, "left").withColumn(TOTAL, total).drop("estimated")
+    return counted.join(estimated, STATION, "left").withColumn(TOTAL, whole_year).drop("estimated")
 
 
-def estimate_other_days(known: DataFrame, year: int) -> DataFrame:
-    """``estimated`` for each day of the year that a station with enough known days lacks.
+def estimate_other_days(known: DataFrame, year: int, min_days: int = 1) -> DataFrame:
+    """``estimated`` for each day of the year that a station with at least ``min_days`` known days lacks.
 
     The estimate is the station's usual week, moved by the network's effect of that day and by how far the
-    station's known days of that month lie from both.
+    station's known days of that month lie from both. The fewer days a weekday rests on, the more it follows the
+    shape of the network's week.
     """
-    model = decompose(known, MIN_KNOWN_DAYS)
+    model = decompose(known, min_days)
     stations = model.days.groupBy(STATION).agg(
         usual_week().alias("week"),
+        F.array(*(F.count_if(F.col("weekday") == weekday) for weekday in WEEKDAYS)).alias("seen"),
         F.array(*map(_drift_in, range(1, 13))).alias("drifts"),
         F.collect_list(DAY).alias("known_days"),
     )
+    stations = _with_shrunk_weeks(materialize(stations))
     other_days = F.array_except(days_between(date(year, 1, 1), date(year, 12, 31)), "known_days")
     missing = with_day_effects(stations.withColumn(DAY, F.explode(other_days)), model.day_effects)
     level = F.get("week", F.weekday(DAY)) + F.col("day_effect") + F.element_at("drifts", F.month(DAY))
     return missing.select(STATION, DAY, as_traffic(level).alias("estimated"))
 
 
+def _with_shrunk_weeks(stations: DataFrame) -> DataFrame:
+    week, seen = F.col("week"), F.col("seen")
+    # The shape is each weekday's distance from Monday, over the stations that have seen whole weeks.
+    weeks = F.array_min(seen)
+    shape = stations.agg(*(F.try_divide(F.sum(weeks * (week[day] - week[0])), F.sum(weeks)) for day in WEEKDAYS))
+    shape = [offset or 0.0 for offset in shape.first()]
+    monday = sum(seen[day] * (week[day] - shape[day]) for day in WEEKDAYS) / F.size("known_days")
+
+    def shrunk(day: int) -> Column:
+        trust = seen[day] / (seen[day] + WEEKDAY_PRIOR_DAYS)
+        return trust * week[day] + (1 - trust) * (F.col("monday") + shape[day])
+
+    return stations.withColumn("monday", monday).withColumn("week", F.array(*map(shrunk, WEEKDAYS)))
+
+
 def _drift_in(month: int) -> Column:
     residual = F.when(F.month(DAY) == month, F.col("residual"))
     trust = F.count(residual) / (F.count(residual) + MONTH_PRIOR_DAYS)

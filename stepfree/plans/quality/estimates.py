@@ -56,7 +56,11 @@ def estimate_distinct_keys(validations: DataFrame) -> DataFrame:
             F.hll_sketch_agg(key, SKETCH_BITS).alias("keys"),
         )
     )
-    return files.rollup("source_file").agg(
+    # A row without sketches keeps the overall row in the result even if no file has a station.
+    opening = validations.sparkSession.range(1, numPartitions=1).toDF("rows")
+    twice = files.withColumn("source_file", F.explode(F.array("source_file", F.lit(None))))
+    groups = twice.unionByName(opening, allowMissingColumns=True).groupBy("source_file")
+    return groups.agg(
         F.sum("rows").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("stations")).alias("approx_stations"),
         F.hll_sketch_estimate(F.hll_union_agg("keys")).alias("approx_keys"),

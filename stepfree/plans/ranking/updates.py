@@ -16,9 +16,8 @@ from stepfree.plans.priority import (
     TOTAL,
     first_counts,
     priority_order,
-    priority_ranking,
     rank_stations,
-    with_totals,
+    station_totals,
 )
 from stepfree.plans.terms import COUNT, SCORE, STATION, of_year, typed_validations, with_file_year, worst_areas
 from stepfree.sources import exports
@@ -65,24 +64,22 @@ def ranking_after_new_ratings(
 ) -> DataFrame:
     """Bring stored gold up to date with the newest ratings export, and report who entered, left or moved.
 
-    A lake without gold starts from the ranking on the bronze ratings.
+    The old ranking rests on the bronze ratings and the new one on the export, and both share one pass over the
+    validations. The report doesn't depend on what gold held, so a retry gives it again. Without any snapshot
+    nothing changes, and stored gold is left alone.
     """
     tables, gold = Tables(spark, data_dir), Lake.at(spark, lake_dir).gold(year)
-    if not gold.exists(spark):
-        replace_slice(priority_ranking(spark, data_dir, year=year), gold)
-    # The stored ranking is copied, because the report must outlive its replacement.
-    old = materialize(gold.read(spark))
-    worst = worst_areas(tables.stop_areas, newest_ratings(tables.json_exports))
-    new = rerank(old, worst, of_year(tables.validations, year))
-    replace_slice(new, gold)
-    return compare_rankings(old, new)
+    totals = materialize(station_totals(typed_validations(of_year(tables.validations, year))))
 
+    def ranking_on(ratings: DataFrame) -> DataFrame:
+        return rank_stations(totals.join(worst_areas(tables.stop_areas, ratings), STATION)).select(*GOLD_COLUMNS)
 
-def rerank(ranking: DataFrame, worst: DataFrame, validations: DataFrame) -> DataFrame:
-    """The ranking on new worst areas. Ratings don't change totals, so only entering stations are summed."""
-    rated = materialize(worst.join(ranking.select(STATION, TOTAL), STATION, "left"))
-    entering = with_totals(rated.where(F.isnull(TOTAL)).drop(TOTAL), validations)
-    return rank_stations(rated.where(F.isnotnull(TOTAL)).unionByName(entering)).select(*GOLD_COLUMNS)
+    has_export = not exports.pages_of(tables.json_exports, exports.ACCESSIBILITY).isEmpty()
+    old = ranking_on(tables.accessibility)
+    new = ranking_on(newest_ratings(tables.json_exports)) if has_export else old
+    if has_export or not gold.exists(spark):
+        replace_slice(new, gold)
+    return compare_rankings(old, new)
 
 
 def newest_ratings(pages: DataFrame) -> DataFrame:

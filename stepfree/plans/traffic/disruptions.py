@@ -1,6 +1,6 @@
 """Days on which the whole network lost its traffic, such as strikes or a failed collection."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stepfree.defaults import YEAR
@@ -9,31 +9,41 @@ from stepfree.plans.terms import DAY, STATION, dated_validations, is_real_statio
 from stepfree.plans.traffic.series import daily_traffic
 from stepfree.sources.tables import Tables
 
-# A station's usual traffic is known once it has reported on this many of a month's Mondays, Tuesdays, etc.
+# A station's usual traffic is known once it has reported on this many of a period's Mondays, Tuesdays, etc.
 MIN_COMPARABLE_DAYS = 3
 
 
 def network_disruption_days(
     spark: SparkSession, data_dir: str, *, year: int = YEAR, below_share: float = 0.5
 ) -> DataFrame:
-    """List the days on which most stations counted far less than usual, with the entries that were lost."""
+    """List a year's days on which most stations counted far less than usual, with the entries that were lost."""
     validations = dated_validations(Tables(spark, data_dir).validations, [year]).where(is_real_station())
     return find_disruptions(daily_traffic(validations), below_share)
 
 
 def find_disruptions(days: DataFrame, below_share: float) -> DataFrame:
-    """The days on which over half of the stations fell below a share of their median for that weekday and month."""
-    comparable = Window.partitionBy(STATION, F.trunc(DAY, "month"), F.weekday(DAY))
-    usual = F.when(F.count("*").over(comparable) >= MIN_COMPARABLE_DAYS, F.median("traffic").over(comparable))
+    """The days on which over half of the stations that can be judged fell below a share of their usual traffic.
+
+    Usual is a station's median for that weekday in the month or, with too few of those, in the year. ``stations``
+    counts all that reported. ``unjudged_stations`` of them have no usual traffic above 0, and add nothing to the loss.
+    """
+
+    def median_in(period: str) -> Column:
+        comparable = Window.partitionBy(STATION, F.trunc(DAY, period), F.weekday(DAY))
+        return F.when(F.count("*").over(comparable) >= MIN_COMPARABLE_DAYS, F.median("traffic").over(comparable))
+
+    usual, traffic = F.col("usual"), F.col("traffic")
     return (
-        days.withColumn("usual", usual)
-        .where(F.col("usual") > 0)
+        days.repartition(STATION)
+        .withColumn("usual", F.coalesce(median_in("month"), median_in("year")))
+        .withColumn("usual", F.when(usual > 0, usual))
         .groupBy(DAY)
         .agg(
             F.count("*").alias("stations"),
-            F.count_if(F.col("traffic") < F.col("usual") * below_share).alias("affected_stations"),
-            F.sum(F.col("usual") - F.col("traffic")).alias("lost_traffic"),
-            percentage(F.sum("traffic"), F.sum("usual")).alias("traffic_pct"),
+            F.count_if(usual.isNull()).alias("unjudged_stations"),
+            F.count_if(traffic < usual * below_share).alias("affected_stations"),
+            F.sum(usual - traffic).alias("lost_traffic"),
+            percentage(F.sum(F.when(usual.isNotNull(), traffic)), F.sum(usual)).alias("traffic_pct"),
         )
-        .where(F.col("affected_stations") * 2 > F.col("stations"))
+        .where(F.col("affected_stations") * 2 > F.col("stations") - F.col("unjudged_stations"))
     )

@@ -1,5 +1,8 @@
 WITH days AS (
-    SELECT station, traffic_day, coalesce(sum(entries), 0) AS traffic, median(traffic) OVER comparable AS usual
+    SELECT station, traffic_day, coalesce(sum(entries), 0) AS traffic,
+           CASE WHEN count(*) OVER in_month >= 3 THEN median(traffic) OVER in_month
+                WHEN count(*) OVER in_year >= 3 THEN median(traffic) OVER in_year
+                ELSE 0 END AS usual
     FROM (
         SELECT * FROM typed
         WHERE station > 0 AND year(traffic_day) = 2024
@@ -8,11 +11,13 @@ WITH days AS (
         ) = 1
     )
     GROUP BY station, traffic_day
-    WINDOW comparable AS (PARTITION BY station, month(traffic_day), weekday(traffic_day))
-    QUALIFY count(*) OVER comparable >= 3 AND usual > 0
+    WINDOW in_month AS (PARTITION BY station, month(traffic_day), weekday(traffic_day)),
+           in_year AS (PARTITION BY station, weekday(traffic_day))
 )
-SELECT traffic_day, count(*) AS stations, count(*) FILTER (traffic < usual / 2) AS affected_stations,
-       sum(usual - traffic) AS lost_traffic, 100 * sum(traffic) / sum(usual) AS traffic_pct
+SELECT traffic_day, count(*) AS stations, count(*) FILTER (usual <= 0) AS unjudged_stations,
+       count(*) FILTER (usual > 0 AND traffic < usual / 2) AS affected_stations,
+       sum(usual - traffic) FILTER (usual > 0) AS lost_traffic,
+       100 * sum(traffic) FILTER (usual > 0) / sum(usual) FILTER (usual > 0) AS traffic_pct
 FROM days
 GROUP BY traffic_day
-HAVING affected_stations > stations / 2
+HAVING affected_stations > (stations - unjudged_stations) / 2

@@ -165,7 +165,7 @@ def test_a_table_that_is_not_external_is_left_alone(spark, lake):
         register_ranking(spark, lake.root, "owned")
 
 
-def test_new_ratings_update_stored_gold_once(spark, network, data_dir, lake):
+def test_new_ratings_give_the_same_report_and_gold_on_a_retry(spark, network, data_dir, lake):
     export = [rating(201, 1), rating(102, 1), rating(401, 2), rating(701, 5)]
     write_tables(data_dir, json_exports=[page(1, "accessibility", export), page(2, "accessibility", "<html>")])
     first = ranking_after_new_ratings(spark, network, lake_dir=lake.root)
@@ -173,7 +173,12 @@ def test_new_ratings_update_stored_gold_once(spark, network, data_dir, lake):
     movements = {2: "same", 1: "moved", 4: "entered", 7: "rescored", 3: "left", 6: "left"}
     assert_same_rows(first.select("id_zdc", "movement"), movements.items())
     again = ranking_after_new_ratings(spark, network, lake_dir=lake.root)
-    assert_same_rows(again.select("movement").distinct(), [("same",)])
+    assert_same_rows(again, first)
+    assert_same_rows(lake.gold(2024).read(spark), gold)
+
+    without_export = write_tables(data_dir / "other", json_exports=[], **small_network())
+    unchanged = ranking_after_new_ratings(spark, without_export, lake_dir=lake.root)
+    assert_same_rows(unchanged.select("movement").distinct(), [("same",)])
     assert_same_rows(lake.gold(2024).read(spark), gold)
 
 

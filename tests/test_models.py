@@ -100,10 +100,10 @@ def test_a_station_counted_only_in_the_quiet_season_is_ranked_on_its_whole_year(
         accessibility=[rating(station, 1) for station in series],
     )
     ranking = ranking_by_completed_year(spark, folder).orderBy("rank_priorite").collect()
-    true_totals = [sum(traffic(level, day) for day in YEAR) for level in (1200, 1000, 900, 800)]
-    assert [row.id_zdc for row in ranking] == [4, 1, 2, 3, 5]
-    assert [row.total_validations for row in ranking[:4]] == pytest.approx(true_totals, rel=0.01)
-    assert ranking[4].total_validations is None
+    true_totals = [sum(traffic(level, day) for day in YEAR) for level in (9000, 1200, 1000, 900, 800)]
+    assert [row.id_zdc for row in ranking] == [5, 4, 1, 2, 3]
+    assert [row.total_validations for row in ranking] == pytest.approx(true_totals, rel=0.01)
+    assert all(row.total_validations >= row.counted_traffic for row in ranking)
 
 
 def test_clusters_are_tight_and_numbered_by_weekend_share(spark, medium_dir, usable):

@@ -13,6 +13,7 @@ from tests.support import AS_IF_LARGE, assert_same_rows, duckdb_rows
 
 SPECS = sql_specs()
 STOPPED_BY_MALFORMED_IDS = {"build_silver", "build_gold"}
+ROWS_OF_NOTHING = {"approx_distinct_keys": [(None, 0, 0, 0)]}
 
 SESSION_SETTINGS = {
     "sample": {"spark.sql.ansi.enabled": False, "spark.sql.session.timeZone": "Pacific/Kiritimati"},
@@ -34,7 +35,7 @@ def outcomes(request, spark, sample_dir, messy_dir, empty_dir, tmp_path_factory)
     def check(tables, name):
         folder = well_formed_dir if tables == "messy" and name in STOPPED_BY_MALFORMED_IDS else folders[tables]
         options = {"table": f"ranking_of_{tables}"} if name == "serve_priority_ranking" else {}
-        expected = duckdb_rows(SPECS[name], folder) if name in SPECS else []
+        expected = duckdb_rows(SPECS[name], folder) if name in SPECS else ROWS_OF_NOTHING.get(name, [])
         session = spark.newSession()
         with overridden(session, SESSION_SETTINGS[tables]):
             assert_same_rows(JOBS[name](session, folder, **options), expected)
