@@ -24,7 +24,7 @@ MAX_EDITS = 2
 SEGMENTS = 10
 
 # The most known texts in a bucket whose pairs are compared, and the longest core that is spelled out.
-SMALL_BUCKET, SHORT_CORE = 8, 11
+SMALL_BUCKET, SHORT_CORE = 3, 11
 
 SEGMENT_PAIRS = list(combinations(range(SEGMENTS), MAX_EDITS))
 # An edit makes its segment one character shorter, leaves its length, or makes it one longer.
@@ -69,8 +69,10 @@ def candidate_pairs(probes: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _meet(probes: DataFrame, known: DataFrame) -> DataFrame:
-    offers = known.select("bucket", F.col("id").alias("known"))
-    return lookup_join(probes.select("bucket", F.col("id").alias("probe")), offers, ["bucket"]).select("probe", "known")
+    offers = measured(known.select("bucket", F.col("id").alias("known")))
+    # A probe reaches a bucket in many ways. Most buckets are empty, so the repeats are dropped once those are gone.
+    visits = lookup_join(probes.select("bucket", F.col("id").alias("probe")), offers, ["bucket"], "left_semi")
+    return lookup_join(visits.distinct(), offers, ["bucket"]).select("probe", "known")
 
 
 def _each_of(pairs: list[tuple[int, ...]]) -> Column:

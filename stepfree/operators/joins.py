@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from stepfree.storage.scratch import materialize
 
@@ -19,14 +19,14 @@ ROWS_PER_SALT_SETTING = "spark.stepfree.rowsPerSalt"
 BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SALT = 2_000_000
 
-BROADCAST_TASKS = 8
+# A stored table is read by one task per core, or per this many bytes if that is more.
+BYTES_PER_TASK = 8 * 1024 * 1024
 
 # The sizes of keys are estimated from about this many rows for each salt.
 PROBES_PER_SALT = 200
 
-# Only this many of the hottest keys are salted. The others join as usual, and each of them holds less
-# than one part in this many of the rows.
-SALTED_KEYS = 10_000
+# The most hot keys whose numbers of salts are broadcast.
+BROADCAST_KEYS = 100_000
 
 
 @dataclass(frozen=True)
@@ -45,8 +45,23 @@ def measured(df: DataFrame, store: Callable[[DataFrame], DataFrame] = materializ
     wanted = {**metrics, "rows": F.count("*"), "bytes": F.sum(_row_bytes(df))}
     stored = store(df.observe(observation, *(value.alias(name) for name, value in wanted.items())))
     seen = observation.get
-    is_small = (seen["bytes"] or 0) <= _setting(df, BROADCAST_BYTES_SETTING, BROADCAST_BYTES)
-    return Measured(stored, seen["rows"], is_small, seen)
+    size = seen["bytes"] or 0
+    # It may lie in thousands of nearly empty partitions, which aren't worth a task each.
+    compact = stored.coalesce(max(df.sparkSession.sparkContext.defaultParallelism, size // BYTES_PER_TASK))
+    return Measured(compact, seen["rows"], size <= _setting(df, BROADCAST_BYTES_SETTING, BROADCAST_BYTES), seen)
+
+
+def compacted(df: DataFrame) -> DataFrame:
+    """``df`` materialized, in no more partitions than its size is worth."""
+    return measured(df).rows
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -67,8 +82,9 @@ def lookup_join(
     """
     lookup = lookup if isinstance(lookup, Measured) else measured(lookup)
     if lookup.is_small:
-        return _join(facts, _broadcast(lookup), on, how, nulls_match)
-    return salted_join(facts, lookup.rows, on, how, nulls_match=nulls_match)
+        return _join(facts, F.broadcast(lookup.rows), on, how, nulls_match)
+    may_be_hot = how == "inner" and lookup.count > _setting(facts, ROWS_PER_SALT_SETTING, ROWS_PER_SALT)
+    return salted_join(facts, lookup.rows, on, how, nulls_match=nulls_match, split_right=may_be_hot)
 
 
 def prefilter(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -77,7 +93,7 @@ def prefilter(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFra
     This only pays if the keys can be broadcast. If they are too many, the facts are returned as they are.
     """
     keys = measured(wanted.select(*on))
-    return facts.join(_broadcast(keys), list(on), "left_semi") if keys.is_small else facts
+    return facts.join(F.broadcast(keys.rows), list(on), "left_semi") if keys.is_small else facts
 
 
 def salted_join(
@@ -88,32 +104,50 @@ def salted_join(
     *,
     nulls_match: bool = False,
     rows_per_salt: int | None = None,
+    split_right: bool = False,
 ) -> DataFrame:
     """Join with the left rows of each hot key split over salts, and its right rows copied to every salt.
 
-    A row's salt comes from its content, so a task that is run again sends it to the same place.
+    With ``split_right``, which is for inner joins, the same is also done the other way round. A row's salt comes
+    from its content, so a task that is run again sends it to the same place.
     """
-    hot = _hot_keys(left, on, rows_per_salt or _setting(left, ROWS_PER_SALT_SETTING, ROWS_PER_SALT))
-    left, right = (null_safe_join(side, F.broadcast(hot), on, "left") for side in (left, right))
-    salts = F.coalesce("_salts", F.lit(1)).cast("bigint")
-    content = [left[f"`{name}`"] for name, kind in left.dtypes if "map<" not in kind and "variant" not in kind]
-    left = left.withColumn("_salt", F.pmod(F.xxhash64(*content), salts)).drop("_salts")
-    right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    return _join(left, right, [*on, "_salt"], how, nulls_match).drop("_salt")
-
-
-def _broadcast(small: Measured) -> DataFrame:
-    # It may lie in thousands of nearly empty partitions, which aren't worth a task each.
-    return F.broadcast(small.rows.coalesce(BROADCAST_TASKS))
+    rows_per_salt = rows_per_salt or _setting(left, ROWS_PER_SALT_SETTING, ROWS_PER_SALT)
+    hot_on_right = _hot_keys(right, on, rows_per_salt) if split_right else None
+    salts = [unused_name("_salt", left, right)]
+    left, right = _split(left, right, on, _hot_keys(left, on, rows_per_salt), rows_per_salt, salts[-1])
+    if hot_on_right and hot_on_right.count:
+        salts.append(unused_name("_salt", left, right))
+        right, left = _split(right, left, on, hot_on_right, rows_per_salt, salts[-1])
+    return _join(left, right, [*on, *salts], how, nulls_match).drop(*salts)
 
 
-def _hot_keys(df: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
+def _hot_keys(df: DataFrame, on: Sequence[str], rows_per_salt: int) -> Measured:
     """How many salts each hot key needs. An estimate will do, as it affects only the balance of the join."""
     probes_per_salt = min(rows_per_salt, PROBES_PER_SALT)
     probes = df.select(*on).sample(fraction=probes_per_salt / rows_per_salt, seed=0)
     salts = probes.groupBy(*on).agg(F.ceil(F.count("*") / probes_per_salt).alias("_salts"))
     # Both sides must see the same salts, even if a stage is run again.
-    return materialize(salts.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(SALTED_KEYS))
+    return measured(salts.where(F.col("_salts") > 1))
+
+
+def _split(
+    dealt: DataFrame, copied: DataFrame, on: Sequence[str], hot: Measured, rows_per_salt: int, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of ``dealt`` one of its key's salts, and each row of ``copied`` all of them."""
+    content = [F.col(f"`{column}`") for column, kind in dealt.dtypes if "map<" not in kind and "variant" not in kind]
+    counts = hot.rows.withColumnRenamed("_salts", name)
+
+    def with_count(side: DataFrame) -> DataFrame:
+        if hot.count <= BROADCAST_KEYS:
+            return null_safe_join(side, F.broadcast(counts), on, "left")
+        # Too many keys to broadcast are looked up by a coarser salted join, which has far fewer hot keys itself.
+        return salted_join(side, counts, on, "left", nulls_match=True, rows_per_salt=100 * rows_per_salt)
+
+    salts = F.coalesce(name, F.lit(1)).cast("bigint")
+    return (
+        with_count(dealt).withColumn(name, F.pmod(F.xxhash64(*content), salts)),
+        with_count(copied).withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_match: bool) -> DataFrame:
@@ -121,14 +155,19 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nulls_
 
 
 def _row_bytes(df: DataFrame) -> Column:
-    """Roughly what a row takes in memory: eight bytes per column, plus its variable-length values."""
-    size = F.lit(8 * (len(df.columns) + 1)).cast("bigint")
-    for field in df.schema:
-        if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
-            size += 8 * F.coalesce(F.array_size(df[field.name]), F.lit(0)).cast("bigint") + 16
-        elif isinstance(field.dataType, StringType | BinaryType) or not isinstance(field.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(df[field.name].cast("string")), F.lit(0))
-    return size
+    """Roughly what a row takes in memory: eight bytes per value, plus the variable-length ones."""
+    sizes = (_value_bytes(F.col(f"`{field.name}`"), field.dataType) for field in df.schema)
+    return sum(sizes, F.lit(8).cast("bigint"))
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 16)
+    if isinstance(kind, ArrayType) and isinstance(each := _value_bytes(value[0], kind.elementType), int):
+        return 24 + each * F.coalesce(F.array_size(value), F.lit(0)).cast("bigint")
+    if isinstance(kind, StringType | BinaryType) or not isinstance(kind, AtomicType):
+        return 8 + F.coalesce(F.octet_length(value.cast("string")), F.lit(0)).cast("bigint")
+    return 8
 
 
 def _setting(df: DataFrame, name: str, default: int) -> int:

@@ -9,13 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stepfree.operators import joins
 from stepfree.operators.components import connected_components
 from stepfree.operators.coverage import greedy_cover
 from stepfree.operators.dedup import first_per_key, last_per_key, nulls_last
 from stepfree.operators.fronts import pareto_fronts
 from stepfree.operators.fuzzy import candidate_pairs, closest_texts
 from stepfree.operators.grid import close_pairs, floor_divide, with_zone
-from stepfree.operators.joins import lookup_join, salted_join
+from stepfree.operators.joins import lookup_join
 from stepfree.operators.ordering import number_rows, number_rows_within, running_total
 from stepfree.operators.pyramid import nearest_higher, sums_within
 from stepfree.operators.quantiles import cumulative_frequencies, quartiles, with_fences
@@ -114,9 +115,11 @@ def test_salted_lookup_equals_a_plain_join(spark, draw, how):
     assert_same_rows(lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
-def test_salting_spreads_a_hot_key_over_tasks(spark):
-    facts = spark.range(4000).withColumn("key", (F.col("id") < 10).cast("int"))
-    joined = salted_join(facts, frame(spark, "key int", [(0,), (1,)]), ["key"])
+@pytest.mark.parametrize(("hot_side", "broadcast_keys"), [("left", 10), ("right", 10), ("left", 0)])
+def test_salting_spreads_a_hot_key_over_tasks(spark, monkeypatch, hot_side, broadcast_keys):
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", broadcast_keys)
+    sides = spark.range(4000).withColumn("key", (F.col("id") < 10).cast("int")), frame(spark, "key int", [(0,), (1,)])
+    joined = lookup_join(*(sides if hot_side == "left" else sides[::-1]), ["key"])
     with overridden(spark, {"spark.sql.shuffle.partitions": 8}):
         rows_per_task = [rows for _, rows in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(rows_per_task) == 4000
