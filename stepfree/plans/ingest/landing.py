@@ -88,7 +88,7 @@ def land_exports(
         wanted = pages_of(links, dataset).distinct().withColumn("address", F.col("url"))
         receipts = materialize(land_files(wanted, landing.folder(dataset), schemes, keep_older=True))
         pages = with_records(landing.with_body(receipts, dataset))
-        landed[dataset] = measured(pages.select(*receipts.columns, F.array_size("records").cast("bigint").alias("records")))
+        landed[dataset] = measured(pages.withColumn("records", F.array_size("records").cast("bigint")).drop("body"))
     everything = reduce(DataFrame.unionByName, (receipts.rows for receipts in landed.values()))
     reject_any(everything.where(F.isnull("records")), F.col("url"), "Pages aren't JSON arrays of objects")
     for dataset, receipts in landed.items():

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from stepfree.errors import BadInputError
 from stepfree.operators.joins import lookup_join
 from stepfree.operators.ordering import number_rows
-from stepfree.plans.ingest.archives import NO_YEARS, file_partitions, is_data_record, load_listed_archives, read_count_files
+from stepfree.plans.ingest.archives import (
+    NO_YEARS,
+    file_partitions,
+    is_data_record,
+    load_listed_archives,
+    read_count_files,
+)
 from stepfree.plans.ingest.exports import load_snapshot
 from stepfree.plans.terms import STATION, is_malformed_station, station_in
 from stepfree.sources import count_files, exports
@@ -39,7 +45,9 @@ def build_bronze_tables(
     return target.validations.drop(YEARS)
 
 
-def bronze_validations(spark: SparkSession, lake: Lake, year: int | None = None, *, older_ids: bool = False) -> DataFrame:
+def bronze_validations(
+    spark: SparkSession, lake: Lake, year: int | None = None, *, older_ids: bool = False
+) -> DataFrame:
     """The ingested validations of one year or of all, ordered by file key and then by record.
 
     With ``older_ids``, a file that has no ``ID_ZDC`` column takes its stations from ``ID_REFA_LDA``.
@@ -47,8 +55,10 @@ def bronze_validations(spark: SparkSession, lake: Lake, year: int | None = None,
     stored = read_count_files(spark, lake.count_files, year)
     is_older = F.lit(older_ids) & (F.array_position("header", STATION.upper()) == 0)
     headers = stored.where(~is_data_record()).select("source_file", is_older.alias("is_older"))
-    records = lookup_join(stored.where(is_data_record()), number_rows(headers, ["source_file"], "file_no"), ["source_file"])
-    return records.withColumn(STATION, F.when(F.col("is_older"), F.col("id_refa_lda")).otherwise(F.col(STATION))).select(
+    numbered = number_rows(headers, ["source_file"], "file_no")
+    records = lookup_join(stored.where(is_data_record()), numbered, ["source_file"])
+    station = F.when(F.col("is_older"), F.col("id_refa_lda")).otherwise(F.col(STATION))
+    return records.withColumn(STATION, station).select(
         (F.col("file_no") * RECORDS_PER_FILE + F.col("record_no")).alias("row_ord"),
         "source_file",
         F.col("fetched_at").alias("loaded_at"),
@@ -79,5 +89,6 @@ def write_bronze_tables(lake: Lake, target: Tables) -> None:
 
 
 def _require_replaceable(spark: SparkSession, table: str) -> None:
-    if files.exists(spark, table) and (not files.is_folder(spark, table) or files.matching(spark, f"{table}/*.parquet")):
+    is_file = files.exists(spark, table) and not files.is_folder(spark, table)
+    if is_file or files.matching(spark, f"{table}/*.parquet"):
         raise BadInputError(f"{table} was not written by this job, so it is not replaced")

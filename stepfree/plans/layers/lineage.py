@@ -16,7 +16,9 @@ from stepfree.storage.writers import replace_slice
 SCORE_SOURCES = ["area_ord", "rating_ord"]
 
 
-def trace_gold_lineage(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, year: int = YEAR) -> DataFrame:
+def trace_gold_lineage(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, year: int = YEAR
+) -> DataFrame:
     """Store which bronze rows make up each ranked station's total, and account for them file by file.
 
     The stored lineage has the station, file, ``row_ord`` and count of every row that gold uses. The result has one

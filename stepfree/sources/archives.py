@@ -92,7 +92,8 @@ def inspect_archives(downloads: DataFrame) -> DataFrame:
     readable, in which case it has no members.
     """
     status, content = F.col("http_status"), content_column(downloads)
-    offered = downloads.withColumns({content: F.when(status == HTTP_OK, F.col(content)), "task": F.spark_partition_id()})
+    offered = downloads.withColumn(content, F.when(status == HTTP_OK, F.col(content)))
+    offered = offered.withColumn("task", F.spark_partition_id())
     contents = StructField("contents", StructType.fromDDL(CONTENTS))
     arrow_type = to_arrow_type(contents.dataType)
 

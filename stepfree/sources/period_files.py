@@ -70,8 +70,8 @@ def scan_as_text(listing: DataFrame, root: str, names: Sequence[str]) -> DataFra
         return rows.select(*place, *(text.cast("string").alias(name) for name, text in texts.items()))
 
     layouts = listing.groupBy(layout_of("uri")).agg(F.collect_list("path")).collect()
-    nothing = no_rows(spark, ", ".join(["object_key string", "record_no bigint", *(f"{name} string" for name in names)]))
-    return reduce(DataFrame.unionByName, starmap(scan, layouts), nothing)
+    columns = ", ".join(["object_key string", "record_no bigint", *(f"{name} string" for name in names)])
+    return reduce(DataFrame.unionByName, starmap(scan, layouts), no_rows(spark, columns))
 
 
 def read_as_text(objects: DataFrame, names: Sequence[str]) -> DataFrame:

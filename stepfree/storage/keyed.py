@@ -82,8 +82,8 @@ class KeyedTable:
         return last_per_key(rows, self.keys, [COMMIT], [name for name in names if name not in self.keys]).select(*names)
 
     def _rows_of(self, spark: SparkSession, segments: list[dict]) -> DataFrame:
-        paths = [self._segment(segment["slot"]).path for segment in segments]
-        return spark.read.schema(self._stored_schema()).parquet(*paths) if paths else no_rows(spark, self._stored_schema())
+        schema, paths = self._stored_schema(), [self._segment(segment["slot"]).path for segment in segments]
+        return spark.read.schema(schema).parquet(*paths) if paths else no_rows(spark, schema)
 
     def _segment(self, slot: int) -> Slice:
         return Slice(files.join(self.path, "_segments"), "slot", slot)

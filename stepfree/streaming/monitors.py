@@ -30,7 +30,7 @@ def stream_quality_monitor(
     tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
     known = measured(known_stations(tables.stop_areas))
     # Each batch's tallies are kept under its number, so a batch that comes again replaces them.
-    tallies = KeyedTable(lake.metadata("state", "load_tallies"), f"{TALLY_SCHEMA}, batch bigint", ["load_date", "batch"])
+    tallies = KeyedTable(lake.metadata("state", "loads"), f"{TALLY_SCHEMA}, batch bigint", ["load_date", "batch"])
     report = Slice(lake.quality_report("loads"), "version", "current")
 
     def update(batch: DataFrame, number: int) -> None:

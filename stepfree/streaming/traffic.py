@@ -26,9 +26,9 @@ def stream_weekly_traffic(
 ) -> DataFrame:
     """Update each station's weekly entries with the validations that have arrived since the last run."""
     lake = Lake.at(spark, lake_dir)
-    arrivals = dated_validations(Tables(spark, data_dir).stream("validations", files_per_batch))
+    arrivals = dated_validations(Tables(spark, data_dir).stream("validations", files_per_batch)).dropna(subset=STATION)
     counts = arrivals.withColumn("week_start", week_start(DAY)).select(*COUNT_KEY, *ARRIVAL_ORDER, COUNT)
-    catch_up_in_batches(counts.dropna(subset=STATION), lambda batch, _: update_weeks(batch, lake), lake, "weekly_traffic")
+    catch_up_in_batches(counts, lambda batch, _: update_weeks(batch, lake), lake, "weekly_traffic")
     return weekly_traffic(lake).read(spark)
 
 

@@ -139,7 +139,8 @@ def test_bronze_tables_keep_the_history_by_year_and_can_be_built_again(spark, da
     older = "2016_NB_FER.txt", count_file((1, 3)).replace(b"ID_ZDC", b"ID_REFA_LDA")
     build("first", older, (SECOND, count_file((1, 4))))
     build("second", older, (FIRST, b"JOUR\tID_ZDC\tID_REFA_LDA\tNB_VALD\nx\t1\t2\t5\ny\t\t1\t99"))
-    assert_same_rows(ranking_by_year(spark, tables).select("data_year", "total_validations"), [(2016, 3.0), (2024, 5.0)])
+    totals = ranking_by_year(spark, tables).select("data_year", "total_validations")
+    assert_same_rows(totals, [(2016, 3.0), (2024, 5.0)])
 
     for file in Path(tables, "validations.parquet", "years=2016").glob("*.parquet"):
         file.write_bytes(b"never opened")

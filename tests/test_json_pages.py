@@ -59,8 +59,9 @@ def test_the_exact_reader_accepts_what_python_does():
         is_page = isinstance(parsed, list) and all(isinstance(record, dict) for record in parsed)
         records = read_page(body)
         assert (records is not None) == is_page, body
-        if is_page:
-            assert parsed == [{n: t if kind == "string" else json.loads(t) for n, (kind, t) in r.items()} for r in records]
+        for record, wanted in zip(records, parsed, strict=True) if is_page else ():
+            values = {name: text if kind == "string" else json.loads(text) for name, (kind, text) in record.items()}
+            assert values == wanted
 
 
 def test_pages_beyond_the_limits_of_sparks_parser_give_all_their_records(spark, data_dir, lake):
@@ -82,7 +83,8 @@ def test_pages_beyond_the_limits_of_sparks_parser_give_all_their_records(spark,
 
 def test_no_snapshot_leaves_the_table_alone_but_an_empty_one_empties_it(spark, data_dir, lake):
     def ingest(name, *pages):
-        return ingest_accessibility(spark, write_tables(data_dir / name, json_exports=pages), lake_dir=lake.root).count()
+        folder = write_tables(data_dir / name, json_exports=pages)
+        return ingest_accessibility(spark, folder, lake_dir=lake.root).count()
 
     assert ingest("first", page(1, "accessibility", [rating(1, 2)])) == 1
     assert ingest("none", page(2, "stop_areas", [])) == 1

@@ -80,7 +80,8 @@ def test_a_missing_station_comes_from_the_nearest_then_earlier_then_first_donor(
 
 def test_areas_change_by_their_first_record_and_null_equals_only_null(run):
     before = [area("same", "7", town=None), area("moved", "1", "Gare"), area("gone", "2"), area(None, "3")]
-    after = [area("same", "7.0", town=None), area("same", "8"), area("moved", "n.c.", "gare", kind=None), area("new", 4)]
+    after = [area("same", "7.0", town=None), area("same", "8"), area("new", 4)]
+    after.append(area("moved", "n.c.", "gare", kind=None))
     pages = [page(1, "stop_areas", before), page(2, "stop_areas", after, day=1), page(3, "stop_areas", "[{", day=1)]
     assert_same_rows(
         run("stop_area_changes", json_exports=[*pages, page(4, "accessibility", [], day=2)]),
@@ -140,8 +141,9 @@ def test_a_disruption_day_accounts_for_every_station_that_reported(run):
     strike = "2024-03-11"
     usual_days = {1: ["2024-03-04", "2024-03-18"], 2: ["2024-01-08", "2024-06-03"], 3: ["2024-03-04", "2024-03-18"]}
     validations = [validation(station, 100, day=day) for station, days in usual_days.items() for day in days]
-    validations += [validation(station, count, day=strike) for station, count in {1: 10, 2: 20, 3: 90, 4: 7, 5: 7}.items()]
-    assert_same_rows(run("network_disruption_days", validations=validations), [(date(2024, 3, 11), 5, 2, 2, 180.0, 40.0)])
+    validations += [validation(station, count, day=strike) for station, count in enumerate([10, 20, 90, 7, 7], 1)]
+    disruptions = run("network_disruption_days", validations=validations)
+    assert_same_rows(disruptions, [(date(2024, 3, 11), 5, 2, 2, 180.0, 40.0)])
 
 
 def test_the_overall_estimate_exists_without_any_station(run):
