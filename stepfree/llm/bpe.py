@@ -7,7 +7,6 @@ library only normalizes and splits words, so that its Unicode tables apply. Its
 import json
 import re
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from tokenizers import Tokenizer
 
 from stepfree.llm.documents import whole_text, with_computed
 from stepfree.llm.token_automaton import TokenAutomaton
-from stepfree.llm.tokenizing import ChunkEncoder, id_column, id_type, ignores_white_space
+from stepfree.llm.tokenizing import ChunkEncoder, id_column, id_type
 from stepfree.llm.words import offsets
 
 
@@ -29,7 +28,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False)
     stands in a text gets its id. A null or empty text has no ids. Only the text is read, row by row, in time
     linear in its length.
     """
-    encoder = ChunkEncoder(partial(map, compile_encoder(tokenizer)), by_word=ignores_white_space(tokenizer))
+    encoder = ChunkEncoder(tokenizer, compile_encoder(tokenizer))
 
     def encode(texts: pa.Array) -> dict:
         ids, bounds = encoder(texts)

@@ -13,6 +13,7 @@ Every attempt of a task writes under names of its own, and only the manifest, wh
 files count. A lost executor therefore leaves at most some files that nobody reads.
 """
 
+import math
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stepfree.llm.documents import document_key, id_of, slices, whole_text
-from stepfree.llm.tokenizing import ChunkEncoder, encode_with_library, id_column, id_type, ignores_white_space
+from stepfree.llm.tokenizing import ChunkEncoder, encode_with_library, id_column, id_type
 from stepfree.operators.ordering import running_total
 from stepfree.storage import files
 from stepfree.storage.scratch import materialize
@@ -62,8 +63,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files")
     shards_uri = files.as_uri(spark, files.join(folder, "shards"))
     width = np.uint16 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else np.uint32
-    by_word = ignores_white_space(tokenizer)
-    encoder = ChunkEncoder(partial(encode_with_library, tokenizer, by_word=by_word), by_word=by_word)
+    encoder = ChunkEncoder(tokenizer, partial(encode_with_library, tokenizer))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Encoded]]:
         written = 0
@@ -78,7 +78,8 @@ def write_token_files(
         for shard, parts in groupby(encode(batches), itemgetter(0)):
             name = f"{TaskContext.get().partitionId():08d}-{shard:010d}-{uuid.uuid4().hex}.arrow"
             tokens = _write_shard(f"{shards_uri}/{name}", _pack(map(itemgetter(1), parts), sequence_length, width))
-            yield pa.record_batch({"file": [name], "n_tokens": [tokens], "n_sequences": [-(-tokens // sequence_length)]})
+            sequences = math.ceil(tokens / sequence_length)
+            yield pa.record_batch({"file": [name], "n_tokens": [tokens], "n_sequences": [sequences]})
 
     keyed = docs.select(document_key().alias("doc"), whole_text().alias("text"))
     in_order = keyed.repartitionByRange("doc").sortWithinPartitions("doc")

@@ -1,9 +1,8 @@
 """What the two users of a tokenizer file share: loading it, and encoding each distinct word only once."""
 
 import os
-from array import array
-from collections.abc import Callable, Iterable
-from itertools import pairwise
+import string
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -15,12 +14,14 @@ from stepfree.llm.words import WHITE_SPACE, Words, offsets, ranges
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "word_bpe_49k.json"
 
-# A task remembers the ids of this many chunks of at most this many bytes, in about 60 MB.
-REMEMBERED_CHUNKS, LONGEST_REMEMBERED = 400_000, 48
+# A task remembers the ids of about a million chunks.
+REMEMBERED_BYTES = 20 * 1024 * 1024
 
-# The library is given this many chunks as one text, with a rare character between them.
+# This many new chunks are encoded as one text, with a rare character after each.
 CHUNKS_PER_CALL, DIVIDER = 256, "\x01"
 
+LETTER, MARK = -1, 1
+
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
     """Read a file of the tokenizers library, by default ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
@@ -37,64 +38,72 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 
 def ignores_white_space(tokenizer: Tokenizer) -> bool:
     """Whether white space only separates words for this tokenizer, as opposed to being part of its tokens."""
-
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
-
     chunks = ["The", "cat's", "12", "3", "?!", "(é)", "end."]
-    apart = [token for chunk in chunks for token in ids(chunk)]
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    gaps = [*WHITE_SPACE.decode(), "  ", "\n\n"]
-    return all(len(token.split()) == 1 for token in added) and all(ids(g.join(["", *chunks, ""])) == apart for g in gaps)
-
-
-def encode_with_library(tokenizer: Tokenizer, chunks: list[str], *, by_word: bool) -> list[list[int]]:
-    """The ids that the tokenizers library gives each chunk. Words are joined, as a call costs more than a word."""
-    if by_word:
-        divider, joined = tokenizer.encode_batch_fast([DIVIDER, f" {DIVIDER} ".join(chunks)], add_special_tokens=False)
-        divider, ids = divider.ids, joined.ids
-        cuts = [place for place, token_id in enumerate(ids) if token_id in divider]
-        if len(divider) == 1 and len(cuts) == len(chunks) - 1:
-            return [ids[start + 1 : end] for start, end in pairwise([-1, *cuts, len(ids)])]
-    return [tokenizer.encode(chunk, add_special_tokens=False).ids for chunk in chunks]
+    return all(_can_cut(tokenizer, gap.join(["", *chunks, ""]), chunks, gap) for gap in [*WHITE_SPACE.decode(), "  "])
 
 
 class ChunkEncoder:
-    """Encodes texts through ``encode``, which gives the ids of each chunk in a list.
+    """Encodes texts through ``encode``, which gives the ids of one chunk of text.
 
-    With ``by_word``, a chunk is what stands between white space. Most chunks then repeat and are looked up
-    instead of encoded. Otherwise a chunk is a whole text.
+    If the tokenizer allows it, a chunk ends at white space and where a punctuation mark follows a letter. Most
+    chunks then repeat, and are looked up instead of encoded. Otherwise a chunk is a whole text.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], *, by_word: bool) -> None:
-        self.encode, self.by_word = encode, by_word
-        self.known: dict[bytes, bytes] = {}
+    def __init__(self, tokenizer: Tokenizer, encode: Callable[[str], list[int]]) -> None:
+        self.encode, self.by_word = encode, ignores_white_space(tokenizer)
+        self.divider_ids = encode(DIVIDER) if self.by_word else []
+        self.kinds = np.zeros(256, np.int8)
+        self.kinds[list(string.ascii_letters.encode())] = LETTER
+        self.kinds[[ord(m) for m in string.punctuation if _can_cut(tokenizer, f"it{m}s", ["it", f"{m}s"], m)]] = MARK
+        # The chunks met so far, and their ids between each bound and the next.
+        self.known, self.ids, self.bounds = pa.array([], pa.large_binary()), np.empty(0, np.uint32), offsets([])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
-        if self.by_word:
-            words = Words(texts)
-            chunks, chunk_bounds = words.strings().dictionary_encode(), words.bounds
-        else:
-            chunks, chunk_bounds = texts.cast(pa.large_binary()).dictionary_encode(), np.arange(len(texts) + 1)
-        encoded = self._packed_ids(chunks.dictionary.to_numpy(False).tolist())
-        bounds = offsets(np.fromiter(map(len, encoded), np.int64, len(encoded))) // 4
-        used = chunks.indices.to_numpy()
-        lengths = np.diff(bounds)[used]
-        return np.frombuffer(b"".join(encoded), np.uint32)[ranges(bounds[used], lengths)], offsets(lengths)[chunk_bounds]
-
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        encoded = list(map(self.known.get, chunks))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        if len(self.known) + len(new) > REMEMBERED_CHUNKS:
-            self.known = {chunk: ids for chunk, ids in zip(chunks, encoded, strict=True) if ids is not None}
-        for start in range(0, len(new), CHUNKS_PER_CALL):
-            places = new[start : start + CHUNKS_PER_CALL]
-            for place, ids in zip(places, self.encode([chunks[place].decode() for place in places]), strict=True):
-                encoded[place] = array("I", ids).tobytes()
-                if len(chunks[place]) <= LONGEST_REMEMBERED:
-                    self.known[chunks[place]] = encoded[place]
-        return encoded
+        while self.known.nbytes > REMEMBERED_BYTES:
+            # The common words were met first.
+            self.known = self.known[: len(self.known) // 2]
+            self.bounds = self.bounds[: len(self.known) + 1]
+            self.ids = self.ids[: self.bounds[-1]]
+        chunks, chunk_bounds = self._chunks(texts)
+        numbered = pa.concat_arrays([self.known, chunks]).dictionary_encode()
+        used, new = numbered.indices.to_numpy()[len(self.known) :], numbered.dictionary[len(self.known) :]
+        ids, lengths = zip((self.ids, np.diff(self.bounds)), *self._encoded(new), strict=True)
+        self.known, self.ids, self.bounds = numbered.dictionary, np.concatenate(ids), offsets(np.concatenate(lengths))
+        lengths = self.bounds[used + 1] - self.bounds[used]
+        return self.ids[ranges(self.bounds[used], lengths)], offsets(lengths)[chunk_bounds]
+
+    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        if not self.by_word:
+            return texts.cast(pa.large_binary()), np.arange(len(texts) + 1)
+        words = Words(texts)
+        data, word_starts = words.strings().buffers()[2], offsets(words.ends - words.starts)
+        is_cut = np.diff(np.pad(self.kinds[np.frombuffer(data, np.uint8)], 1)) == MARK - LETTER
+        is_cut[word_starts] = True
+        cuts = np.flatnonzero(is_cut)
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
+        return chunks, np.searchsorted(cuts, word_starts[words.bounds])
+
+    def _encoded(self, chunks: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids, and how many of them each chunk has. A call costs more than a word, so words share one."""
+        for start in range(0, len(chunks), CHUNKS_PER_CALL):
+            some = chunks[start : start + CHUNKS_PER_CALL].to_numpy(False)
+            if len(self.divider_ids) == 1:
+                ids = np.array(self.encode(f" {DIVIDER} ".encode().join([*some, b""]).decode()), np.uint32)
+                ends = np.flatnonzero(ids == self.divider_ids[0])
+                if len(ends) == len(some):
+                    yield np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+                    continue
+            for chunk in some:
+                ids = np.array(self.encode(chunk.decode()), np.uint32)
+                yield ids, np.array([len(ids)])
+
+
+def encode_with_library(tokenizer: Tokenizer, text: str) -> list[int]:
+    """The ids that the tokenizers library gives a text."""
+    # A task has one core. The library's own threads would only wait for each other, each with a cache of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def id_type(packed: bool) -> str:
@@ -108,3 +117,10 @@ def id_column(ids: np.ndarray, bounds: np.ndarray, packed: bool) -> pa.Array:
         return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids, pa.int32()))
     buffers = [None, pa.py_buffer(4 * bounds), pa.py_buffer(ids.astype("<u4", copy=False))]
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def _can_cut(tokenizer: Tokenizer, text: str, chunks: list[str], character: str) -> bool:
+    """Whether the chunks of a text have its ids, and no special token holds the character at which it was cut."""
+    whole, *apart = (tokenizer.encode(part, add_special_tokens=False).ids for part in [text, *chunks])
+    special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return character not in special and whole == [token_id for ids in apart for token_id in ids]
