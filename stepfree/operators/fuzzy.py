@@ -41,7 +41,7 @@ def closest_texts(probes: DataFrame, probe_text: str, known: DataFrame, known_te
     No text may hold a control character.
     """
     probes = materialize(probes.select(probe_text).distinct().withColumn("probe", F.monotonically_increasing_id()))
-    pairs = candidate_pairs(probes.select("probe", probe_text), known.select(order, known_text)).distinct()
+    pairs = candidate_pairs(probes.select("probe", probe_text), known.select(order, known_text))
     texts = lookup_join(materialize(pairs.toDF("probe", order)).join(probes, "probe"), known, [order])
     compared = texts.withColumn("edit_distance", F.levenshtein(probe_text, known_text, MAX_EDITS).cast("bigint"))
     close = compared.where(F.col("edit_distance") >= 0)
@@ -49,7 +49,7 @@ def closest_texts(probes: DataFrame, probe_text: str, known: DataFrame, known_te
 
 
 def candidate_pairs(probes: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs of ids, among which is each probe's best match. Both tables have an id and a text."""
+    """The pairs of ids to compare, among which is each probe's best match. Both tables have an id and a text."""
     probes, known = (side.toDF("id", "core").withColumn("bucket", F.lit(0)) for side in (probes, known))
     found = []
     for depth in count(1):
@@ -65,7 +65,7 @@ def candidate_pairs(probes: DataFrame, known: DataFrame) -> DataFrame:
             found.append(_meet(_patterns(probes.where(is_short)), firsts))
             probes, known = probes.where(~is_short), known.where(~is_short)
         if (crowded.metrics["longest"] or 0) <= SHORT_CORE:
-            return reduce(DataFrame.union, found)
+            return reduce(DataFrame.union, found).distinct()
 
 
 def _meet(probes: DataFrame, known: DataFrame) -> DataFrame:

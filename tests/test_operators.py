@@ -158,7 +158,8 @@ def test_names_with_a_common_stem_give_a_linear_number_of_candidates(spark, draw
         texts = {"GAREDESAINTMARTIN" + "".join(draw.choices("ABCDEFGH", k=4)) for _ in range(number)}
         return frame(spark, "id bigint, text string", list(enumerate(sorted(texts))))
 
-    few, many = (candidate_pairs(names(number // 10), names(number)).count() for number in (500, 2000))
+    with overridden(spark, {joins.BROADCAST_BYTES_SETTING: joins.BROADCAST_BYTES}):
+        few, many = (candidate_pairs(names(number // 10), names(number)).count() for number in (500, 2000))
     assert many < 6 * few
 
 
