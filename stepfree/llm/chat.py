@@ -136,7 +136,10 @@ def render_conversations(
     )
     parts = turns.withColumn("end", end).groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("all"))
     return parts.select(
-        "conv_id", "part", F.array_join("all.text", "").alias("formatted"), F.array_compact("all.span").alias("loss_spans")
+        "conv_id",
+        "part",
+        F.array_join("all.text", "").alias("formatted"),
+        F.array_compact("all.span").alias("loss_spans"),
     )
 
 
@@ -144,10 +147,11 @@ def _with_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """Add each turn's ``part``. Only the turns of long conversations are numbered, by a range-partitioned sort."""
     turns = materialize(turns)
     long_ones = measured(turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part).select("conv_id"))
-    short, long = (lookup_join(turns, long_ones, ["conv_id"], how, nulls_match=True) for how in ("left_anti", "left_semi"))
+    short = lookup_join(turns, long_ones, ["conv_id"], "left_anti", nulls_match=True)
     short = short.withColumn("part", F.lit(0).cast("bigint"))
     if not long_ones.count:
         return short
+    long = lookup_join(turns, long_ones, ["conv_id"], "left_semi", nulls_match=True)
     numbered = number_rows_within(long, ["conv_id"], ["place"], "part")
     return short.unionByName(numbered.withColumn("part", F.floor((F.col("part") - 1) / turns_per_part)))
 

@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepfree.llm.documents import attach, document_key, unused_name, whole_text, with_computed
+from stepfree.llm.documents import attach, document_key, whole_text, with_computed
 from stepfree.llm.words import ASCII_NON_ALPHANUMERIC, Words, merged, ranges
 from stepfree.llm.wu_manber import WuManber
+from stepfree.operators.joins import unused_name
 from stepfree.storage.scratch import materialize
 
 WINDOW_WORDS = 10
@@ -63,7 +64,7 @@ def find_contamination(
     if shards == 1:
         return searched(docs, 0, F.expr(NO_FINDINGS))
     hits = reduce(DataFrame.union, map(hits_of, range(1, shards))).groupBy("doc").agg(F.collect_set("hits"))
-    earlier = unused_name(docs, "_earlier")
+    earlier = unused_name("_earlier", docs)
     return searched(attach(docs, hits, earlier), 0, F.col(earlier)).drop(earlier)
 
 

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stepfree.operators.joins import lookup_join
+from stepfree.operators.joins import lookup_join, unused_name
 
 # Python works on about this much text at a time, which bounds its temporary arrays.
 SLICE_BYTES = 2 * 1024 * 1024
 
+KEY_TYPE = "struct<unnamed: boolean, id: bigint, text_hash: bigint>"
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as valid UTF-8, empty where it is null."""
@@ -37,17 +39,9 @@ def id_of(key: Column) -> Column:
     return F.when(~key["unnamed"], key["id"])
 
 
-def unused_name(df: DataFrame, name: str) -> str:
-    """A name for a working column that none of the caller's columns has."""
-    taken = {column.lower() for column in df.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def attach(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
     """Add the one value that ``findings`` holds per ``doc`` key as the column ``name``, null where there is none."""
-    key = unused_name(docs, "_doc")
+    key = unused_name("_doc", docs)
     return lookup_join(docs.withColumn(key, document_key()), findings.toDF(key, name), [key], "left").drop(key)
 
 

@@ -145,5 +145,8 @@ def bpe_digests(spark: SparkSession, data_dir: str, *, tokenizer_file: str | Non
     tokenizer = load_tokenizer(tokenizer_file)
     encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer, packed=True)
     return decode_ids(encoded, tokenizer).select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -13,10 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stepfree.llm.documents import attach, document_key, map_groups, unused_name, whole_text, with_computed
+from stepfree.llm.documents import KEY_TYPE, attach, document_key, map_groups, whole_text, with_computed
 from stepfree.llm.sparse_suffixes import SparseSuffixes
 from stepfree.llm.words import Words, merged
-from stepfree.operators.joins import lookup_join, measured
+from stepfree.operators.joins import lookup_join, measured, unused_name
 from stepfree.storage.scratch import materialize
 
 MIN_WORDS = 50
@@ -46,13 +46,13 @@ def remove_repeated_passages(
     sparse = SparseSuffixes(min_words)
     texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
     suffixes = _bucketed_suffixes(texts, sparse, suffixes_per_bucket)
-    schema = f"doc {texts.schema['doc'].dataType.simpleString()}, start bigint, end bigint, is_later boolean, window bigint"
+    schema = f"doc {KEY_TYPE}, start bigint, end bigint, is_later boolean, window bigint"
     matches = materialize(map_groups(suffixes, "bucket", ["doc", "place"], sparse.matches, schema))
     matches = matches.where(F.isnull("window")).unionByName(_across_parts(matches.where(F.isnotnull("window"))))
 
     per_doc = matches.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "is_later")).alias("matches"))
     passages = with_computed(per_doc, f"repeated_words bigint, removed {SPANS}", _passages, F.col("matches"))
-    name = unused_name(docs, "_passages")
+    name = unused_name("_passages", docs)
     marked = attach(docs, passages.select("doc", F.struct("repeated_words", "removed")), name)
     return with_computed(marked, RESULT, _cut, F.when(F.isnotnull("text"), whole_text()), F.col(name)).drop(name)
 

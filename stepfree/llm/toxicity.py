@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from stepfree.llm.clause_grammar import ENGLISH, ClauseGrammar
 from stepfree.llm.documents import document_key, spread, whole_text, with_computed
 from stepfree.llm.insult_stems import learn_insults
-from stepfree.operators.joins import lookup_join
-from stepfree.storage.scratch import materialize
+from stepfree.operators.joins import compacted, lookup_join
 
 THRESHOLD = 0.7
 TRAINING_DOCUMENTS = 15_000
@@ -71,7 +70,7 @@ def fit_toxicity(
     drawn = known.orderBy(F.xxhash64("doc_id")).limit(training_documents)
     labelled = lookup_join(docs.select("doc_id", "text"), drawn, ["doc_id"])
     sample = spread(labelled, "doc_id").groupBy("doc_id", "toxic").agg(F.min_by("text", document_key()).alias("text"))
-    sample = materialize(with_evidence(sample.withColumnRenamed("doc_id", "row"), start.lexicon))
+    sample = compacted(with_evidence(sample.withColumnRenamed("doc_id", "row"), start.lexicon))
 
     lexicon = {**start.lexicon, "insult": " ".join([*start.lexicon["insult"].split(), *learn_insults(sample)])}
     examples = with_evidence(sample, lexicon).select("toxic", *_features())
@@ -79,7 +78,9 @@ def fit_toxicity(
     return ToxicityModel(lexicon, _fit_weights(examples[:, 1:], examples[:, 0], np.array(start.weights)))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel(), *, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel = ToxicityModel(), *, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add the evidence, a ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` on, else 0.
 
     Only the text is read, row by row and without a shuffle, so null and repeated ids don't matter. A null or
@@ -99,8 +100,8 @@ def _fit_weights(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray) ->
     """Penalised logistic regression by Newton's method, halving any step that overshoots."""
 
     def loss(weights: np.ndarray) -> float:
-        log_odds = features @ weights
-        return np.sum(np.logaddexp(0, log_odds) - toxic * log_odds) + PRIOR_STRENGTH / 2 * np.sum((weights - prior) ** 2)
+        log_odds, penalty = features @ weights, PRIOR_STRENGTH / 2 * np.sum((weights - prior) ** 2)
+        return np.sum(np.logaddexp(0, log_odds) - toxic * log_odds) + penalty
 
     weights = prior
     for _ in range(30):

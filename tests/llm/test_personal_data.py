@@ -52,8 +52,8 @@ def test_checksums_confirm_or_dismiss_a_span(spark):
         "DE89370400440532013000.": "<IBAN>.",
         "😀 4111-1111-1111-1111": "😀 <CARD>",
         "4111-1111-1111-1112": None,
-        "n° 2 55 08 14 168 025 38": "n° <FR_NIR>",
-        "n° 2 55 08 14 168 025 37": None,
+        "n° 1 84 12 76 451 089 46": "n° <FR_NIR>",
+        "n° 1 84 12 76 451 089 45": None,
         "2001:db8::8a2e:370:7334 at 12:30:45, x[1::2]": "<IPV6> at 12:30:45, x[1::2]",
         "root@10.0.0.1 or 10.0.0.256": "<EMAIL> or 10.0.0.256",
     }
