@@ -13,21 +13,26 @@ The components are thus the same as if all pairs in every bucket had been compar
 
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepfree.llm.documents import attach, bind, document_key, spread, unused_name, whole_text
+from stepfree.llm.documents import attach, bind, document_key, spread, whole_text
 from stepfree.llm.union_find import UnionFind
-from stepfree.operators.joins import lookup_join
-from stepfree.storage.scratch import materialize
+from stepfree.operators.joins import compacted, lookup_join, unused_name
 
+BLANKS = " \t\x0b\x0c\r"
 HASH_BITS = 32
 LINES_PER_BLOCK = 256
 
 # A bin's minimum is looked for in as much of its low end as is expected to hold this many of a line's shingles.
 SHINGLES_PER_BIN = 4
 
+# An empty bin looks this far for a value, and then takes the lowest of all.
+BORROWING_REACH = 3
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -43,8 +48,8 @@ class LineSimilarity:
     rows: int = 4
 
     def shingles(self, line: Column) -> Column:
-        """The distinct shingles of a line. A line too short for one is its own shingle."""
-        return F.array_distinct(F.regexp_extract_all(line, F.lit(rf"(?s)(?=(.{{{self.shingle_chars}}}|\A.+)).")))
+        """All shingles of a line, repeats included."""
+        return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{self.shingle_chars}}}))."))
 
     def is_reached(self, sizes: Column, difference: Column) -> Column:
         """Whether two sets are similar enough, by the sum of their sizes and the size of their symmetric difference."""
@@ -56,18 +61,19 @@ def remove_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
     """Keep one line of each group of similar lines in ``text``, and add ``n_lines`` (before) and ``n_removed_lines``.
 
     Lines end at a line feed and are compared without the white space around them. The one that stays is the
-    first in document order, also among the lines of one document. Blank lines always stay, so a null or empty
-    text is returned as it is. Every row is returned; a document that loses all its lines has an empty text.
+    first in document order, also among the lines of one document. A line too short for a shingle goes only if it
+    is repeated exactly. Blank lines always stay, so a null or empty text is returned as it is. Every row is
+    returned; a document that loses all its lines has an empty text.
     """
     occurrences = _occurrences(docs)
-    signatures = materialize(_signatures(occurrences, similarity))
-    members = materialize(_bucket_members(signatures))
+    signatures = compacted(_signatures(occurrences, similarity))
+    members = compacted(_bucket_members(signatures))
 
     # Only lines that repeat or share a bucket matter from here on, and only the latter need their text.
     candidates = members.select(F.explode(F.array("key", "pivot")).alias("key"), F.lit(True).alias("is_candidate"))
     repeated = signatures.where(F.col("copies") > 1).select("key", F.lit(False))
     relevant = candidates.union(repeated).groupBy("key").agg(F.max("is_candidate").alias("is_candidate"))
-    found = materialize(
+    found = compacted(
         lookup_join(occurrences, relevant, ["key"]).select(
             "key",
             F.struct("doc", "line_no").alias("place"),
@@ -76,11 +82,11 @@ def remove_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
             F.when(F.col("is_candidate"), 0).otherwise(F.hash("line")).alias("check"),
         )
     )
-    texts = materialize(found.where(F.isnotnull("line")).groupBy("key").agg(F.min("line").alias("line")))
+    texts = compacted(found.where(F.isnotnull("line")).groupBy("key").agg(F.min("line").alias("line")))
 
-    compared = materialize(_against_pivots(members, texts, similarity))
+    compared = compacted(_against_pivots(members, texts, similarity))
     groups = UnionFind().union(compared.where("is_similar").select("key", "pivot"))
-    groups.union(_links_of_strays(members, compared, groups, similarity))
+    groups.union(_stray_links(members, compared, groups, similarity))
 
     grouped = groups.find(found.drop("line"), "key")
     firsts = grouped.groupBy("component", "check").agg(F.min("place").alias("first"))
@@ -91,45 +97,56 @@ def remove_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
 def _occurrences(docs: DataFrame) -> DataFrame:
     keyed = docs.select(document_key().alias("doc"), F.split(whole_text(), "\n").alias("lines"))
     lines = keyed.select("doc", F.posexplode("lines").alias("line_no", "line"))
-    lines = lines.withColumn("line", F.btrim("line", F.lit(" \t\x0b\x0c\r"))).where(F.col("line") != "")
-    return lines.withColumn("key", F.xxhash64("line"))
+    # Trimming walks the whole line, so it is done only where there is something to trim.
+    line = F.col("line")
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in BLANKS))
+    lines = lines.withColumn("line", F.when(is_padded, F.btrim(line, F.lit(BLANKS))).otherwise(line))
+    return lines.where(line != "").withColumn("key", F.xxhash64(line))
 
 
 def _signatures(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per distinct line, its ``copies`` and one bucket per band, by one-permutation hashing.
 
-    Every shingle is hashed once, onto a circle that is cut into bins. A bin's value is the first hash from its start
-    on, so an empty bin borrows from the next (Shrivastava and Li, 2014). The shingles stream into the aggregate as
-    rows, since Spark compiles that but interprets array lambdas.
+    Every shingle is hashed once, into one of the bins. A bin's value is its lowest hash, and an empty bin borrows
+    from the next (Shrivastava and Li, 2014). The shingles stream into the aggregate as rows, since Spark compiles
+    that but interprets array lambdas.
     """
-    bins, shingle_bytes = similarity.bands * similarity.rows, 4 * similarity.shingle_chars
-    width = 2**HASH_BITS // bins
+    bins, shingle_bytes = similarity.bands * similarity.rows, 2 * similarity.shingle_chars
+    hashed, mask = F.col("hash"), 2**HASH_BITS - 1
 
-    # At four bytes each, a character is found without counting those before it.
-    lines = occurrences.select("key", F.encode("line", "UTF-32").alias("wide"))
+    # In UTF-16, a shingle is found without counting the characters before it.
+    lines = occurrences.select("key", F.encode("line", "UTF-16BE").alias("wide"))
     last_start = F.greatest(F.octet_length("wide") - shingle_bytes + 1, F.lit(1))
-    shingles = lines.withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(4)))).select(
+    # A line whose opening recurs may have far fewer distinct shingles than its length suggests.
+    is_repetitive = F.contains(F.substr("wide", F.lit(3)), F.substring("wide", 1, 2 * shingle_bytes))
+    low_end = (SHINGLES_PER_BIN * bins * mask / ((last_start + 1) / 2)).cast("bigint")
+    lines = lines.withColumn("low_end", F.when(is_repetitive, mask).otherwise(low_end))
+    shingles = lines.withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(2))))
+    shingles = shingles.withColumn("hash", F.xxhash64(F.substring("wide", F.col("start"), shingle_bytes)))
+    contenders = shingles.where((F.col("start") == 1) | (hashed.bitwiseAND(mask) < F.col("low_end"))).select(
         "key",
-        (F.col("start") == 1).alias("opens_line"),
-        (F.shiftright(last_start, 2) + 1).alias("shingles"),
-        F.xxhash64(F.substring("wide", F.col("start"), shingle_bytes)).bitwiseAND(2**HASH_BITS - 1).alias("hash"),
+        "start",
+        F.shiftright(F.shiftrightunsigned(hashed, HASH_BITS) * bins, HASH_BITS).alias("bin"),
+        hashed.bitwiseAND(mask).alias("rank"),
     )
-    is_low = F.col("hash") % width * F.col("shingles") < SHINGLES_PER_BIN * bins * width
+    lowest = (F.expr(f"min(rank) FILTER (WHERE bin = {number}) AS bin{number}") for number in range(bins))
+    sketches = contenders.groupBy("key").agg(F.count_if(F.col("start") == 1).alias("copies"), *lowest)
+    sketches = sketches.withColumn("lowest", F.least(*(f"bin{number}" for number in range(bins)), F.lit(mask)))
+
+    def value(number: int) -> Column:
+        return F.coalesce(*(f"bin{(number + step) % bins}" for step in range(BORROWING_REACH + 1)), "lowest")
 
     def bucket(band: int) -> Column:
-        starts = (number * width for number in range(band, bins, similarity.bands))
-        return F.xxhash64(F.lit(band), *(F.min((F.col("hash") - at).bitwiseAND(2**HASH_BITS - 1)) for at in starts))
+        return F.xxhash64(F.lit(band), *map(value, range(band, bins, similarity.bands)))
 
-    buckets = F.array(*map(bucket, range(similarity.bands)))
-    contenders = shingles.where(F.col("opens_line") | is_low)
-    return contenders.groupBy("key").agg(F.count_if("opens_line").alias("copies"), buckets.alias("buckets"))
+    return sketches.select("key", "copies", F.array(*map(bucket, range(similarity.bands))).alias("buckets"))
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
     """The lines of each bucket but its ``pivot``, the most frequent one, with the bucket's ``size``."""
     entries = signatures.select("key", "copies", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = materialize(lookup_join(entries, shared, ["bucket"]))
+    members = compacted(lookup_join(entries, shared, ["bucket"]))
     pivots = members.groupBy("bucket").agg(F.max(F.struct("copies", "key")).key.alias("pivot"))
     return lookup_join(members, pivots, ["bucket"]).where(F.col("key") != F.col("pivot")).drop("copies")
 
@@ -137,20 +154,24 @@ def _bucket_members(signatures: DataFrame) -> DataFrame:
 def _against_pivots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per line and pivot: whether it ``is_similar``, and if a third line shares their bucket, their ``difference``."""
     pairs = members.groupBy("key", "pivot").agg(F.max("size").alias("size"))
-    pivot_texts = texts.toDF("pivot", "pivots").join(members.select("pivot").distinct(), "pivot")
-    pairs = spread(lookup_join(pairs, pivot_texts, ["pivot"]), "key").join(texts.toDF("key", "own"), "key")
-    own, pivots = F.col("own"), F.col("pivots")
-    sets = pairs.withColumns({"own": similarity.shingles(own), "pivots": similarity.shingles(pivots)})
-    return sets.withColumn("difference", F.concat(F.array_except(own, pivots), F.array_except(pivots, own))).select(
+    pivots = texts.toDF("pivot", "other").join(members.select("pivot").distinct(), "pivot")
+    pairs = spread(lookup_join(pairs, pivots, ["pivot"]), "key").join(texts.toDF("key", "own"), "key")
+    own, other = F.col("own"), F.col("other")
+    pairs = pairs.withColumns({"own": F.array_distinct(similarity.shingles(own)), "other": similarity.shingles(other)})
+    pairs = pairs.withColumns({"extra": F.array_except(own, other), "missing": F.array_except(other, own)})
+    shingles, difference = F.size(own), F.concat("extra", "missing")
+    sizes = 2 * shingles - F.size("extra") + F.size("missing")
+    is_similar = (shingles > 0) & similarity.is_reached(sizes, F.size(difference))
+    return pairs.select(
         "key",
         "pivot",
-        F.size(own).alias("n_shingles"),
-        similarity.is_reached(F.size(own) + F.size(pivots), F.size("difference")).alias("is_similar"),
-        F.when(F.col("size") > 2, F.transform("difference", lambda shingle: F.xxhash64(shingle))).alias("difference"),
+        shingles.alias("n_shingles"),
+        is_similar.alias("is_similar"),
+        F.when(F.col("size") > 2, F.transform(difference, lambda shingle: F.xxhash64(shingle))).alias("difference"),
     )
 
 
-def _links_of_strays(members: DataFrame, compared: DataFrame, groups: UnionFind, similarity: LineSimilarity) -> DataFrame:
+def _stray_links(members: DataFrame, compared: DataFrame, groups: UnionFind, similarity: LineSimilarity) -> DataFrame:
     """The links inside a bucket that join two more components. One of their lines is apart from the pivot."""
     labelled = groups.find(groups.find(members.where(F.col("size") > 2), "key"), "pivot", "crowd")
     labelled = labelled.withColumn("is_stray", F.col("component") != F.col("crowd"))
@@ -163,16 +184,17 @@ def _links_of_strays(members: DataFrame, compared: DataFrame, groups: UnionFind,
     others = lines.select("bucket", F.pmod("key", blocks), line)
     one, other = F.col("one"), F.col("other")
     sizes, apart = one.n_shingles + other.n_shingles, [F.size(side.difference) for side in (one, other)]
-    is_open = (one.component < other.component) | ~other.is_stray
+    is_open = ((one.component < other.component) | ~other.is_stray) & (sizes > 0)
     # The triangle inequality spares many pairs the comparison.
     may_link = is_open & similarity.is_reached(sizes, F.abs(apart[0] - apart[1]))
     difference = sum(apart) - 2 * F.size(F.array_intersect(one.difference, other.difference))
     pairs = strays.toDF("bucket", "block", "one").join(others.toDF("bucket", "block", "other"), ["bucket", "block"])
-    return pairs.where(F.when(may_link, similarity.is_reached(sizes, difference))).select(one.component, other.component)
+    links = pairs.where(F.when(may_link, similarity.is_reached(sizes, difference)))
+    return links.select(one.component, other.component)
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
-    name = unused_name(docs, "_removed")
+    name = unused_name("_removed", docs)
     removed = F.col(name)
 
     def rest(lines: Column) -> Column:

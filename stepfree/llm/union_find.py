@@ -33,12 +33,13 @@ class UnionFind:
 
     def union(self, links: DataFrame) -> "UnionFind":
         """Merge the sets of the two nodes in each row. Repeats, loops and links with a null end change nothing."""
-        links = _between_roots(links.toDF("_node", "_parent"), self.roots)
+        links = measured(_between_roots(links.toDF("_node", "_parent"), self.roots))
         while links.count:
             hooks = _compressed(_compact(links).groupBy("_node").agg(F.min("_parent").alias("_parent")))
-            links = _between_roots(_compact(links), hooks)
+            links = measured(_between_roots(_compact(links), hooks).distinct(), as_table)
             if self.roots:
-                hooks = measured(_followed(_compact(self.roots), "_parent", hooks).unionByName(_compact(hooks)), as_table)
+                earlier = _followed(_compact(self.roots), "_parent", hooks)
+                hooks = measured(earlier.unionByName(_compact(hooks)), as_table)
             self.roots = hooks
         return self
 
@@ -51,10 +52,10 @@ def _followed(df: DataFrame, column: str, parents: Measured | None) -> DataFrame
     return lookup_join(df, step, [column], "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
 
 
-def _between_roots(links: DataFrame, roots: Measured | None) -> Measured:
+def _between_roots(links: DataFrame, roots: Measured | None) -> DataFrame:
     ends = "_node", "_parent"
     links = _followed(_followed(links, "_node", roots), "_parent", roots).where(F.col("_node") != F.col("_parent"))
-    return measured(links.select(F.greatest(*ends), F.least(*ends)).toDF(*ends).distinct(), as_table)
+    return links.select(F.greatest(*ends), F.least(*ends)).toDF(*ends)
 
 
 def _compressed(forest: DataFrame) -> Measured:
