@@ -79,5 +79,6 @@ def _cover(occurrences: dict[str, dict[int, int]], false_hits: dict[str, int]) -
         supplied.update(occurrences[best])
         # A longer stem or a word under the chosen stem would only count the same occurrences again.
         if best.endswith(ANY_ENDING):
+            chosen = [entry for entry in chosen if entry == best or not entry.startswith(best[:-1])]
             occurrences = {entry: rows for entry, rows in occurrences.items() if not entry.startswith(best[:-1])}
     return sorted(chosen)

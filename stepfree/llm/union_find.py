@@ -49,7 +49,7 @@ def _followed(df: DataFrame, column: str, parents: Measured | None) -> DataFrame
     if parents is None:
         return df
     step = replace(parents, rows=parents.rows.select(F.col("_node").alias(column), F.col("_parent").alias("_next")))
-    return lookup_join(df, step, [column], "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
+    return lookup_join(df, step, [column], "left").withColumn(column, F.coalesce("_next", column)).select(df.columns)
 
 
 def _between_roots(links: DataFrame, roots: Measured | None) -> DataFrame:
