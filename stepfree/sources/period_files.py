@@ -50,7 +50,7 @@ def scan_as_text(listing: DataFrame, root: str, names: Sequence[str]) -> DataFra
     """Like :func:`read_as_text` for files of :func:`list_files`, but through Spark's own Parquet reader.
 
     Tasks look only at the footers. Files that store these columns alike are then scanned together, so they are
-    split and pruned like any table. As with any scan, the driver holds the list of files.
+    split and pruned like any table. As with any scan, the list of files is part of the plan.
     """
     spark = listing.sparkSession
 
