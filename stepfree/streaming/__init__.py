@@ -2,6 +2,6 @@
 
 Each one processes what has arrived and stops; the next call on the same lake resumes from its checkpoint.
 Corrections come months late, so no job has a watermark and no row is too late. State that is bounded by
-the stops or the calendar lives in Spark's state store. State that grows with the rows lives in partitioned
-Parquet tables, of which a batch rewrites only the partitions that it touches.
+the stops lives in Spark's state store. State that grows with the rows lives in keyed Parquet tables, to which a
+batch adds only what it changes.
 """
