@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from stepfree.llm.documents import attach, bind, document_key, spread, whole_text
 from stepfree.llm.union_find import UnionFind
 from stepfree.operators.joins import compacted, lookup_join, unused_name
+from stepfree.storage.scratch import materialize
 
 BLANKS = " \t\x0b\x0c\r"
 HASH_BITS = 32
@@ -47,9 +48,13 @@ class LineSimilarity:
     bands: int = 10
     rows: int = 4
 
-    def shingles(self, line: Column) -> Column:
-        """All shingles of a line, repeats included."""
-        return F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{self.shingle_chars}}}))."))
+    def pieces(self, line: Column) -> Column:
+        """Each word of a line, with as much of what follows as the shingles that start in it cover."""
+        return F.regexp_extract_all(line, F.lit(f"(?d)(?=([^ ]*+ ?.{{0,{self.shingle_chars - 1}}}))(?:[^ ]++ ?| )"))
+
+    def shingles(self, pieces: Column) -> Column:
+        """All shingles of some pieces, repeats included."""
+        return F.regexp_extract_all(F.array_join(pieces, "\n"), F.lit(f"(?d)(?=(.{{{self.shingle_chars}}}))."))
 
     def is_reached(self, sizes: Column, difference: Column) -> Column:
         """Whether two sets are similar enough, by the sum of their sizes and the size of their symmetric difference."""
@@ -66,7 +71,7 @@ def remove_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
     returned; a document that loses all its lines has an empty text.
     """
     occurrences = _occurrences(docs)
-    signatures = compacted(_signatures(occurrences, similarity))
+    signatures = materialize(_signatures(occurrences, similarity))
     members = compacted(_bucket_members(signatures))
 
     # Only lines that repeat or share a bucket matter from here on, and only the latter need their text.
@@ -94,8 +99,13 @@ def remove_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
     return _without_lines(docs, later.groupBy("place.doc").agg(F.collect_set("place.line_no")))
 
 
+def _lines() -> Column:
+    # Spark runs a constant separator as a regular expression, but finds a computed one with a plain search.
+    return F.split(whole_text(), F.when(F.isnull("text"), "\r").otherwise("\n"))
+
+
 def _occurrences(docs: DataFrame) -> DataFrame:
-    keyed = docs.select(document_key().alias("doc"), F.split(whole_text(), "\n").alias("lines"))
+    keyed = docs.select(document_key().alias("doc"), _lines().alias("lines"))
     lines = keyed.select("doc", F.posexplode("lines").alias("line_no", "line"))
     # Trimming walks the whole line, so it is done only where there is something to trim.
     line = F.col("line")
@@ -156,18 +166,37 @@ def _against_pivots(members: DataFrame, texts: DataFrame, similarity: LineSimila
     pairs = members.groupBy("key", "pivot").agg(F.max("size").alias("size"))
     pivots = texts.toDF("pivot", "other").join(members.select("pivot").distinct(), "pivot")
     pairs = spread(lookup_join(pairs, pivots, ["pivot"]), "key").join(texts.toDF("key", "own"), "key")
-    own, other = F.col("own"), F.col("other")
-    pairs = pairs.withColumns({"own": F.array_distinct(similarity.shingles(own)), "other": similarity.shingles(other)})
-    pairs = pairs.withColumns({"extra": F.array_except(own, other), "missing": F.array_except(other, own)})
-    shingles, difference = F.size(own), F.concat("extra", "missing")
-    sizes = 2 * shingles - F.size("extra") + F.size("missing")
-    is_similar = (shingles > 0) & similarity.is_reached(sizes, F.size(difference))
-    return pairs.select(
+    common, apart = F.col("common"), F.size("difference")
+    return _with_difference(pairs, similarity).select(
         "key",
         "pivot",
-        shingles.alias("n_shingles"),
-        is_similar.alias("is_similar"),
-        F.when(F.col("size") > 2, F.transform(difference, lambda shingle: F.xxhash64(shingle))).alias("difference"),
+        "n_shingles",
+        ((common > 0) & similarity.is_reached(2 * common + apart, apart)).alias("is_similar"),
+        F.when(F.col("size") > 2, F.transform("difference", lambda shingle: F.xxhash64(shingle))).alias("difference"),
+    )
+
+
+def _with_difference(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Compare the shingle sets of the lines ``own`` and ``other``.
+
+    Adds the size ``n_shingles`` of the first, how many they have in ``common``, and their symmetric ``difference``.
+    Candidates are mostly alike, so the pieces that both lines have are taken apart only once.
+    """
+    own, other, union = F.col("own"), F.col("other"), F.col("union")
+    pieces = {
+        "both": F.array_intersect(own, other),
+        "own": F.array_except(own, other),
+        "other": F.array_except(other, own),
+    }
+    # First occurrences stay in order, so two marks divide the union into what both have, then one, then the other.
+    marked = F.concat("both", F.array_intersect(own, other), F.lit([""]), own, F.lit(["\n"]), other)
+    common, n_shingles = F.array_position(union, "") - 1, F.array_position(union, "\n") - 2
+    return (
+        pairs.withColumns({"own": similarity.pieces(own), "other": similarity.pieces(other)})
+        .withColumns({name: similarity.shingles(some) for name, some in pieces.items()})
+        .withColumn("union", F.array_distinct(marked))
+        .withColumns({"common": common.cast("int"), "n_shingles": n_shingles})
+        .withColumn("difference", F.array_remove(F.slice(union, F.col("common") + 2, F.size(union)), "\n"))
     )
 
 
@@ -203,7 +232,7 @@ def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
 
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     results = {
-        "text": F.when(removed.isNull(), F.col("text")).otherwise(bind(F.split(whole_text(), "\n"), rest)),
+        "text": F.when(removed.isNull(), F.col("text")).otherwise(bind(_lines(), rest)),
         "n_lines": F.when(F.col("text") != "", breaks + 1).otherwise(0).cast("bigint"),
         "n_removed_lines": F.coalesce(F.array_size(removed), F.lit(0)).cast("bigint"),
     }
