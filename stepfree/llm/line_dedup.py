@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stepfree.llm.documents import attach, bind, document_key, spread, whole_text
 from stepfree.llm.union_find import UnionFind
-from stepfree.operators.joins import compacted, lookup_join, unused_name
+from stepfree.operators.joins import compacted, lookup_join, salted_join, unused_name
 from stepfree.storage.scratch import materialize
 
 BLANKS = " \t\x0b\x0c\r"
@@ -95,7 +95,7 @@ def remove_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
 
     grouped = groups.find(found.drop("line"), "key")
     firsts = grouped.groupBy("component", "check").agg(F.min("place").alias("first"))
-    later = lookup_join(grouped, firsts, ["component", "check"]).where(F.col("place") != F.col("first"))
+    later = salted_join(grouped, firsts, ["component", "check"]).where(F.col("place") != F.col("first"))
     return _without_lines(docs, later.groupBy("place.doc").agg(F.collect_set("place.line_no")))
 
 
@@ -164,8 +164,8 @@ def _bucket_members(signatures: DataFrame) -> DataFrame:
 def _against_pivots(members: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per line and pivot: whether it ``is_similar``, and if a third line shares their bucket, their ``difference``."""
     pairs = members.groupBy("key", "pivot").agg(F.max("size").alias("size"))
-    pivots = texts.toDF("pivot", "other").join(members.select("pivot").distinct(), "pivot")
-    pairs = spread(lookup_join(pairs, pivots, ["pivot"]), "key").join(texts.toDF("key", "own"), "key")
+    pairs = salted_join(pairs, texts.toDF("pivot", "other"), ["pivot"])
+    pairs = spread(pairs, "key").join(texts.toDF("key", "own"), "key")
     common, apart = F.col("common"), F.size("difference")
     return _with_difference(pairs, similarity).select(
         "key",
