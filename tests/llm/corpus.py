@@ -42,7 +42,7 @@ def odd_rows() -> list[tuple]:
         (7, prose(draws, 60)),
         (None, prose(draws, 60)),
         (None, None),
-        (-(2**63), "﻿😀 \x00 İß́"),
+        (-(2**63), "\ufeff😀 \x00 İß\u0301"),
     ]
 
 

@@ -1,25 +1,29 @@
 import os
 import random
+import string
+from functools import partial
 from hashlib import sha256
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
+from stepfree.llm import tokenizing
 from stepfree.llm.bpe import compile_encoder, decode_ids, encode_texts
 from stepfree.llm.queries import bpe_digests
 from stepfree.llm.token_automaton import TokenAutomaton
-from stepfree.llm.tokenizing import FOLDER_VARIABLE, ignores_white_space, load_tokenizer
+from stepfree.llm.tokenizing import ChunkEncoder, encode_with_library, ignores_white_space, load_tokenizer
 from tests.llm.corpus import assert_passes_through, documents, odd_rows, with_clashing_columns
 from tests.support import assert_same_rows
 
 AWKWARD = [
     "It's <|endoftext|>here<|startoftext|><|ENDOFTEXT|> they'LL",
-    "ΟΔΟΣ é ́x a b c\x1cd\x85e 한글 1234 ½ a</w>b \x01 \x01\x01",
+    "ΟΔΟΣ e\u0301 \u0301x a\u00a0b\u2003c\x1cd\x85e 한글 1234 ½ a</w>b \x01 \x01\x01",
     "!" * 301 + " " + "ha" * 200 + " " + "a" * 77,
 ]
 
@@ -48,7 +52,7 @@ def test_odd_rows_encode_and_decode_as_in_the_library(spark, tokenizer):
 
 
 def test_a_tokenizer_that_keeps_white_space_round_trips(spark, tokenizer):
-    lossless = load_tokenizer(Path(os.environ[FOLDER_VARIABLE], "byte_bpe_50k.json"))
+    lossless = load_tokenizer(Path(os.environ[tokenizing.FOLDER_VARIABLE], "byte_bpe_50k.json"))
     assert ignores_white_space(tokenizer) and not ignores_white_space(lossless)
     for row in decode_ids(encode_texts(documents(spark, enumerate(["", *AWKWARD])), lossless), lossless).collect():
         assert (row.token_ids, row.decoded) == (ids_of(lossless, row.text), row.text)
@@ -62,6 +66,17 @@ def test_words_glued_from_the_vocabulary_encode_as_in_the_library(tokenizer):
         assert encode(word) == ids_of(tokenizer, word)
 
 
+def test_cutting_remembering_and_forgetting_chunks_changes_no_id(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 3000)
+    draws, encoder = random.Random(2), ChunkEncoder(tokenizer, partial(encode_with_library, tokenizer))
+    pieces = [*string.punctuation, *"astSJ1é   \n\u0338\u030c\u00a0\x00", "ll", "<|endoftext|>"]
+    for batch in range(60):
+        some = pieces if batch % 2 else [*pieces, tokenizing.DIVIDER]
+        texts = ["".join(draws.choices(some, k=draws.randint(0, 40))) for _ in range(50)]
+        ids, bounds = encoder(pa.array(texts))
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [ids_of(tokenizer, text) for text in texts]
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.randoms(use_true_random=True))
 def test_the_automaton_of_any_merges_gives_what_merging_gives(draws):

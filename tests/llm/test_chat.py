@@ -61,7 +61,7 @@ def test_only_the_answers_are_under_the_mask(spark):
 
 def test_any_text_is_read_back_from_the_output(spark):
     draws = random.Random(2)
-    pieces = ["<|im_start|>", "<|im_end|>", "</s>", "[INST]", "&#60;", "&#38;", "&#", *"&#<|[\n;a😀﻿", "60;"]
+    pieces = ["<|im_start|>", "<|im_end|>", "</s>", "[INST]", "&#60;", "&#38;", "&#", *"&#<|[\n;a😀\ufeff", "60;"]
 
     def text():
         return "".join(draws.choices(pieces, k=draws.randint(0, 8)))

@@ -18,7 +18,7 @@ from tests.support import assert_same_rows
 )
 def test_a_report_equals_its_statement(spark, sample_dir, sample_rows, tmp_path, report, sql):
     draws = random.Random(1)
-    pieces = ["ab ", "ab ", "É\t", "ab\n", "\n", " \r\n", "<#>\x0b", "x y "]
+    pieces = ["ab ", "ab ", "É\t", "ab\n", "\n", " \r\n", "<#>\x0b", "x\u00a0y "]
     noise = [(1000 + size, "".join(draws.choices(pieces, k=size))) for size in range(150)]
     shorter = [row for row in odd_rows() if row[0] != 4]
     documents(spark, [*sample_rows, *shorter, *noise]).write.parquet(f"{tmp_path}/documents.parquet")
