@@ -2,12 +2,12 @@
 
 from collections import Counter, defaultdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepfree.llm.clause_grammar import ANY_ENDING
 from stepfree.llm.documents import whole_text
-from stepfree.operators.joins import Measured, lookup_join, measured
+from stepfree.operators.joins import Measured, compacted, lookup_join, measured
 
 SHORTEST_STEM, LONGEST_STEM = 3, 9
 
@@ -41,8 +41,12 @@ def learn_insults(sample: DataFrame) -> list[str]:
 
     candidates = support.rows.join(in_clean, "entry", "left").fillna({"clean": 0})
     candidates = candidates.where(F.col("toxic") >= MIN_PRECISION * (F.col("toxic") + F.col("clean")))
-    candidates = candidates.orderBy(F.desc("toxic"), "entry").limit(CANDIDATES)
-    found = in_toxic.join(F.broadcast(candidates), "entry").select("entry", "clean", "row", "occurrences")
+    found = compacted(lookup_join(in_toxic, candidates, ["entry"]).select("entry", "clean", "row", "occurrences"))
+
+    # A document shares one vote among its candidates, so the many words of a copied text can't crowd out the rest.
+    shares = found.withColumn("vote", F.col("occurrences") / F.sum("occurrences").over(Window.partitionBy("row")))
+    votes = shares.groupBy("entry").agg(F.round(F.sum("vote"), 6).alias("votes"))
+    found = found.join(F.broadcast(votes.orderBy(F.desc("votes"), "entry").limit(CANDIDATES)), "entry", "left_semi")
 
     occurrences, false_hits = defaultdict(dict), {}
     for entry, clean, row, count in found.collect():

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from stepfree.llm import insult_stems
 from stepfree.llm.clause_grammar import ENGLISH, ClauseGrammar
 from stepfree.llm.queries import is_held_out, read_table, toxicity_scores
 from stepfree.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -54,14 +55,16 @@ def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
     assert_same_rows(toxicity_scores(spark, str(tmp_path)), toxicity_scores(spark, sample_dir))
 
 
-def test_a_new_stem_is_learnt_but_not_the_other_words_of_a_copied_text(spark):
+def test_new_stems_are_learnt_but_not_the_other_words_of_a_copied_text(spark, monkeypatch):
+    monkeypatch.setattr(insult_stems, "CANDIDATES", 20)
     draws = random.Random(1)
     toxic = [f"{prose(draws, 30)} grok{prose(draws, 9)} grok{prose(draws, 9)}" for _ in range(8)]
-    texts = [*toxic, *[toxic[0]] * 20, *(f"{prose(draws, 50)} grok groan" for _ in range(100))]
+    toxic += [f"{prose(draws, 30)} skarn {prose(draws, 9)} skarn" for _ in range(4)]
+    texts = [*toxic, *[toxic[0]] * 20, *(f"{prose(draws, 50)} grok groan skarns" for _ in range(100))]
     labels = [(doc_id, int(text in toxic)) for doc_id, text in enumerate(texts)]
     labels += [(None, 1), (50, None), (51, 0), (52, 1), (9999, 1)]
     model = fit_toxicity(documents(spark, enumerate(texts)), spark.createDataFrame(labels, LABELS))
-    assert set(model.lexicon["insult"].split()) - set(ENGLISH["insult"].split()) == {"grok+"}
+    assert set(model.lexicon["insult"].split()) - set(ENGLISH["insult"].split()) == {"grok+", "skarn"}
     unseen = documents(spark, enumerate(["Grokker and grokkish", "not a grokker, never grokkish", "grok grok"]))
     assert_same_rows(score_toxicity(unseen, model).select("doc_id", "predicted"), [(0, 1), (1, 0), (2, 0)])
 
