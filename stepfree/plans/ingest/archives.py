@@ -83,8 +83,10 @@ def store_count_files(downloads: DataFrame, versions: DataFrame, bronze: str, *,
     records = bind_columns(read_blocks(downloads, versions.withColumns(file_partitions())), count_files.COLUMNS)
     is_refused = F.lit(not allow_surplus) & (F.col("surplus_fields") > 0)
     finding = F.format_string("Record %d of %s has more fields than its header", "record_no", "source_file")
-    is_kept = F.when(is_refused, rejection(finding, "A count file is damaged")).otherwise(F.col("is_stored"))
-    in_file_order = records.where(is_kept).select(*STORED_COLUMNS).sortWithinPartitions(*PARTITIONS, "record_no")
+    checked = F.when(is_refused, rejection(finding, "A count file is damaged")).otherwise(F.col("record_no"))
+    # No number is null. Asking checks the records of the other versions on their way out.
+    kept = records.withColumn("record_no", checked).where(F.col("is_stored") | F.isnull("record_no"))
+    in_file_order = kept.select(*STORED_COLUMNS).sortWithinPartitions(*PARTITIONS, "record_no")
     with reporting_rejections():
         return replace_partitions(in_file_order, bronze, PARTITIONS, counted=is_data_record())
 
