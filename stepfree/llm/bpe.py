@@ -21,20 +21,23 @@ from stepfree.llm.tokenizing import ChunkEncoder, id_column, id_type
 from stepfree.llm.words import offsets
 
 
-def encode_texts(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: Tokenizer, *, packed: bool = False, round_trip: bool = False) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``: what a byte-level BPE ``tokenizer`` gives without adding special tokens.
 
-    With ``packed``, the ids are one binary value of little-endian unsigned 32-bit integers. A special token that
-    stands in a text gets its id. A null or empty text has no ids. Only the text is read, row by row, in time
-    linear in its length.
+    With ``packed``, the ids are one binary value of little-endian unsigned 32-bit integers. ``round_trip`` also
+    does :func:`decode_ids`, in the same Python worker. A special token that stands in a text gets its id. A null or
+    empty text has no ids. Only the text is read, row by row, in time linear in its length.
     """
     encoder = ChunkEncoder(tokenizer, compile_encoder(tokenizer))
+    decode = compile_decoder(tokenizer) if round_trip else None
 
     def encode(texts: pa.Array) -> dict:
         ids, bounds = encoder(texts)
-        return {"token_ids": id_column(ids, bounds, packed), "n_tokens": np.diff(bounds)}
+        token_ids = id_column(ids, bounds, packed)
+        return {"token_ids": token_ids, "n_tokens": np.diff(bounds), **(decode(token_ids) if decode else {})}
 
-    return with_computed(docs, f"token_ids {id_type(packed)}, n_tokens bigint", encode, whole_text())
+    schema = f"token_ids {id_type(packed)}, n_tokens bigint{', decoded string' if round_trip else ''}"
+    return with_computed(docs, schema, encode, whole_text())
 
 
 def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -43,6 +46,11 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     The labels are joined by the tokenizer's decoder, or by spaces if it has none. Null and unknown ids are
     skipped, and a null or empty list gives an empty text.
     """
+    return with_computed(encoded, "decoded string", compile_decoder(tokenizer), F.col("token_ids"))
+
+
+def compile_decoder(tokenizer: Tokenizer) -> Callable[[pa.Array], dict]:
+    """A function from a column of ids to the column ``decoded``."""
     labels = pa.array(map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1)), pa.string())
     is_label = np.append(labels.is_valid(), False)
     decoder = tokenizer.decoder
@@ -55,7 +63,7 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         emitted = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), labels.take(ids))
         return {"decoded": list(map(decoder.decode, emitted.to_pylist())) if decoder else pc.binary_join(emitted, " ")}
 
-    return with_computed(encoded, "decoded string", decode, F.col("token_ids"))
+    return decode
 
 
 def compile_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:

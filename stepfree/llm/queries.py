@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfree.llm.bpe import decode_ids, encode_texts
+from stepfree.llm.bpe import encode_texts
 from stepfree.llm.chat import Template, fold_events, render_conversations
 from stepfree.llm.decontamination import find_contamination
 from stepfree.llm.line_dedup import remove_duplicate_lines
@@ -142,9 +142,8 @@ def texts_without_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFra
 
 def bpe_digests(spark: SparkSession, data_dir: str, *, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode each document, and digest its ids and its decoded text."""
-    tokenizer = load_tokenizer(tokenizer_file)
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), tokenizer, packed=True)
-    return decode_ids(encoded, tokenizer).select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_texts(docs, load_tokenizer(tokenizer_file), packed=True, round_trip=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
