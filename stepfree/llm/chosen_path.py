@@ -22,8 +22,7 @@ from stepfree.llm.documents import map_groups
 from stepfree.llm.shingles import SKETCH_TOKENS, first_reachable
 from stepfree.llm.union_find import UnionFind
 from stepfree.llm.words import GOLDEN_GAMMA, mix
-from stepfree.operators.joins import lookup_join, measured
-from stepfree.storage.scratch import materialize
+from stepfree.operators.joins import compacted, lookup_join, measured
 
 SMALL_NODE = 256
 
@@ -50,7 +49,7 @@ def candidate_groups(sets: DataFrame, threshold: float, recall: float) -> DataFr
         sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > 1)
         sizes = measured(sizes, large=F.count_if(F.col("size") > SMALL_NODE))
         # Most sets are alone in their nodes, so the sketches are fetched only once those are gone.
-        members = materialize(lookup_join(nodes.select("node", "set_id"), sizes, ["node"]).join(sets, "set_id"))
+        members = compacted(lookup_join(nodes.select("node", "set_id"), sizes, ["node"]).join(sets, "set_id"))
         small.append(members.where(F.col("size") <= SMALL_NODE))
         if not sizes.metrics["large"]:
             break
@@ -115,9 +114,11 @@ def _groups_of_small_nodes(members: DataFrame, threshold: float) -> DataFrame:
     """Overlapping groups are merged where the result is still small, so that a set is usually compared just once."""
     compare = partial(_compare_sketches, least_equal=least_agreement(threshold))
     found = map_groups(members.drop("size"), "node", ["set_id"], compare, "group bigint, set_id bigint, leader bigint")
-    found = materialize(found.distinct())
+    found = compacted(found)
     merged = UnionFind().union(found.select("set_id", "leader")).find(found, "set_id")
-    sizes = merged.groupBy("component").agg(F.count_distinct("set_id").alias("size")).where(F.col("size") > SMALL_NODE)
+    # An estimate will do, as it only decides in which of two ways the same sets are compared.
+    sizes = merged.groupBy("component").agg(F.approx_count_distinct("set_id", 0.2).alias("size"))
+    sizes = sizes.where(F.col("size") > SMALL_NODE)
     group = F.when(F.isnull("size"), F.xxhash64(F.lit("merged"), "component")).otherwise(F.col("group"))
     return lookup_join(merged, sizes, ["component"], "left").select(group.alias("group"), "set_id").distinct()
 

@@ -19,11 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.llm.chosen_path import SMALL_NODE, candidate_groups
-from stepfree.llm.documents import document_key, id_of, map_groups, slices, unused_name, whole_text, with_computed
+from stepfree.llm.documents import document_key, id_of, map_groups, slices, whole_text, with_computed
 from stepfree.llm.shingles import first_reachable, shingle_sets, similar_pairs, sketch_texts
 from stepfree.llm.union_find import UnionFind
-from stepfree.operators.joins import lookup_join, measured
-from stepfree.storage.scratch import materialize
+from stepfree.operators.joins import compacted, lookup_join, measured, unused_name
 
 THRESHOLD = 0.8
 SHINGLE_WORDS = 5
@@ -60,9 +59,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps. Of several rows with the same id and text, one stays."""
     verdicts = _with_first_of_component(docs, threshold, shingle_words, recall)
-    key, stays = unused_name(docs, "_doc"), unused_name(docs, "_stays")
+    key, stays = unused_name("_doc", docs), unused_name("_stays", docs)
     verdicts = verdicts.groupBy(F.col("doc").alias(key), (F.col("doc") == F.col("first")).alias(stays)).count()
-    exceptions = measured(verdicts.where(~F.col(stays) | (F.col("count") > 1)).drop("count"), repeated=F.count_if(stays))
+    exceptions = verdicts.where(~F.col(stays) | (F.col("count") > 1)).drop("count")
+    exceptions = measured(exceptions, repeated=F.count_if(stays))
     judged = lookup_join(docs.withColumn(key, document_key()), exceptions, [key], "left")
     kept = judged.where(F.isnull(stays))
     if exceptions.metrics["repeated"]:
@@ -76,13 +76,13 @@ def _with_first_of_component(docs: DataFrame, threshold: float, shingle_words: i
     texts = docs.select(document_key().alias("doc"), whole_text().alias("text"))
     sketch = partial(sketch_texts, length=shingle_words)
     sketched = with_computed(texts, "n_shingles bigint, fingerprint binary, sketch binary", sketch, F.col("text"))
-    sketched = materialize(sketched.drop("text"))
-    sets = sketched.where(F.col("n_shingles") > 0).groupBy("fingerprint")
-    sets = sets.agg(*(F.min(name).alias(name) for name in ("doc", "n_shingles", "sketch")), F.count("*").alias("copies"))
-    sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    sketched = compacted(sketched.drop("text"))
+    of_first = (F.min(name).alias(name) for name in ("doc", "n_shingles", "sketch"))
+    sets = sketched.where(F.col("n_shingles") > 0).groupBy("fingerprint").agg(*of_first, F.count("*").alias("copies"))
+    sets = compacted(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
     groups = candidate_groups(sets.select("set_id", "sketch"), threshold, recall)
-    members = materialize(groups.join(sets.select("set_id", "doc", "n_shingles"), "set_id"))
+    members = compacted(groups.join(sets.select("set_id", "doc", "n_shingles"), "set_id"))
     compare = partial(_compare_sets, shingle_words=shingle_words, threshold=Fraction(str(threshold)))
     components = _confirm(members, texts, compare).find(sets.drop("sketch"), "set_id")
 
@@ -95,7 +95,7 @@ def _with_first_of_component(docs: DataFrame, threshold: float, shingle_words: i
 def _confirm(members: DataFrame, texts: DataFrame, compare: partial) -> UnionFind:
     """The components that the confirmed links inside the groups form."""
     wanted = members.select("doc", "set_id").distinct()
-    texts = materialize(lookup_join(texts, wanted, ["doc"]).select("set_id", "text").dropDuplicates(["set_id"]))
+    texts = compacted(lookup_join(texts, wanted, ["doc"]).select("set_id", "text").dropDuplicates(["set_id"]))
 
     def links_within(dealt: DataFrame) -> DataFrame:
         blocks = dealt.select(F.xxhash64("group", "row", "column").alias("block"), "set_id").join(texts, "set_id")
