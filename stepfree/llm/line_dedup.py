@@ -28,9 +28,6 @@ BLANKS = " \t\x0b\x0c\r"
 HASH_BITS = 32
 LINES_PER_BLOCK = 256
 
-# A bin's minimum is looked for in as much of its low end as is expected to hold this many of a line's shingles.
-SHINGLES_PER_BIN = 4
-
 # An empty bin looks this far for a value, and then takes the lowest of all.
 BORROWING_REACH = 3
 
@@ -127,13 +124,9 @@ def _signatures(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame
     # In UTF-16, a shingle is found without counting the characters before it.
     lines = occurrences.select("key", F.encode("line", "UTF-16BE").alias("wide"))
     last_start = F.greatest(F.octet_length("wide") - shingle_bytes + 1, F.lit(1))
-    # A line whose opening recurs may have far fewer distinct shingles than its length suggests.
-    is_repetitive = F.contains(F.substr("wide", F.lit(3)), F.substring("wide", 1, 2 * shingle_bytes))
-    low_end = (SHINGLES_PER_BIN * bins * mask / ((last_start + 1) / 2)).cast("bigint")
-    lines = lines.withColumn("low_end", F.when(is_repetitive, mask).otherwise(low_end))
     shingles = lines.withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(2))))
     shingles = shingles.withColumn("hash", F.xxhash64(F.substring("wide", F.col("start"), shingle_bytes)))
-    contenders = shingles.where((F.col("start") == 1) | (hashed.bitwiseAND(mask) < F.col("low_end"))).select(
+    contenders = shingles.select(
         "key",
         "start",
         F.shiftright(F.shiftrightunsigned(hashed, HASH_BITS) * bins, HASH_BITS).alias("bin"),

@@ -25,6 +25,16 @@ def test_a_crowded_bucket_also_links_lines_that_are_far_from_its_pivot(spark, as
     assert_same_rows(result.select("doc_id", "text"), plain.without_duplicate_lines(rows))
 
 
+def test_lines_that_repeat_a_phrase_match_whatever_their_opening_and_length(spark):
+    draws = random.Random(2)
+    phrases = [f"{prose(draws, 14)}. " for _ in range(12)]
+    forms = [("", 2), ("", 10), ("Note: ", 10), ("Note: ", 20), ("> ", 50)]
+    rows = list(enumerate(opening + phrase * times for phrase in phrases for opening, times in forms))
+    expected = plain.without_duplicate_lines(rows)
+    assert sum(text != "" for _, text in expected) == len(phrases)
+    assert_same_rows(remove_duplicate_lines(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_the_first_line_stays_within_and_across_documents(spark):
     line = "All rights reserved by the owners of this site, in the year "
     rows = [
