@@ -25,12 +25,8 @@ from stepfree.operators.joins import compacted, lookup_join, salted_join, unused
 from stepfree.storage.scratch import materialize
 
 BLANKS = " \t\x0b\x0c\r"
-HASH_BITS = 32
 LINES_PER_BLOCK = 256
 
-# An empty bin looks this far for a value, and then takes the lowest of all.
-BORROWING_REACH = 3
-
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -112,37 +108,26 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 
 
 def _signatures(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Per distinct line, its ``copies`` and one bucket per band, by one-permutation hashing.
+    """Per distinct line, its ``copies`` and one bucket per band.
 
-    Every shingle is hashed once, into one of the bins. A bin's value is its lowest hash, and an empty bin borrows
-    from the next (Shrivastava and Li, 2014). The shingles stream into the aggregate as rows, since Spark compiles
+    Each value of the signature is the minimum of a hash function of its own over all shingles, so the bands are
+    independent however few shingles a line has. The shingles stream into the aggregate as rows, since Spark compiles
     that but interprets array lambdas.
     """
-    bins, shingle_bytes = similarity.bands * similarity.rows, 2 * similarity.shingle_chars
-    hashed, mask = F.col("hash"), 2**HASH_BITS - 1
+    shingle_bytes = 4 * similarity.shingle_chars
 
-    # In UTF-16, a shingle is found without counting the characters before it.
-    lines = occurrences.select("key", F.encode("line", "UTF-16BE").alias("wide"))
+    # At four bytes each, a code point is found without counting those before it.
+    lines = occurrences.select("key", F.encode("line", "UTF-32").alias("wide"))
     last_start = F.greatest(F.octet_length("wide") - shingle_bytes + 1, F.lit(1))
-    shingles = lines.withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(2))))
+    shingles = lines.withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(4))))
     shingles = shingles.withColumn("hash", F.xxhash64(F.substring("wide", F.col("start"), shingle_bytes)))
-    contenders = shingles.select(
-        "key",
-        "start",
-        F.shiftright(F.shiftrightunsigned(hashed, HASH_BITS) * bins, HASH_BITS).alias("bin"),
-        hashed.bitwiseAND(mask).alias("rank"),
-    )
-    lowest = (F.expr(f"min(rank) FILTER (WHERE bin = {number}) AS bin{number}") for number in range(bins))
-    sketches = contenders.groupBy("key").agg(F.count_if(F.col("start") == 1).alias("copies"), *lowest)
-    sketches = sketches.withColumn("lowest", F.least(*(f"bin{number}" for number in range(bins)), F.lit(mask)))
-
-    def value(number: int) -> Column:
-        return F.coalesce(*(f"bin{(number + step) % bins}" for step in range(BORROWING_REACH + 1)), "lowest")
 
     def bucket(band: int) -> Column:
-        return F.xxhash64(F.lit(band), *map(value, range(band, bins, similarity.bands)))
+        seeds = range(band * similarity.rows, (band + 1) * similarity.rows)
+        return F.xxhash64(F.lit(band), *(F.min(F.xxhash64(F.lit(seed), "hash")) for seed in seeds))
 
-    return sketches.select("key", "copies", F.array(*map(bucket, range(similarity.bands))).alias("buckets"))
+    buckets = F.array(*map(bucket, range(similarity.bands)))
+    return shingles.groupBy("key").agg(F.count_if(F.col("start") == 1).alias("copies"), buckets.alias("buckets"))
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:

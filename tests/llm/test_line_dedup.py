@@ -35,6 +35,18 @@ def test_lines_that_repeat_a_phrase_match_whatever_their_opening_and_length(spar
     assert_same_rows(remove_duplicate_lines(documents(spark, rows)).select("doc_id", "text"), expected)
 
 
+def test_short_lines_match_their_near_copies(spark):
+    # These footers and menu entries are made up for the test.
+    draws = random.Random(3)
+    lines = ["Privacy Policy", "Read more...", *(prose(draws, 8)[: draws.randint(14, 29)].strip() for _ in range(200))]
+    pairs = [(line, f"{line}.") for line in lines]
+    pairs += [("All rights reserved", "- All rights reserved"), ("Follow us here", "Follow us here😀")]
+    rows = list(enumerate(map("\n".join, pairs)))
+    expected = plain.without_duplicate_lines(rows)
+    assert not any("\n" in text for _, text in expected)
+    assert_same_rows(remove_duplicate_lines(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_the_first_line_stays_within_and_across_documents(spark):
     line = "All rights reserved by the owners of this site, in the year "
     rows = [
