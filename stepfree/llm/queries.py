@@ -54,22 +54,32 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_digests(events: DataFrame, template: Template = Template()) -> DataFrame:
     """Fold and render an event log, and digest each conversation's turns and loss mask as the output gives them.
 
-    A digest runs over a whole conversation, so each is rendered in one piece here.
+    A long conversation is rendered and read back in parts. SHA-256 can't be put together from the digests of parts,
+    so the last step joins their inputs into one value, which like any Spark value must stay below 2 GiB.
     """
-    rendered = render_conversations(fold_events(events), template, turns_per_part=None)
+    rendered = render_conversations(fold_events(events), template)
     read_back = rendered.select(
         "conv_id",
+        "part",
         template.parse(F.col("formatted")).alias("turns"),
         F.array_join(template.masked_texts(F.col("formatted"), F.col("loss_spans")), "").alias("masked"),
         F.length("formatted").cast("bigint").alias("formatted_chars"),
     )
     listed = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_back.select(
+    inputs = F.struct("part", F.array_join(listed, "").alias("listed"), "masked")
+    parts = read_back.select("conv_id", inputs.alias("inputs"), F.size("turns").alias("n_turns"), "formatted_chars")
+    conversations = parts.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list("inputs")).alias("inputs"),
+        F.sum("n_turns").alias("n_turns"),
+        F.sum("formatted_chars").alias("formatted_chars"),
+    )
+    masked = F.array_join("inputs.masked", "")
+    return conversations.select(
         "conv_id",
-        F.size("turns").cast("bigint").alias("n_turns"),
-        F.sha2(F.array_join(listed, ""), 256).alias("turns_sha256"),
-        F.length("masked").cast("bigint").alias("loss_chars"),
-        F.sha2("masked", 256).alias("loss_sha256"),
+        "n_turns",
+        F.sha2(F.array_join("inputs.listed", ""), 256).alias("turns_sha256"),
+        F.length(masked).cast("bigint").alias("loss_chars"),
+        F.sha2(masked, 256).alias("loss_sha256"),
         "formatted_chars",
     )
 

@@ -6,7 +6,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from stepfree.llm.chat import Template, fold_events, render_conversations
+from stepfree.llm.chat import TURNS_PER_PART, Template, fold_events, render_conversations
 from stepfree.llm.queries import chat_digests
 from tests.support import assert_same_rows, physical_plan
 
@@ -94,6 +94,24 @@ def test_a_long_conversation_is_cut_into_parts(spark, as_if_large):
     )
 
 
+def test_a_long_conversation_is_read_back_in_parts_and_digested_whole(spark):
+    class OnePartAtATime(Template):
+        def parse(self, formatted):
+            turns = super().parse(formatted)
+            return F.when(F.size(turns) <= TURNS_PER_PART, turns).otherwise(F.raise_error("More than one part"))
+
+    turns = [("assistant" if at % 3 else "user", f"é😀</s>{at}") for at in range(2 * TURNS_PER_PART + 7)]
+    events = spark.createDataFrame([(None, at, at, "message", *turn) for at, turn in enumerate(turns)][::-1], EVENTS)
+    listed = "".join(f"{role}\n{said}\n" for role, said in turns)
+    answers = "".join(said for role, said in turns if role == "assistant")
+    formatted = "".join(f"<|im_start|>{role}\n{said}<|im_end|>\n" for role, said in turns).replace("</s>", "&#60;/s>")
+    turns_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (listed, answers))
+    assert_same_rows(
+        chat_digests(events, OnePartAtATime()),
+        [(None, len(turns), turns_digest, len(answers), loss_digest, len(formatted))],
+    )
+
+
 def test_a_template_that_could_not_be_undone_is_refused():
     with pytest.raises(ValueError, match="control string"):
         Template(turn_start="### ")
