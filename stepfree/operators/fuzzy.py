@@ -8,6 +8,8 @@ Texts with a common stem crowd one bucket and differ only in the two segments, t
 again in the same way. A short one is spelled out with wildcards for its edits. All texts that share such a pattern
 are within as many edits as it has wildcards, so only the first of them can win. Each probe thus gets a bounded
 number of candidates, however many texts resemble it.
+
+A text has dozens to hundreds of buckets, so no table of buckets is ever broadcast.
 """
 
 from functools import reduce
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepfree.operators.dedup import first_per_key
-from stepfree.operators.joins import lookup_join, measured
+from stepfree.operators.joins import compacted, measured, salted_join
 from stepfree.storage.scratch import materialize
 
 MAX_EDITS = 2
@@ -42,7 +44,7 @@ def closest_texts(probes: DataFrame, probe_text: str, known: DataFrame, known_te
     """
     probes = materialize(probes.select(probe_text).distinct().withColumn("probe", F.monotonically_increasing_id()))
     pairs = candidate_pairs(probes.select("probe", probe_text), known.select(order, known_text))
-    texts = lookup_join(materialize(pairs.toDF("probe", order)).join(probes, "probe"), known, [order])
+    texts = salted_join(compacted(pairs.toDF("probe", order).join(probes.hint("merge"), "probe")), known, [order])
     compared = texts.withColumn("edit_distance", F.levenshtein(probe_text, known_text, MAX_EDITS).cast("bigint"))
     close = compared.where(F.col("edit_distance") >= 0)
     return first_per_key(close, [probe_text], ["edit_distance", order], [*known.columns, "edit_distance"])
@@ -51,28 +53,34 @@ def closest_texts(probes: DataFrame, probe_text: str, known: DataFrame, known_te
 def candidate_pairs(probes: DataFrame, known: DataFrame) -> DataFrame:
     """The pairs of ids to compare, among which is each probe's best match. Both tables have an id and a text."""
     probes, known = (side.toDF("id", "core").withColumn("bucket", F.lit(0)) for side in (probes, known))
-    found = []
+    found, is_crowded, is_short = [], F.col("texts") > SMALL_BUCKET, F.col("longest") <= SHORT_CORE
     for depth in count(1):
         divider = chr(ord(WILDCARD) + depth)
         probes, known = _cut(probes, GROWTH_PAIRS, divider), _cut(known, [(0, 0)], divider)
+        # Few buckets hold texts of both sides, and only those are kept.
+        known = compacted(_by_bucket(known, probes.select("bucket"), "left_semi"))
         sizes = known.groupBy("bucket").agg(F.count("*").alias("texts"), F.max(F.length("core")).alias("longest"))
-        crowded = measured(sizes.where(F.col("texts") > SMALL_BUCKET), longest=F.max("longest"))
-        found.append(_meet(probes, lookup_join(known, crowded, ["bucket"], "left_anti")))
-        if crowded.count:
-            probes, known = (materialize(lookup_join(side, crowded, ["bucket"]).distinct()) for side in (probes, known))
-            is_short = F.col("longest") <= SHORT_CORE
-            firsts = _patterns(known.where(is_short)).groupBy("bucket").agg(F.min("id").alias("id"))
+        shared = measured(sizes, crowded_core=F.max(F.when(is_crowded, F.col("longest"))))
+        probes, known = (compacted(_by_bucket(side, shared.rows)) for side in (probes, known))
+        found.append(_meet(probes.where(~is_crowded), known.where(~is_crowded)))
+        if longest := shared.metrics["crowded_core"] or 0:
+            # A probe reaches a bucket in many ways.
+            probes, known = probes.where(is_crowded).distinct(), known.where(is_crowded)
+            firsts = compacted(_patterns(known.where(is_short)).groupBy("bucket").agg(F.min("id").alias("id")))
             found.append(_meet(_patterns(probes.where(is_short)), firsts))
             probes, known = probes.where(~is_short), known.where(~is_short)
-        if (crowded.metrics["longest"] or 0) <= SHORT_CORE:
+        if longest <= SHORT_CORE:
             return reduce(DataFrame.union, found).distinct()
 
 
 def _meet(probes: DataFrame, known: DataFrame) -> DataFrame:
-    offers = measured(known.select("bucket", F.col("id").alias("known")))
-    # A probe reaches a bucket in many ways. Most buckets are empty, so the repeats are dropped once those are gone.
-    visits = lookup_join(probes.select("bucket", F.col("id").alias("probe")), offers, ["bucket"], "left_semi")
-    return lookup_join(visits.distinct(), offers, ["bucket"]).select("probe", "known")
+    visits = probes.select("bucket", F.col("id").alias("probe"))
+    return _by_bucket(visits, known.select("bucket", F.col("id").alias("known"))).select("probe", "known")
+
+
+def _by_bucket(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """A shuffled join. Spark splits a hot bucket over tasks, as long as neither side has just been grouped by it."""
+    return left.join(right.hint("merge"), "bucket", how)
 
 
 def _each_of(pairs: list[tuple[int, ...]]) -> Column:

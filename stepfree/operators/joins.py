@@ -118,7 +118,8 @@ def salted_join(
     if hot_on_right and hot_on_right.count:
         salts.append(unused_name("_salt", left, right))
         right, left = _split(right, left, on, hot_on_right, rows_per_salt, salts[-1])
-    return _join(left, right, [*on, *salts], how, nulls_match).drop(*salts)
+    # The planner takes an exploded table for as small as its source, and would broadcast it whatever its true size.
+    return _join(left, right.hint("merge"), [*on, *salts], how, nulls_match).drop(*salts)
 
 
 def _hot_keys(df: DataFrame, on: Sequence[str], rows_per_salt: int) -> Measured:

@@ -98,7 +98,8 @@ def suggest_stations(validations: DataFrame, stop_areas: DataFrame) -> DataFrame
     probes = orphans.select("folded_label").where(F.col("folded_label") != "").distinct()
     # Nothing beats an equal name, so only the other labels are searched for.
     is_equal = F.col("folded_label") == F.col("folded_name")
-    equal = probes.join(names, is_equal).withColumn("edit_distance", F.lit(0))
-    closest = closest_texts(probes.join(names, is_equal, "left_anti"), "folded_label", names, "folded_name", "row_ord")
+    equal = probes.join(names.hint("merge"), is_equal).withColumn("edit_distance", F.lit(0))
+    others = probes.join(names.hint("merge"), is_equal, "left_anti")
+    closest = closest_texts(others, "folded_label", names, "folded_name", "row_ord")
     best = closest.unionByName(equal).select("folded_label", *suggestion, "edit_distance")
     return lookup_join(orphans, best, ["folded_label"], "left").drop("folded_label")
