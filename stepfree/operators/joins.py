@@ -28,6 +28,9 @@ PROBES_PER_SALT = 200
 # The most hot keys whose numbers of salts are broadcast.
 BROADCAST_KEYS = 100_000
 
+# The 64-bit words, a power of two, of the bitmap that stands in for a lookup table too large to broadcast.
+BITMAP_WORDS = 2**20
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -87,6 +90,26 @@ def lookup_join(
     return salted_join(facts, lookup.rows, on, how, nulls_match=nulls_match, split_right=may_be_hot)
 
 
+def sparse_left_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A left join, in which null matches null, to a lookup table that only a small share of the facts match.
+
+    Of a large lookup table, a bitmap of its keys' hashes is broadcast. A fact whose bit is not set has no match and
+    isn't shuffled; the others are joined exactly. The keys must have the same types on both sides.
+    """
+    lookup = measured(lookup)
+    if lookup.is_small:
+        return lookup_join(facts, lookup, on, "left", nulls_match=True)
+    word, bits, key_hash = unused_name("_word", facts), unused_name("_bits", facts), F.xxhash64(*on)
+    word_no = F.shiftright(key_hash, 6).bitwiseAND(BITMAP_WORDS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), key_hash.bitwiseAND(63).cast("int"))
+    bitmap = materialize(lookup.rows.groupBy(word_no.alias(word)).agg(F.bit_or(bit).alias(bits)))
+    probed = facts.withColumn(word, word_no).join(F.broadcast(bitmap), word, "left")
+    may_match = F.coalesce(bits, F.lit(0)).bitwiseAND(bit) != 0
+    candidates = compacted(probed.where(may_match).drop(word, bits))
+    joined = lookup_join(candidates, lookup, on, "left", nulls_match=True)
+    return joined.unionByName(probed.where(~may_match).drop(word, bits), allowMissingColumns=True)
+
+
 def prefilter(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop, ahead of a shuffle, the facts that a later inner join with ``wanted`` would drop anyway.
 

@@ -7,7 +7,8 @@ from stepfree.defaults import FIRST_YEAR, LAST_YEAR
 from stepfree.functions.dates import in_years, parse_day
 from stepfree.functions.numbers import parse_number
 from stepfree.functions.text import labels_that_apply
-from stepfree.operators.joins import lookup_join
+from stepfree.operators.joins import sparse_left_join
+from stepfree.operators.sizing import bounded_tasks
 from stepfree.plans.quality.duplicates import MEASUREMENT_KEY
 from stepfree.plans.terms import COUNT, DAY, STATION, STOP, dated_validations, station_in
 from stepfree.sources.tables import Tables
@@ -41,7 +42,7 @@ def screen(validations: DataFrame, years: range) -> DataFrame:
             "entries": parse_number(F.col(COUNT)),
         }
     )
-    # Only the keys that do repeat are joined back, and they are usually few enough to spare the rows a shuffle.
+    # Only the keys that do repeat are joined back, which spares nearly all other rows a shuffle.
     repeated = (
         dated_validations(validations.dropna(subset=STOP))
         .groupBy(*MEASUREMENT_KEY)
@@ -56,7 +57,7 @@ def screen(validations: DataFrame, years: range) -> DataFrame:
         "not_positive": F.col("entries") <= 0,
         "repeat": F.col("row_ord") > F.col("_first_ord"),
     }
-    marked = lookup_join(typed, repeated.drop("copies"), MEASUREMENT_KEY, "left", nulls_match=True)
+    marked = sparse_left_join(typed, repeated.drop("copies"), MEASUREMENT_KEY)
     return marked.withColumn("problems", labels_that_apply(problems)).drop("_first_ord")
 
 
@@ -64,8 +65,9 @@ def write_screened(validations: DataFrame, lake: Lake, years: range) -> WriteRep
     """Replace both outputs in one write, so that each validation is in exactly one of them."""
     verdict = F.when(F.col("problems") == "", ACCEPTED).otherwise(QUARANTINED)
     target = _output(lake, ACCEPTED)
-    screened = screen(validations, years).withColumn(target.column, verdict)
-    return replace_slices(screened, target.table, target.column, [ACCEPTED, QUARANTINED])
+    with bounded_tasks(validations):
+        screened = screen(validations, years).withColumn(target.column, verdict)
+        return replace_slices(screened, target.table, target.column, [ACCEPTED, QUARANTINED])
 
 
 def read_accepted(spark: SparkSession, lake: Lake) -> DataFrame:
