@@ -12,7 +12,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,20 +42,28 @@ class KeyedTable:
     keys: Sequence[str]
     resolve: Callable[[DataFrame], DataFrame] | None = None
 
-    def upsert(self, changes: DataFrame) -> int:
-        """Merge ``changes`` in, and return how many rows that wrote."""
+    def upsert(self, changes: DataFrame, size: int | None = None) -> int:
+        """Merge ``changes`` in, and return how many rows that wrote.
+
+        If their number of rows is given as ``size``, they are read twice instead of stored, and shuffled only once.
+        """
         spark = changes.sparkSession
         commit, segments = self._last_commit(spark)
-        new = measured(self._resolved(changes.withColumn(COMMIT, F.lit(commit + 1).cast("bigint"))))
-        if not new.count:
+        changes = changes.withColumn(COMMIT, F.lit(commit + 1).cast("bigint"))
+        if size is None:
+            new = measured(self._resolved(changes))
+            changes, size = new.rows, new.count
+        if not size:
             return 0
         slot = min(set(range(len(segments) + 1)) - {segment["slot"] for segment in segments})
-        absorbed, size = [], new.count
+        absorbed = []
         while segments and segments[-1]["rows"] <= GROWTH * size:
             absorbed.append(segments.pop())
             size += absorbed[-1]["rows"]
-        rows = self._resolved(self._rows_of(spark, absorbed).unionByName(new.rows)) if absorbed else new.rows
-        written = replace_slice(rows.orderBy(*self.keys), self._segment(slot)).rows
+        rows = self._rows_of(spark, absorbed).unionByName(changes.select(*self._stored_schema().names))
+        # Ranges bring the rows of a key together, so one shuffle serves both to resolve and to sort them.
+        ordered = self._resolved(rows.repartitionByRange(*self.keys)).sortWithinPartitions(*self.keys)
+        written = replace_slice(ordered, self._segment(slot)).rows
         listing = json.dumps([*segments, {"slot": slot, "rows": written}])
         files.write_text(spark, files.join(self.path, "_commits", f"{commit + 1:012d}.json"), listing)
         return written
@@ -72,6 +80,16 @@ class KeyedTable:
         in_range = stored.where(F.col(first).between(groups.metrics["lowest"], groups.metrics["highest"]))
         return self._resolved(lookup_join(in_range, groups, wanted.columns, "left_semi")).drop(COMMIT)
 
+    def aggregate_groups(self, wanted: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row of ``aggregates`` for each group of :meth:`read_groups`."""
+        spark, keys = wanted.sparkSession, wanted.columns
+        segments = self._last_commit(spark)[1]
+        if len(segments) > 1:
+            return self.read_groups(wanted).groupBy(*keys).agg(*aggregates)
+        # A lone segment is resolved and sorted, so its groups shrink to a row each before anything is shuffled.
+        groups = self._rows_of(spark, segments).groupBy(*keys).agg(*aggregates)
+        return groups.join(wanted.hint("merge"), keys, "left_semi")
+
     def _stored_schema(self) -> StructType:
         return StructType.fromDDL(self.schema if self.resolve else f"{self.schema}, {COMMIT} bigint")
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from stepfree.functions.dates import week_start
 from stepfree.functions.numbers import total
 from stepfree.operators.dedup import last_per_key
+from stepfree.operators.joins import measured
+from stepfree.operators.sizing import bounded_tasks
 from stepfree.plans.terms import ARRIVAL_ORDER, CATEGORY, COUNT, DAY, STATION, STOP, dated_validations
 from stepfree.sources.tables import Tables
 from stepfree.storage.keyed import KeyedTable
@@ -25,23 +27,27 @@ def stream_weekly_traffic(
     spark: SparkSession, data_dir: str, *, lake_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Update each station's weekly entries with the validations that have arrived since the last run."""
-    lake = Lake.at(spark, lake_dir)
-    arrivals = dated_validations(Tables(spark, data_dir).stream("validations", files_per_batch)).dropna(subset=STATION)
+    tables, lake = Tables(spark, data_dir), Lake.at(spark, lake_dir)
+    arrivals = dated_validations(tables.stream("validations", files_per_batch)).dropna(subset=STATION)
     counts = arrivals.withColumn("week_start", week_start(DAY)).select(*COUNT_KEY, *ARRIVAL_ORDER, COUNT)
-    catch_up_in_batches(counts, lambda batch, _: update_weeks(batch, lake), lake, "weekly_traffic")
+    with bounded_tasks(tables.validations):
+        catch_up_in_batches(counts, lambda batch, _: update_weeks(batch, lake), lake, "weekly_traffic")
     return weekly_traffic(lake).read(spark)
 
 
 def update_weeks(counts: DataFrame, lake: Lake) -> None:
     """Let the newest row stand for each count, and sum again just the stations' weeks that the batch touches."""
     standing = KeyedTable(lake.metadata("state", "standing_counts"), COUNT_SCHEMA, COUNT_KEY, _newest_per_count)
-    standing.upsert(counts)
+    weeks = measured(counts.groupBy(*WEEK_KEY).count(), arrivals=F.sum("count"))
+    if not weeks.count:
+        return
+    standing.upsert(counts, weeks.metrics["arrivals"])
 
     # One bit per weekday counts the distinct days without a second shuffle.
     weekday_bit = F.call_function("shiftleft", F.lit(1), F.weekday(DAY))
     days_reported = F.bit_count(F.bit_or(weekday_bit)).cast("bigint").alias("days_reported")
-    touched = standing.read_groups(counts.select(*WEEK_KEY))
-    weekly_traffic(lake).upsert(touched.groupBy(*WEEK_KEY).agg(total(COUNT).alias("traffic"), days_reported))
+    touched = standing.aggregate_groups(weeks.rows.select(*WEEK_KEY), total(COUNT).alias("traffic"), days_reported)
+    weekly_traffic(lake).upsert(touched)
 
 
 def weekly_traffic(lake: Lake) -> KeyedTable:
