@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stepfree.operators.sizing import bounded_tasks, partition_for_windows
 from stepfree.plans.terms import DAY, STATION, dated_validations, is_real_station
 from stepfree.plans.traffic.series import daily_traffic
 from stepfree.storage.scratch import materialize
@@ -33,13 +34,15 @@ class Decomposition:
 def usable_days(validations: DataFrame, year: int) -> DataFrame:
     """The days of one year on which a real station has traffic above 0."""
     dated = dated_validations(validations, [year]).where(is_real_station())
-    return materialize(daily_traffic(dated).where(F.col("traffic") > 0))
+    with bounded_tasks(validations):
+        return materialize(daily_traffic(dated).where(F.col("traffic") > 0))
 
 
 def decompose(days: DataFrame, min_days: int) -> Decomposition:
     """Fit the model on the stations that have at least ``min_days`` of the given days of one year."""
     same_weekday = Window.partitionBy(STATION, "weekday")
     level = F.log1p("traffic")
+    days = partition_for_windows(days, STATION)
     observed = days.withColumns(
         {"weekday": F.weekday(DAY), "station_days": F.count("*").over(Window.partitionBy(STATION))}
     ).where(F.col("station_days") >= min_days)
