@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stepfree.errors import BadInputError, reject_any
+from stepfree.errors import BadInputError, reject_any, reporting_rejections
 from stepfree.sources import exports
 from stepfree.sources.landing import Landing
 from stepfree.sources.tables import Tables
@@ -45,5 +45,11 @@ def load_snapshot(pages: DataFrame, dataset: str, target: Slice) -> WriteReport:
     snapshot = exports.newest_snapshot(pages, dataset)
     if target.exists(pages.sparkSession) and snapshot.isEmpty():
         return WriteReport(target.path, rows=0, columns=0)
-    reject_any(exports.broken_pages(snapshot), F.col("page_id"), f"Pages of {dataset} aren't JSON arrays of objects")
-    return replace_slice(exports.typed_records(snapshot, dataset), target)
+    try:
+        with reporting_rejections():
+            return replace_slice(exports.typed_records(snapshot, dataset, strict=True), target)
+    except BadInputError:
+        # Only a load that has failed parses the pages again, to name the broken ones.
+        problem = f"Pages of {dataset} aren't JSON arrays of objects"
+        reject_any(exports.broken_pages(snapshot), F.col("page_id"), problem)
+        raise

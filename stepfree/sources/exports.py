@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stepfree.errors import rejection
 from stepfree.functions.json_values import as_json, json_kind, json_text, json_whole_number, with_records
 from stepfree.operators.ordering import number_rows
 
@@ -62,21 +63,27 @@ def broken_pages(pages: DataFrame) -> DataFrame:
     return distinct_pages(with_records(pages).where(F.isnull("records")).drop("records"))
 
 
-def raw_records(pages: DataFrame) -> DataFrame:
-    """One row per ``record``, a map of JSON values, with its ``record_no`` from 1. Broken pages have none."""
-    each_record = F.posexplode("records").alias("record_no", "record")
+def raw_records(pages: DataFrame, *, strict: bool = False) -> DataFrame:
+    """One row per ``record``, a map of JSON values, with its ``record_no`` from 1.
+
+    A broken page has none, or with ``strict`` fails the job that reads it.
+    """
+    listed = F.col("records")
+    if strict:
+        listed = F.coalesce(listed, rejection(F.col("page_id").cast("string"), "A page is broken"))
+    each_record = F.posexplode(listed).alias("record_no", "record")
     records = with_records(distinct_pages(pages)).select("dataset", "fetched_at", "page_id", each_record)
     return records.withColumn("record_no", F.col("record_no").cast("bigint") + 1)
 
 
-def typed_records(pages: DataFrame, dataset: str) -> DataFrame:
+def typed_records(pages: DataFrame, dataset: str, *, strict: bool = False) -> DataFrame:
     """A dataset's records, with a column for each declared field; one that is absent or of another kind is null.
 
     Nothing is lost: the map ``other_fields`` keeps, as JSON, every field that is undeclared or of another kind.
     """
     record = F.col("record")
     declared = {name: read(record[name]) for name, read in FIELDS[dataset].items()}
-    typed = raw_records(pages_of(pages, dataset)).withColumns(declared)
+    typed = raw_records(pages_of(pages, dataset), strict=strict).withColumns(declared)
     has_value = F.create_map(*(part for name in declared for part in (F.lit(name), F.isnotnull(name))))
 
     def is_other(name: Column, value: Column) -> Column:
