@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stepfree.defaults import KEPT_TYPES, YEAR
 from stepfree.functions.numbers import total
+from stepfree.operators.sizing import bounded_tasks
 from stepfree.plans.layers.silver import build_silver
 from stepfree.plans.priority import GOLD_COLUMNS, STATION_GRAIN, TOTAL, rank_stations
 from stepfree.plans.terms import AREA_LABELS, COUNT, LEVEL, LEVEL_NAME, SCORE_NAMES, STATION, worst_area_order
@@ -41,7 +42,9 @@ def build_gold(
 
 def write_gold(spark: SparkSession, lake: Lake, year: int = YEAR) -> WriteReport:
     """Replace the year's gold. It is an error if the year has no silver."""
-    return replace_slice(rank_silver(lake.silver(year).read(spark)), lake.gold(year))
+    silver = lake.silver(year).read(spark)
+    with bounded_tasks(silver):
+        return replace_slice(rank_silver(silver), lake.gold(year))
 
 
 def rank_silver(silver: DataFrame, grain: Sequence[str] = STATION_GRAIN) -> DataFrame:
