@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stepfree.defaults import KEPT_TYPES, YEAR
 from stepfree.errors import reject_any, rejection, reporting_rejections
 from stepfree.operators.joins import Measured, lookup_join, measured
+from stepfree.operators.sizing import bounded_tasks
 from stepfree.plans.terms import (
     AREA_LABELS,
     CATEGORY,
@@ -73,7 +74,7 @@ def write_silver(
 
     # The check is part of the join key, so the validations are read once and no filter can drop a row before it.
     station = F.when(is_malformed, rejection(_finding(STATION), MALFORMED)).otherwise(F.col(STATION))
-    with reporting_rejections():
+    with bounded_tasks(validations), reporting_rejections():
         return replace_slice(enrich_validations(validations.withColumn(STATION, station), areas), lake.silver(year))
 
 
