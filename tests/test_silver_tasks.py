@@ -7,10 +7,11 @@ import pytest
 
 from stepfree.operators import sizing
 from stepfree.plans.layers.silver import build_silver
+from stepfree.streaming.silver import stream_silver
 from tests.builders import area, rating, validation, write_tables
 
 
-@pytest.mark.parametrize("job", [build_silver])
+@pytest.mark.parametrize("job", [build_silver, stream_silver])
 def test_more_validations_make_more_tasks_and_not_larger_ones(spark, data_dir, lake, as_if_large, monkeypatch, job):
     monkeypatch.setattr(sizing, "PARQUET_BYTES_PER_TASK", 500)
     stations = range(1, 601)
