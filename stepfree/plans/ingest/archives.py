@@ -14,6 +14,7 @@ from stepfree.functions.numbers import parse_number, total
 from stepfree.functions.text import safe_file_name
 from stepfree.operators.joins import lookup_join
 from stepfree.plans.terms import COUNT
+from stepfree.session import overridden
 from stepfree.sources import count_files
 from stepfree.sources.archives import DOWNLOAD_ORDER, inspect_archives, latest_download_ids, listed_urls
 from stepfree.sources.delimited import bind_columns, read_blocks
@@ -37,6 +38,8 @@ STORED_COLUMNS = {
 }
 STORED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in STORED_COLUMNS.items())
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def ingest_archives(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Load the count files of every listed archive into bronze, and return the stored records."""
@@ -123,7 +126,9 @@ def file_partitions() -> dict[str, Column]:
 
 def read_count_files(spark: SparkSession, bronze: str, year: int | None = None) -> DataFrame:
     """The stored files, header records included. With a ``year``, no other year's files are opened."""
-    stored = spark.read.schema(STORED_SCHEMA).parquet(bronze)
+    # Spark would start a task for each file's folder, which takes far longer than listing it.
+    with overridden(spark, {LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism}):
+        stored = spark.read.schema(STORED_SCHEMA).parquet(bronze)
     return stored if year is None else stored.where(F.col(YEARS).contains(str(year)))
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepfree.errors import BadInputError
-from stepfree.operators.joins import lookup_join
+from stepfree.operators.joins import compacted, lookup_join
 from stepfree.operators.ordering import number_rows
+from stepfree.operators.sizing import bounded_tasks
 from stepfree.plans.ingest.archives import (
     NO_YEARS,
     file_partitions,
@@ -55,7 +56,9 @@ def bronze_validations(
     stored = read_count_files(spark, lake.count_files, year)
     is_older = F.lit(older_ids) & (F.array_position("header", STATION.upper()) == 0)
     headers = stored.where(~is_data_record()).select("source_file", is_older.alias("is_older"))
-    numbered = number_rows(headers, ["source_file"], "file_no")
+    with bounded_tasks(stored):
+        # A sort reads its input twice, which would open every file once more.
+        numbered = number_rows(compacted(headers), ["source_file"], "file_no")
     records = lookup_join(stored.where(is_data_record()), numbered, ["source_file"])
     station = F.when(F.col("is_older"), F.col("id_refa_lda")).otherwise(F.col(STATION))
     return records.withColumn(STATION, station).select(
@@ -83,7 +86,9 @@ def write_bronze_tables(lake: Lake, target: Tables) -> None:
     station = F.when(is_malformed_station(validations, STATION), math.inf).otherwise(station_in(validations, STATION))
     placed = validations.withColumns({STATION: station, YEARS: file_partitions()[YEARS]})
     folders = (found for table in (lake.count_files, path) for found in files.matching(spark, f"{table}/{YEARS}=*"))
-    replace_slices(placed, path, YEARS, sorted({found.rpartition("=")[2] for found in folders} or [NO_YEARS]))
+    # Each task writes a file per year, so it should take many of the small count files.
+    with bounded_tasks(placed):
+        replace_slices(placed, path, YEARS, sorted({found.rpartition("=")[2] for found in folders} or [NO_YEARS]))
     for dataset in exports.FIELDS:
         replace_slice(bronze_export(spark, lake, dataset), Slice(target.path(dataset), VERSION, "current"))
 
