@@ -1,11 +1,12 @@
 """Tab-separated members of ZIP archives, each with its own header and encoding.
 
 Python only unpacks a member and cuts it into blocks of whole records, and Spark splits the fields. If a few tasks
-hold most of the text, the blocks are first spread over the cluster, so one large file isn't parsed by one task.
+hold most of the text, or any holds more than it can sort in memory, the blocks are first spread over the cluster.
 """
 
 import codecs
 import io
+import math
 import re
 from collections.abc import Iterator, Sequence
 from typing import IO
@@ -29,6 +30,9 @@ RECORDS = re.compile(rf"(?:\A|\n)({FIELD}(?:\t{FIELD})*)")
 
 BLOCK_CHARS = 16 * 1024 * 1024
 
+# As a row in a sort, a record takes about ten times the bytes of its text.
+TEXT_BYTES_PER_TASK = 16 * 1024 * 1024
+
 
 def read_blocks(downloads: DataFrame, members: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Unpack the given members of the downloads; other members stay packed.
@@ -53,9 +57,8 @@ def read_blocks(downloads: DataFrame, members: DataFrame, block_chars: int = BLO
                 yield from _unpack(archive.as_py(), listed.values, block_chars)
 
     blocks = archives.mapInArrow(unpack, schema).select("member.*", "header", "first_record_no", "records")
-    if _is_uneven(wanted.rows):
+    if partitions := _partitions_to_spread(wanted.rows):
         # Shuffled blocks look small next to the work they hold, so Spark is kept from merging their partitions.
-        partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         blocks = blocks.repartition(partitions, "download_id", "member_no", "first_record_no")
     return blocks.withColumn("header", split_fields(F.col("header")))
 
@@ -117,11 +120,14 @@ def without_null_token(field: Column) -> Column:
     return F.when(~field.isin(*NULL_TOKENS), field)
 
 
-def _is_uneven(archives: DataFrame) -> bool:
-    """Whether one task of the scan holds over twice a core's fair share of the text."""
+def _partitions_to_spread(archives: DataFrame) -> int | None:
+    """How many partitions the text needs, if one task of the scan holds over twice what a task should."""
+    spark = archives.sparkSession
     tasks = archives.groupBy("task").agg(F.sum("size_bytes").alias("size_bytes"))
-    cores = archives.sparkSession.sparkContext.defaultParallelism
-    return bool(tasks.agg(F.max("size_bytes") > 2 * F.sum("size_bytes") / cores).first()[0])
+    most, whole = tasks.agg(F.max("size_bytes"), F.sum("size_bytes")).first()
+    if not whole or most <= 2 * min(whole / spark.sparkContext.defaultParallelism, TEXT_BYTES_PER_TASK):
+        return None
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(whole / TEXT_BYTES_PER_TASK))
 
 
 def _unpack(content: bytes | str, members: pa.StructArray, block_chars: int) -> Iterator[pa.RecordBatch]:
