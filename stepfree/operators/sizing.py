@@ -9,12 +9,16 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 
+from stepfree.operators.joins import ROWS_PER_SALT, ROWS_PER_SALT_SETTING
 from stepfree.session import overridden
 
 PARQUET_BYTES_PER_TASK = 8 * 1024 * 1024
 SHUFFLE_BYTES_PER_TASK = 16 * 1024 * 1024
 SMALL_FILES_PER_TASK = 256
 
+# Several pieces of a hot key may land in one partition, so each must be a small part of it.
+HOT_ROWS_PER_PIECE = 100_000
+
 # Each window of a chain keeps its own sorted copy of the task's rows.
 WINDOW_ROWS_PER_TASK = 250_000
 
@@ -29,6 +33,8 @@ def bounded_tasks(source: DataFrame) -> AbstractContextManager[None]:
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLE_BYTES_PER_TASK,
     }
     settings = {name: min(limit, as_bytes(spark.conf.get(name))) for name, limit in limits.items()}
+    rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(ROWS_PER_SALT)))
+    settings[ROWS_PER_SALT_SETTING] = min(rows_per_salt, HOT_ROWS_PER_PIECE)
 
     # A resumed stream takes the first of these from its checkpoint, but not the second.
     plain, adaptive = "spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"

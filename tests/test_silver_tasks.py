@@ -6,7 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from stepfree.operators import sizing
+from stepfree.operators.joins import ROWS_PER_SALT, ROWS_PER_SALT_SETTING
 from stepfree.plans.layers.silver import build_silver
+from stepfree.session import overridden
 from stepfree.streaming.silver import stream_silver
 from tests.builders import area, rating, validation, write_tables
 
@@ -23,3 +25,14 @@ def test_more_validations_make_more_tasks_and_not_larger_ones(spark, data_dir, l
     )
     assert job(spark, folder, lake_dir=lake.root).count() == 600
     assert max(pq.read_metadata(file).num_rows for file in Path(lake.path("silver")).rglob("*.parquet")) < 100
+
+
+@pytest.mark.parametrize("job", [build_silver, stream_silver])
+def test_a_busy_station_is_not_sorted_by_one_task(spark, data_dir, lake, as_if_large, monkeypatch, job):
+    monkeypatch.setattr(sizing, "HOT_ROWS_PER_PIECE", 10)
+    folder = write_tables(
+        data_dir, validations=[validation(1, 5)] * 600, stop_areas=[area("1", "1")], accessibility=[rating(1, 1)]
+    )
+    with overridden(spark, {ROWS_PER_SALT_SETTING: ROWS_PER_SALT}):
+        assert job(spark, folder, lake_dir=lake.root).count() == 600
+    assert max(pq.read_metadata(file).num_rows for file in Path(lake.path("silver")).rglob("*.parquet")) < 300
