@@ -11,6 +11,7 @@
 The components are thus the same as if all pairs in every bucket had been compared.
 """
 
+import random
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -22,10 +23,12 @@ from pyspark.sql import functions as F
 from stepfree.llm.documents import attach, bind, document_key, spread, whole_text
 from stepfree.llm.union_find import UnionFind
 from stepfree.operators.joins import compacted, lookup_join, salted_join, unused_name
+from stepfree.session import overridden
 from stepfree.storage.scratch import materialize
 
 BLANKS = " \t\x0b\x0c\r"
 LINES_PER_BLOCK = 256
+SHINGLES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -110,24 +113,39 @@ def _occurrences(docs: DataFrame) -> DataFrame:
 def _signatures(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Per distinct line, its ``copies`` and one bucket per band.
 
-    Each value of the signature is the minimum of a hash function of its own over all shingles, so the bands are
-    independent however few shingles a line has. The shingles stream into the aggregate as rows, since Spark compiles
-    that but interprets array lambdas.
+    Each value of the signature is the minimum of a permutation of its own over the hashes of all shingles, so the
+    bands are independent however few shingles a line has. A permutation multiplies by an odd number modulo 2**32.
     """
-    shingle_bytes = 4 * similarity.shingle_chars
+    shingles, draws = _shingle_hashes(occurrences, similarity.shingle_chars), random.Random(0)
+    hashes = shingles.drop("key", "start").columns
 
-    # At four bytes each, a code point is found without counting those before it.
-    lines = occurrences.select("key", F.encode("line", "UTF-32").alias("wide"))
-    last_start = F.greatest(F.octet_length("wide") - shingle_bytes + 1, F.lit(1))
-    shingles = lines.withColumn("start", F.explode(F.sequence(F.lit(1), last_start, F.lit(4))))
-    shingles = shingles.withColumn("hash", F.xxhash64(F.substring("wide", F.col("start"), shingle_bytes)))
+    def minimum(factor: int) -> Column:
+        # Called as a function, a product takes its mode from the table's session, not from the thread's active one.
+        products = ", ".join(f"`*`({name}, {factor})" for name in hashes)
+        return F.min(F.expr(f"least({products})"))
 
     def bucket(band: int) -> Column:
-        seeds = range(band * similarity.rows, (band + 1) * similarity.rows)
-        return F.xxhash64(F.lit(band), *(F.min(F.xxhash64(F.lit(seed), "hash")) for seed in seeds))
+        return F.xxhash64(F.lit(band), *(minimum(draws.getrandbits(31) | 1) for _ in range(similarity.rows)))
 
     buckets = F.array(*map(bucket, range(similarity.bands)))
-    return shingles.groupBy("key").agg(F.count_if(F.col("start") == 1).alias("copies"), buckets.alias("buckets"))
+    # The products are meant to wrap around. An expression keeps the mode in which it was resolved.
+    with overridden(occurrences.sparkSession, {"spark.sql.ansi.enabled": False}):
+        return shingles.groupBy("key").agg(F.count_if(F.col("start") == 1).alias("copies"), buckets.alias("buckets"))
+
+
+def _shingle_hashes(occurrences: DataFrame, shingle_chars: int) -> DataFrame:
+    """A 32-bit hash of every shingle, ``SHINGLES_PER_ROW`` of them side by side from the byte ``start`` on.
+
+    They stream into the aggregate as rows, since Spark compiles that but interprets array lambdas. A row costs the
+    aggregate far more than a product does. A line's last shingle fills up its last row, which changes no minimum.
+    """
+    # At four bytes each, a code point is found without counting those before it.
+    lines, shingle_bytes = occurrences.select("key", F.encode("line", "UTF-32").alias("wide")), 4 * shingle_chars
+    lines = lines.withColumn("last", F.greatest(F.octet_length("wide") - shingle_bytes + 1, F.lit(1)))
+    rows = lines.withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * SHINGLES_PER_ROW))))
+    starts = {f"hash_{place}": F.least(F.col("start") + 4 * place, "last") for place in range(SHINGLES_PER_ROW)}
+    hashes = (F.hash(F.substring("wide", start, shingle_bytes)).alias(name) for name, start in starts.items())
+    return rows.select("key", "start", *hashes)
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:

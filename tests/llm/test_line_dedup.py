@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from stepfree.llm import line_dedup
 from stepfree.llm.line_dedup import LineSimilarity, remove_duplicate_lines
@@ -47,6 +48,33 @@ def test_short_lines_match_their_near_copies(spark):
     assert_same_rows(remove_duplicate_lines(documents(spark, rows)).select("doc_id", "text"), expected)
 
 
+def signatures_of(spark, lines):
+    occurrences = line_dedup._occurrences(documents(spark, enumerate(lines)))
+    signed = line_dedup._signatures(occurrences, LineSimilarity()).join(occurrences, "key")
+    return {row.line: (row.copies, row.buckets) for row in signed.collect()}
+
+
+def test_shingles_share_rows_without_changing_a_signature(spark, monkeypatch):
+    text = f"😀{prose(random.Random(4), 200)}".replace(" ", "_")
+    lines = [*(text[:length] for length in range(1, 110)), text[:647], text[:647]]
+    occurrences = line_dedup._occurrences(documents(spark, [(1, text[:647])]))
+    assert line_dedup._shingle_hashes(occurrences, 8).count() == 20
+    shared = signatures_of(spark, lines)
+    assert {line: copies for line, (copies, _) in shared.items()} == Counter(lines)
+    monkeypatch.setattr(line_dedup, "SHINGLES_PER_ROW", 3)
+    assert signatures_of(spark, lines) == shared
+
+
+def test_lines_at_the_threshold_share_a_bucket_also_in_a_second_strict_session(spark):
+    draws, session = random.Random(5), spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", "true")
+    longer = [(apart, prose(draws, 60).replace(" ", "_")[: 5 * apart + 7]) for apart in (1, 2, 4, 40) * 1000]
+    pairs = [(line, line[:-apart]) for apart, line in longer]
+    signed = signatures_of(session, [line for pair in pairs for line in pair])
+    assert sum(bool(set(signed[one][1]) & set(signed[other][1])) for one, other in pairs) >= 0.99 * len(pairs)
+    assert session.conf.get("spark.sql.ansi.enabled") == "true"
+
+
 def test_the_first_line_stays_within_and_across_documents(spark):
     line = "All rights reserved by the owners of this site, in the year "
     rows = [
