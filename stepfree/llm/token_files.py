@@ -16,7 +16,6 @@ files count. A lost executor therefore leaves at most some files that nobody rea
 import math
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stepfree.llm.documents import document_key, id_of, slices, whole_text
-from stepfree.llm.tokenizing import ChunkEncoder, encode_with_library, id_column, id_type
+from stepfree.llm.tokenizing import LibraryEncoder, id_column, id_type
 from stepfree.operators.ordering import running_total
 from stepfree.storage import files
 from stepfree.storage.scratch import materialize
@@ -63,7 +62,7 @@ def write_token_files(
         raise FileExistsError(f"{folder} already holds token files")
     shards_uri = files.as_uri(spark, files.join(folder, "shards"))
     width = np.uint16 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else np.uint32
-    encoder = ChunkEncoder(tokenizer, partial(encode_with_library, tokenizer))
+    encoder = LibraryEncoder(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Encoded]]:
         written = 0

@@ -3,11 +3,14 @@
 import os
 import string
 from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from stepfree.llm.words import WHITE_SPACE, Words, offsets, ranges
 
@@ -22,6 +25,9 @@ CHUNKS_PER_CALL, DIVIDER = 256, "\x01"
 
 LETTER, MARK = -1, 1
 
+# Latin, Greek and Cyrillic letters. Unicode composes none of them with the letter before it.
+SIMPLE_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
     """Read a file of the tokenizers library, by default ``word_bpe_49k.json`` in ``$TOKENIZER_DIR``.
@@ -66,10 +72,10 @@ class ChunkEncoder:
             self.bounds = self.bounds[: len(self.known) + 1]
             self.ids = self.ids[: self.bounds[-1]]
         chunks, chunk_bounds = self._chunks(texts)
-        numbered = pa.concat_arrays([self.known, chunks]).dictionary_encode()
-        used, new = numbered.indices.to_numpy()[len(self.known) :], numbered.dictionary[len(self.known) :]
+        used, new = self._numbered(chunks)
         ids, lengths = zip((self.ids, np.diff(self.bounds)), *self._encoded(new), strict=True)
-        self.known, self.ids, self.bounds = numbered.dictionary, np.concatenate(ids), offsets(np.concatenate(lengths))
+        self.known = pa.concat_arrays([self.known, new])
+        self.ids, self.bounds = np.concatenate(ids), offsets(np.concatenate(lengths))
         lengths = self.bounds[used + 1] - self.bounds[used]
         return self.ids[ranges(self.bounds[used], lengths)], offsets(lengths)[chunk_bounds]
 
@@ -84,6 +90,17 @@ class ChunkEncoder:
         chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data])
         return chunks, np.searchsorted(cuts, word_starts[words.bounds])
 
+    def _numbered(self, chunks: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The place of each chunk among the known ones followed by the new ones, and those new ones."""
+        numbered = chunks.dictionary_encode()
+        # Probing a small hash table with the known chunks is far cheaper than building a large one of them.
+        met = pc.index_in(self.known, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        is_new = places < 0
+        places[is_new] = len(self.known) + np.arange(is_new.sum())
+        return places[numbered.indices.to_numpy()], numbered.dictionary.filter(is_new)
+
     def _encoded(self, chunks: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids, and how many of them each chunk has. A call costs more than a word, so words share one."""
         for start in range(0, len(chunks), CHUNKS_PER_CALL):
@@ -99,6 +116,54 @@ class ChunkEncoder:
                 yield ids, np.array([len(ids)])
 
 
+class LibraryEncoder(ChunkEncoder):
+    """Encodes texts with the tokenizers library, and hands new words of letters straight to the library's model.
+
+    The library spends more on normalizing and splitting such a word than on merging it. A probe finds the letters
+    for which both steps come down to lower-casing. Any other chunk passes through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__(tokenizer, partial(encode_with_library, tokenizer))
+        self.tokenizer, self.word_pattern = tokenizer, None
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        special = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if not (self.by_word and suffix and all(set(text) & set(string.punctuation) for text in [suffix, *special])):
+            return
+        merger = _merger(tokenizer)
+        self.last_ids = np.array([number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)])
+
+        def is_simple(word: str) -> bool:
+            return _model_input(tokenizer, word) == _model_input(merger, pc.utf8_lower(word).as_py())
+
+        letters = "".join(letter for letter in SIMPLE_LETTERS if is_simple(f"{letter} {letter}a{letter}{letter}"))
+        if letters and is_simple(letters + letters[::-1]):
+            self.word_pattern = f"^[{letters}]+$"
+
+    def _encoded(self, chunks: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        if self.word_pattern is None or not len(chunks):
+            yield from super()._encoded(chunks)
+            return
+        texts = chunks.cast(pa.large_string())
+        is_word = pc.match_substring_regex(texts, self.word_pattern).to_numpy(False)
+        parts = [self._merged(texts.filter(is_word)), *super()._encoded(chunks.filter(~is_word))]
+        ids, lengths = map(np.concatenate, zip(*parts, strict=True))
+        if len(lengths) != len(chunks):
+            # The model has dropped the end of a word, for which it has no token.
+            yield from super()._encoded(chunks)
+            return
+        places = np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1
+        yield ids[ranges(offsets(lengths)[places], lengths[places])], lengths[places]
+
+    def _merged(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids, and how many of them each word has. The model marks a word's last token, so no divider is needed."""
+        merger, lowered, found = _merger(self.tokenizer), pc.utf8_lower(words).to_pylist(), []
+        for start in range(0, len(lowered), CHUNKS_PER_CALL):
+            found += encode_with_library(merger, " ".join(lowered[start : start + CHUNKS_PER_CALL]))
+        ids = np.array(found, np.uint32)
+        return ids, np.diff(np.flatnonzero(np.isin(ids, self.last_ids)), prepend=-1)
+
+
 def encode_with_library(tokenizer: Tokenizer, text: str) -> list[int]:
     """The ids that the tokenizers library gives a text."""
     # A task has one core. The library's own threads would only wait for each other, each with a cache of its own.
@@ -124,3 +189,16 @@ def _can_cut(tokenizer: Tokenizer, text: str, chunks: list[str], character: str)
     whole, *apart = (tokenizer.encode(part, add_special_tokens=False).ids for part in [text, *chunks])
     special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
     return character not in special and whole == [token_id for ids in apart for token_id in ids]
+
+
+def _merger(tokenizer: Tokenizer) -> Tokenizer:
+    """A tokenizer with the same model, for words that are already normalized and stand between spaces."""
+    merger = Tokenizer(tokenizer.model)
+    merger.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+    return merger
+
+
+def _model_input(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The words that a tokenizer hands its model for a text without special tokens."""
+    text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]

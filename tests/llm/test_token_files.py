@@ -1,14 +1,17 @@
 import random
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers.models import BPE
 
 from stepfree.llm import documents as document_helpers
-from stepfree.llm import token_files
+from stepfree.llm import token_files, tokenizing
 from stepfree.llm.queries import token_file_index
 from stepfree.llm.token_files import TokenShard, read_token_files, write_token_files
+from stepfree.llm.tokenizing import DIVIDER, SIMPLE_LETTERS, LibraryEncoder, load_tokenizer
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.llm.test_bpe import AWKWARD, ids_of
 from tests.support import assert_same_rows
@@ -62,6 +65,37 @@ def test_odd_rows_are_all_written_and_large_ids_fit(spark, tokenizer, tmp_path):
     assert in_order == [-(2**63), 1, 2, 3, 4, 5, 6, 6, 7, 7, 100, 101, 102, None, None]
 
 
+def encoded(encoder, texts):
+    ids, bounds = encoder(pa.array(texts))
+    return [part.tolist() for part in np.split(ids, bounds[1:-1])]
+
+
+def test_words_of_letters_go_straight_to_the_model(tokenizer):
+    encoder, text = LibraryEncoder(tokenizer), "Élan über Straße, 42 ΟΔΟΣ Москва"
+    encoder.encode = Mock(wraps=encoder.encode)
+    assert encoded(encoder, [text]) == [ids_of(tokenizer, text)]
+    assert {chunk for call in encoder.encode.call_args_list for chunk in call.args[0].split()} == {",", "42", DIVIDER}
+
+
+@pytest.mark.parametrize("kind", ["as given", "keeps case", "added word", "few tokens", "keeps white space"])
+def test_any_letters_encode_as_in_the_library(kind, monkeypatch):
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", 3000)
+    if kind == "keeps white space":
+        monkeypatch.setattr(tokenizing, "DEFAULT_FILE", "byte_bpe_50k.json")
+    draws, tokenizer = random.Random(2), load_tokenizer()
+    if kind == "keeps case":
+        tokenizer.normalizer = None
+    if kind == "added word":
+        tokenizer.add_tokens(["ata"])
+    if kind == "few tokens":
+        tokenizer.model = BPE({"a": 0, "a</w>": 1, "t": 2}, [], end_of_word_suffix="</w>")
+    encoder = LibraryEncoder(tokenizer)
+    for start in range(0, len(SIMPLE_LETTERS), 20):
+        pieces = [*SIMPLE_LETTERS[start : start + 20], *"aattsSİΣ1'.語\u0301\u1100\u1161          "]
+        texts = [*AWKWARD, *("".join(draws.choices(pieces, k=draws.randint(0, 60))) for _ in range(20))]
+        assert encoded(encoder, texts) == [ids_of(tokenizer, text) for text in texts]
+
+
 def test_an_empty_table(spark, tokenizer, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), tokenizer, end_id=2).collect() == []
     assert read_token_files(spark, str(tmp_path)).collect() == []
