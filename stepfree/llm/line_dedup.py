@@ -12,6 +12,7 @@ The components are thus the same as if all pairs in every bucket had been compar
 """
 
 import random
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
@@ -44,14 +45,6 @@ class LineSimilarity:
     bands: int = 10
     rows: int = 4
 
-    def pieces(self, line: Column) -> Column:
-        """Each word of a line, with as much of what follows as the shingles that start in it cover."""
-        return F.regexp_extract_all(line, F.lit(f"(?d)(?=([^ ]*+ ?.{{0,{self.shingle_chars - 1}}}))(?:[^ ]++ ?| )"))
-
-    def shingles(self, pieces: Column) -> Column:
-        """All shingles of some pieces, repeats included."""
-        return F.regexp_extract_all(F.array_join(pieces, "\n"), F.lit(f"(?d)(?=(.{{{self.shingle_chars}}}))."))
-
     def is_reached(self, sizes: Column, difference: Column) -> Column:
         """Whether two sets are similar enough, by the sum of their sizes and the size of their symmetric difference."""
         most = 2 / (1 + Fraction(str(self.threshold))) - 1
@@ -92,7 +85,9 @@ def remove_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = LineSim
     grouped = groups.find(found.drop("line"), "key")
     firsts = grouped.groupBy("component", "check").agg(F.min("place").alias("first"))
     later = salted_join(grouped, firsts, ["component", "check"]).where(F.col("place") != F.col("first"))
-    return _without_lines(docs, later.groupBy("place.doc").agg(F.collect_set("place.line_no")))
+    # Spark sorts to collect, which is much quicker if the first key is a number that tells the groups apart.
+    removals = later.groupBy("place.doc.id", "place.doc").agg(F.collect_set("place.line_no"))
+    return _without_lines(docs, removals.drop("id"))
 
 
 def _lines() -> Column:
@@ -116,13 +111,12 @@ def _signatures(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame
     Each value of the signature is the minimum of a permutation of its own over the hashes of all shingles, so the
     bands are independent however few shingles a line has. A permutation multiplies by an odd number modulo 2**32.
     """
-    shingles, draws = _shingle_hashes(occurrences, similarity.shingle_chars), random.Random(0)
+    shingles, draws = _shingle_hashes(occurrences.select("key", "line"), similarity.shingle_chars), random.Random(0)
     hashes = shingles.drop("key", "start").columns
 
     def minimum(factor: int) -> Column:
         # Called as a function, a product takes its mode from the table's session, not from the thread's active one.
-        products = ", ".join(f"`*`({name}, {factor})" for name in hashes)
-        return F.min(F.expr(f"least({products})"))
+        return F.min(_least_by_knockout([f"`*`({name}, {factor})" for name in hashes]))
 
     def bucket(band: int) -> Column:
         return F.xxhash64(F.lit(band), *(minimum(draws.getrandbits(31) | 1) for _ in range(similarity.rows)))
@@ -133,19 +127,34 @@ def _signatures(occurrences: DataFrame, similarity: LineSimilarity) -> DataFrame
         return shingles.groupBy("key").agg(F.count_if(F.col("start") == 1).alias("copies"), buckets.alias("buckets"))
 
 
-def _shingle_hashes(occurrences: DataFrame, shingle_chars: int) -> DataFrame:
-    """A 32-bit hash of every shingle, ``SHINGLES_PER_ROW`` of them side by side from the byte ``start`` on.
+def _least_by_knockout(values: list[str]) -> Column:
+    """The least of some SQL expressions of whole numbers, found two at a time.
+
+    A plain ``least`` branches on every value, and on hashes the processor often guesses wrong. The JVM picks a
+    winner without a branch unless it goes straight into the next comparison, so each winner has its bits inverted.
+    That reverses the order, and ``least`` and ``greatest`` take turns. An odd value out meets itself.
+    """
+    is_inverted = False
+    while len(values) > 1:
+        pick, matches = "greatest" if is_inverted else "least", (values[at : at + 2] for at in range(0, len(values), 2))
+        values, is_inverted = [f"~{pick}({match[0]}, {match[-1]})" for match in matches], not is_inverted
+    return F.expr(values[0].removeprefix("~") if is_inverted else values[0])
+
+
+def _shingle_hashes(lines: DataFrame, shingle_chars: int, hashed: Callable[[Column], Column] = F.hash) -> DataFrame:
+    """Replace ``line`` by a hash of every shingle, ``SHINGLES_PER_ROW`` side by side from the byte ``start`` on.
 
-    They stream into the aggregate as rows, since Spark compiles that but interprets array lambdas. A row costs the
-    aggregate far more than a product does. A line's last shingle fills up its last row, which changes no minimum.
+    They stream into an aggregate as rows, since Spark compiles that but interprets array lambdas. A row costs the
+    aggregate far more than a value does. A line's last shingle fills up its last row, which leaves its set as it is.
+    A line too short for a shingle is its own.
     """
     # At four bytes each, a code point is found without counting those before it.
-    lines, shingle_bytes = occurrences.select("key", F.encode("line", "UTF-32").alias("wide")), 4 * shingle_chars
-    lines = lines.withColumn("last", F.greatest(F.octet_length("wide") - shingle_bytes + 1, F.lit(1)))
-    rows = lines.withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * SHINGLES_PER_ROW))))
+    wide, shingle_bytes = lines.withColumn("line", F.encode("line", "UTF-32")), 4 * shingle_chars
+    wide = wide.withColumn("last", F.greatest(F.octet_length("line") - shingle_bytes + 1, F.lit(1)))
+    rows = wide.withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(4 * SHINGLES_PER_ROW))))
     starts = {f"hash_{place}": F.least(F.col("start") + 4 * place, "last") for place in range(SHINGLES_PER_ROW)}
-    hashes = (F.hash(F.substring("wide", start, shingle_bytes)).alias(name) for name, start in starts.items())
-    return rows.select("key", "start", *hashes)
+    hashes = {name: hashed(F.substring("line", start, shingle_bytes)) for name, start in starts.items()}
+    return rows.withColumns(hashes).drop("line", "last")
 
 
 def _bucket_members(signatures: DataFrame) -> DataFrame:
@@ -168,31 +177,35 @@ def _against_pivots(members: DataFrame, texts: DataFrame, similarity: LineSimila
         "pivot",
         "n_shingles",
         ((common > 0) & similarity.is_reached(2 * common + apart, apart)).alias("is_similar"),
-        F.when(F.col("size") > 2, F.transform("difference", lambda shingle: F.xxhash64(shingle))).alias("difference"),
+        F.when(F.col("size") > 2, F.col("difference")).alias("difference"),
     )
 
 
 def _with_difference(pairs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Compare the shingle sets of the lines ``own`` and ``other``.
+    """Compare the lines ``own`` and ``other`` by the 64-bit hashes of all their shingles.
 
-    Adds the size ``n_shingles`` of the first, how many they have in ``common``, and their symmetric ``difference``.
-    Candidates are mostly alike, so the pieces that both lines have are taken apart only once.
+    In their place come the size ``n_shingles`` of the first set, how many the two have in ``common``, and their
+    symmetric ``difference``. The other columns name the pair. If it is dealt by one of them, no hash is shuffled.
     """
-    own, other, union = F.col("own"), F.col("other"), F.col("union")
-    pieces = {
-        "both": F.array_intersect(own, other),
-        "own": F.array_except(own, other),
-        "other": F.array_except(other, own),
+    names, sides = pairs.drop("own", "other").columns, ["own", "other"]
+    lines = pairs.select(*names, F.posexplode(F.array(*sides)).alias("side", "line"))
+    shingles = _shingle_hashes(lines, similarity.shingle_chars, F.xxhash64)
+    rows = shingles.select(*names, "side", F.array(*shingles.drop(*names, "side", "start").columns).alias("hashes"))
+    lists = (F.collect_list(F.when(F.col("side") == side, F.col("hashes"))) for side in range(len(sides)))
+    hashed = rows.groupBy(*names).agg(*map(F.flatten, lists)).toDF(*names, *sides)
+
+    # First occurrences stay in order, so a mark divides the union into the first set and what the second adds.
+    union, mark = F.col("union"), F.lit(0).cast("bigint")
+    sets = {
+        "union": F.array_distinct(F.concat("own", F.array(mark), "other")),
+        "only_own": F.array_except("own", "other"),
     }
-    # First occurrences stay in order, so two marks divide the union into what both have, then one, then the other.
-    marked = F.concat("both", F.array_intersect(own, other), F.lit([""]), own, F.lit(["\n"]), other)
-    common, n_shingles = F.array_position(union, "") - 1, F.array_position(union, "\n") - 2
-    return (
-        pairs.withColumns({"own": similarity.pieces(own), "other": similarity.pieces(other)})
-        .withColumns({name: similarity.shingles(some) for name, some in pieces.items()})
-        .withColumn("union", F.array_distinct(marked))
-        .withColumns({"common": common.cast("int"), "n_shingles": n_shingles})
-        .withColumn("difference", F.array_remove(F.slice(union, F.col("common") + 2, F.size(union)), "\n"))
+    n_shingles = F.array_position(union, mark) - 1
+    return hashed.withColumns(sets).select(
+        *names,
+        n_shingles.alias("n_shingles"),
+        (n_shingles - F.size("only_own")).alias("common"),
+        F.concat("only_own", F.slice(union, (n_shingles + 2).cast("int"), F.size(union))).alias("difference"),
     )
 
 
@@ -210,8 +223,9 @@ def _stray_links(members: DataFrame, compared: DataFrame, groups: UnionFind, sim
     one, other = F.col("one"), F.col("other")
     sizes, apart = one.n_shingles + other.n_shingles, [F.size(side.difference) for side in (one, other)]
     is_open = ((one.component < other.component) | ~other.is_stray) & (sizes > 0)
-    # The triangle inequality spares many pairs the comparison.
-    may_link = is_open & similarity.is_reached(sizes, F.abs(apart[0] - apart[1]))
+    # The triangle inequality, by way of the pivot and of the empty set, spares many pairs the comparison.
+    least_difference = F.greatest(F.abs(apart[0] - apart[1]), F.abs(one.n_shingles - other.n_shingles))
+    may_link = is_open & similarity.is_reached(sizes, least_difference)
     difference = sum(apart) - 2 * F.size(F.array_intersect(one.difference, other.difference))
     pairs = strays.toDF("bucket", "block", "one").join(others.toDF("bucket", "block", "other"), ["bucket", "block"])
     links = pairs.where(F.when(may_link, similarity.is_reached(sizes, difference)))
@@ -219,17 +233,16 @@ def _stray_links(members: DataFrame, compared: DataFrame, groups: UnionFind, sim
 
 
 def _without_lines(docs: DataFrame, removals: DataFrame) -> DataFrame:
-    name = unused_name("_removed", docs)
-    removed = F.col(name)
+    names = [unused_name(name, docs) for name in ("_removed", "_lines")]
+    removed, all_lines = map(F.col, names)
 
     def rest(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
         return F.array_join(F.transform(staying, lambda line_no: lines[line_no]), "\n")
 
-    breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     results = {
-        "text": F.when(removed.isNull(), F.col("text")).otherwise(bind(_lines(), rest)),
-        "n_lines": F.when(F.col("text") != "", breaks + 1).otherwise(0).cast("bigint"),
+        "text": F.when(removed.isNull(), F.col("text")).otherwise(bind(all_lines, rest)),
+        "n_lines": F.when(F.col("text") != "", F.size(all_lines)).otherwise(0).cast("bigint"),
         "n_removed_lines": F.coalesce(F.array_size(removed), F.lit(0)).cast("bigint"),
     }
-    return attach(docs, removals, name).withColumns(results).drop(name)
+    return attach(docs, removals, names[0]).withColumn(names[1], _lines()).withColumns(results).drop(*names)

@@ -75,6 +75,32 @@ def test_lines_at_the_threshold_share_a_bucket_also_in_a_second_strict_session(s
     assert session.conf.get("spark.sql.ansi.enabled") == "true"
 
 
+def test_a_knockout_finds_the_least_of_any_number_of_values(spark):
+    draws, names = random.Random(6), [f"value_{place}" for place in range(33)]
+    values = [-(2**31), -1, 0, 2**31 - 1, *(draws.randrange(-(2**31), 2**31) for _ in range(40))]
+    rows, counts = [draws.choices(values, k=len(names)) for _ in range(200)], (1, 2, 3, 4, 7, 16, 32, 33)
+    table = spark.createDataFrame(rows, ", ".join(f"{name} int" for name in names))
+    minima = table.select(*(line_dedup._least_by_knockout(names[:count]).alias(f"of_{count}") for count in counts))
+    assert_same_rows(minima, [tuple(min(row[:count]) for count in counts) for row in rows])
+
+
+def test_lines_are_compared_in_full_without_patterns_lambdas_or_a_shuffle_of_shingles(spark):
+    draws, rows, expected = random.Random(7), [], []
+    text = f"😀é{prose(draws, 100)}"
+    pairs = [(text[:length], text[1 : length + 3]) for length in range(8, 80)]
+    pairs += [(text, edited(draws, text, 5)), (text * 3, text), (text, text), (text, "a" * 50)]
+    for key, pair in enumerate(pairs):
+        own, other = ({line[at : at + 8] for at in range(len(line) - 7)} for line in pair)
+        rows.append((key, *pair))
+        expected.append((key, len(own), len(own & other), len(own ^ other)))
+    dealt = spark.createDataFrame(rows, "key bigint, own string, other string").repartition(2, "key")
+    compared = line_dedup._with_difference(dealt, LineSimilarity())
+    assert_same_rows(compared.selectExpr("key", "n_shingles", "common", "size(difference)"), expected)
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert "regexp" not in plan and "lambda" not in plan
+    assert plan.count("Exchange") == 1
+
+
 def test_the_first_line_stays_within_and_across_documents(spark):
     line = "All rights reserved by the owners of this site, in the year "
     rows = [
